@@ -1,0 +1,28 @@
+"""What is looked at before a generation is published."""
+
+import logging
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from varve.layout import CUSTOMERS
+from varve.operators.checks import unique_key, unknown_bands
+from varve.sources.generations import STAMP
+from varve.sources.published import Check
+from varve.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
+
+VERSION_KEY = unique_key(*CUSTOMERS.version_key)
+
+
+def report_unknown_bands(warehouse: Warehouse, year: int) -> Check:
+    """A check that lets unknown labels pass, but lists them in the report `unknown_bands`."""
+
+    def check(versions: DataFrame) -> None:
+        report = warehouse.report("unknown_bands")
+        found = unknown_bands(versions).withColumn(STAMP, F.lit(year))
+        if not report.replace_partition(found, STAMP, year).isEmpty():
+            log.warning("Generation %d has unknown band labels; see %s", year, report.path)
+
+    return check
