@@ -7,6 +7,7 @@ from varve.layout import CUSTOMERS, Periods
 from varve.operators import cumulative
 from varve.operators.checks import known_bands, unique_key
 from varve.operators.facts import screen_facts, valid_facts
+from varve.plans.gates import SNAPSHOT_KEY, report_unknown_bands
 from varve.plans.years import SERIES
 from varve.sources.published import Properties
 from varve.sources.tables import FACTS, SNAPSHOTS
@@ -38,9 +39,13 @@ def cumulative_snapshot_load(
 def cumulative_write(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Take over an existing cumulative table: check it and publish it, partitioned by year."""
-    snapshots = SNAPSHOTS.read(spark, data_dir, verify=True)
-    return _publish_snapshots(Warehouse(spark, output_dir), snapshots)
+    """Take over an existing cumulative table by year: check its key, report on its labels."""
+    warehouse = Warehouse(spark, output_dir)
+    return warehouse.table(SNAPSHOTS.name).replace(
+        SNAPSHOTS.read(spark, data_dir, verify=True),
+        partition_by=CUSTOMERS.as_of,
+        checks=[SNAPSHOT_KEY, report_unknown_bands(warehouse, SNAPSHOTS.name)],
+    )
 
 
 def cumulative_snapshot_increment(
@@ -72,16 +77,9 @@ def load_snapshots(
     """Quarantine the invalid facts and publish the cumulative table of the others."""
     accepted, rejected = screen_facts(facts)
     warehouse.quarantine(FACTS.name).replace(rejected)
-    snapshots = cumulative.cumulative_snapshot(accepted, years)
-    return _publish_snapshots(warehouse, snapshots, properties)
-
-
-def _publish_snapshots(
-    warehouse: Warehouse, snapshots: DataFrame, properties: Properties | None = None
-) -> DataFrame:
     return warehouse.table(SNAPSHOTS.name).replace(
-        snapshots,
+        cumulative.cumulative_snapshot(accepted, years),
         partition_by=CUSTOMERS.as_of,
-        checks=[unique_key(*CUSTOMERS.snapshot_key), known_bands()],
+        checks=[SNAPSHOT_KEY, known_bands()],
         properties=properties,
     )

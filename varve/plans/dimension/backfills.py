@@ -6,7 +6,7 @@ from varve.functions.change import previous
 from varve.layout import CUSTOMERS
 from varve.operators import backfill
 from varve.operators.cumulative import snapshots_through
-from varve.plans.dimension.gates import VERSION_KEY, report_unknown_bands
+from varve.plans.gates import VERSION_KEY, report_unknown_bands
 from varve.plans.years import STORED_YEAR
 from varve.sources.generations import publish_generation
 from varve.sources.tables import SNAPSHOTS
@@ -51,7 +51,7 @@ def _load(
     warehouse = Warehouse(spark, output_dir)
     snapshots = SNAPSHOTS.read(spark, data_dir, verify=True)
     versions = backfill.backfill(snapshots, year, null_safe=safe, split_gaps=safe)
-    checks = [VERSION_KEY, report_unknown_bands(warehouse, year)]
+    checks = [VERSION_KEY, report_unknown_bands(warehouse, f"generation_{year}")]
     return publish_generation(warehouse, versions, year, checks=checks)
 
 

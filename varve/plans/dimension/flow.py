@@ -10,7 +10,7 @@ from varve.operators.checks import known_bands
 from varve.operators.cumulative import snapshot_at
 from varve.operators.increment import increment
 from varve.plans.cumulative.loads import load_snapshots
-from varve.plans.dimension.gates import VERSION_KEY
+from varve.plans.gates import VERSION_KEY
 from varve.plans.years import SERIES
 from varve.sources.generations import publish_generation, read_generation
 from varve.sources.published import Properties, Table

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from varve.layout import Periods
 from varve.operators.cumulative import snapshot_at
 from varve.operators.increment import increment, merge_snapshot
-from varve.plans.dimension.gates import report_unknown_bands
+from varve.plans.gates import report_unknown_bands
 from varve.plans.years import INCOMING_YEARS, NEW_YEAR
 from varve.sources.generations import (
     has_generation,
@@ -57,7 +57,7 @@ def scd2_increment_lossless(
         warehouse,
         merge_snapshot(generation, snapshot, year),
         year,
-        checks=[report_unknown_bands(warehouse, year)],
+        checks=[report_unknown_bands(warehouse, f"generation_{year}")],
     )
     return stored.select(*generation.columns, "action")
 
@@ -82,6 +82,6 @@ def scd2_catch_up(
         generation = require_generation(spark, source, year - 1)
         versions = merge_snapshot(generation, snapshot_at(snapshots, year), year).drop("action")
         # No version is ever dropped, so the last generation has every label of the earlier ones.
-        checks = [report_unknown_bands(warehouse, year)] if year == years.last else []
-        publish_generation(warehouse, versions, year, checks=checks)
+        labels = report_unknown_bands(warehouse, f"generation_{year}")
+        publish_generation(warehouse, versions, year, checks=[labels] if year == years.last else [])
     return read_generation(spark, warehouse.path, years.last)

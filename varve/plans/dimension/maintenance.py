@@ -7,7 +7,7 @@ from varve.functions.bands import band_rank
 from varve.functions.periods import overlaps
 from varve.layout import CUSTOMERS, Periods
 from varve.operators.change_log import apply_changes, screen_changes
-from varve.operators.checks import any_null, known_bands, unique_key
+from varve.operators.checks import any_null, unique_key
 from varve.operators.facts import screen, valid_facts
 from varve.operators.lookups import override_bands
 from varve.operators.versions import (
@@ -19,7 +19,7 @@ from varve.operators.versions import (
     roll_back,
     versions_from_facts,
 )
-from varve.plans.dimension.gates import VERSION_KEY
+from varve.plans.gates import VERSION_KEY, report_unknown_bands
 from varve.plans.years import SERIES, STORED_YEAR, STORED_YEARS
 from varve.sources.generations import STAMP, publish_generation, read_as_stored, read_generation
 from varve.sources.scratch import materialize
@@ -32,10 +32,11 @@ BAND, START, END = CUSTOMERS.band, CUSTOMERS.start, CUSTOMERS.end
 def scd2_write(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, year: int = STORED_YEAR
 ) -> DataFrame:
-    """Take over a generation of an existing dimension: check its key and bands, and publish it."""
+    """Take over a generation of an existing dimension: check its key, report on its labels."""
+    warehouse = Warehouse(spark, output_dir)
     versions = read_generation(spark, data_dir, year)
-    checks = [VERSION_KEY, known_bands()]
-    return publish_generation(Warehouse(spark, output_dir), versions, year, checks=checks)
+    checks = [VERSION_KEY, report_unknown_bands(warehouse, f"generation_{year}")]
+    return publish_generation(warehouse, versions, year, checks=checks)
 
 
 def scd2_expand_to_years(

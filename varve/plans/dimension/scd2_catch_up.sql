@@ -1,32 +1,32 @@
--- Generation 2025. Each open version and each snapshot is walked forward for as long as the next
--- year confirms it; a snapshot that an earlier walk passes through starts no version.
--- uses: stored_generation
-WITH RECURSIVE stored AS (
-    FROM stored_generation WHERE start_fiscal_year <= 2021
-), offered AS (
-    SELECT customer_id, performance_category, is_currently_active,
-           current_fiscal_year AS start_fiscal_year, current_fiscal_year AS end_fiscal_year
-    FROM incoming_snapshots
-    WHERE current_fiscal_year BETWEEN 2022 AND 2025
-), in_force AS (
-    SELECT DISTINCT ON (customer_id) *
-    FROM stored
-    WHERE end_fiscal_year = 2021
-    ORDER BY start_fiscal_year DESC
-), walks AS (
-    FROM (FROM in_force UNION ALL FROM offered)
+-- Generation 2025, by recursion over the generations. A snapshot takes the start of the version
+-- that it confirms, and so replaces it.
+WITH RECURSIVE generations AS (
+    FROM customers_scd WHERE current_fiscal_year = 2021 AND start_fiscal_year <= 2021
     UNION ALL
-    SELECT w.* REPLACE (s.end_fiscal_year AS end_fiscal_year)
-    FROM walks w
-    JOIN offered s ON s.customer_id = w.customer_id AND s.start_fiscal_year = w.end_fiscal_year + 1
-    WHERE s.performance_category IS NOT DISTINCT FROM w.performance_category
-      AND s.is_currently_active IS NOT DISTINCT FROM w.is_currently_active
-), from_the_start AS (
-    SELECT DISTINCT ON (customer_id, end_fiscal_year) * FROM walks ORDER BY start_fiscal_year
-), longest AS (
-    SELECT DISTINCT ON (customer_id, start_fiscal_year) *
-    FROM from_the_start
-    ORDER BY end_fiscal_year DESC
+    (
+        WITH carried AS (
+            SELECT * REPLACE (current_fiscal_year + 1 AS current_fiscal_year)
+            FROM generations
+            WHERE current_fiscal_year < 2025
+        ), in_force AS (
+            FROM carried
+            WHERE end_fiscal_year = current_fiscal_year - 1
+            QUALIFY start_fiscal_year = max(start_fiscal_year) OVER (PARTITION BY customer_id)
+        ), offered AS (
+            SELECT s.customer_id, s.performance_category, s.is_currently_active,
+                   coalesce(v.start_fiscal_year, s.current_fiscal_year) AS start_fiscal_year,
+                   s.current_fiscal_year AS end_fiscal_year, s.current_fiscal_year
+            FROM incoming_snapshots s
+            LEFT JOIN in_force v
+                ON v.customer_id = s.customer_id
+               AND v.performance_category IS NOT DISTINCT FROM s.performance_category
+               AND v.is_currently_active IS NOT DISTINCT FROM s.is_currently_active
+            WHERE s.current_fiscal_year IN (SELECT current_fiscal_year FROM carried)
+        )
+        FROM offered
+        UNION ALL
+        FROM carried ANTI JOIN offered USING (customer_id, start_fiscal_year)
+    )
 )
-SELECT *, 2025 AS current_fiscal_year
-FROM (FROM longest UNION ALL FROM stored ANTI JOIN in_force USING (customer_id, start_fiscal_year))
+FROM generations
+WHERE current_fiscal_year = 2025
