@@ -235,7 +235,8 @@ class _Maker(Random):
     def lines(self) -> list[dict]:
         texts = [",".join(tables.FACTS.schema.names)] * 6 + ['a,1,,,,,"' + '""x' * 9000 + '",,,,,']
         for _ in range(400):
-            values = [self.customer(), *self.choices(NUMBER_TEXTS, k=5), *self.attributes().values()]
+            numbers = self.choices(NUMBER_TEXTS, k=5)
+            values = [self.customer(), *numbers, *self.attributes().values()]
             texts.append(",".join(map(self.csv_field, values)))
         return [
             {"line_id": n, "file_name": f"{n % 3}.csv", "line_number": n // 4, "line_text": text}

@@ -25,8 +25,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_options(command, job)
+        summary = description.splitlines()[0]
+        _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
@@ -47,7 +47,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         else:
             parsing = {"type": CONVERTERS.get(parameter.annotation, str)}
         option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=parameter.default, help="default: %(default)s", **parsing)
+        command.add_argument(
+            option, default=parameter.default, help="default: %(default)s", **parsing
+        )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

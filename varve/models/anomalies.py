@@ -1,10 +1,12 @@
 """Scoring how implausible a fact is, with statistics that the errors themselves cannot distort.
 
-Values are compared on the inverse hyperbolic sine scale. Like a logarithm it turns a wrong unit
-into a fixed distance, but it also takes zeros and negative values.
+Values are compared by their level: the inverse hyperbolic sine of their ratio to a small typical
+value. Like a logarithm it turns a wrong unit into a fixed distance, but it is linear near zero, so
+it takes zeros and negative values and makes little of the noise in small ones.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from varve.layout import CUSTOMERS, Layout
 from varve.operators.skew import salted_join
 from varve.sources.scratch import materialize
 
-# A fact is held against this many of the entity's facts on either side of it.
-NEIGHBOURS = 3
+# A fact is held against the entity's facts at these distances, counted in facts.
+NEIGHBOURS = (-3, -2, -1, 1, 2, 3)
+# Levels turn from linear to logarithmic at this fraction of a metric's typical size.
+KNEE = 0.4
 # A smaller peer group says too little, and all facts stand in for it.
 MIN_PEERS = 50
 # Differences of a few percent are never suspicious, however uniform the peers are.
@@ -22,76 +26,121 @@ MIN_SPREAD = 0.05
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
 QUARTILES = [0.25, 0.5, 0.75]
-QUARTILE_ACCURACY = 1_000
+# Quartiles are read from counts per step of this size, about 1% of a value.
+RESOLUTION = 0.01
+
+
+@dataclass(frozen=True)
+class _Metric:
+    name: str
+    typical_size: float
+
+    @property
+    def level(self) -> Column:
+        return self._level_of(self.name)
+
+    @property
+    def usual_level(self) -> Column:
+        return self._level_of(f"{self.name}_usual")
+
+    def value_at(self, level: Column) -> Column:
+        return F.sinh(level) * (KNEE * self.typical_size)
+
+    def _level_of(self, column: str) -> Column:
+        # Spark's asinh loses all precision on large negative numbers, so the sign is taken out.
+        return F.signum(column) * F.asinh(F.abs(column) / (KNEE * self.typical_size))
 
 
 def anomaly_scores(
-    facts: DataFrame, metrics: Sequence[str], peers: Sequence[str], layout: Layout = CUSTOMERS
+    facts: DataFrame, names: Sequence[str], peers: Sequence[str], layout: Layout = CUSTOMERS
 ) -> DataFrame:
-    """Add `anomaly_score`, `suspect_metric`, `observed` and `expected` to the valid facts.
+    """The key of each valid fact, with `anomaly_score`, `suspect_metric`, `observed`, `expected`.
 
-    A value has two distances, in robust standard deviations: from the median of the entity's
-    neighbouring facts, and from the median of the facts that share its `peers` columns. Its score
-    is their geometric mean, so it must be odd on both counts: neither a customer who is always large
-    nor the sound neighbour of an error stands out. A fact gets the score of its worst metric.
+    Each of the metrics `names` has two distances, in robust standard deviations: from the median of
+    the entity's neighbouring facts, and from the median of the facts with the same `peers` values.
+    Its score is their geometric mean, so it must be odd on both counts: neither a customer who is
+    always large nor the sound neighbour of an error stands out. A fact takes its worst score.
     """
-    in_time = Window.partitionBy(*layout.keys).orderBy(layout.period)
-    offsets = [offset for offset in range(-NEIGHBOURS, NEIGHBOURS + 1) if offset]
-    neighbours = {
-        f"{name}_usual": F.array(*[F.lag(f"{name}_level", step).over(in_time) for step in offsets])
-        for name in metrics
-    }
     described = materialize(
-        facts.withColumns({f"{name}_level": F.asinh(name) for name in metrics})
-        .withColumns({name: F.sort_array(values, asc=False) for name, values in neighbours.items()})
-        .withColumns({name: _median(F.col(name), len(offsets)) for name in neighbours})
-        .withColumn("peers", F.struct(*peers))
+        _with_usual_values(facts, names, layout).withColumn("peers", F.struct(*peers))
     )
+    sizes = described.agg(*[F.exp(F.avg(F.log(F.abs(name)))) for name in names]).first()
+    metrics = [_Metric(name, size or 1.0) for name, size in zip(names, sizes, strict=True)]
 
-    norms = F.struct(*[_norm(name) for name in metrics]).alias("norms")
-    groups = materialize(described.rollup("peers").agg(F.count("*").alias("n_peers"), norms))
+    groups = materialize(_norms(described, metrics))
     large = groups.where(F.isnotnull("peers") & (F.col("n_peers") >= MIN_PEERS))
     overall = groups.where(F.isnull("peers")).select("norms").scalar()
-    worst = F.array_max(F.array(*[_verdict(name) for name in metrics]))
     return (
-        salted_join(described, large, ["peers"], F.struct(*layout.fact_key))
+        salted_join(described, large, ["peers"], spread_by=F.struct(*layout.fact_key))
         .withColumn("norms", F.coalesce("norms", overall))
-        .withColumn("worst", worst)
-        .select(*facts.columns, "worst.*")
+        .withColumn("worst", F.array_max(F.array(*map(_verdict, metrics))))
+        .select(*layout.fact_key, "worst.*")
         .fillna(0.0, subset="anomaly_score")
     )
 
 
-def _median(descending: Column, length: int) -> Column:
-    """The median of the non-null values of a sorted array that has its nulls last."""
-    n_values = sum(F.get(descending, position).isNotNull().cast("int") for position in range(length))
-    middle = [F.get(descending, F.shiftright(n_values - shift, 1)) for shift in (0, 1)]
-    return sum(middle) / 2
+def _with_usual_values(facts: DataFrame, names: Sequence[str], layout: Layout) -> DataFrame:
+    """Turn the metrics into doubles, and add `<name>_usual`: the median of the neighbours."""
+    in_time = Window.partitionBy(*layout.keys).orderBy(layout.period)
+    around = {
+        f"{name}_usual": F.array(*[F.lag(name, distance).over(in_time) for distance in NEIGHBOURS])
+        for name in names
+    }
+
+    def median(nulls_last: Column) -> Column:
+        n_values = sum(F.isnotnull(nulls_last[n]).cast("int") for n in range(len(NEIGHBOURS)))
+        return sum(F.get(nulls_last, F.shiftright(n_values - less, 1)) for less in (0, 1)) / 2
+
+    return (
+        facts.withColumns({name: F.col(name).cast("double") for name in names})
+        .withColumns({name: F.sort_array(values, asc=False) for name, values in around.items()})
+        .withColumns({name: median(F.col(name)) for name in around})
+    )
 
 
-def _norm(name: str) -> Column:
-    """An aggregate: quartiles of a metric's level, and of its departure from the entity's usual."""
-    level = F.col(f"{name}_level")
-    departure = level - F.col(f"{name}_usual")
-    return F.struct(
-        F.percentile_approx(level, QUARTILES, QUARTILE_ACCURACY).alias("level"),
-        F.percentile_approx(departure, QUARTILES, QUARTILE_ACCURACY).alias("departure"),
-    ).alias(name)
+def _norms(described: DataFrame, metrics: Sequence[_Metric]) -> DataFrame:
+    """What is normal in each peer group, and overall where `peers` is null.
+
+    The struct `norms` has the quartiles of each metric's level, and of its departure from what is
+    usual for the entity.
+    """
+    figures = {}
+    for metric in metrics:
+        figures[f"{metric.name}_level"] = metric.level
+        figures[f"{metric.name}_departure"] = metric.level - metric.usual_level
+    steps = F.array(*[F.rint(figure / RESOLUTION) * RESOLUTION for figure in figures.values()])
+    quartiles = (
+        described.select("peers", F.posexplode(steps).alias("figure", "step"))
+        .groupBy("peers", "figure", "step")
+        .count()
+        .groupingSets([["figure", "peers"], ["figure"]], "figure", "peers")
+        .agg(
+            F.sum("count").alias("n_peers"),
+            F.percentile("step", QUARTILES, F.col("count")).alias("quartiles"),
+        )
+    )
+    by_name = [
+        F.max(F.when(F.col("figure") == position, F.col("quartiles"))).alias(name)
+        for position, name in enumerate(figures)
+    ]
+    return quartiles.groupBy("peers").agg(
+        F.max("n_peers").alias("n_peers"), F.struct(*by_name).alias("norms")
+    )
 
 
 def _spread(quartiles: Column) -> Column:
     return F.greatest((quartiles[2] - quartiles[0]) / NORMAL_IQR, F.lit(MIN_SPREAD))
 
 
-def _verdict(name: str) -> Column:
-    level, usual, norm = F.col(f"{name}_level"), F.col(f"{name}_usual"), F.col("norms")[name]
-    peer_median = norm["level"][1]
-    from_peers = F.abs(level - peer_median) / _spread(norm["level"])
-    from_own = F.abs(level - usual) / _spread(norm["departure"])
+def _verdict(metric: _Metric) -> Column:
+    levels = F.col("norms")[f"{metric.name}_level"]
+    departures = F.col("norms")[f"{metric.name}_departure"]
+    from_peers = F.abs(metric.level - levels[1]) / _spread(levels)
+    from_own = F.abs(metric.level - metric.usual_level) / _spread(departures)
     verdict = F.struct(
         F.coalesce(F.sqrt(from_own * from_peers), from_peers).alias("anomaly_score"),
-        F.lit(name).alias("suspect_metric"),
-        F.col(name).cast("double").alias("observed"),
-        F.sinh(F.coalesce(usual, peer_median)).alias("expected"),
+        F.lit(metric.name).alias("suspect_metric"),
+        F.col(metric.name).alias("observed"),
+        F.coalesce(f"{metric.name}_usual", metric.value_at(levels[1])).alias("expected"),
     )
-    return F.when(level.isNotNull(), verdict)
+    return F.when(F.isnotnull(metric.name), verdict)

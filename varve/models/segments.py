@@ -17,25 +17,31 @@ TOLERANCE = 1e-3
 
 
 def with_segments(rows: DataFrame, features: Sequence[str], n_segments: int) -> DataFrame:
-    """Add a k-means `segment`, numbered from 0 in descending order of the centres.
-
-    The model is fitted to the distinct points, each weighted by its number of rows. That has the
-    same optimum as fitting to all rows, at a cost that hardly grows with them.
-    """
-    points = materialize(rows.groupBy(*features).count())
-    if points.isEmpty():
-        return rows.withColumn("segment", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector(F.array(*features)))
-    estimator = KMeans(k=n_segments, weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    models = [estimator.fit(vectors, {estimator.seed: seed}) for seed in range(STARTS)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
+    """Add a k-means `segment`, numbered from 0 in descending order of the centres."""
+    centres = sorted(_centres(rows, features, n_segments), reverse=True)
     distances = F.array(
         *[
             sum((F.col(name) - value) ** 2 for name, value in zip(features, centre, strict=True))
             for centre in centres
         ]
-    )
+    ).cast("array<double>")
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return rows.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(rows: DataFrame, features: Sequence[str], k: int) -> list[list[float]]:
+    """Fit to the distinct points, each weighted by its number of rows.
+
+    That has the same optimum as fitting to all rows, at a cost that hardly grows with them.
+    """
+    points = materialize(rows.groupBy(*features).count())
+    few = points.select(*features).take(k + 1)
+    if len(few) <= k:
+        return [list(point) for point in few]
+    vectors = points.withColumn("features", array_to_vector(F.array(*features)))
+    estimator = KMeans(
+        k=k, weightCol="count", initMode="random", maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    )
+    models = [estimator.fit(vectors, {estimator.seed: seed}) for seed in range(STARTS)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -16,8 +16,8 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     false and the other two are null.
 
     Each pass lets an unfinished path jump to wherever its target has got to, which doubles its
-    length, so a chain of n links takes about log2(n) passes. A chain contains paths of every shorter
-    length, so once a pass finishes none, all that remain are endless.
+    length, so a chain of n links takes about log2(n) passes. A chain contains paths of every
+    shorter length, so once a pass finishes none, all that remain are endless.
     """
     pending = materialize(
         links.select("source", "target", F.lit(1).cast("long").alias("hops")).withColumn(

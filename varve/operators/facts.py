@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from varve.functions.change import fingerprint
 from varve.functions.periods import periods_between
@@ -26,13 +27,25 @@ def screen(rows: DataFrame, reason: Column) -> Screened:
     return Screened(rows.where(reason.isNull()), rejected)
 
 
-def valid_facts(facts: DataFrame, layout: Layout = CUSTOMERS) -> DataFrame:
-    """One row per entity and period.
+def valid_facts(
+    facts: DataFrame, values: Sequence[str] | None = None, layout: Layout = CUSTOMERS
+) -> DataFrame:
+    """One row per entity and period, with the key and the columns `values`, by default all.
 
     Copies count once. Rows with a null key are left out, and so are all rows that disagree about
-    one key, since nothing says which of them is right.
+    one key in any column, since nothing says which of them is right.
+
+    The state per key has a fixed size and is built before the shuffle, so a placeholder id on a
+    third of the rows costs no more than any other.
     """
-    return _by_key(facts, layout).where("agreed").select(*facts.columns)
+    key = layout.fact_key
+    values = [name for name in facts.columns if name not in key] if values is None else values
+    rows = _fingerprinted(facts, layout)
+    if all(isinstance(facts.schema[name].dataType, NumericType) for name in values):
+        return _agreed(rows, key, values)
+    # Text makes Spark aggregate by sorting, which moves one struct faster than many columns.
+    packed = rows.withColumn("packed", F.struct(*values))
+    return _agreed(packed, key, ["packed"]).select(*key, "packed.*")
 
 
 def screen_facts(facts: DataFrame, layout: Layout = CUSTOMERS) -> Screened:
@@ -42,29 +55,27 @@ def screen_facts(facts: DataFrame, layout: Layout = CUSTOMERS) -> Screened:
     copies, which suits a consumer that groups them anyway.
     """
     key = layout.fact_key
-    conflicts = materialize(_by_key(facts, layout).where(~F.col("agreed")).select(*key))
+    verdicts = _fingerprinted(facts, layout).groupBy(*key).agg(_all_alike().alias("agreed"))
+    conflicts = materialize(verdicts.where(~F.col("agreed")).select(*key))
     keyed, keyless = screen(facts, F.when(any_null(key), "null_key"))
     conflicting = keyed.join(conflicts, key, "left_semi").withColumn("reason", F.lit("conflict"))
     return Screened(keyed.join(conflicts, key, "left_anti"), keyless.unionByName(conflicting))
 
 
-def _by_key(facts: DataFrame, layout: Layout) -> DataFrame:
-    """Any one row of each key, and whether all rows of that key `agreed`.
-
-    The state per key has a fixed size, so a placeholder id on a third of the rows costs no more
-    than any other. Rows are compared by fingerprint, so that columns nobody reads later are not
-    shuffled; a conflict goes unnoticed with a chance of 2^-64.
-    """
+def _fingerprinted(facts: DataFrame, layout: Layout) -> DataFrame:
+    """The rows with a whole key. Two that differ share a fingerprint with a chance of 2^-64."""
     values = [name for name in facts.columns if name not in layout.fact_key]
-    return (
-        facts.where(~any_null(layout.fact_key))
-        .withColumn("fingerprint", fingerprint(values))
-        .groupBy(*layout.fact_key)
-        .agg(
-            (F.min("fingerprint") == F.max("fingerprint")).alias("agreed"),
-            *[F.first(name).alias(name) for name in values],
-        )
-    )
+    return facts.where(~any_null(layout.fact_key)).withColumn("fingerprint", fingerprint(values))
+
+
+def _all_alike() -> Column:
+    return F.min("fingerprint") == F.max("fingerprint")
+
+
+def _agreed(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    any_one = [F.first(name).alias(name) for name in values]
+    grouped = rows.groupBy(*key).agg(_all_alike().alias("agreed"), *any_one)
+    return grouped.where("agreed").drop("agreed")
 
 
 def fill_gaps(

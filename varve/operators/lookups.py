@@ -7,43 +7,52 @@ from pyspark.sql import functions as F
 
 from varve.functions.periods import periods_between
 from varve.layout import CUSTOMERS, Layout, Periods
-from varve.operators.skew import salted_join
 
-TIMELINE = "timeline"
+# The columns that `spans_in_force` adds to the keys.
+SPAN_FROM, SPAN_UNTIL, VERSION = "span_from", "span_until", "version"
 
 
-def timelines(versions: DataFrame, layout: Layout = CUSTOMERS) -> DataFrame:
-    """A row per entity whose `timeline` lists its versions, the latest start first.
+def spans_in_force(versions: DataFrame, layout: Layout = CUSTOMERS) -> DataFrame:
+    """Cut each entity's time into disjoint spans, each with the struct `version` in force in it.
 
-    Joining to this never multiplies a row, however the versions overlap. The list is short, as an
-    entity starts at most one version per period.
+    Where versions overlap, the one that starts last is in force. That can change only where a
+    version starts or ends, so the periods in between never become rows. An entity starts at most
+    one version per period, which keeps its list short.
     """
     version = F.struct(layout.start, layout.end, *layout.tracked)
-    timeline = F.sort_array(F.collect_list(version), asc=False)
-    return versions.groupBy(*layout.keys).agg(timeline.alias(TIMELINE))
-
-
-def version_in_force(period: Column, layout: Layout = CUSTOMERS) -> Column:
-    """The latest-starting version on the row's `timeline` that holds `period`, else null."""
-    holding = F.filter(
-        TIMELINE, lambda version: period.between(version[layout.start], version[layout.end])
+    listed = (
+        versions.where(F.col(layout.start) <= F.col(layout.end))
+        .groupBy(*layout.keys)
+        .agg(F.collect_list(version).alias("all"))
+    )
+    after_ends = F.transform(F.col("all")[layout.end], lambda end: end.cast("long") + 1)
+    turns = F.sort_array(F.array_union(F.col("all")[layout.start], after_ends))
+    holding = F.filter("all", lambda v: F.col(SPAN_FROM).between(v[layout.start], v[layout.end]))
+    return (
+        listed.withColumn("turns", turns)
+        .select("*", F.posexplode("turns").alias("turn", SPAN_FROM))
+        .withColumn(SPAN_UNTIL, F.get("turns", F.col("turn") + 1) - 1)
+        .dropna(subset=SPAN_UNTIL)
+        .select(*layout.keys, SPAN_FROM, SPAN_UNTIL, F.array_max(holding).alias(VERSION))
     )
-    return F.get(holding, 0)
 
 
 def point_in_time_join(
-    events: DataFrame,
-    versions: DataFrame,
-    period: Column,
-    spread_by: Column,
-    layout: Layout = CUSTOMERS,
+    events: DataFrame, spans: DataFrame, keys: Sequence[str], period: Column
 ) -> DataFrame:
-    """Add to every event the struct `version` in force in its `period`, null if there is none.
+    """Add to every event the `version` in force in its `period`, null if there is none.
 
-    The events of a dominant entity are divided among tasks by `spread_by`.
+    `spans` comes from `spans_in_force`, so no event is lost or multiplied. If one entity may have
+    very many events, pass both sides through `skew.salted` and add the salt to the keys.
     """
-    joined = salted_join(events, timelines(versions, layout), layout.keys, spread_by)
-    return joined.withColumn("version", version_in_force(period, layout)).drop(TIMELINE)
+    span_keys = {name: f"span_{name}" for name in keys}
+    conditions = [F.col(name) == F.col(other) for name, other in span_keys.items()]
+    conditions.append(F.col("looked_up").between(F.col(SPAN_FROM), F.col(SPAN_UNTIL)))
+    return (
+        events.withColumn("looked_up", period)
+        .join(spans.withColumnsRenamed(span_keys), conditions, "left")
+        .select(*events.columns, VERSION)
+    )
 
 
 def as_of_join(

@@ -36,7 +36,9 @@ def chances(moves: DataFrame) -> DataFrame:
     return moves.dropna(subset="target").select("source", "target", factor.alias("factor"))
 
 
-def propagate(edges: DataFrame, start: DataFrame, steps: int, small: int = SMALL_CHAIN) -> DataFrame:
+def propagate(
+    edges: DataFrame, start: DataFrame, steps: int, small: int = SMALL_CHAIN
+) -> DataFrame:
     """Pass weight along the edges `steps` times, and return `step`, `state` and `weight`.
 
     `start` has a row of `state` and `weight` for every state. In each step, an edge hands `factor`

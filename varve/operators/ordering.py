@@ -1,13 +1,11 @@
 """Sorting, ranking and drawing by rank, without ever passing a table through one task."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from varve.operators.skew import salted_join
-from varve.sources.scratch import materialize
-
 # A stratum is ranked in 2 ** LOT_BUCKET_BITS pieces, chosen by the leading bits of the lots.
 LOT_BUCKET_BITS = 12
 
@@ -22,30 +20,66 @@ def sorted_by(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def ranked_by(rows: DataFrame, names: Sequence[str], rank: str) -> DataFrame:
     """Like `sorted_by`, with a first column `rank`: 1 plus the number of rows that sort earlier.
 
-    A global `rank()` would run in one task. Instead the distinct sort values are counted and cut
-    into ranges; each range sums its own counts, on top of the totals of the ranges before it.
+    A global `rank()` would run in one task. Instead the sort values are cut into buckets of about
+    equal size, and a row's rank within its bucket is added to the size of the buckets before it.
+    Finding the cuts and the sizes reads only the sort columns; whole rows are shuffled once.
     """
-    nulls_last = [part for name in names for part in (F.isnull(name), F.col(name))]
-    valued = rows.withColumn("sort_value", F.struct(*nulls_last))
-    counted = materialize(
-        valued.groupBy("sort_value")
+    value = F.struct(*[part for name in names for part in (F.isnull(name), F.col(name))])
+    valued = rows.withColumns({"sort_value": value, "position": F.monotonically_increasing_id()})
+    cuts = _cuts(valued)
+    below, up_to = F.col("cuts_below"), F.col("cuts_up_to")
+    valued = _count_cuts(valued, cuts, operator.lt, "cuts_below")
+    valued = _count_cuts(valued, cuts, operator.le, "cuts_up_to")
+    bucketed = valued.withColumns(
+        {
+            # A value that equals a cut is a bucket of its own. If it is so frequent that it equals
+            # several, its rows are dealt out to as many partitions, and rank first in each.
+            "bucket": below + up_to,
+            "partition": (below + F.pmod("position", up_to - below + 1)).cast("int"),
+        }
+    )
+    # At most two rows per partition, so they are safe to sum in one task and to broadcast.
+    offsets = (
+        bucketed.groupBy("bucket")
         .count()
-        .repartitionByRange("sort_value")
-        .withColumn("range", F.spark_partition_id())
+        .select("bucket", _count_before(Window.orderBy("bucket")).alias("offset"))
     )
-    # One row per partition, so it is safe to sum in one task and to broadcast.
-    ranges = (
-        counted.groupBy("range")
-        .agg(F.sum("count").alias("count"))
-        .select("range", _count_before(Window.orderBy("range")).alias("offset"))
+    order = [F.asc_nulls_last(name) for name in names]
+    in_bucket = F.rank().over(Window.partitionBy("partition", "bucket").orderBy(*order))
+    return (
+        bucketed.select(*rows.columns, "partition", "bucket")
+        .repartitionById(len(cuts) + 1, "partition")
+        .withColumn(rank, in_bucket)
+        .join(F.broadcast(offsets), "bucket")
+        .sortWithinPartitions("partition", "bucket", *order)
+        .select((F.col("offset") + F.col(rank)).alias(rank), *rows.columns)
     )
-    in_range = _count_before(Window.partitionBy("range").orderBy("sort_value"))
-    ranks = counted.join(F.broadcast(ranges), "range").select(
-        "sort_value", (F.col("offset") + in_range + 1).alias(rank)
+
+
+def _cuts(valued: DataFrame) -> list[Column]:
+    """One sort value per shuffle partition, in order, where Spark's range partitioning cuts."""
+    n_partitions = int(valued.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    greatest = (
+        valued.repartitionByRange(n_partitions, "sort_value", "position")
+        .groupBy(F.spark_partition_id().alias("partition"))
+        .agg(F.max("sort_value"))
+        .collect()
     )
-    positioned = valued.withColumn("position", F.monotonically_increasing_id())
-    ranked = salted_join(positioned, ranks, ["sort_value"], F.col("position"))
-    return ranked.orderBy(rank, "position").select(rank, *rows.columns)
+    value_type = valued.schema["sort_value"].dataType.simpleString()
+    return [F.struct(*map(F.lit, value)).cast(value_type) for _, value in sorted(greatest)]
+
+
+def _count_cuts(
+    valued: DataFrame, cuts: Sequence[Column], compare: Callable[..., Column], name: str
+) -> DataFrame:
+    """Add the number of cuts for which `compare(cut, sort value)` holds, found by halving."""
+    listed, count = F.array(*cuts), F.col(name)
+    valued = valued.withColumn(name, F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        further = count + 2**power
+        holds = compare(F.get(listed, further - 1), F.col("sort_value"))
+        valued = valued.withColumn(name, F.when(holds, further).otherwise(count))
+    return valued
 
 
 def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:

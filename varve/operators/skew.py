@@ -13,6 +13,7 @@ HEAVY_ROWS_SETTING = "spark.varve.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 200_000
 # Bounds the list of heavy keys. A key that misses it has at most one in this many rows.
 MAX_HEAVY_KEYS = 10_000
+SALT = "salt"
 
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -32,18 +33,25 @@ def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:
     return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else F.lit(False)
 
 
-def salted_join(
+def salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column
-) -> DataFrame:
-    """Left-join `rows` to a lookup table that has one row per key.
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a lookup a column `salt`, to be joined on beside the keys.
 
     The rows of a heavy key are spread over all partitions by the hash of `spread_by`, and only that
-    key's lookup row is repeated to meet them. `spread_by` must give the same value when a task is
-    run again.
+    key's few lookup rows are repeated to meet them. `spread_by` must give the same value when a
+    task is run again.
     """
     is_heavy = heavy_key_test(rows, keys)
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salt = F.when(is_heavy, F.pmod(F.xxhash64(spread_by), n_salts).cast("int")).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_heavy, n_salts - 1).otherwise(0))
-    repeated = lookup.withColumn("salt", F.explode(salts))
-    return rows.withColumn("salt", salt).join(repeated, [*keys, "salt"], "left").drop("salt")
+    return rows.withColumn(SALT, salt), lookup.withColumn(SALT, F.explode(salts))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column
+) -> DataFrame:
+    """Left-join `rows` to a lookup table, however unevenly the rows fall on the keys."""
+    rows, lookup = salted(rows, lookup, keys, spread_by)
+    return rows.join(lookup, [*keys, SALT], "left").drop(SALT)

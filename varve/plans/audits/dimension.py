@@ -21,10 +21,10 @@ TABLES_WITH_BANDS = (SNAPSHOTS, DIMENSION, INCOMING_SNAPSHOTS, BAND_CORRECTIONS)
 def band_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels outside the four bands, for every table that holds a band."""
     findings = [
-        unknown_bands(table.read(spark, data_dir)).select(F.lit(table.name).alias("table_name"), "*")
+        unknown_bands(table.read(spark, data_dir)).withColumn("table_name", F.lit(table.name))
         for table in TABLES_WITH_BANDS
     ]
-    return reduce(DataFrame.unionByName, findings)
+    return reduce(DataFrame.unionByName, findings).select("table_name", "label", "n_rows")
 
 
 def scd2_integrity_audit(

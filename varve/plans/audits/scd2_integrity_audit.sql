@@ -22,7 +22,8 @@ WITH sound AS (
     ]) AS problem
     FROM compared
     UNION ALL
-    SELECT customer_id, start_fiscal_year, if(current_fiscal_year = 2021, 'bad_range', 'stale_stamp')
+    SELECT customer_id, start_fiscal_year,
+           if(current_fiscal_year = 2021, 'bad_range', 'stale_stamp')
     FROM customers_scd v
     ANTI JOIN sound ON sound.customer_id = v.customer_id AND s = start_fiscal_year
 )

@@ -1,6 +1,6 @@
 -- The array literals as histories. A literal is well-formed if, with each good record replaced by
 -- NULL, it is a list of NULLs.
-WITH judged AS (
+WITH classified AS (
     SELECT DISTINCT *,
            regexp_full_match(
                regexp_replace(
@@ -26,4 +26,4 @@ SELECT customer_id, current_fiscal_year,
                FOR body IN regexp_extract_all(if(ok, history_text, NULL), '\((.*?)\)', 1)
            ]
        ] AS fiscal_data
-FROM judged
+FROM classified

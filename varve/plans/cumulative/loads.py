@@ -18,14 +18,17 @@ def cumulative_snapshot(
     spark: SparkSession, data_dir: str, *, years: Periods = SERIES
 ) -> DataFrame:
     """A row per customer and year with the history so far, band, recency and active flag."""
-    return cumulative.cumulative_snapshot(valid_facts(FACTS.read(spark, data_dir)), years)
+    # Valid facts are few per customer and widely scattered, so combining them early gains nothing.
+    facts = valid_facts(FACTS.read(spark, data_dir)).repartition(*CUSTOMERS.keys)
+    return cumulative.cumulative_snapshot(facts, years)
 
 
 def latest_customer_state(
     spark: SparkSession, data_dir: str, *, years: Periods = SERIES
 ) -> DataFrame:
     """Each customer's band in the last year and whether they were active, straight from facts."""
-    return cumulative.latest_state(valid_facts(FACTS.read(spark, data_dir)), years)
+    scores = valid_facts(FACTS.read(spark, data_dir), [CUSTOMERS.score])
+    return cumulative.latest_state(scores, years)
 
 
 def cumulative_snapshot_load(

@@ -1,5 +1,7 @@
 """The steps from facts to the cumulative table, one job each, to see where a value comes from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,29 +22,29 @@ def period_series(spark: SparkSession, data_dir: str, *, years: Periods = SERIES
 
 def first_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year of each customer's first valid fact."""
-    return spine.first_period(_facts(spark, data_dir))
+    return spine.first_period(_facts(spark, data_dir, []))
 
 
 def static_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's text attributes, each the greatest value among their valid facts."""
-    return spine.static_attributes(_facts(spark, data_dir))
+    return spine.static_attributes(_facts(spark, data_dir, CUSTOMERS.attributes))
 
 
 def entity_period_spine(
     spark: SparkSession, data_dir: str, *, years: Periods = SERIES
 ) -> DataFrame:
     """A row per customer and year since their first fact."""
-    return spine.entity_period_spine(_facts(spark, data_dir), years)
+    return spine.entity_period_spine(_facts(spark, data_dir, []), years)
 
 
 def densify_facts(spark: SparkSession, data_dir: str, *, years: Periods = SERIES) -> DataFrame:
     """The spine with each year's measures, which are null in idle years."""
-    return _dense(_facts(spark, data_dir), years).drop(spine.ACTIVE_PERIOD)
+    return _dense(spark, data_dir, years).drop(spine.ACTIVE_PERIOD)
 
 
 def coalesce_period(spark: SparkSession, data_dir: str, *, years: Periods = SERIES) -> DataFrame:
     """Spine and facts on one year axis, to show idle years and facts outside the series."""
-    return _dense(_facts(spark, data_dir), years, keep_strays=True).select(
+    return _dense(spark, data_dir, years, keep_strays=True).select(
         *CUSTOMERS.fact_key,
         F.col(CUSTOMERS.first_period).isNotNull().alias("in_spine"),
         F.col(spine.ACTIVE_PERIOD).isNotNull().alias("has_fact"),
@@ -51,26 +53,28 @@ def coalesce_period(spark: SparkSession, data_dir: str, *, years: Periods = SERI
 
 def pack_metrics(spark: SparkSession, data_dir: str, *, years: Periods = SERIES) -> DataFrame:
     """The spine with each year's measures as one struct, which is null in idle years."""
-    dense = _dense(_facts(spark, data_dir), years)
+    dense = _dense(spark, data_dir, years)
     return dense.select(*CUSTOMERS.fact_key, spine.active_metrics().alias("metrics"))
 
 
 def running_history(spark: SparkSession, data_dir: str, *, years: Periods = SERIES) -> DataFrame:
     """The spine with the list of the customer's facts up to each year."""
-    return spine.running_history(_dense(_facts(spark, data_dir), years))
+    return spine.running_history(_dense(spark, data_dir, years))
 
 
 def attach_attributes(spark: SparkSession, data_dir: str, *, years: Periods = SERIES) -> DataFrame:
     """The running histories with the customer's static attributes on every row."""
-    facts = _facts(spark, data_dir)
-    histories = spine.running_history(_dense(facts, years))
-    return spine.attach_attributes(histories, spine.static_attributes(facts))
+    histories = running_history(spark, data_dir, years=years)
+    return spine.attach_attributes(histories, static_attributes(spark, data_dir))
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_facts(FACTS.read(spark, data_dir))
+def _facts(spark: SparkSession, data_dir: str, values: Sequence[str]) -> DataFrame:
+    return valid_facts(FACTS.read(spark, data_dir), values)
 
 
-def _dense(facts: DataFrame, years: Periods, keep_strays: bool = False) -> DataFrame:
-    rows = spine.entity_period_spine(facts, years)
+def _dense(
+    spark: SparkSession, data_dir: str, years: Periods, keep_strays: bool = False
+) -> DataFrame:
+    rows = entity_period_spine(spark, data_dir, years=years)
+    facts = _facts(spark, data_dir, CUSTOMERS.metrics)
     return spine.densify_facts(rows, facts, keep_strays=keep_strays)

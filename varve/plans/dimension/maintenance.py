@@ -127,9 +127,7 @@ def late_fact_restatement(
     touched = warehouse.table("restated_customers").replace(
         changes.select("customer_id").distinct()
     )
-    scores = valid_facts(FACTS.read(spark, data_dir, verify=True)).select(
-        *CUSTOMERS.fact_key, CUSTOMERS.score
-    )
+    scores = valid_facts(FACTS.read(spark, data_dir, verify=True), [CUSTOMERS.score])
     before = materialize(scores.join(touched, "customer_id", "left_semi"))
     replacements = warehouse.table("replacement_versions").replace(
         versions_from_facts(apply_changes(before, changes), years)

@@ -1,6 +1,7 @@
 -- The sound versions in reporting form.
 -- uses: stored_generation
-SELECT sha256(start_fiscal_year || ':' || customer_id) AS version_key, customer_id, start_fiscal_year,
+SELECT sha256(start_fiscal_year || ':' || customer_id) AS version_key,
+       customer_id, start_fiscal_year,
        (row_number() OVER oldest_first)::INT AS version_number,
        performance_category, is_currently_active,
        lead(performance_category) OVER newest_first AS previous_category,

@@ -4,7 +4,8 @@ WITH past AS (
     SELECT s.customer_id, s.current_fiscal_year,
            count(*) FILTER (c.change_indicator = 1) AS streak_identifier,
            coalesce(
-               max(c.current_fiscal_year) FILTER (c.change_indicator = 1), min(c.current_fiscal_year)
+               max(c.current_fiscal_year) FILTER (c.change_indicator = 1),
+               min(c.current_fiscal_year)
            ) AS streak_start_year,
            list(c.current_fiscal_year) AS years
     FROM customer_snapshots s

@@ -102,7 +102,7 @@ def approx_measure_quantiles(
     """Estimated quantiles of each year's scores, to see whether the band thresholds still fit."""
     year = F.col("fiscal_period")
     scores = (
-        valid_facts(FACTS.read(spark, data_dir))
+        valid_facts(FACTS.read(spark, data_dir), ["measure_1"])
         .where(years.contain(year) & F.isnotnull("measure_1"))
         .select(year, "measure_1", F.col("measure_1").cast("double").alias("value"))
     )

@@ -8,7 +8,7 @@ from varve.operators.ordering import ranked_by, sorted_by
 from varve.plans.years import SERIES
 from varve.sources.tables import FACTS, SNAPSHOTS
 
-CARRIED_FORWARD = ("measure_1", "dimension_1", "country_of_origin")
+CARRIED_ATTRIBUTES = ("dimension_1", "country_of_origin")
 
 
 def fact_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def facts_gap_fill(spark: SparkSession, data_dir: str, *, years: Periods = SERIE
 
     No row depends on a later fact, so the panel is safe to train models on.
     """
-    return fill_gaps(valid_facts(FACTS.read(spark, data_dir)), years, CARRIED_FORWARD)
+    facts = valid_facts(FACTS.read(spark, data_dir), [*CUSTOMERS.metrics, *CARRIED_ATTRIBUTES])
+    return fill_gaps(facts, years, carried=[CUSTOMERS.score, *CARRIED_ATTRIBUTES])
 
 
 def history_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Value iteration, carried on until the discount has made further steps immaterial.
 WITH RECURSIVE used AS (
     SELECT customer_id, current_fiscal_year AS y,
-           struct_pack(performance_category, idle_years := least(years_since_last_activity, 5)) AS state
+           struct_pack(performance_category, idle_years := least(years_since_last_activity, 5))
+               AS state
     FROM customer_snapshots
     WHERE y <= 2022 AND performance_category IS NOT NULL AND years_since_last_activity >= 0
 ), moves AS MATERIALIZED (

@@ -79,7 +79,9 @@ def next_band_prediction(
         F.coalesce(F.get(vector_to_array(F.col("probability")), rank), F.lit(0.0)).alias(name)
         for rank, name in enumerate(names.values())
     ]
-    predictions = run.publish(scored.select("customer_id", actual.alias("actual_category"), *chances))
+    predictions = run.publish(
+        scored.select("customer_id", actual.alias("actual_category"), *chances)
+    )
     run.report(brier_score(predictions, "actual_category", names))
     return predictions
 
@@ -127,7 +129,8 @@ class _Run:
         Customer years whose `label` is null are not learned from.
         """
         period = F.col(CUSTOMERS.period)
-        facts = valid_facts(FACTS.read(self.warehouse.spark, self.data_dir, verify=True))
+        stored = FACTS.read(self.warehouse.spark, self.data_dir, verify=True)
+        facts = valid_facts(stored, ["total_count", CUSTOMERS.score])
         described = with_features(materialize(describe_years(facts, self.year)))
         if self.model_path:
             model = model_class.load(self.model_path)

@@ -13,7 +13,7 @@ from varve.sources.tables import FACTS, SNAPSHOTS
 
 # The third measure is small and signed, so a ratio to its usual value would mean nothing.
 SCORED_METRICS = ("total_count", "measure_1", "measure_2")
-SIMILAR_BY = ("dimension_1", "fiscal_period")
+SEGMENT = "dimension_1"
 
 
 def trajectory_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 6) -> DataFrame:
@@ -28,20 +28,18 @@ def trajectory_segments(spark: SparkSession, data_dir: str, *, n_segments: int =
     return with_segments(profiles, list(counted), n_segments)
 
 
-def fact_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float = 6.0) -> DataFrame:
+def fact_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float = 5.0) -> DataFrame:
     """How implausible each valid fact is, beside the customer's other years and similar customers.
 
     A fact `is_suspect` from a score of `threshold` robust standard deviations. It `distorts_band`
     if, moreover, its score is the culprit and the expected one would earn another band: loading it
     would open a false version.
     """
-    facts = valid_facts(FACTS.read(spark, data_dir)).select(
-        "customer_id", *SIMILAR_BY, *SCORED_METRICS
-    )
+    facts = valid_facts(FACTS.read(spark, data_dir), [SEGMENT, *SCORED_METRICS])
     is_suspect = F.col("anomaly_score") >= threshold
     other_band = band_of(F.col("observed")) != band_of(F.col("expected"))
     distorts = is_suspect & F.col("suspect_metric").eqNullSafe(CUSTOMERS.score) & other_band
-    return anomaly_scores(facts, SCORED_METRICS, SIMILAR_BY).select(
+    return anomaly_scores(facts, SCORED_METRICS, peers=[SEGMENT, CUSTOMERS.period]).select(
         *CUSTOMERS.fact_key,
         "anomaly_score",
         "suspect_metric",

@@ -12,7 +12,8 @@ WITH facts AS (
     FROM band_schemes, spine s
     ASOF JOIN facts f ON f.customer_id = s.customer_id AND fiscal_period <= y
 ), numbered AS (
-    SELECT *, y - rank() OVER (PARTITION BY scheme_name, customer_id, band, active ORDER BY y) AS run
+    SELECT *,
+           y - rank() OVER (PARTITION BY scheme_name, customer_id, band, active ORDER BY y) AS run
     FROM states
 )
 SELECT scheme_name, band AS performance_category, count(*) AS n_customer_years,

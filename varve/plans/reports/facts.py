@@ -34,7 +34,7 @@ def growth_accounting(spark: SparkSession, data_dir: str, *, years: Periods = SE
         .otherwise("returned")
     )
     patterns = (
-        valid_facts(FACTS.read(spark, data_dir))
+        valid_facts(FACTS.read(spark, data_dir), ["measure_2"])
         .where(year <= years.last)
         .withColumns(
             {"entry": entry, "before": _year_before("measure_2"), "idle_until": _idle_until(years)}
@@ -98,7 +98,7 @@ def top_movers(
     """The customers whose score rose most, and those whose score fell most, in each year."""
     change = F.col("measure_change")
     moves = (
-        valid_facts(FACTS.read(spark, data_dir))
+        valid_facts(FACTS.read(spark, data_dir), ["measure_1"])
         .where(years.contain(F.col("fiscal_period")))
         .withColumn("previous_measure_1", _year_before("measure_1"))
         .withColumn("measure_change", F.col("measure_1") - F.col("previous_measure_1"))
@@ -122,7 +122,7 @@ def band_scheme_comparison(
     """
     year = F.col("fiscal_period")
     spans = (
-        valid_facts(FACTS.read(spark, data_dir))
+        valid_facts(FACTS.read(spark, data_dir), ["measure_1"])
         .where(years.contain(year))
         .select(
             year,

@@ -10,7 +10,7 @@ SELECT s.fiscal_period AS fiscal_year,
        END AS status,
        count(*) AS n_customers,
        sum(coalesce(now.measure_2, 0))::DECIMAL(30, 7) AS volume,
-       sum(coalesce(now.measure_2, 0) - coalesce(before.measure_2, 0))::DECIMAL(30, 7) AS volume_change
+       (volume - sum(coalesce(before.measure_2, 0)))::DECIMAL(30, 7) AS volume_change
 FROM entity_period_spine s
 LEFT JOIN valid_facts now ON now.customer_id = s.customer_id AND now.fiscal_period = s.fiscal_period
 LEFT JOIN valid_facts before

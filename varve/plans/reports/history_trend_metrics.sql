@@ -5,7 +5,8 @@ WITH elements AS (
     FROM customer_snapshots
 )
 SELECT customer_id, current_fiscal_year, count(position)::INT AS n_scores,
-       arg_max(measure_1, position)::DOUBLE / nullif(arg_min(measure_1, position), 0) AS growth_ratio,
+       arg_max(measure_1, position)::DOUBLE / nullif(arg_min(measure_1, position), 0)
+           AS growth_ratio,
        max(measure_1) AS best_measure,
        first(fiscal_year ORDER BY measure_1 DESC, fiscal_year) AS best_year,
        avg(measure_1) FILTER (current_fiscal_year - fiscal_year IN (0, 1, 2)) AS recent_mean

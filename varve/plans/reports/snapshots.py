@@ -40,7 +40,8 @@ def scd2_load_statistics(
         )
     )
     # From here on there is one row per year.
-    yearly = period_series(spark, years, "fiscal_year").join(counts, "fiscal_year", "left").fillna(0)
+    series = period_series(spark, years, "fiscal_year")
+    yearly = series.join(counts, "fiscal_year", "left").fillna(0)
     in_order = Window.orderBy("fiscal_year")
     n_stayed = F.col("n_unchanged") + F.col("n_changed")
     n_versions = F.sum(F.col("n_new") + F.col("n_changed")).over(in_order)

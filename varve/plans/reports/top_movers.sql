@@ -4,7 +4,7 @@ WITH moves AS (
     SELECT f.fiscal_period AS fiscal_year, f.customer_id, p.measure_1 AS previous_measure_1,
            f.measure_1, (f.measure_1 - p.measure_1)::DECIMAL(21, 7) AS measure_change
     FROM valid_facts f
-    JOIN valid_facts p ON p.customer_id = f.customer_id AND p.fiscal_period = f.fiscal_period::BIGINT - 1
+    JOIN valid_facts p ON p.customer_id = f.customer_id AND p.fiscal_period = f.fiscal_period - 1
     WHERE f.fiscal_period BETWEEN 1997 AND 2022 AND f.measure_1 <> p.measure_1
 )
 SELECT fiscal_year, if(measure_change > 0, 'rise', 'fall') AS direction,

@@ -55,7 +55,7 @@ def scd2_attribute_history(
         for name in TRACKED_ATTRIBUTES
     ]
     return (
-        valid_facts(FACTS.read(spark, data_dir))
+        valid_facts(FACTS.read(spark, data_dir), TRACKED_ATTRIBUTES)
         .where(years.contain(year))
         .withColumns({**held, "is_first": F.row_number().over(in_time) == 1})
         .withColumn("changed_attributes", F.array_compact(F.array(*changed)))
@@ -130,7 +130,8 @@ def bitemporal_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
     null for what is still believed.
     """
     key, band = CUSTOMERS.fact_key, band_of(F.col(CUSTOMERS.score))
-    initial = valid_facts(FACTS.read(spark, data_dir)).select(*key, band.alias(CUSTOMERS.band))
+    scores = valid_facts(FACTS.read(spark, data_dir), [CUSTOMERS.score])
+    initial = scores.select(*key, band.alias(CUSTOMERS.band))
     changes = screen_changes(FACT_CHANGES.read(spark, data_dir)).accepted.select(
         *key, F.when(is_upsert(), band).alias(CUSTOMERS.band), "changed_at", "change_id"
     )

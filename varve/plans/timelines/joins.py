@@ -5,16 +5,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.periods import lookup_year
+from varve.functions.periods import lookup_year, periods_between
 from varve.layout import CUSTOMERS, Periods
 from varve.operators.ledger import each_posting_once, screen_postings
-from varve.operators.lookups import (
-    TIMELINE,
-    as_of_join,
-    point_in_time_join,
-    timelines,
-    version_in_force,
-)
+from varve.operators.lookups import VERSION, as_of_join, point_in_time_join, spans_in_force
+from varve.operators.skew import SALT, salted, salted_join
 from varve.operators.versions import collapse, expand
 from varve.plans.years import STORED_YEAR, STORED_YEARS
 from varve.sources.generations import STAMP, read_generation
@@ -32,18 +27,24 @@ def postings_point_in_time_join(
     `match_status` is 'matched', 'no_version', or 'no_key' for a posting without customer or time.
     """
     kept = ["customer_id", "posted_at", "amount"]
+    postings, spans = salted(
+        POSTINGS.read(spark, data_dir),
+        spans_in_force(read_generation(spark, data_dir, year)),
+        CUSTOMERS.keys,
+        spread_by=F.col("posting_id"),
+    )
     joined = point_in_time_join(
-        each_posting_once(POSTINGS.read(spark, data_dir), *kept),
-        read_generation(spark, data_dir, year),
+        each_posting_once(postings, *kept, SALT),
+        spans,
+        keys=[*CUSTOMERS.keys, SALT],
         period=lookup_year(F.col("posted_at"), year),
-        spread_by=F.col("posting_id"),
     )
     status = (
         F.when(F.isnull("customer_id") | F.isnull("posted_at"), "no_key")
-        .when(F.isnull("version"), "no_version")
+        .when(F.isnull(VERSION), "no_version")
         .otherwise("matched")
     )
-    found = [f"version.{name}" for name in (CUSTOMERS.start, *CUSTOMERS.tracked)]
+    found = [f"{VERSION}.{name}" for name in (CUSTOMERS.start, *CUSTOMERS.tracked)]
     return joined.select("posting_id", *kept, *found, status.alias("match_status"))
 
 
@@ -79,20 +80,35 @@ def scd2_inferred_members(
     The table `inferred_versions` has the dimension's columns, with null band and flag, and is
     replaced by every run. `reason` is 'unknown_customer' or 'uncovered_years'.
     """
-    year = F.year("posted_at")
-    postings = screen_postings(POSTINGS.read(spark, data_dir)).accepted.where(years.contain(year))
-    reason = F.when(F.isnull(TIMELINE), "unknown_customer").otherwise("uncovered_years")
+    postings = (
+        screen_postings(POSTINGS.read(spark, data_dir))
+        .accepted.withColumn(CUSTOMERS.period, F.year("posted_at"))
+        .where(years.contain(F.col(CUSTOMERS.period)))
+    )
+    covered = periods_between(F.col(CUSTOMERS.start), F.col(CUSTOMERS.end), years)
+    members = (
+        read_generation(spark, data_dir, years.last)
+        .groupBy("customer_id")
+        .agg(F.flatten(F.collect_list(covered)).alias("covered"))
+    )
+    reason = F.when(F.isnull("covered"), "unknown_customer").when(
+        ~F.array_contains("covered", F.col(CUSTOMERS.period)), "uncovered_years"
+    )
+    # Most postings have a version, so the repeats are removed only from those that have none.
+    orphaned_postings = (
+        salted_join(postings, members, CUSTOMERS.keys, spread_by=F.col("posting_id"))
+        .withColumn("reason", reason)
+        .dropna(subset="reason")
+    )
     orphaned = (
-        each_posting_once(postings, "customer_id", year.alias(CUSTOMERS.period))
-        .groupBy(*CUSTOMERS.fact_key)
+        each_posting_once(orphaned_postings, *CUSTOMERS.fact_key, "reason")
+        .groupBy(*CUSTOMERS.fact_key, "reason")
         .count()
-        .join(timelines(read_generation(spark, data_dir, years.last)), "customer_id", "left")
-        .where(version_in_force(F.col(CUSTOMERS.period)).isNull())
-        .withColumn("reason", reason)
     )
     runs = collapse(orphaned, replace(CUSTOMERS, tracked=("reason",)), n_postings=F.sum("count"))
-    unknown = {name: F.lit(None).cast(DIMENSION.schema[name].dataType) for name in CUSTOMERS.tracked}
+    schema = DIMENSION.schema
+    unknown = {name: F.lit(None).cast(schema[name].dataType) for name in CUSTOMERS.tracked}
     placeholders = runs.withColumns({**unknown, STAMP: F.lit(years.last)})
     table = Warehouse(spark, output_dir).table("inferred_versions")
-    stored = table.replace(placeholders.select(*DIMENSION.schema.names, "n_postings", "reason"))
+    stored = table.replace(placeholders.select(*schema.names, "n_postings", "reason"))
     return stored.drop(*CUSTOMERS.tracked, STAMP)

@@ -39,7 +39,7 @@ def merged_customer_history(
     """
     survivor = F.coalesce("surviving_id", "customer_id").alias("customer_id")
     pooled = (
-        valid_facts(FACTS.read(spark, data_dir))
+        valid_facts(FACTS.read(spark, data_dir), [CUSTOMERS.score])
         .where(years.contain(F.col(CUSTOMERS.period)))
         .join(surviving_customer_ids(spark, data_dir), "customer_id", "left")
         .groupBy(survivor, CUSTOMERS.period)

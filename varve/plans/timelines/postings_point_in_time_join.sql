@@ -11,5 +11,6 @@ SELECT DISTINCT ON (posting_id)
 FROM customer_postings p
 LEFT JOIN stored_generation v
     ON v.customer_id = p.customer_id
-   AND if(year(posted_at) > 2021, 2021, year(posted_at)) BETWEEN start_fiscal_year AND end_fiscal_year
+   AND if(year(posted_at) > 2021, 2021, year(posted_at))
+       BETWEEN start_fiscal_year AND end_fiscal_year
 ORDER BY start_fiscal_year DESC

@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A task keeps one file open per year instead of sorting nested histories by year first.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 

@@ -116,11 +116,13 @@ class Table:
         kept = [name for name in current.folders if name not in replaced]
         return self._publish(current, kept, [folder], rows.schema, checks, properties)
 
-    def append(self, rows: DataFrame, *, properties: Properties | None = None) -> DataFrame:
-        """Add `rows` to a table without partitions."""
+    def append(
+        self, rows: DataFrame, *, properties: Properties | None = None, max_rows_per_file: int = 0
+    ) -> DataFrame:
+        """Add `rows` to a table without partitions. A limit of 0 leaves file sizes to Spark."""
         current = self.manifest()
         load = _new_load()
-        rows.write.parquet(f"{self._loads.path}/{load}")
+        rows.write.option("maxRecordsPerFile", max_rows_per_file).parquet((self._loads / load).path)
         return self._publish(current, current.folders, [load], rows.schema, (), properties)
 
     def loads_pattern(self) -> str:

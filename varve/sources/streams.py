@@ -1,6 +1,5 @@
 """Reading an input table as a stream of files."""
 
-from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,31 +10,29 @@ from varve.sources.tables import InputTable
 
 # However long the backlog, a micro-batch stays small enough to be cheap to repeat.
 MAX_FILES_PER_BATCH = 2_000
+# By default Spark ignores a file that was modified a week before the newest one that it has seen.
+FOREVER = "36500d"
 
 
 def read_stream(
-    spark: SparkSession,
-    data_dir: str,
-    table: InputTable,
-    *,
-    deliveries: Table,
-    arrival: Sequence[str],
-    batches: int,
+    spark: SparkSession, data_dir: str, table: InputTable, *, deliveries: Table, batches: int
 ) -> DataFrame:
     """Stream a table against its declared schema, taking what it holds now in `batches` steps.
 
     A folder is followed in place, so a later run picks up the files added since. A single file
-    cannot be taken in steps; it is first cut into `deliveries` by the `arrival` columns, and again
+    cannot be taken in steps; it is first cut, in stored order, into `deliveries`, and again
     whenever it has been replaced. The consumer must therefore put up with repeated rows.
     """
     source, rows = table.locate(spark, data_dir), table.read(spark, data_dir, verify=True)
     if isinstance(source, Location) and not source.is_file():
-        path, n_files = source.path, len(rows.inputFiles())
+        path = source.path
     else:
-        path = deliveries.loads_pattern()
-        n_files = batches * ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-        note = {"cut from": source.signature()}
-        if deliveries.manifest().properties != note:
-            deliveries.append(rows.repartitionByRange(n_files, *arrival), properties=note)
-    per_batch = max(1, min(n_files // batches, MAX_FILES_PER_BATCH))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+        path, note = deliveries.loads_pattern(), {"cut from": source.signature()}
+        if deliveries.manifest().properties == note:
+            rows = deliveries.read()
+        else:
+            per_file = ceil(rows.count() / batches)
+            rows = deliveries.append(rows, properties=note, max_rows_per_file=per_file)
+    per_batch = max(1, min(ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH))
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
+    return reader.option("maxFileAge", FOREVER).parquet(path)

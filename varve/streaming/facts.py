@@ -35,7 +35,7 @@ def stream_cumulative_history(
     state = derived_state(F.lit(years.last))
 
     def from_facts() -> DataFrame:
-        facts = valid_facts(FACTS.read(spark, data_dir, verify=True))
+        facts = valid_facts(FACTS.read(spark, data_dir, verify=True), CUSTOMERS.metrics)
         return (
             facts.where(years.contain(F.col(CUSTOMERS.period)))
             .groupBy(*CUSTOMERS.keys)
@@ -49,7 +49,7 @@ def stream_cumulative_history(
 
     customers = KeyedTable(warehouse.table("live_customers"), CUSTOMERS.keys)
     customers.seed(from_facts)
-    changes = screen_changes(job.read(data_dir, FACT_CHANGES, ["change_id"], batches)).accepted
+    changes = screen_changes(job.read(data_dir, FACT_CHANGES, batches)).accepted
     winners = latest_changes(
         changes.where(years.contain(F.col(CUSTOMERS.period))).select(
             *CUSTOMERS.fact_key, *COMMIT_ORDER, "change_type", *CUSTOMERS.metrics

@@ -13,7 +13,7 @@ from varve.operators.ledger import (
     screen_postings,
     yearly_facts,
 )
-from varve.operators.lookups import timelines, version_in_force
+from varve.operators.lookups import VERSION, point_in_time_join, spans_in_force
 from varve.plans.years import STORED_YEAR
 from varve.sources.generations import read_generation
 from varve.sources.published import Properties
@@ -23,8 +23,6 @@ from varve.sources.warehouse import Warehouse
 from varve.streaming.runner import BATCHES, Sink, StreamJob, appending
 from varve.streaming.upserts import KeyedTable
 
-ARRIVAL = ("received_at", "posting_id")
-
 
 def stream_yearly_facts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
@@ -36,7 +34,7 @@ def stream_yearly_facts(
     """
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("live_yearly_facts", warehouse)
-    accepted, rejected = screen_postings(job.read(data_dir, POSTINGS, ARRIVAL, batches))
+    accepted, rejected = screen_postings(job.read(data_dir, POSTINGS, batches))
     changed = yearly_facts(accepted).withColumn(CUSTOMERS.band, band_of(F.col(CUSTOMERS.score)))
     facts = KeyedTable(warehouse.table("live_yearly_facts"), CUSTOMERS.fact_key)
     job.catch_up(
@@ -58,11 +56,11 @@ def stream_activity_spells(
 ) -> DataFrame:
     """Keep each customer's spells of activity current; a longer silence ends a spell.
 
-    A batch is merged with the stored spells of its customers, so a late posting can join two spells.
+    A batch is merged with the stored spells of its customers, so a late posting can join two.
     """
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("activity_spells", warehouse)
-    accepted = screen_postings(job.read(data_dir, POSTINGS, ARRIVAL, batches)).accepted
+    accepted = screen_postings(job.read(data_dir, POSTINGS, batches)).accepted
     fragments = each_posting_once(accepted, "customer_id", "posted_at", "amount").select(
         "customer_id",
         F.col("posted_at").alias("first_posted_at"),
@@ -96,12 +94,12 @@ def stream_postings_by_band(
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("postings_by_band", warehouse)
     totals = warehouse.table("postings_by_band")
-    dimension = materialize(timelines(read_generation(spark, data_dir, year)))
-    dated = job.read(data_dir, POSTINGS, ARRIVAL, batches).dropna(subset="posted_at")
+    spans = materialize(spans_in_force(read_generation(spark, data_dir, year)))
+    dated = job.read(data_dir, POSTINGS, batches).dropna(subset="posted_at")
     month = F.trunc(F.to_date("posted_at"), "month").alias("posting_month")
 
     def add(batch: DataFrame, progress: Properties) -> None:
-        additions = _by_band(batch, dimension, year)
+        additions = _by_band(batch, spans, year)
         both = totals.read().unionByName(additions) if totals.exists() else additions
         summed = both.groupBy("posting_month", "matched", CUSTOMERS.band).agg(
             F.sum("n_postings").alias("n_postings"),
@@ -113,17 +111,15 @@ def stream_postings_by_band(
     return totals.read()
 
 
-def _by_band(postings: DataFrame, dimension: DataFrame, year: int) -> DataFrame:
-    return (
-        postings.groupBy("customer_id", "posting_month")
-        .agg(F.count("*").alias("n_postings"), exact_total("amount").alias("total_amount"))
-        .join(dimension, "customer_id", "left")
-        .withColumn("version", version_in_force(lookup_year(F.col("posting_month"), year)))
-        .select(
-            "posting_month",
-            F.isnotnull("version").alias("matched"),
-            F.col("version")[CUSTOMERS.band].alias(CUSTOMERS.band),
-            "n_postings",
-            "total_amount",
-        )
+def _by_band(postings: DataFrame, spans: DataFrame, year: int) -> DataFrame:
+    monthly = postings.groupBy("customer_id", "posting_month").agg(
+        F.count("*").alias("n_postings"), exact_total("amount").alias("total_amount")
+    )
+    period = lookup_year(F.col("posting_month"), year)
+    return point_in_time_join(monthly, spans, CUSTOMERS.keys, period).select(
+        "posting_month",
+        F.isnotnull(VERSION).alias("matched"),
+        F.col(VERSION)[CUSTOMERS.band].alias(CUSTOMERS.band),
+        "n_postings",
+        "total_amount",
     )

@@ -1,6 +1,6 @@
 """Running streaming queries so that every micro-batch reaches its table exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from typing import NamedTuple
 
@@ -17,12 +17,13 @@ BATCHES = 3
 LAST_BATCH = "last batch"
 
 # State grows without limit, so it belongs on disk, with only its changes uploaded per batch.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a stream-stream join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -55,14 +56,10 @@ class StreamJob:
         self.spark = warehouse.spark
         self.folder = warehouse.checkpoint(name)
 
-    def read(
-        self, data_dir: str, table: InputTable, arrival: Sequence[str], batches: int
-    ) -> DataFrame:
+    def read(self, data_dir: str, table: InputTable, batches: int) -> DataFrame:
         """The input table as a stream."""
         deliveries = Table(self.spark, f"{self.folder}/deliveries")
-        return read_stream(
-            self.spark, data_dir, table, deliveries=deliveries, arrival=arrival, batches=batches
-        )
+        return read_stream(self.spark, data_dir, table, deliveries=deliveries, batches=batches)
 
     def catch_up(self, **sinks: Sink) -> None:
         """Run the named sinks side by side until they have taken all that has arrived."""
@@ -84,8 +81,9 @@ class StreamJob:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, just while a query copies them."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    """Unless the session has chosen a state store, set ours, just while a query copies it."""
+    defaults = {} if spark.conf.get(STATE_PROVIDER, None) else STATE_DEFAULTS
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, STATE_DEFAULTS[key])
     try:

@@ -13,7 +13,6 @@ from varve.sources.warehouse import Warehouse
 from varve.streaming.runner import BATCHES, Sink, StreamJob, appending
 from varve.streaming.upserts import KeyedTable
 
-ARRIVAL = ("delivered_at", "customer_id")
 YEAR, BAND, ACTIVE = CUSTOMERS.as_of, CUSTOMERS.band, CUSTOMERS.active
 
 
@@ -27,26 +26,32 @@ def stream_scd2_maintenance(
 ) -> DataFrame:
     """Keep the dimension as it would be had all snapshots so far been applied in year order.
 
-    It starts from the generation before `years`. A batch rewrites only its own customers' versions.
+    It starts from the generation before `years`. A batch rewrites only its own customers' versions,
+    and of those only the ones that were not already closed in that generation.
     """
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("live_customers_scd", warehouse)
-    base = years.first - 1
+    base, end = years.first - 1, F.col(CUSTOMERS.end)
 
     def stored_versions() -> DataFrame:
-        in_the_past = (F.col(CUSTOMERS.start) <= base) & (F.col(CUSTOMERS.end) <= base)
-        generation = read_generation(spark, data_dir, base)
-        return generation.where(in_the_past).select(*CUSTOMERS.version_columns)
+        return (
+            read_generation(spark, data_dir, base)
+            .where((F.col(CUSTOMERS.start) <= base) & (end <= base))
+            .select(*CUSTOMERS.version_columns, (end < base).alias("settled"))
+        )
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return splice_snapshots(stored, batch, years)
+        return splice_snapshots(stored, batch, years).withColumn("settled", F.lit(False))
 
-    dimension = KeyedTable(warehouse.table("live_customers_scd"), CUSTOMERS.keys)
+    dimension = KeyedTable(warehouse.table("live_customers_scd"), [*CUSTOMERS.keys, "settled"])
     dimension.seed(stored_versions)
-    arrivals = job.read(data_dir, INCOMING_SNAPSHOTS, ARRIVAL, batches)
-    snapshots = arrivals.where(years.contain(F.col(YEAR))).drop("delivered_at")
+    snapshots = (
+        job.read(data_dir, INCOMING_SNAPSHOTS, batches)
+        .where(years.contain(F.col(YEAR)))
+        .select(*CUSTOMERS.snapshot_key, *CUSTOMERS.tracked, F.lit(False).alias("settled"))
+    )
     job.catch_up(versions=Sink(snapshots, dimension.table, dimension.merging(merge)))
-    return dimension.read()
+    return dimension.read().drop("settled")
 
 
 def stream_band_change_alerts(
@@ -58,7 +63,7 @@ def stream_band_change_alerts(
     """
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("band_change_alerts", warehouse)
-    snapshots = job.read(data_dir, INCOMING_SNAPSHOTS, ARRIVAL, batches)
+    snapshots = job.read(data_dir, INCOMING_SNAPSHOTS, batches)
     year_before = snapshots.select(
         "customer_id",
         (F.col(YEAR) + 1).alias(YEAR),

@@ -4,9 +4,8 @@ WITH postings AS (
 ), starts AS (
     SELECT customer_id, posted_at AS first_posted_at
     FROM postings
-    QUALIFY (
-        posted_at <= lag(posted_at) OVER (PARTITION BY customer_id ORDER BY posted_at) + INTERVAL 90 DAYS
-    ) IS NOT TRUE
+    WINDOW in_time AS (PARTITION BY customer_id ORDER BY posted_at)
+    QUALIFY (posted_at <= lag(posted_at) OVER in_time + INTERVAL 90 DAYS) IS NOT TRUE
 )
 SELECT p.customer_id, first_posted_at, max(posted_at) AS last_posted_at, count(*) AS n_postings,
        coalesce(sum(amount), 0)::DECIMAL(30, 7) AS total_amount

@@ -4,7 +4,9 @@ WITH nested AS (
     SELECT customer_id, max(fiscal_period) AS last_active,
            arg_max(coalesce(measure_1, 0), fiscal_period) AS score,
            list(
-               struct_pack(fiscal_year := fiscal_period, total_count, measure_1, measure_2, measure_3)
+               struct_pack(
+                   fiscal_year := fiscal_period, total_count, measure_1, measure_2, measure_3
+               )
                ORDER BY fiscal_period
            ) AS fiscal_data
     FROM fact_change_merge

@@ -39,7 +39,8 @@ class KeyedTable:
         if only is not None:
             stored = stored.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
         base_batch = self.table.manifest().properties.get(BASE_BATCH, SEED_BATCH)
-        base, later = stored.where(F.col(BATCH) == base_batch), stored.where(F.col(BATCH) > base_batch)
+        base = stored.where(F.col(BATCH) == base_batch)
+        later = stored.where(F.col(BATCH) > base_batch)
         newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
         replacements = later.withColumn("newest", newest).where(F.col(BATCH) == F.col("newest"))
         current = base.join(later, self.keys, "left_anti").unionByName(replacements.drop("newest"))
