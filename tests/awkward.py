@@ -12,8 +12,9 @@ from varve.layout import CUSTOMERS
 from varve.sources import tables
 from varve.sources.tables import InputTable
 
-ODD_IDS = ["", " ", "c1 ", "C1", "é", "é", "～", "\U0001f600", 'a"b', "a,b", "#a", "\\N"]
-IDS = [*ODD_IDS, "two\nlines", "cr\r\nlf", "NULL", "x" * 3000, *(f"c{n}" for n in range(45))]
+LOOKALIKE_IDS = ["", " ", "c1 ", "C1", "\u00e9", "e\u0301", "～", "\U0001f600", "x" * 3000]
+DELIMITER_IDS = ['a"b', '"', "a,b", "#a", "\\N", "NULL", "a\nb", "a\r\nb", "a\r", "\0a", "\ufeffa"]
+IDS = [*LOOKALIKE_IDS, *DELIMITER_IDS, *(f"c{n}" for n in range(45))]
 DOMINANT_ID = "c0"
 TEXTS = [None, None, "", "9", "10", "a", "B", "a ", "～", "\U0001f600", 'say "hi", twice']
 LABELS = [*CUSTOMERS.bands.labels * 4, None, None, "Star", "", "good "]

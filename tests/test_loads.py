@@ -187,6 +187,21 @@ def test_the_whole_flow_resumes_after_a_stop_at_any_stage(run, warehouse, table,
     assert warehouse.table(DIMENSION.name).manifest().revision == 2
 
 
+def test_a_further_year_equals_a_run_that_had_it_from_the_start(spark, run, data_dir, warehouse):
+    run(dimension_history_run, years=YEARS)
+    folders, options = f"{warehouse.path},{data_dir}", {"output_dir": warehouse.path, "year": 2023}
+    with pytest.raises(NotPublishedError, match="current_fiscal_year=2023"):
+        scd2_increment_lossless(spark, folders, **options)
+    with pytest.raises(NotPublishedError, match="current_fiscal_year=2023"):
+        cumulative_snapshot_increment(spark, folders, year=2024)
+
+    cumulative_snapshot_increment(spark, folders, **options)
+    assert_rows(
+        scd2_increment_lossless(spark, folders, **options).drop("action"),
+        dimension_history_run(spark, data_dir, years=Periods(2020, 2023)),
+    )
+
+
 def test_the_whole_flow_starts_over_when_the_facts_have_changed(run, data_dir):
     run(dimension_history_run, years=YEARS)
     write_tables(Path(data_dir), {FACTS: [fact("z", 2022, 30)]})

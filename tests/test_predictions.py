@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import fact, snapshot, write_tables
 from tests.comparison import assert_rows
 from varve.layout import STANDARD_BANDS
+from varve.operators.facts import valid_facts
 from varve.operators.markov import propagate
 from varve.plans.predictions.next_year import (
     lapse_prediction,
@@ -121,9 +122,9 @@ def test_planted_unit_errors_are_found_and_little_else(spark, medium_dir, tmp_pa
 
 
 def test_every_awkward_fact_gets_a_finite_anomaly_score(spark, awkward_dir):
-    scores = fact_anomaly_scores(spark, awkward_dir).toPandas()
-    assert not scores.duplicated(["customer_id", "fiscal_period"]).any()
-    assert len(scores) and np.isfinite(scores.anomaly_score).all()
+    scores, facts = fact_anomaly_scores(spark, awkward_dir), FACTS.read(spark, awkward_dir)
+    assert_rows(scores.select("customer_id", "fiscal_period"), valid_facts(facts, values=[]))
+    assert np.isfinite(scores.toPandas().anomaly_score).all()
 
 
 @pytest.mark.parametrize("small", [0, 100], ids=["by joins", "in memory"])

@@ -8,7 +8,10 @@ from datetime import date
 
 from varve.catalog import Job, jobs
 from varve.layout import Periods
+from varve.operators.checks import ConstraintError
 from varve.session import build_session
+from varve.sources.published import NotPublishedError
+from varve.sources.tables import SchemaError
 
 
 def year_range(text: str) -> Periods:
@@ -57,7 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, data_dir, save, show = (options.pop(name) for name in ("job", "input", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("varve").setLevel(logging.INFO)
-    result = job(build_session(f"varve {job.__name__}"), data_dir, **options)
+    try:
+        result = job(build_session(f"varve {job.__name__}"), data_dir, **options)
+    except (NotPublishedError, SchemaError, ConstraintError) as refusal:
+        raise SystemExit(f"varve {job.__name__}: {refusal}") from refusal
     if save:
         result.write.parquet(save)
     elif show:

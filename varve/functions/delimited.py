@@ -42,12 +42,11 @@ def line_status(line: Column, schema: StructType, required: Collection[str]) ->
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line as an array, still in their quotes."""
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
+    """The values in a well-formed line, as an array of texts."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field: without enclosing quotes, and with doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

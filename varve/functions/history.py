@@ -49,7 +49,7 @@ def latest_band(history: Column, layout: Layout = CUSTOMERS) -> Column:
 
 def periods_since_activity(history: Column, period: Column, layout: Layout = CUSTOMERS) -> Column:
     """How many periods before `period` the last element lies; null without one."""
-    return period - latest_metrics(history)[layout.history_period]
+    return F.try_subtract(period, latest_metrics(history)[layout.history_period])
 
 
 def activity_flag(history: Column, period: Column, layout: Layout = CUSTOMERS) -> Column:

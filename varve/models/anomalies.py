@@ -6,7 +6,6 @@ it takes zeros and negative values and makes little of the noise in small ones.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,27 +29,6 @@ QUARTILES = [0.25, 0.5, 0.75]
 RESOLUTION = 0.01
 
 
-@dataclass(frozen=True)
-class _Metric:
-    name: str
-    typical_size: float
-
-    @property
-    def level(self) -> Column:
-        return self._level_of(self.name)
-
-    @property
-    def usual_level(self) -> Column:
-        return self._level_of(f"{self.name}_usual")
-
-    def value_at(self, level: Column) -> Column:
-        return F.sinh(level) * (KNEE * self.typical_size)
-
-    def _level_of(self, column: str) -> Column:
-        # Spark's asinh loses all precision on large negative numbers, so the sign is taken out.
-        return F.signum(column) * F.asinh(F.abs(column) / (KNEE * self.typical_size))
-
-
 def anomaly_scores(
     facts: DataFrame, names: Sequence[str], peers: Sequence[str], layout: Layout = CUSTOMERS
 ) -> DataFrame:
@@ -65,20 +43,32 @@ def anomaly_scores(
         _with_usual_values(facts, names, layout).withColumn("peers", F.struct(*peers))
     )
     sizes = described.agg(*[F.exp(F.avg(F.log(F.abs(name)))) for name in names]).first()
-    metrics = [_Metric(name, size or 1.0) for name, size in zip(names, sizes, strict=True)]
+    knees = {name: KNEE * (size or 1.0) for name, size in zip(names, sizes, strict=True)}
+    figures = {}
+    for name, knee in knees.items():
+        figures[f"{name}_level"] = _level(name, knee)
+        figures[f"{name}_departure"] = _level(name, knee) - _level(f"{name}_usual", knee)
+    described = described.withColumns(figures)
 
-    groups = materialize(_norms(described, metrics))
+    groups = materialize(_norms(described, list(figures)))
     large = groups.where(F.isnotnull("peers") & (F.col("n_peers") >= MIN_PEERS))
     overall = groups.where(F.isnull("peers")).select("norms").scalar()
+    norms = {f"{name}_norm": F.coalesce("norms", overall)[name] for name in figures}
+    verdicts = [_verdict(name, knee) for name, knee in knees.items()]
     return (
         salted_join(described, large, ["peers"], spread_by=F.struct(*layout.fact_key))
-        .withColumn("norms", F.coalesce("norms", overall))
-        .withColumn("worst", F.array_max(F.array(*map(_verdict, metrics))))
+        .withColumns(norms)
+        .withColumn("worst", F.array_max(F.array(*verdicts)))
         .select(*layout.fact_key, "worst.*")
         .fillna(0.0, subset="anomaly_score")
     )
 
 
+def _level(column: str, knee: float) -> Column:
+    # Spark's asinh loses all precision on large negative numbers, so the sign is taken out first.
+    return F.signum(column) * F.asinh(F.abs(column) / knee)
+
+
 def _with_usual_values(facts: DataFrame, names: Sequence[str], layout: Layout) -> DataFrame:
     """Turn the metrics into doubles, and add `<name>_usual`: the median of the neighbours."""
     in_time = Window.partitionBy(*layout.keys).orderBy(layout.period)
@@ -98,17 +88,9 @@ def _with_usual_values(facts: DataFrame, names: Sequence[str], layout: Layout) -
     )
 
 
-def _norms(described: DataFrame, metrics: Sequence[_Metric]) -> DataFrame:
-    """What is normal in each peer group, and overall where `peers` is null.
-
-    The struct `norms` has the quartiles of each metric's level, and of its departure from what is
-    usual for the entity.
-    """
-    figures = {}
-    for metric in metrics:
-        figures[f"{metric.name}_level"] = metric.level
-        figures[f"{metric.name}_departure"] = metric.level - metric.usual_level
-    steps = F.array(*[F.rint(figure / RESOLUTION) * RESOLUTION for figure in figures.values()])
+def _norms(described: DataFrame, figures: Sequence[str]) -> DataFrame:
+    """Each figure's median and spread in a struct `norms`: per peer group, and overall as null."""
+    steps = F.array(*[F.rint(F.col(figure) / RESOLUTION) * RESOLUTION for figure in figures])
     quartiles = (
         described.select("peers", F.posexplode(steps).alias("figure", "step"))
         .groupBy("peers", "figure", "step")
@@ -119,8 +101,11 @@ def _norms(described: DataFrame, metrics: Sequence[_Metric]) -> DataFrame:
             F.percentile("step", QUARTILES, F.col("count")).alias("quartiles"),
         )
     )
+    lower, median, upper = (F.col("quartiles")[position] for position in range(3))
+    spread = F.greatest((upper - lower) / NORMAL_IQR, F.lit(MIN_SPREAD))
+    norm = F.struct(median.alias("median"), spread.alias("spread"))
     by_name = [
-        F.max(F.when(F.col("figure") == position, F.col("quartiles"))).alias(name)
+        F.max(F.when(F.col("figure") == position, norm)).alias(name)
         for position, name in enumerate(figures)
     ]
     return quartiles.groupBy("peers").agg(
@@ -128,19 +113,14 @@ def _norms(described: DataFrame, metrics: Sequence[_Metric]) -> DataFrame:
     )
 
 
-def _spread(quartiles: Column) -> Column:
-    return F.greatest((quartiles[2] - quartiles[0]) / NORMAL_IQR, F.lit(MIN_SPREAD))
-
-
-def _verdict(metric: _Metric) -> Column:
-    levels = F.col("norms")[f"{metric.name}_level"]
-    departures = F.col("norms")[f"{metric.name}_departure"]
-    from_peers = F.abs(metric.level - levels[1]) / _spread(levels)
-    from_own = F.abs(metric.level - metric.usual_level) / _spread(departures)
+def _verdict(name: str, knee: float) -> Column:
+    level, departure = F.col(f"{name}_level_norm"), F.col(f"{name}_departure_norm")
+    from_peers = F.abs(F.col(f"{name}_level") - level.median) / level.spread
+    from_own = F.abs(f"{name}_departure") / departure.spread
     verdict = F.struct(
         F.coalesce(F.sqrt(from_own * from_peers), from_peers).alias("anomaly_score"),
-        F.lit(metric.name).alias("suspect_metric"),
-        F.col(metric.name).alias("observed"),
-        F.coalesce(f"{metric.name}_usual", metric.value_at(levels[1])).alias("expected"),
+        F.lit(name).alias("suspect_metric"),
+        F.col(name).alias("observed"),
+        F.coalesce(f"{name}_usual", F.sinh(level.median) * knee).alias("expected"),
     )
-    return F.when(F.isnotnull(metric.name), verdict)
+    return F.when(F.isnotnull(name), verdict)

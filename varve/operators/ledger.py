@@ -7,6 +7,9 @@ from varve.functions.change import indicator
 from varve.operators.facts import Screened, screen
 from varve.sources.tables import TOTAL
 
+# The customer attributes that are entered on a posting.
+POSTING_ATTRIBUTES = ("dimension_1", "source_system", "country_of_origin")
+
 
 def screen_postings(postings: DataFrame) -> Screened:
     """Reject the postings that no customer year can take, as 'no_customer' or 'no_time'."""

@@ -5,13 +5,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 # A stratum is ranked in 2 ** LOT_BUCKET_BITS pieces, chosen by the leading bits of the lots.
 LOT_BUCKET_BITS = 12
 
 
 def sorted_by(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last. Ties are spread by position, so a huge one spans tasks."""
+    """Sort ascending with nulls last.
+
+    Ties are spread by their position in the input, so that a huge one spans several tasks. To
+    survive a repeated task, `rows` must therefore come in a repeatable order, as a file scan does.
+    """
     order = [F.asc_nulls_last(name) for name in names]
     positioned = rows.withColumn("position", F.monotonically_increasing_id())
     return positioned.orderBy(*order, "position").drop("position")
@@ -27,9 +32,9 @@ def ranked_by(rows: DataFrame, names: Sequence[str], rank: str) -> DataFrame:
     value = F.struct(*[part for name in names for part in (F.isnull(name), F.col(name))])
     valued = rows.withColumns({"sort_value": value, "position": F.monotonically_increasing_id()})
     cuts = _cuts(valued)
-    below, up_to = F.col("cuts_below"), F.col("cuts_up_to")
     valued = _count_cuts(valued, cuts, operator.lt, "cuts_below")
     valued = _count_cuts(valued, cuts, operator.le, "cuts_up_to")
+    below, up_to = F.col("cuts_below"), F.col("cuts_up_to")
     bucketed = valued.withColumns(
         {
             # A value that equals a cut is a bucket of its own. If it is so frequent that it equals
@@ -56,28 +61,27 @@ def ranked_by(rows: DataFrame, names: Sequence[str], rank: str) -> DataFrame:
     )
 
 
-def _cuts(valued: DataFrame) -> list[Column]:
-    """One sort value per shuffle partition, in order, where Spark's range partitioning cuts."""
-    n_partitions = int(valued.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _cuts(valued: DataFrame) -> list[str]:
+    """Sort values that divide the rows evenly, as JSON. There is at most one per partition."""
     greatest = (
-        valued.repartitionByRange(n_partitions, "sort_value", "position")
-        .groupBy(F.spark_partition_id().alias("partition"))
-        .agg(F.max("sort_value"))
-        .collect()
+        valued.repartitionByRange("sort_value", "position")
+        .groupBy(F.spark_partition_id())
+        .agg(F.to_json(F.max("sort_value")).alias("json"))
     )
-    value_type = valued.schema["sort_value"].dataType.simpleString()
-    return [F.struct(*map(F.lit, value)).cast(value_type) for _, value in sorted(greatest)]
+    return [row.json for row in greatest.collect()]
 
 
 def _count_cuts(
-    valued: DataFrame, cuts: Sequence[Column], compare: Callable[..., Column], name: str
+    valued: DataFrame, cuts: Sequence[str], compare: Callable[..., Column], name: str
 ) -> DataFrame:
     """Add the number of cuts for which `compare(cut, sort value)` holds, found by halving."""
-    listed, count = F.array(*cuts), F.col(name)
+    array_type = ArrayType(valued.schema["sort_value"].dataType)
+    in_order = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type))
+    count = F.col(name)
     valued = valued.withColumn(name, F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
         further = count + 2**power
-        holds = compare(F.get(listed, further - 1), F.col("sort_value"))
+        holds = compare(F.get(in_order, further - 1), F.col("sort_value"))
         valued = valued.withColumn(name, F.when(holds, further).otherwise(count))
     return valued
 

@@ -1 +1 @@
-"""Jobs that find flaws in stored tables. Sound tables give no rows."""
+"""Jobs that find flaws in stored tables."""

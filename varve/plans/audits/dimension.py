@@ -12,7 +12,7 @@ from varve.operators.cumulative import snapshot_at
 from varve.operators.increment import increment
 from varve.operators.versions import unmatched_versions
 from varve.plans.years import NEW_YEAR, STORED_YEAR
-from varve.sources.generations import STAMP, read_as_stored
+from varve.sources.generations import STAMP
 from varve.sources.tables import BAND_CORRECTIONS, DIMENSION, INCOMING_SNAPSHOTS, SNAPSHOTS
 
 TABLES_WITH_BANDS = (SNAPSHOTS, DIMENSION, INCOMING_SNAPSHOTS, BAND_CORRECTIONS)
@@ -54,7 +54,7 @@ def scd2_integrity_audit(
         F.when((end == year) & (start < last_open), "extra_open"),
     )
     return (
-        read_as_stored(spark, data_dir, year)
+        DIMENSION.read(spark, data_dir, as_of=year)
         .withColumn("defect", defect)
         .withColumn("problems", F.when(F.isnull("defect"), clashes).otherwise(F.array("defect")))
         .select(*CUSTOMERS.version_key, F.explode("problems").alias("problem"))

@@ -36,7 +36,7 @@ def snapshot_continuity_audit(
     spark: SparkSession, data_dir: str, *, last_year: int = NEW_YEAR
 ) -> DataFrame:
     """The snapshots that follow a gap, end a customer's rows early or rewrite earlier history."""
-    year = F.col(CUSTOMERS.as_of)
+    year = F.col(CUSTOMERS.as_of).cast("long")
     neighbours = {
         "skipped": year - F.lag(year).over(in_time()) - 1,
         "is_last": F.lead(year).over(in_time()).isNull(),
@@ -57,5 +57,5 @@ def snapshot_continuity_audit(
 
 
 def _finding(problem: str, applies: Column, missing_years: Column) -> Column:
-    details = F.struct(F.lit(problem).alias("problem"), missing_years.alias("missing_years"))
-    return F.when(applies, details)
+    missing = missing_years.try_cast("int").alias("missing_years")
+    return F.when(applies, F.struct(F.lit(problem).alias("problem"), missing))

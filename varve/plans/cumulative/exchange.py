@@ -44,5 +44,6 @@ def history_text_export(
     """
     literal = to_literal(F.col(CUSTOMERS.history), HISTORY_ELEMENT).alias("history_text")
     folder = f"{Warehouse(spark, output_dir).path}/history_export/{uuid4()}"
-    write_csv(SNAPSHOTS.read(spark, data_dir).select(*CUSTOMERS.snapshot_key, literal), folder)
+    snapshots = SNAPSHOTS.read(spark, data_dir, verify=True)
+    write_csv(snapshots.select(*CUSTOMERS.snapshot_key, literal), folder)
     return read_csv(spark, folder, HISTORY_DUMP.schema, never_null=CUSTOMERS.keys)

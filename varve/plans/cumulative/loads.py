@@ -1,5 +1,7 @@
 """Building, storing and extending the cumulative table."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from varve.layout import CUSTOMERS, Periods
 from varve.operators import cumulative
 from varve.operators.checks import known_bands, unique_key
 from varve.operators.facts import screen_facts, valid_facts
+from varve.operators.ledger import POSTING_ATTRIBUTES, screen_postings, yearly_facts
 from varve.plans.gates import SNAPSHOT_KEY, report_unknown_bands
 from varve.plans.years import SERIES
 from varve.sources.published import Properties
-from varve.sources.tables import FACTS, SNAPSHOTS
+from varve.sources.tables import FACTS, POSTINGS, SNAPSHOTS
 from varve.sources.warehouse import Warehouse
 
 
@@ -23,6 +26,19 @@ def cumulative_snapshot(
     return cumulative.cumulative_snapshot(facts, years)
 
 
+def ledger_cumulative_snapshot(
+    spark: SparkSession, data_dir: str, *, years: Periods = SERIES
+) -> DataFrame:
+    """Each customer's cumulative row for the last year, straight from the raw ledger.
+
+    The history holds the yearly count and the greatest, total and least amount of their postings.
+    """
+    layout = replace(CUSTOMERS, attributes=POSTING_ATTRIBUTES)
+    postings = screen_postings(POSTINGS.read(spark, data_dir)).accepted
+    facts = yearly_facts(postings, *layout.attributes).repartition(*layout.keys)
+    return cumulative.cumulative_snapshot(facts, years, layout, since=years.last)
+
+
 def latest_customer_state(
     spark: SparkSession, data_dir: str, *, years: Periods = SERIES
 ) -> DataFrame:
@@ -67,7 +83,7 @@ def cumulative_snapshot_increment(
     period = F.col(CUSTOMERS.period)
     facts = FACTS.read(spark, data_dir, verify=True).where((period == year) | period.isNull())
     warehouse.quarantine(f"{FACTS.name}_{year}").replace(screen_facts(facts).rejected)
-    snapshots = SNAPSHOTS.read(spark, data_dir, verify=True)
+    snapshots = SNAPSHOTS.read(spark, data_dir, verify=True, as_of=year - 1)
     advanced = cumulative.advance_snapshot(snapshots, valid_facts(facts), year)
     return warehouse.table(SNAPSHOTS.name).replace_partition(
         advanced, CUSTOMERS.as_of, year, checks=[unique_key(*CUSTOMERS.keys)]

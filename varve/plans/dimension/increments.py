@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.layout import Periods
-from varve.operators.cumulative import snapshot_at
 from varve.operators.increment import increment, merge_snapshot
 from varve.plans.gates import report_unknown_bands
 from varve.plans.years import INCOMING_YEARS, NEW_YEAR
@@ -11,9 +10,9 @@ from varve.sources.generations import (
     has_generation,
     publish_generation,
     read_generation,
+    read_new_states,
     require_generation,
 )
-from varve.sources.tables import INCOMING_SNAPSHOTS
 from varve.sources.warehouse import Warehouse
 
 
@@ -27,7 +26,7 @@ def scd2_incremental(
 ) -> DataFrame:
     """A year's versions from last year's and the incoming snapshot, without storing them."""
     generation = read_generation(spark, data_dir, year - 1)
-    snapshot = snapshot_at(INCOMING_SNAPSHOTS.read(spark, data_dir), year)
+    snapshot = read_new_states(spark, data_dir, year)
     return increment(generation, snapshot, year, null_safe=null_safe, keep_missing=keep_missing)
 
 
@@ -39,7 +38,9 @@ def scd2_increment_load(
     Those rules lose the open version of a customer who is missing from the snapshot or whose state
     has nulls. Use them to match a database that loads this way; otherwise prefer the lossless load.
     """
-    versions = scd2_incremental(spark, data_dir, year=year, null_safe=False, keep_missing=False)
+    generation = read_generation(spark, data_dir, year - 1, verify=True)
+    snapshot = read_new_states(spark, data_dir, year, verify=True)
+    versions = increment(generation, snapshot, year, null_safe=False, keep_missing=False)
     return publish_generation(Warehouse(spark, output_dir), versions, year)
 
 
@@ -52,7 +53,7 @@ def scd2_increment_lossless(
     """
     warehouse = Warehouse(spark, output_dir)
     generation = require_generation(spark, data_dir, year - 1)
-    snapshot = snapshot_at(INCOMING_SNAPSHOTS.read(spark, data_dir, verify=True), year)
+    snapshot = read_new_states(spark, data_dir, year, verify=True)
     stored = publish_generation(
         warehouse,
         merge_snapshot(generation, snapshot, year),
@@ -75,12 +76,12 @@ def scd2_catch_up(
     generation, so no year is applied twice. Returns the final generation.
     """
     warehouse = Warehouse(spark, output_dir)
-    snapshots = INCOMING_SNAPSHOTS.read(spark, data_dir, verify=True)
     finished = [y for y in range(years.first, years.last + 1) if has_generation(warehouse, y)]
     for year in range(max(finished, default=years.first - 1) + 1, years.last + 1):
         source = data_dir if year == years.first else warehouse.path
         generation = require_generation(spark, source, year - 1)
-        versions = merge_snapshot(generation, snapshot_at(snapshots, year), year).drop("action")
+        snapshot = read_new_states(spark, data_dir, year, verify=True)
+        versions = merge_snapshot(generation, snapshot, year).drop("action")
         # No version is ever dropped, so the last generation has every label of the earlier ones.
         labels = report_unknown_bands(warehouse, f"generation_{year}")
         publish_generation(warehouse, versions, year, checks=[labels] if year == years.last else [])

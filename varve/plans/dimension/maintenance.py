@@ -21,7 +21,7 @@ from varve.operators.versions import (
 )
 from varve.plans.gates import VERSION_KEY, report_unknown_bands
 from varve.plans.years import SERIES, STORED_YEAR, STORED_YEARS
-from varve.sources.generations import STAMP, publish_generation, read_as_stored, read_generation
+from varve.sources.generations import STAMP, publish_generation, read_generation
 from varve.sources.scratch import materialize
 from varve.sources.tables import BAND_CORRECTIONS, DIMENSION, FACT_CHANGES, FACTS
 from varve.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def scd2_write(
 ) -> DataFrame:
     """Take over a generation of an existing dimension: check its key, report on its labels."""
     warehouse = Warehouse(spark, output_dir)
-    versions = read_generation(spark, data_dir, year)
+    versions = read_generation(spark, data_dir, year, verify=True)
     checks = [VERSION_KEY, report_unknown_bands(warehouse, f"generation_{year}")]
     return publish_generation(warehouse, versions, year, checks=checks)
 
@@ -58,7 +58,7 @@ def scd2_rollback(
     """Recover an earlier generation from a later one and store it, to undo bad loads."""
     if to_year >= year:
         raise ValueError(f"Generation {year} cannot be rolled back to {to_year}")
-    versions = roll_back(read_generation(spark, data_dir, year), to_year)
+    versions = roll_back(read_generation(spark, data_dir, year, verify=True), to_year)
     return publish_generation(Warehouse(spark, output_dir), versions, to_year)
 
 
@@ -80,7 +80,8 @@ def scd2_repair(
         .when(overlaps(F.col(START), F.col(END), years), None)
         .otherwise("covers_no_year")
     )
-    accepted, rejected = screen(read_as_stored(spark, data_dir, years.last), reason)
+    stored = DIMENSION.read(spark, data_dir, verify=True, as_of=years.last)
+    accepted, rejected = screen(stored, reason)
     warehouse.quarantine(DIMENSION.name).replace(rejected)
     repaired = collapse(expand(accepted, years)).withColumn(STAMP, F.lit(years.last))
     return warehouse.table(f"{DIMENSION.name}_repaired").replace(repaired)
@@ -109,7 +110,7 @@ def scd2_apply_corrections(
     overrides = accepted.withColumnsRenamed(
         {"from_year": START, "to_year": END, "correction_id": "priority"}
     )
-    states = expand(read_generation(spark, data_dir, years.last), years)
+    states = expand(read_generation(spark, data_dir, years.last, verify=True), years)
     corrected = collapse(override_bands(states, overrides, years))
     return warehouse.table(f"{DIMENSION.name}_corrected").replace(corrected)
 
@@ -157,7 +158,7 @@ def scd2_publish_dimension(
     in_order = by_start()
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_last = F.lead(START).over(in_order).isNull()
-    versions = read_generation(spark, data_dir, years.last).where(lies_within(years))
+    versions = read_generation(spark, data_dir, years.last, verify=True).where(lies_within(years))
     reported = versions.select(
         F.sha2(F.concat_ws(":", START, "customer_id"), 256).alias("version_key"),
         *CUSTOMERS.version_key,

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.operators import increment
-from varve.operators.cumulative import snapshot_at
 from varve.plans.years import NEW_YEAR, STORED_YEAR
-from varve.sources.generations import read_generation
-from varve.sources.tables import INCOMING_SNAPSHOTS
+from varve.sources.generations import read_generation, read_new_states
 
 
 def scd2_open_versions(spark: SparkSession, data_dir: str, *, year: int = STORED_YEAR) -> DataFrame:
@@ -92,5 +90,5 @@ def scd2_union(
 
 
 def _compared(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    snapshot = snapshot_at(INCOMING_SNAPSHOTS.read(spark, data_dir), year)
+    snapshot = read_new_states(spark, data_dir, year)
     return increment.compare(read_generation(spark, data_dir, year - 1), snapshot, year)

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.delimited import line_status, split_fields, unquote
+from varve.functions.delimited import line_status, split_fields
 from varve.functions.text_fields import typed_fields
 from varve.layout import CUSTOMERS
 from varve.operators.change_log import apply_changes, screen_changes
 from varve.operators.facts import screen_facts, valid_facts
-from varve.operators.ledger import screen_postings, yearly_facts
+from varve.operators.ledger import POSTING_ATTRIBUTES, screen_postings, yearly_facts
 from varve.sources.published import Table
 from varve.sources.tables import FACT_CHANGES, FACT_FILE_LINES, FACTS, POSTINGS
 from varve.sources.warehouse import Warehouse
 
 LINE_ADDRESS = ["file_name", "line_number"]
-POSTING_ATTRIBUTES = ("dimension_1", "source_system", "country_of_origin")
 
 
 def fact_file_ingest(
@@ -29,9 +28,12 @@ def fact_file_ingest(
     warehouse = Warehouse(spark, output_dir)
     facts, quarantine = warehouse.table(FACTS.name), warehouse.quarantine(FACT_FILE_LINES.name)
     lines = FACT_FILE_LINES.read(spark, data_dir, verify=True)
+    # Text compresses so well that a delivery can be slow to parse, yet too small to be split.
+    if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        lines = lines.repartition("line_id")
     status = line_status(F.col("line_text"), FACTS.schema, required=CUSTOMERS.fact_key)
 
-    texts = [unquote(F.get("fields", position)) for position in range(len(FACTS.schema))]
+    texts = [F.get("fields", position) for position in range(len(FACTS.schema))]
     accepted = (
         lines.where(status == "ok")
         .withColumn("fields", split_fields(F.col("line_text")))

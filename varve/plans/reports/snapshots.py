@@ -123,7 +123,7 @@ def history_trend_metrics(
         return element.fiscal_year.isNotNull() & element.measure_1.isNotNull()
 
     def is_recent(element: Column) -> Column:
-        return element.fiscal_year.between(F.col(YEAR) - (recent_years - 1), F.col(YEAR))
+        return (F.col(YEAR).cast("long") - element.fiscal_year).between(0, recent_years - 1)
 
     best_years = F.filter(scored, lambda element: element.measure_1 == best).fiscal_year
     recent_sum = F.aggregate(recent, F.lit(0).cast(TOTAL), lambda total, x: (total + x).cast(TOTAL))

@@ -13,8 +13,9 @@ from varve.operators.change_log import is_upsert, screen_changes
 from varve.operators.event_time import event_versions
 from varve.operators.facts import valid_facts
 from varve.operators.ledger import screen_postings
-from varve.operators.versions import versions_from_facts
-from varve.plans.years import SERIES
+from varve.operators.versions import collapse, expand, versions_from_facts
+from varve.plans.years import SERIES, STORED_YEARS
+from varve.sources.generations import read_generation
 from varve.sources.tables import FACT_CHANGES, FACTS, ORDERS, POSTINGS
 
 TRACKED_ATTRIBUTES = ("dimension_1", "source_system", "country_of_origin")
@@ -70,6 +71,19 @@ def scd2_attribute_history(
     )
 
 
+def scd2_band_history(
+    spark: SparkSession, data_dir: str, *, years: Periods = STORED_YEARS
+) -> DataFrame:
+    """The stored dimension with only the band tracked, for readers who ignore activity.
+
+    Neighbouring versions that differ in nothing but the active flag become one, and
+    `n_active_years` keeps what the flag said about it.
+    """
+    states = expand(read_generation(spark, data_dir, years.last), years)
+    band_only = replace(CUSTOMERS, tracked=(CUSTOMERS.band,))
+    return collapse(states, band_only, n_active_years=F.count_if(CUSTOMERS.active))
+
+
 def scd2_monthly_history(
     spark: SparkSession, data_dir: str, *, years: Periods = SERIES
 ) -> DataFrame:

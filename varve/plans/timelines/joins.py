@@ -81,13 +81,13 @@ def scd2_inferred_members(
     replaced by every run. `reason` is 'unknown_customer' or 'uncovered_years'.
     """
     postings = (
-        screen_postings(POSTINGS.read(spark, data_dir))
+        screen_postings(POSTINGS.read(spark, data_dir, verify=True))
         .accepted.withColumn(CUSTOMERS.period, F.year("posted_at"))
         .where(years.contain(F.col(CUSTOMERS.period)))
     )
     covered = periods_between(F.col(CUSTOMERS.start), F.col(CUSTOMERS.end), years)
     members = (
-        read_generation(spark, data_dir, years.last)
+        read_generation(spark, data_dir, years.last, verify=True)
         .groupBy("customer_id")
         .agg(F.flatten(F.collect_list(covered)).alias("covered"))
     )

@@ -1,34 +1,25 @@
 """The stored type 2 dimension: one complete generation of versions per as-of year."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.layout import CUSTOMERS
 from varve.sources.files import Location
-from varve.sources.published import Check, NotPublishedError, Properties, Table
-from varve.sources.tables import DIMENSION
+from varve.sources.published import Check, NotPublishedError, Properties
+from varve.sources.tables import DIMENSION, INCOMING_SNAPSHOTS, SNAPSHOTS, data_folders
 from varve.sources.warehouse import Warehouse
 
 STAMP = CUSTOMERS.as_of
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """Everything that is stored as the generation, including rows with another stamp.
-
-    A published dimension keeps its generations apart. A plain extract is taken to be the one asked
-    for, though it may hold leftovers of older loads.
-    """
-    source = DIMENSION.locate(spark, data_dir)
-    if isinstance(source, Table):
-        return source.read_partition(STAMP, year).select(*DIMENSION.schema.names)
-    return DIMENSION.read(spark, data_dir)
-
-
-def read_generation(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+def read_generation(
+    spark: SparkSession, data_dir: str, year: int, *, verify: bool = False
+) -> DataFrame:
     """The versions stamped with `year`."""
-    return read_as_stored(spark, data_dir, year).where(F.col(STAMP) == year)
+    return DIMENSION.read(spark, data_dir, verify=verify, as_of=year).where(F.col(STAMP) == year)
 
 
 def require_generation(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
@@ -36,7 +27,7 @@ def require_generation(spark: SparkSession, data_dir: str, year: int) -> DataFra
 
     An increment on top of such a generation would take customers for new and lose their history.
     """
-    versions = read_generation(spark, data_dir, year)
+    versions = read_generation(spark, data_dir, year, verify=True)
     source = DIMENSION.locate(spark, data_dir)
     if isinstance(source, Location):
         if not source.is_file() and (source / "_temporary").exists():
@@ -46,6 +37,21 @@ def require_generation(spark: SparkSession, data_dir: str, year: int) -> DataFra
     return versions
 
 
+def read_new_states(
+    spark: SparkSession, data_dir: str, year: int, *, verify: bool = False
+) -> DataFrame:
+    """The customers' states in `year`, to advance the dimension with.
+
+    They come from the first data folder that has incoming snapshots or, failing that, a cumulative
+    table.
+    """
+    for folder, table in product(data_folders(data_dir), (INCOMING_SNAPSHOTS, SNAPSHOTS)):
+        if table.find_in(spark, folder):
+            stored = table.read(spark, folder, verify=verify, as_of=year)
+            return stored.where(F.col(STAMP) == year).select(*CUSTOMERS.keys, *CUSTOMERS.tracked)
+    raise NotPublishedError(f"No table {INCOMING_SNAPSHOTS.name} or {SNAPSHOTS.name} in {data_dir}")
+
+
 def has_generation(warehouse: Warehouse, year: int) -> bool:
     """Whether the generation has been published in full."""
     return warehouse.table(DIMENSION.name).has_partition(STAMP, year)

@@ -26,35 +26,48 @@ class SchemaError(ValueError):
     """Stored files lack a declared column, or hold it with another type."""
 
 
+def data_folders(data_dir: str) -> list[str]:
+    """The folders in a `data_dir`, which may list several, separated by commas."""
+    return str(data_dir).split(",")
+
+
 @dataclass(frozen=True)
 class InputTable:
-    """A table in a data folder: published by an earlier job as `name`, or else `name.parquet`.
-
-    `data_dir` may list several folders, separated by commas; the first that has the table is used.
-    """
+    """A table in a data folder: published by an earlier job as `name`, or else `name.parquet`."""
 
     name: str
     schema: StructType
 
+    def find_in(self, spark: SparkSession, folder: str) -> Table | Location | None:
+        """The table published in one folder, or else its plain Parquet file or folder there."""
+        path = f"{folder}/{self.name}"
+        if Location(spark, path).exists():
+            return Table(spark, path)
+        plain = Location(spark, f"{path}.parquet")
+        return plain if plain.exists() else None
+
     def locate(self, spark: SparkSession, data_dir: str) -> Table | Location:
-        """The published table, or else the plain Parquet file or folder."""
-        for folder in str(data_dir).split(","):
-            path = f"{folder}/{self.name}"
-            if Location(spark, path).exists():
-                return Table(spark, path)
-            if (plain := Location(spark, f"{path}.parquet")).exists():
-                return plain
+        """The table in the first of the data folders that has it."""
+        for folder in data_folders(data_dir):
+            if source := self.find_in(spark, folder):
+                return source
         raise NotPublishedError(f"No table {self.name} in {data_dir}")
 
-    def read(self, spark: SparkSession, data_dir: str, *, verify: bool = False) -> DataFrame:
+    def read(
+        self, spark: SparkSession, data_dir: str, *, verify: bool = False, as_of: int | None = None
+    ) -> DataFrame:
         """Read the declared columns.
 
         Spark fills a column that the files lack with nulls. `verify` looks at the stored schema
         first and refuses instead, which jobs do before they store anything derived from it.
+
+        With `as_of`, a published table gives only that year's load and refuses if there is none. A
+        plain extract does not keep its years apart, and is read whole.
         """
         source = self.locate(spark, data_dir)
         if isinstance(source, Table):
-            return self._conforming(source.read())
+            rows = source.read() if as_of is None else source.read_partition(CUSTOMERS.as_of, as_of)
+            return self._conforming(rows)
         if verify:
             return self._conforming(spark.read.parquet(source.path))
         return spark.read.schema(self.schema).parquet(source.path)

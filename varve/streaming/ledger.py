@@ -94,7 +94,7 @@ def stream_postings_by_band(
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("postings_by_band", warehouse)
     totals = warehouse.table("postings_by_band")
-    spans = materialize(spans_in_force(read_generation(spark, data_dir, year)))
+    spans = materialize(spans_in_force(read_generation(spark, data_dir, year, verify=True)))
     dated = job.read(data_dir, POSTINGS, batches).dropna(subset="posted_at")
     month = F.trunc(F.to_date("posted_at"), "month").alias("posting_month")
 

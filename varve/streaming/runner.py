@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.sources.published import Properties, Table
+from varve.sources.scratch import is_local
 from varve.sources.streams import read_stream
 from varve.sources.tables import InputTable
 from varve.sources.warehouse import Warehouse
@@ -81,8 +82,11 @@ class StreamJob:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Unless the session has chosen a state store, set ours, just while a query copies it."""
-    defaults = {} if spark.conf.get(STATE_PROVIDER, None) else STATE_DEFAULTS
+    """Fill in the settings that the session leaves open, just while a query copies them."""
+    defaults = {} if spark.conf.get(STATE_PROVIDER, None) else dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never merged at run time, and one machine has no use for 200 stores.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, STATE_DEFAULTS[key])

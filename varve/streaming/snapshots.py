@@ -35,7 +35,7 @@ def stream_scd2_maintenance(
 
     def stored_versions() -> DataFrame:
         return (
-            read_generation(spark, data_dir, base)
+            read_generation(spark, data_dir, base, verify=True)
             .where((F.col(CUSTOMERS.start) <= base) & (end <= base))
             .select(*CUSTOMERS.version_columns, (end < base).alias("settled"))
         )
