@@ -89,7 +89,7 @@ def test_sorting_spreads_huge_ties(spark, tied_rows):
 @pytest.mark.parametrize("partitions", ["1", "8", "37"])
 def test_ranks_are_global_and_rows_come_in_order(spark, tied_rows, partitions):
     in_order = sorted(tied_rows, key=sort_key)
-    rows = spark.createDataFrame(tied_rows, "name string, y int")
+    rows = spark.sparkContext.parallelize(tied_rows, 40).toDF("name string, y int")
     with session_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": partitions}):
         ranked = ranked_by(rows, ["name", "y"], "rank")
         assert ranked.collect() == [(in_order.index(row) + 1, *row) for row in in_order]

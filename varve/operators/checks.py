@@ -1,6 +1,8 @@
 """What a database enforces with primary keys and enums, as reports and as gates on publishing."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from varve.functions.bands import is_unknown_band
 from varve.layout import CUSTOMERS, Layout
 from varve.sources.published import Check
+from varve.sources.scratch import materialize
 
 EXAMPLES_IN_ERROR = 5
 
@@ -18,7 +21,7 @@ class ConstraintError(ValueError):
 
 def any_null(names: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
-    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
+    return reduce(or_, map(F.isnull, names))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -30,9 +33,14 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def key_problems(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like `key_violations`, but compare whole rows to name the `problem`.
 
-    It is 'null_key', else 'conflict' if the rows differ, else a harmless 'repeat'.
+    It is 'null_key', else 'conflict' if the rows differ, else a harmless 'repeat'. The offending
+    keys are found first, so that only their rows need to be compared.
     """
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    # Joining on a hash lets null keys match. A sound row that it lets through has no problem.
+    key_hash = F.xxhash64(*key)
+    offending = materialize(key_violations(rows, key).select(key_hash.alias("key_hash")))
+    suspects = rows.join(offending, key_hash == F.col("key_hash"), "left_semi")
+    variants = suspects.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
     counted = variants.groupBy(*key).agg(
         F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct_rows")
     )

@@ -51,8 +51,9 @@ def valid_facts(
 def screen_facts(facts: DataFrame, layout: Layout = CUSTOMERS) -> Screened:
     """Split facts by the rule of `valid_facts`, rejecting rows as 'null_key' or 'conflict'.
 
-    Only keys and fingerprints are shuffled to find the conflicts. The accepted rows keep their
-    copies, which suits a consumer that groups them anyway.
+    Only keys and fingerprints are shuffled to find the conflicts. Spark broadcasts those if they
+    are few; otherwise adaptive execution splits a dominant key, which it can because both sides of
+    the join are plain scans. The accepted rows keep their copies, for a consumer that groups them.
     """
     key = layout.fact_key
     verdicts = _fingerprinted(facts, layout).groupBy(*key).agg(_all_alike().alias("agreed"))

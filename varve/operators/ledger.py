@@ -1,5 +1,9 @@
 """From raw postings to facts per period and spells of activity."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,13 +22,23 @@ def screen_postings(postings: DataFrame) -> Screened:
 
 
 def each_posting_once(postings: DataFrame, *columns: str | Column) -> DataFrame:
-    """`posting_id` and `columns` of every posting, however often it was sent.
+    """`posting_id` and `columns`, by default all, of every posting, however often it was sent.
 
     The shuffle goes by posting, so a dominant customer does not skew it. A stream remembers every
     id for good, because a repeat can come at any time.
     """
-    wanted = postings.select("posting_id", *columns)
-    return wanted.dropDuplicates(["posting_id"]) if wanted.isStreaming else wanted.distinct()
+    wanted = postings.select("posting_id", *columns) if columns else postings
+    if not wanted.isStreaming:
+        return wanted.distinct()
+
+    # Unlike a batch, a stream drops no copies before its shuffle, so a posting that was resent
+    # endlessly would flood one task. The function is local so that it travels with the tasks.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["posting_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return wanted.mapInArrow(thin_out, wanted.schema).dropDuplicates(["posting_id"])
 
 
 def exact_total(amount: str | Column) -> Column:

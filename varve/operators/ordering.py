@@ -63,8 +63,10 @@ def ranked_by(rows: DataFrame, names: Sequence[str], rank: str) -> DataFrame:
 
 def _cuts(valued: DataFrame) -> list[str]:
     """Sort values that divide the rows evenly, as JSON. There is at most one per partition."""
+    most = int(valued.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_cuts = max(1, min(valued.rdd.getNumPartitions(), most))
     greatest = (
-        valued.repartitionByRange("sort_value", "position")
+        valued.repartitionByRange(n_cuts, "sort_value", "position")
         .groupBy(F.spark_partition_id())
         .agg(F.to_json(F.max("sort_value")).alias("json"))
     )

@@ -39,9 +39,7 @@ def stream_yearly_facts(
     facts = KeyedTable(warehouse.table("live_yearly_facts"), CUSTOMERS.fact_key)
     job.catch_up(
         facts=Sink(changed, facts.table, facts.upsert, output_mode="update"),
-        quarantine=appending(
-            rejected.dropDuplicates(["posting_id"]), warehouse.quarantine("live_postings")
-        ),
+        quarantine=appending(each_posting_once(rejected), warehouse.quarantine("live_postings")),
     )
     return facts.read()
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ STATE_DEFAULTS = {
     # One store per partition of a stream-stream join, instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# Those settings are put on the shared session for a moment, so queries start one at a time.
+_STARTING = Lock()
 
 
 class Sink(NamedTuple):
@@ -73,7 +76,7 @@ class StreamJob:
                     .option("checkpointLocation", f"{self.folder}/{name}")
                     .trigger(availableNow=True)
                 )
-                with _state_defaults(self.spark):
+                with _STARTING, _state_defaults(self.spark):
                     queries.append(writer.start())
                 running.callback(queries[-1].stop)
             for query in queries:

@@ -1,4 +1,4 @@
-"""Replacing rows by key in a Parquet table, at a cost that follows the batch, not the table."""
+"""Replacing rows by key in a Parquet table, without rewriting the table for every batch."""
 
 from collections.abc import Callable, Sequence
 
