@@ -17,13 +17,13 @@ from varve.plans.dimension.increments import (
     scd2_increment_lossless,
 )
 from varve.plans.dimension.maintenance import (
-    late_fact_restatement,
     scd2_apply_corrections,
     scd2_publish_dimension,
     scd2_repair,
     scd2_rollback,
     scd2_write,
 )
+from varve.plans.dimension.restatement import late_fact_restatement
 from varve.plans.facts.loads import fact_change_merge, postings_to_yearly_facts
 from varve.plans.timelines.joins import scd2_inferred_members
 from varve.sources.generations import has_generation, read_generation
@@ -157,7 +157,12 @@ def test_a_year_is_added_to_the_cumulative_table_without_rewriting_others(
         table.where("current_fiscal_year = 2023").select("customer_id", "fiscal_data.fiscal_year"),
         [("a", [2020, 2022, 2023]), ("b", [2021]), ("quiet", [2022])],
     )
-    assert reasons(warehouse, f"{FACTS.name}_2023") == {"conflict": 2}
+    assert reasons(warehouse, FACTS.name) == {"conflict": 4, "null_key": 1}
+
+
+def test_a_year_quarantines_only_its_own_facts(run, warehouse):
+    run(cumulative_snapshot_increment)
+    assert reasons(warehouse, FACTS.name) == {"conflict": 2}
 
 
 @pytest.mark.parametrize(
@@ -249,6 +254,31 @@ def test_only_customers_with_usable_changes_are_restated(run, warehouse):
     )
 
 
+def test_a_restated_dimension_equals_a_rebuild_from_the_merged_facts(
+    spark, awkward_dir, warehouse, tmp_path
+):
+    dimension_history_run(spark, awkward_dir, output_dir=warehouse.path, years=YEARS)
+    late_fact_restatement(
+        spark,
+        f"{warehouse.path},{awkward_dir}",
+        output_dir=warehouse.path,
+        years=YEARS,
+        update_dimension=True,
+    )
+    merged_dir = str(tmp_path / "merged")
+    fact_change_merge(spark, awkward_dir, output_dir=merged_dir)
+    rebuilt = dimension_history_run(spark, merged_dir, years=YEARS)
+    assert_rows(read_generation(spark, warehouse.path, 2022), rebuilt)
+
+
+def test_applying_a_change_log_to_its_own_result_changes_nothing(spark, awkward_dir, warehouse):
+    folders = f"{warehouse.path},{awkward_dir}"
+    once = fact_change_merge(spark, folders, output_dir=warehouse.path)
+    quarantined = reasons(warehouse, FACTS.name)
+    assert_rows(fact_change_merge(spark, folders, output_dir=warehouse.path), once)
+    assert reasons(warehouse, FACTS.name) == quarantined
+
+
 def test_placeholders_are_stored_once_as_versions(run, warehouse):
     for _ in range(2):
         run(scd2_inferred_members)

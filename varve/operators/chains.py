@@ -1,49 +1,61 @@
 """Following chains of links, such as customer merges, to their ends."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.operators.skew import salted_join
 from varve.sources.scratch import materialize
 
+# With three jumps, a path becomes four times as long in each pass.
+JUMPS_PER_PASS = 3
+
 
 def resolve_chains(links: DataFrame) -> DataFrame:
     """For each `source`, which has one link to a `target`, the id where its chain ends.
 
     Returns `source`, `target`, `hops` and `ended`. Where the chain runs into a circle, `ended` is
     false and the other two are null.
-
-    Each pass lets an unfinished path jump to wherever its target has got to, which doubles its
-    length, so a chain of n links takes about log2(n) passes. A chain contains paths of every
-    shorter length, so once a pass finishes none, all that remain are endless.
     """
-    pending = materialize(
-        links.select("source", "target", F.lit(1).cast("long").alias("hops")).withColumn(
-            "ended", F.lit(False)
-        )
-    )
-    finished: list[DataFrame] = []
-    while True:
-        advanced = materialize(_jump(pending, reduce(DataFrame.unionByName, finished, pending)))
-        arrived, pending = advanced.where("ended"), advanced.where(~F.col("ended"))
-        if arrived.isEmpty():
-            break
-        finished.append(arrived)
-
-    paths = reduce(DataFrame.unionByName, finished, pending)
-    return paths.withColumns(
+    first_hop = [F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended")]
+    paths = materialize(links.select("source", "target", *first_hop))
+    # Most ids are nobody's target. They sit out the passes and jump once at the end, very many of
+    # them to the same few ids.
+    targets = paths.select(F.col("target").alias("source")).distinct()
+    inner = _follow(paths.join(targets, "source", "left_semi"))
+    resolved = _jump(salted_join(paths, _onward(inner), ["target"], spread_by=F.col("source")))
+    return resolved.withColumns(
         {name: F.when(F.col("ended"), F.col(name)) for name in ("target", "hops")}
     )
 
 
-def _jump(pending: DataFrame, paths: DataFrame) -> DataFrame:
-    onward = paths.select(
-        F.col("source").alias("target"), F.struct("target", "hops", "ended").alias("onward")
-    )
-    # Paths converge on the few ids that absorb very many others.
-    return salted_join(pending, onward, ["target"], F.col("source")).select(
+def _follow(paths: DataFrame) -> DataFrame:
+    """Extend the paths until each has ended or is known to be endless.
+
+    A path jumps to wherever its target had got to in the last pass, so the number of passes is
+    logarithmic in the longest chain. A chain contains paths of every shorter length, so once a pass
+    finishes none, all that remain are endless. Where paths converge on one id, adaptive execution
+    splits the join.
+    """
+    n_ended = 0
+    while True:
+        pending, onward = paths.where(~F.col("ended")), _onward(paths)
+        for _ in range(JUMPS_PER_PASS):
+            pending = _jump(pending.join(onward, "target", "left"))
+        paths = materialize(paths.where("ended").unionByName(pending))
+        n_before, n_ended = n_ended, paths.where("ended").count()
+        if n_ended == n_before:
+            return paths
+
+
+def _onward(paths: DataFrame) -> DataFrame:
+    """For each id as a `target`, the path `onward` from it."""
+    onward = F.struct("target", "hops", "ended").alias("onward")
+    return paths.select(F.col("source").alias("target"), onward)
+
+
+def _jump(joined: DataFrame) -> DataFrame:
+    """Lengthen each path by the one `onward` from its target. Without one, it has ended."""
+    return joined.select(
         "source",
         F.coalesce("onward.target", "target").alias("target"),
         (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),

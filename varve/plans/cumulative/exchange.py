@@ -9,6 +9,7 @@ from varve.functions.literals import from_literal, is_literal, to_literal
 from varve.layout import CUSTOMERS
 from varve.operators.facts import screen
 from varve.sources.csv_files import read_csv, write_csv
+from varve.sources.scratch import materialize
 from varve.sources.tables import HISTORY_DUMP, HISTORY_ELEMENT, SNAPSHOTS
 from varve.sources.warehouse import Warehouse
 
@@ -25,7 +26,8 @@ def history_text_import(
     text, key = F.col("history_text"), CUSTOMERS.snapshot_key
     dump = HISTORY_DUMP.read(spark, data_dir, verify=True).distinct()
     accepted, rejected = screen(dump, F.when(~is_literal(text, HISTORY_ELEMENT), "malformed"))
-    malformed = warehouse.quarantine(HISTORY_DUMP.name).replace(rejected)
+    malformed = materialize(rejected)
+    warehouse.set_aside(HISTORY_DUMP.name, malformed)
     imported = warehouse.table("imported_histories").replace(
         accepted.select(*key, from_literal(text, HISTORY_ELEMENT).alias(CUSTOMERS.history))
     )

@@ -82,7 +82,7 @@ def cumulative_snapshot_increment(
     warehouse = Warehouse(spark, output_dir)
     period = F.col(CUSTOMERS.period)
     facts = FACTS.read(spark, data_dir, verify=True).where((period == year) | period.isNull())
-    warehouse.quarantine(f"{FACTS.name}_{year}").replace(screen_facts(facts).rejected)
+    warehouse.set_aside(FACTS.name, screen_facts(facts).rejected)
     snapshots = SNAPSHOTS.read(spark, data_dir, verify=True, as_of=year - 1)
     advanced = cumulative.advance_snapshot(snapshots, valid_facts(facts), year)
     return warehouse.table(SNAPSHOTS.name).replace_partition(
@@ -95,7 +95,7 @@ def load_snapshots(
 ) -> DataFrame:
     """Quarantine the invalid facts and publish the cumulative table of the others."""
     accepted, rejected = screen_facts(facts)
-    warehouse.quarantine(FACTS.name).replace(rejected)
+    warehouse.set_aside(FACTS.name, rejected)
     return warehouse.table(SNAPSHOTS.name).replace(
         cumulative.cumulative_snapshot(accepted, years),
         partition_by=CUSTOMERS.as_of,

@@ -1,4 +1,4 @@
-"""Looking after a stored dimension: correcting, repairing, restating and publishing it."""
+"""Looking after a stored dimension: correcting, repairing, rolling back and publishing it."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,24 +6,14 @@ from pyspark.sql import functions as F
 from varve.functions.bands import band_rank
 from varve.functions.periods import overlaps
 from varve.layout import CUSTOMERS, Periods
-from varve.operators.change_log import apply_changes, screen_changes
 from varve.operators.checks import any_null, unique_key
-from varve.operators.facts import screen, valid_facts
+from varve.operators.facts import screen
 from varve.operators.lookups import override_bands
-from varve.operators.versions import (
-    by_start,
-    collapse,
-    expand,
-    lies_within,
-    moved_states,
-    roll_back,
-    versions_from_facts,
-)
+from varve.operators.versions import by_start, collapse, expand, lies_within, roll_back
 from varve.plans.gates import VERSION_KEY, report_unknown_bands
-from varve.plans.years import SERIES, STORED_YEAR, STORED_YEARS
+from varve.plans.years import STORED_YEAR, STORED_YEARS
 from varve.sources.generations import STAMP, publish_generation, read_generation
-from varve.sources.scratch import materialize
-from varve.sources.tables import BAND_CORRECTIONS, DIMENSION, FACT_CHANGES, FACTS
+from varve.sources.tables import BAND_CORRECTIONS, DIMENSION
 from varve.sources.warehouse import Warehouse
 
 BAND, START, END = CUSTOMERS.band, CUSTOMERS.start, CUSTOMERS.end
@@ -82,7 +72,7 @@ def scd2_repair(
     )
     stored = DIMENSION.read(spark, data_dir, verify=True, as_of=years.last)
     accepted, rejected = screen(stored, reason)
-    warehouse.quarantine(DIMENSION.name).replace(rejected)
+    warehouse.set_aside(DIMENSION.name, rejected)
     repaired = collapse(expand(accepted, years)).withColumn(STAMP, F.lit(years.last))
     return warehouse.table(f"{DIMENSION.name}_repaired").replace(repaired)
 
@@ -106,7 +96,7 @@ def scd2_apply_corrections(
         .when(band_rank(F.col(BAND)).isNull(), "unknown_band")
     )
     accepted, rejected = screen(BAND_CORRECTIONS.read(spark, data_dir, verify=True), reason)
-    warehouse.quarantine(BAND_CORRECTIONS.name).replace(rejected)
+    warehouse.set_aside(BAND_CORRECTIONS.name, rejected)
     overrides = accepted.withColumnsRenamed(
         {"from_year": START, "to_year": END, "correction_id": "priority"}
     )
@@ -115,34 +105,6 @@ def scd2_apply_corrections(
     return warehouse.table(f"{DIMENSION.name}_corrected").replace(corrected)
 
 
-def late_fact_restatement(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, years: Periods = SERIES
-) -> DataFrame:
-    """Restate the customers that the change log touches, and return each year whose state moved.
-
-    Stores `restated_customers` and their `replacement_versions`. A restated customer without any
-    replacement has lost all facts and is to be removed from the dimension.
-    """
-    warehouse = Warehouse(spark, output_dir)
-    changes = screen_changes(FACT_CHANGES.read(spark, data_dir, verify=True)).accepted
-    touched = warehouse.table("restated_customers").replace(
-        changes.select("customer_id").distinct()
-    )
-    scores = valid_facts(FACTS.read(spark, data_dir, verify=True), [CUSTOMERS.score])
-    before = materialize(scores.join(touched, "customer_id", "left_semi"))
-    replacements = warehouse.table("replacement_versions").replace(
-        versions_from_facts(apply_changes(before, changes), years)
-    )
-    return moved_states(versions_from_facts(before, years), replacements, years).select(
-        "customer_id",
-        F.col(CUSTOMERS.period).alias("fiscal_year"),
-        F.col("old.performance_category").alias("old_category"),
-        F.col("old.is_currently_active").alias("old_active"),
-        F.col("new.performance_category").alias("new_category"),
-        F.col("new.is_currently_active").alias("new_active"),
-    )
-
-
 def scd2_publish_dimension(
     spark: SparkSession,
     data_dir: str,

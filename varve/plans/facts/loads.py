@@ -62,7 +62,7 @@ def postings_to_yearly_facts(
     """
     warehouse = Warehouse(spark, output_dir)
     accepted, rejected = screen_postings(POSTINGS.read(spark, data_dir, verify=True))
-    warehouse.quarantine(POSTINGS.name).replace(rejected)
+    warehouse.set_aside(POSTINGS.name, rejected)
     return warehouse.table("yearly_facts").replace(yearly_facts(accepted, *POSTING_ATTRIBUTES))
 
 
@@ -77,6 +77,6 @@ def fact_change_merge(
     warehouse = Warehouse(spark, output_dir)
     facts = FACTS.read(spark, data_dir, verify=True)
     changes = screen_changes(FACT_CHANGES.read(spark, data_dir, verify=True))
-    warehouse.quarantine(FACTS.name).replace(screen_facts(facts).rejected)
-    warehouse.quarantine(FACT_CHANGES.name).replace(changes.rejected)
+    warehouse.set_aside(FACTS.name, screen_facts(facts).rejected)
+    warehouse.set_aside(FACT_CHANGES.name, changes.rejected)
     return warehouse.table(FACTS.name).replace(apply_changes(valid_facts(facts), changes.accepted))

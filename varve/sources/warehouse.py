@@ -1,6 +1,6 @@
 """The folder that a job writes to."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from varve.sources.published import Table
 from varve.sources.scratch import fresh_folder
@@ -21,6 +21,14 @@ class Warehouse:
         """Rejected input rows, each with a `reason`."""
         return self.table(f"quarantine/{name}")
 
+    def set_aside(self, name: str, rejected: DataFrame) -> None:
+        """Add to a quarantine the rows that it does not hold yet.
+
+        It never loses any, since after a load that cleans its own input it has the only copy.
+        """
+        table = self.quarantine(name)
+        table.append(rejected.exceptAll(table.read()) if table.exists() else rejected)
+
     def report(self, name: str) -> Table:
         """Findings that accompany a result, such as unknown labels or a model's quality."""
         return self.table(f"reports/{name}")
