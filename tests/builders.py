@@ -11,10 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from varve.operators.skew import HEAVY_ROWS_SETTING
 from varve.sources.tables import InputTable
 
 Rows = Iterable[dict]
 
+# Makes small tables take the routes for skew.
+FEW_ROWS_ARE_HEAVY = {HEAVY_ROWS_SETTING: "30"}
+
 
 def frame(spark: SparkSession, table: InputTable, rows: Rows) -> DataFrame:
     return spark.createDataFrame(_arrow(table, rows), table.schema)

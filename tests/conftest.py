@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.builders import session_settings, write_tables
-from varve.operators.skew import HEAVY_ROWS_SETTING
+from tests.builders import FEW_ROWS_ARE_HEAVY, session_settings, write_tables
 from varve.session import build_session
 from varve.sources.warehouse import Warehouse
 
@@ -63,6 +62,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def heavy_keys(spark: SparkSession) -> Iterator[None]:
-    """Let a few dozen rows make a key heavy, so that small tables take the routes for skew."""
-    with session_settings(spark, {HEAVY_ROWS_SETTING: "30"}):
+    with session_settings(spark, FEW_ROWS_ARE_HEAVY):
         yield

@@ -1,23 +1,39 @@
 """Every job whose result SQL can state returns exactly what its SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.builders import FEW_ROWS_ARE_HEAVY, session_settings
 from tests.comparison import assert_matches_sql
 from varve.catalog import jobs, sql_definitions
 
 JOBS = jobs()
 DEFINITIONS = sql_definitions()
+SETTINGS = {"small_dir": {}, "awkward_dir": FEW_ROWS_ARE_HEAVY}
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), DEFINITIONS[name], small_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The finished comparison of each selected job. Tiny jobs mostly wait, so they run together."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.function is test_job_matches_its_sql
+        and item.callspec.params["comparisons"] == request.param
+    ]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), DEFINITIONS[name], data_dir)
+
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-@pytest.mark.usefixtures("heavy_keys")
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), DEFINITIONS[name], awkward_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_samples_and_models_lack_a_definition():
