@@ -40,19 +40,23 @@ def deliver(folder: Path, table: InputTable, rows: Rows) -> None:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
+def session_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Iterator[None]:
+    """Change settings for a while. None unsets one."""
+
+    def apply(values: Mapping[str, str | None]) -> None:
+        for key, value in values.items():
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
 
+    before = {key: spark.conf.get(key, None) for key in settings}
+    apply(settings)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 def exact(number: float | str | None) -> Decimal | None:
     return None if number is None else Decimal(str(number))

@@ -5,7 +5,16 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import change, deliver, fact, posting, snapshot, version, write_tables
+from tests.builders import (
+    change,
+    deliver,
+    fact,
+    posting,
+    session_settings,
+    snapshot,
+    version,
+    write_tables,
+)
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.stops import stop_after_publishing, stop_before_publishing
 from varve.catalog import sql_definitions
@@ -20,6 +29,7 @@ from varve.streaming.runner import LAST_BATCH, STATE_PROVIDER
 from varve.streaming.snapshots import stream_band_change_alerts, stream_scd2_maintenance
 from varve.streaming.upserts import KeyedTable
 
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 TABLES = {
     stream_yearly_facts: "live_yearly_facts",
     stream_activity_spells: "activity_spells",
@@ -56,6 +66,16 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(
     assert spark.conf.get(STATE_PROVIDER, None) is None
 
 
+@pytest.mark.parametrize(
+    "settings", [{"spark.sql.shuffle.partitions": None}, {STATE_PROVIDER: HEAP_STORE}]
+)
+def test_a_stream_runs_under_the_sessions_settings_and_leaves_them_alone(spark, feed, settings):
+    rows = [snapshot("a", 2022, "good", True), snapshot("a", 2023, "good", False)]
+    with session_settings(spark, settings):
+        assert feed(stream_band_change_alerts, INCOMING_SNAPSHOTS, rows).count() == 1
+        assert {key: spark.conf.get(key, None) for key in settings} == settings
+
+
 def test_a_late_year_joins_two_versions(feed, tmp_path):
     write_tables(tmp_path, {DIMENSION: [version("a", "good", None, 2019, 2021)]})
     arrivals = {2023: [(2019, 2021), (2023, 2023)], 2022: [(2019, 2023)]}

@@ -89,10 +89,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {} if spark.conf.get(STATE_PROVIDER, None) else dict(STATE_DEFAULTS)
     if is_local(spark):
         # State partitions are never merged at run time, and one machine has no use for 200 stores.
-        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
