@@ -76,6 +76,12 @@ def test_a_stream_runs_under_the_sessions_settings_and_leaves_them_alone(spark,
         assert {key: spark.conf.get(key, None) for key in settings} == settings
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, feed, warehouse):
+    warehouse.table("band_change_alerts").append(spark.range(1), properties={LAST_BATCH: 0})
+    with pytest.raises(RuntimeError, match="cannot go on without"):
+        feed(stream_band_change_alerts, INCOMING_SNAPSHOTS, [snapshot("a", 2022, "good", True)])
+
+
 def test_a_late_year_joins_two_versions(feed, tmp_path):
     write_tables(tmp_path, {DIMENSION: [version("a", "good", None, 2019, 2021)]})
     arrivals = {2023: [(2019, 2021), (2023, 2023)], 2022: [(2019, 2023)]}

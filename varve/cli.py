@@ -24,6 +24,7 @@ CONVERTERS = {int: int, float: float, Periods: year_range, date: date.fromisofor
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a command for every job."""
     parser = argparse.ArgumentParser(prog="varve", description="Run a customer history job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
@@ -56,6 +57,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, then save or show its result."""
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, save, show = (options.pop(name) for name in ("job", "input", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

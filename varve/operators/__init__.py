@@ -4,4 +4,6 @@ Raw inputs (facts, postings, change logs) may pile a large share of their rows o
 are first reduced by an aggregation, which Spark starts before the shuffle. After that, and in the
 stored snapshots and versions, an entity has at most one row per period. Windows and collected
 arrays are used only there, where the calendar bounds them.
+
+Working columns start with an underscore, so that they do not clash with the caller's.
 """

@@ -16,6 +16,7 @@ COMMIT_ORDER = ("changed_at", "change_id")
 
 
 def is_upsert() -> Column:
+    """Whether a usable change sets its fact, rather than removing it."""
     return F.col("change_type") == UPSERT
 
 

@@ -38,8 +38,8 @@ def key_problems(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     # Joining on a hash lets null keys match. A sound row that it lets through has no problem.
     key_hash = F.xxhash64(*key)
-    offending = materialize(key_violations(rows, key).select(key_hash.alias("key_hash")))
-    suspects = rows.join(offending, key_hash == F.col("key_hash"), "left_semi")
+    offending = materialize(key_violations(rows, key).select(key_hash.alias("_key_hash")))
+    suspects = rows.join(offending, key_hash == F.col("_key_hash"), "left_semi")
     variants = suspects.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
     counted = variants.groupBy(*key).agg(
         F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_distinct_rows")

@@ -28,16 +28,16 @@ def cumulative_snapshot(
     """
     entities = facts.groupBy(*layout.keys).agg(
         F.min(layout.period).alias(layout.first_period),
-        collect_history(periods, layout).alias("whole"),
+        collect_history(periods, layout).alias("_whole"),
         *[F.max(name).alias(name) for name in layout.attributes],
     )
     # The first n elements are the history from the n-th fact until just before the next one.
-    whole, n = F.col("whole"), F.col("n")
+    whole, n = F.col("_whole"), F.col("_n")
     holds_from = F.coalesce(F.get(whole, n - 1)[layout.history_period], layout.first_period)
     holds_until = F.coalesce(F.get(whole, n)[layout.history_period] - 1, F.lit(periods.last))
     wanted = periods if since is None else Periods(max(since, periods.first), periods.last)
     return (
-        entities.withColumn("n", F.explode(F.sequence(F.lit(0), history_length(whole))))
+        entities.withColumn("_n", F.explode(F.sequence(F.lit(0), history_length(whole))))
         .withColumn(layout.history, F.slice(whole, 1, n))
         .withColumn(layout.as_of, F.explode(periods_between(holds_from, holds_until, wanted)))
         .withColumns(derived_state(F.col(layout.as_of), layout))
@@ -50,13 +50,15 @@ def latest_state(facts: DataFrame, periods: Periods, layout: Layout = CUSTOMERS)
     latest = (
         facts.where(F.col(layout.period) <= periods.last)
         .groupBy(*layout.keys)
-        .agg(F.max(layout.period).alias("at"), F.max_by(layout.score, layout.period).alias("score"))
+        .agg(
+            F.max(layout.period).alias("_at"), F.max_by(layout.score, layout.period).alias("_score")
+        )
     )
-    in_series = periods.contain(F.col("at"))
+    in_series = periods.contain(F.col("_at"))
     return latest.select(
         *layout.keys,
-        band_of(F.when(in_series, F.col("score")), layout.bands).alias(layout.band),
-        F.when(in_series, F.col("at") == periods.last).alias(layout.active),
+        band_of(F.when(in_series, F.col("_score")), layout.bands).alias(layout.band),
+        F.when(in_series, F.col("_at") == periods.last).alias(layout.active),
     )
 
 
@@ -70,10 +72,10 @@ def advance_snapshot(
     stored = snapshots.where(F.col(layout.as_of) == period - 1)
     arrived = facts.where(F.col(layout.period) == period).select(
         *layout.keys,
-        pack_metrics(F.lit(True), layout).alias("fact"),
+        pack_metrics(F.lit(True), layout).alias("_fact"),
         *[F.col(name).alias(f"reported_{name}") for name in layout.attributes],
     )
-    fact, history = F.col("fact"), or_empty(F.col(layout.history))
+    fact, history = F.col("_fact"), or_empty(F.col(layout.history))
     idle = fact.isNull()
     advanced = {
         **{name: F.greatest(name, f"reported_{name}") for name in layout.attributes},

@@ -38,8 +38,8 @@ def event_versions(
         before_all = initial.withColumn(sequence, F.lit(0))
         events = events.unionByName(before_all, allowMissingColumns=True)
     light = events.where(~is_heavy).repartition(*keys)
-    heavy = events.where(is_heavy).withColumn("hour", _hour_number(F.col("valid_from")))
-    hourly = _runs(heavy, [*keys, "hour"], value, sequence)
+    heavy = events.where(is_heavy).withColumn("_hour", _hour_number(F.col("valid_from")))
+    hourly = _runs(heavy, [*keys, "_hour"], value, sequence)
     whole = _runs(light, keys, value, sequence).dropna(subset=value)
     return whole.unionByName(_join_hours(hourly, keys, value))
 
@@ -54,17 +54,17 @@ def _runs(events: DataFrame, group: Sequence[str], value: str, sequence: str) ->
     in_time = Window.partitionBy(*group).orderBy("valid_from")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position = F.col("position")
+    position = F.col("_position")
 
     instants = events.groupBy(*group, "valid_from").agg(F.max_by(value, sequence).alias(value))
     starts = instants.withColumns(
         {
-            "position": F.row_number().over(in_time),
-            "n_instants": F.count("*").over(everything),
-            "before": F.lag(value).over(in_time),
+            "_position": F.row_number().over(in_time),
+            "_n_instants": F.count("*").over(everything),
+            "_before": F.lag(value).over(in_time),
         }
-    ).where((position == 1) | ~F.col(value).eqNullSafe(F.col("before")))
-    next_start = F.coalesce(F.lead(position).over(in_time), F.col("n_instants") + 1)
+    ).where((position == 1) | ~F.col(value).eqNullSafe(F.col("_before")))
+    next_start = F.coalesce(F.lead(position).over(in_time), F.col("_n_instants") + 1)
     return starts.select(
         *group,
         value,
@@ -78,24 +78,24 @@ def _runs(events: DataFrame, group: Sequence[str], value: str, sequence: str) ->
 def _join_hours(hourly: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Renumber hourly runs per entity, and unite those that continue into a later hour."""
     run = F.struct("valid_from", value)
-    hours = hourly.groupBy(*keys, "hour").agg(
+    hours = hourly.groupBy(*keys, "_hour").agg(
         F.count(value).alias("n_runs"), F.min(run).alias("first"), F.max(run).alias("last")
     )
-    in_time = Window.partitionBy(*keys).orderBy("hour")
+    in_time = Window.partitionBy(*keys).orderBy("_hour")
     continued = F.col("first")[value] == F.lag(F.col("last")[value]).over(in_time)
     seams = hours.withColumn("n_new", F.col("n_runs") - indicator(continued)).select(
         *keys,
-        "hour",
-        (F.sum("n_new").over(in_time) - F.col("n_runs")).alias("offset"),
+        "_hour",
+        (F.sum("n_new").over(in_time) - F.col("n_runs")).alias("_offset"),
         F.lead("first.valid_from").over(in_time).alias("next_event"),
     )
     return (
         hourly.dropna(subset=value)
-        .join(seams, [*keys, "hour"])
-        .groupBy(*keys, value, (F.col("version_number") + F.col("offset")).alias("version_number"))
+        .join(seams, [*keys, "_hour"])
+        .groupBy(*keys, value, (F.col("version_number") + F.col("_offset")).alias("version_number"))
         .agg(
-            F.min_by("valid_from", "hour").alias("valid_from"),
-            F.max_by(F.coalesce("valid_to", "next_event"), "hour").alias("valid_to"),
+            F.min_by("valid_from", "_hour").alias("valid_from"),
+            F.max_by(F.coalesce("valid_to", "next_event"), "_hour").alias("valid_to"),
             F.sum("n_events").alias("n_events"),
         )
     )

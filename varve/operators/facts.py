@@ -44,8 +44,8 @@ def valid_facts(
     if all(isinstance(facts.schema[name].dataType, NumericType) for name in values):
         return _agreed(rows, key, values)
     # Text makes Spark aggregate by sorting, which moves one struct faster than many columns.
-    packed = rows.withColumn("packed", F.struct(*values))
-    return _agreed(packed, key, ["packed"]).select(*key, "packed.*")
+    packed = rows.withColumn("_packed", F.struct(*values))
+    return _agreed(packed, key, ["_packed"]).select(*key, "_packed.*")
 
 
 def screen_facts(facts: DataFrame, layout: Layout = CUSTOMERS) -> Screened:
@@ -56,8 +56,8 @@ def screen_facts(facts: DataFrame, layout: Layout = CUSTOMERS) -> Screened:
     the join are plain scans. The accepted rows keep their copies, for a consumer that groups them.
     """
     key = layout.fact_key
-    verdicts = _fingerprinted(facts, layout).groupBy(*key).agg(_all_alike().alias("agreed"))
-    conflicts = materialize(verdicts.where(~F.col("agreed")).select(*key))
+    verdicts = _fingerprinted(facts, layout).groupBy(*key).agg(_all_alike().alias("_agreed"))
+    conflicts = materialize(verdicts.where(~F.col("_agreed")).select(*key))
     keyed, keyless = screen(facts, F.when(any_null(key), "null_key"))
     conflicting = keyed.join(conflicts, key, "left_semi").withColumn("reason", F.lit("conflict"))
     return Screened(keyed.join(conflicts, key, "left_anti"), keyless.unionByName(conflicting))
@@ -66,17 +66,17 @@ def screen_facts(facts: DataFrame, layout: Layout = CUSTOMERS) -> Screened:
 def _fingerprinted(facts: DataFrame, layout: Layout) -> DataFrame:
     """The rows with a whole key. Two that differ share a fingerprint with a chance of 2^-64."""
     values = [name for name in facts.columns if name not in layout.fact_key]
-    return facts.where(~any_null(layout.fact_key)).withColumn("fingerprint", fingerprint(values))
+    return facts.where(~any_null(layout.fact_key)).withColumn("_fingerprint", fingerprint(values))
 
 
 def _all_alike() -> Column:
-    return F.min("fingerprint") == F.max("fingerprint")
+    return F.min("_fingerprint") == F.max("_fingerprint")
 
 
 def _agreed(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     any_one = [F.first(name).alias(name) for name in values]
-    grouped = rows.groupBy(*key).agg(_all_alike().alias("agreed"), *any_one)
-    return grouped.where("agreed").drop("agreed")
+    grouped = rows.groupBy(*key).agg(_all_alike().alias("_agreed"), *any_one)
+    return grouped.where("_agreed").drop("_agreed")
 
 
 def fill_gaps(
@@ -94,15 +94,15 @@ def fill_gaps(
     sparse = facts.where(period <= periods.last).withColumns(
         {
             layout.first_period: F.min(period).over(so_far),
-            "holds_until": F.coalesce(F.lead(period).over(in_time) - 1, F.lit(periods.last)),
+            "_holds_until": F.coalesce(F.lead(period).over(in_time) - 1, F.lit(periods.last)),
             **known,
         }
     )
-    covered = F.explode(periods_between(period, F.col("holds_until"), periods))
-    has_fact = F.col("covered") == period
-    return sparse.withColumn("covered", covered).select(
+    covered = F.explode(periods_between(period, F.col("_holds_until"), periods))
+    has_fact = F.col("_covered") == period
+    return sparse.withColumn("_covered", covered).select(
         *layout.keys,
-        F.col("covered").alias(layout.period),
+        F.col("_covered").alias(layout.period),
         layout.first_period,
         has_fact.alias("has_fact"),
         *[F.when(has_fact, F.col(name)).alias(name) for name in layout.metrics],
@@ -116,20 +116,20 @@ def facts_from_histories(snapshots: DataFrame, layout: Layout = CUSTOMERS) -> Da
     `first_seen` is the first snapshot with the period, and `n_variants` counts its tellings.
     """
     elements = snapshots.select(
-        *layout.snapshot_key, F.posexplode(layout.history).alias("position", "element")
+        *layout.snapshot_key, F.posexplode(layout.history).alias("_position", "_element")
     )
     flat = elements.select(
         *layout.snapshot_key,
-        F.col("element")[layout.history_period].alias(layout.period),
-        *[F.col("element")[name].alias(name) for name in layout.metrics],
+        F.col("_element")[layout.history_period].alias(layout.period),
+        *[F.col("_element")[name].alias(name) for name in layout.metrics],
         # Snapshot and position in one number, which keeps both aggregations hash-based.
-        (F.shiftleft(F.col(layout.as_of).cast("long"), 32) + F.col("position")).alias("told_at"),
+        (F.shiftleft(F.col(layout.as_of).cast("long"), 32) + F.col("_position")).alias("_told_at"),
     ).dropna(subset=layout.period)
     variants = flat.groupBy(*layout.fact_key, *layout.metrics).agg(
-        F.max("told_at").alias("told_at"), F.min(layout.as_of).alias("first_seen")
+        F.max("_told_at").alias("_told_at"), F.min(layout.as_of).alias("first_seen")
     )
     return variants.groupBy(*layout.fact_key).agg(
-        *[F.max_by(name, "told_at").alias(name) for name in layout.metrics],
+        *[F.max_by(name, "_told_at").alias(name) for name in layout.metrics],
         F.min("first_seen").alias("first_seen"),
         F.count("*").alias("n_variants"),
     )

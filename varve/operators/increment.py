@@ -108,12 +108,12 @@ def increment(
     hand-written SQL load: without `null_safe`, an open version is lost when nulls leave the
     comparison undecided, and without `keep_missing` when the snapshot lacks its entity.
     """
-    marked = snapshot.withColumn("in_snapshot", F.lit(True))
+    marked = snapshot.withColumn("_in_snapshot", F.lit(True))
     compared = compare(generation, marked, period, layout, how="full" if keep_missing else "left")
     changed = has_changed(layout.tracked, null_safe)
     old, new = _held_version(F.col(layout.end), layout), _new_version(period, layout)
     outcome = (
-        F.when(F.isnull("in_snapshot"), F.array(old))
+        F.when(F.isnull("_in_snapshot"), F.array(old))
         .when(~_has_version(layout), F.array(new))
         .when(changed, F.array(old, new))
         .when(~changed, F.array(_held_version(F.lit(period), layout)))

@@ -23,15 +23,15 @@ def spans_in_force(versions: DataFrame, layout: Layout = CUSTOMERS) -> DataFrame
     listed = (
         versions.where(F.col(layout.start) <= F.col(layout.end))
         .groupBy(*layout.keys)
-        .agg(F.collect_list(version).alias("all"))
+        .agg(F.collect_list(version).alias("_all"))
     )
-    after_ends = F.transform(F.col("all")[layout.end], lambda end: end.cast("long") + 1)
-    turns = F.sort_array(F.array_union(F.col("all")[layout.start], after_ends))
-    holding = F.filter("all", lambda v: F.col(SPAN_FROM).between(v[layout.start], v[layout.end]))
+    after_ends = F.transform(F.col("_all")[layout.end], lambda end: end.cast("long") + 1)
+    turns = F.sort_array(F.array_union(F.col("_all")[layout.start], after_ends))
+    holding = F.filter("_all", lambda v: F.col(SPAN_FROM).between(v[layout.start], v[layout.end]))
     return (
-        listed.withColumn("turns", turns)
-        .select("*", F.posexplode("turns").alias("turn", SPAN_FROM))
-        .withColumn(SPAN_UNTIL, F.get("turns", F.col("turn") + 1) - 1)
+        listed.withColumn("_turns", turns)
+        .select("*", F.posexplode("_turns").alias("_turn", SPAN_FROM))
+        .withColumn(SPAN_UNTIL, F.get("_turns", F.col("_turn") + 1) - 1)
         .dropna(subset=SPAN_UNTIL)
         .select(*layout.keys, SPAN_FROM, SPAN_UNTIL, F.array_max(holding).alias(VERSION))
     )
@@ -47,9 +47,9 @@ def point_in_time_join(
     """
     span_keys = {name: f"span_{name}" for name in keys}
     conditions = [F.col(name) == F.col(other) for name, other in span_keys.items()]
-    conditions.append(F.col("looked_up").between(F.col(SPAN_FROM), F.col(SPAN_UNTIL)))
+    conditions.append(F.col("_looked_up").between(F.col(SPAN_FROM), F.col(SPAN_UNTIL)))
     return (
-        events.withColumn("looked_up", period)
+        events.withColumn("_looked_up", period)
         .join(spans.withColumnsRenamed(span_keys), conditions, "left")
         .select(*events.columns, VERSION)
     )
@@ -65,15 +65,15 @@ def as_of_join(
     """
     so_far = (
         Window.partitionBy(*layout.keys)
-        .orderBy(layout.period, F.asc_nulls_first("is_row"))
+        .orderBy(layout.period, F.asc_nulls_first("_is_row"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        rows.withColumn("is_row", F.lit(True))
+        rows.withColumn("_is_row", F.lit(True))
         .unionByName(readings.select(*layout.fact_key, *values), allowMissingColumns=True)
         .withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in values})
-        .where("is_row")
-        .drop("is_row")
+        .where("_is_row")
+        .drop("_is_row")
     )
 
 
@@ -88,7 +88,7 @@ def override_bands(
     winners = (
         overrides.withColumn(layout.period, F.explode(covered))
         .groupBy(*layout.fact_key)
-        .agg(F.max_by(layout.band, "priority").alias("override"))
+        .agg(F.max_by(layout.band, "priority").alias("_override"))
     )
     joined = states.join(winners, layout.fact_key, "left")
-    return joined.withColumn(layout.band, F.coalesce("override", layout.band)).drop("override")
+    return joined.withColumn(layout.band, F.coalesce("_override", layout.band)).drop("_override")

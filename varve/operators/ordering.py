@@ -18,8 +18,8 @@ def sorted_by(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     survive a repeated task, `rows` must therefore come in a repeatable order, as a file scan does.
     """
     order = [F.asc_nulls_last(name) for name in names]
-    positioned = rows.withColumn("position", F.monotonically_increasing_id())
-    return positioned.orderBy(*order, "position").drop("position")
+    positioned = rows.withColumn("_position", F.monotonically_increasing_id())
+    return positioned.orderBy(*order, "_position").drop("_position")
 
 
 def ranked_by(rows: DataFrame, names: Sequence[str], rank: str) -> DataFrame:
@@ -30,34 +30,34 @@ def ranked_by(rows: DataFrame, names: Sequence[str], rank: str) -> DataFrame:
     Finding the cuts and the sizes reads only the sort columns; whole rows are shuffled once.
     """
     value = F.struct(*[part for name in names for part in (F.isnull(name), F.col(name))])
-    valued = rows.withColumns({"sort_value": value, "position": F.monotonically_increasing_id()})
+    valued = rows.withColumns({"_sort_value": value, "_position": F.monotonically_increasing_id()})
     cuts = _cuts(valued)
-    valued = _count_cuts(valued, cuts, operator.lt, "cuts_below")
-    valued = _count_cuts(valued, cuts, operator.le, "cuts_up_to")
-    below, up_to = F.col("cuts_below"), F.col("cuts_up_to")
+    valued = _count_cuts(valued, cuts, operator.lt, "_cuts_below")
+    valued = _count_cuts(valued, cuts, operator.le, "_cuts_up_to")
+    below, up_to = F.col("_cuts_below"), F.col("_cuts_up_to")
     bucketed = valued.withColumns(
         {
             # A value that equals a cut is a bucket of its own. If it is so frequent that it equals
             # several, its rows are dealt out to as many partitions, and rank first in each.
-            "bucket": below + up_to,
-            "partition": (below + F.pmod("position", up_to - below + 1)).cast("int"),
+            "_bucket": below + up_to,
+            "_partition": (below + F.pmod("_position", up_to - below + 1)).cast("int"),
         }
     )
     # At most two rows per partition, so they are safe to sum in one task and to broadcast.
     offsets = (
-        bucketed.groupBy("bucket")
+        bucketed.groupBy("_bucket")
         .count()
-        .select("bucket", _count_before(Window.orderBy("bucket")).alias("offset"))
+        .select("_bucket", _count_before(Window.orderBy("_bucket")).alias("_offset"))
     )
     order = [F.asc_nulls_last(name) for name in names]
-    in_bucket = F.rank().over(Window.partitionBy("partition", "bucket").orderBy(*order))
+    in_bucket = F.rank().over(Window.partitionBy("_partition", "_bucket").orderBy(*order))
     return (
-        bucketed.select(*rows.columns, "partition", "bucket")
-        .repartitionById(len(cuts) + 1, "partition")
+        bucketed.select(*rows.columns, "_partition", "_bucket")
+        .repartitionById(len(cuts) + 1, "_partition")
         .withColumn(rank, in_bucket)
-        .join(F.broadcast(offsets), "bucket")
-        .sortWithinPartitions("partition", "bucket", *order)
-        .select((F.col("offset") + F.col(rank)).alias(rank), *rows.columns)
+        .join(F.broadcast(offsets), "_bucket")
+        .sortWithinPartitions("_partition", "_bucket", *order)
+        .select((F.col("_offset") + F.col(rank)).alias(rank), *rows.columns)
     )
 
 
@@ -66,9 +66,9 @@ def _cuts(valued: DataFrame) -> list[str]:
     most = int(valued.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_cuts = max(1, min(valued.rdd.getNumPartitions(), most))
     greatest = (
-        valued.repartitionByRange(n_cuts, "sort_value", "position")
+        valued.repartitionByRange(n_cuts, "_sort_value", "_position")
         .groupBy(F.spark_partition_id())
-        .agg(F.to_json(F.max("sort_value")).alias("json"))
+        .agg(F.to_json(F.max("_sort_value")).alias("json"))
     )
     return [row.json for row in greatest.collect()]
 
@@ -77,13 +77,13 @@ def _count_cuts(
     valued: DataFrame, cuts: Sequence[str], compare: Callable[..., Column], name: str
 ) -> DataFrame:
     """Add the number of cuts for which `compare(cut, sort value)` holds, found by halving."""
-    array_type = ArrayType(valued.schema["sort_value"].dataType)
+    array_type = ArrayType(valued.schema["_sort_value"].dataType)
     in_order = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), array_type))
     count = F.col(name)
     valued = valued.withColumn(name, F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
         further = count + 2**power
-        holds = compare(F.get(in_order, further - 1), F.col("sort_value"))
+        holds = compare(F.get(in_order, further - 1), F.col("_sort_value"))
         valued = valued.withColumn(name, F.when(holds, further).otherwise(count))
     return valued
 
@@ -109,24 +109,25 @@ def draw_per_stratum(
     lots = entities.withColumns(
         {
             # Wrapped, so that the null stratum joins like any other.
-            "pool": F.struct(stratum),
-            "lot": lot,
-            "bucket": F.shiftright(lot, 64 - LOT_BUCKET_BITS),
+            "_pool": F.struct(stratum),
+            "_lot": lot,
+            "_bucket": F.shiftright(lot, 64 - LOT_BUCKET_BITS),
         }
     )
-    pool = Window.partitionBy("pool")
+    pool = Window.partitionBy("_pool")
     quota = F.floor(F.sum("count").over(pool) * fraction + 0.5)
+    places_left = quota - _count_before(pool.orderBy("_bucket"))
     open_buckets = (
-        lots.groupBy("pool", "bucket")
+        lots.groupBy("_pool", "_bucket")
         .count()
-        .select("pool", "bucket", (quota - _count_before(pool.orderBy("bucket"))).alias("places"))
-        .where(F.col("places") > 0)
+        .select("_pool", "_bucket", places_left.alias("_places"))
+        .where(F.col("_places") > 0)
     )
-    place = F.row_number().over(Window.partitionBy("pool", "bucket").orderBy("lot", *keys))
+    place = F.row_number().over(Window.partitionBy("_pool", "_bucket").orderBy("_lot", *keys))
     return (
-        lots.join(open_buckets, ["pool", "bucket"])
-        .withColumn("place", place)
-        .where(F.col("place") <= F.col("places"))
+        lots.join(open_buckets, ["_pool", "_bucket"])
+        .withColumn("_place", place)
+        .where(F.col("_place") <= F.col("_places"))
         .select(*entities.columns)
     )
 

@@ -13,7 +13,7 @@ HEAVY_ROWS_SETTING = "spark.varve.heavyKeyRows"
 DEFAULT_HEAVY_ROWS = 200_000
 # Bounds the list of heavy keys. A key that misses it has at most one in this many rows.
 MAX_HEAVY_KEYS = 10_000
-SALT = "salt"
+SALT = "_salt"
 
 
 def heavy_key_test(rows: DataFrame, keys: Sequence[str]) -> Column:

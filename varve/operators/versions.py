@@ -31,14 +31,14 @@ def collapse(states: DataFrame, layout: Layout = CUSTOMERS, **totals: Column) ->
     # Within a run, period and row number rise in step, so their difference names the run.
     run = period.cast("long") - F.row_number().over(by_state)
     return (
-        states.withColumn("run", run)
-        .groupBy(*layout.keys, *layout.tracked, "run")
+        states.withColumn("_run", run)
+        .groupBy(*layout.keys, *layout.tracked, "_run")
         .agg(
             F.min(period).alias(layout.start),
             F.max(period).alias(layout.end),
             *[total.alias(name) for name, total in totals.items()],
         )
-        .drop("run")
+        .drop("_run")
     )
 
 
@@ -56,11 +56,11 @@ def expand(versions: DataFrame, periods: Periods, layout: Layout = CUSTOMERS) ->
         .withColumn(layout.period, F.explode(covered))
         .withColumns(
             {
-                "winner": F.first(layout.start).over(rivals),
+                "_winner": F.first(layout.start).over(rivals),
                 "n_covering": F.count("*").over(rivals),
             }
         )
-        .where(F.col(layout.start) == F.col("winner"))
+        .where(F.col(layout.start) == F.col("_winner"))
         .select(*layout.fact_key, *layout.tracked, layout.start, "n_covering")
     )
 
@@ -86,10 +86,10 @@ def versions_from_facts(
         F.coalesce(band, F.lit(layout.bands.fallback)).alias(layout.band),
         F.when(band.isNotNull(), False).alias(layout.active),
         F.greatest(end + 1, F.lit(periods.first)).alias(layout.start),
-        F.col("idle_until").alias(layout.end),
+        F.col("_idle_until").alias(layout.end),
     )
     return (
-        runs.withColumn("idle_until", idle_until)
+        runs.withColumn("_idle_until", idle_until)
         .select(*layout.keys, F.inline(F.array(active, idle)))
         .where(lies_within(periods, layout))
     )
@@ -106,10 +106,10 @@ def roll_back(generation: DataFrame, period: int, layout: Layout = CUSTOMERS) ->
 def unmatched_versions(layout: Layout = CUSTOMERS, **sides: DataFrame) -> DataFrame:
     """The versions that only one of two named sides has, with that name as `found_in`."""
     (left, left_rows), (right, right_rows) = sides.items()
-    tagged = left_rows.select(*layout.version_columns, F.lit(True).alias("is_left")).unionByName(
-        right_rows.select(*layout.version_columns, F.lit(False).alias("is_left"))
+    tagged = left_rows.select(*layout.version_columns, F.lit(True).alias("_is_left")).unionByName(
+        right_rows.select(*layout.version_columns, F.lit(False).alias("_is_left"))
     )
-    side = F.when(F.every("is_left"), left).when(~F.some("is_left"), right)
+    side = F.when(F.every("_is_left"), left).when(~F.some("_is_left"), right)
     found = tagged.groupBy(*layout.version_columns).agg(side.alias("found_in"))
     return found.dropna(subset="found_in")
 
@@ -155,11 +155,11 @@ def splice_snapshots(
         {layout.start: period, layout.end: period}
     )
     pieces = (
-        stored.select(*layout.version_columns, F.lit(0).alias("priority"))
-        .unionByName(arrived.select(*layout.version_columns, F.lit(1).alias("priority")))
+        stored.select(*layout.version_columns, F.lit(0).alias("_priority"))
+        .unionByName(arrived.select(*layout.version_columns, F.lit(1).alias("_priority")))
         .repartition(*layout.keys)
         .groupBy(*layout.version_key)
-        .agg(*[F.max_by(name, "priority").alias(name) for name in (*layout.tracked, layout.end)])
+        .agg(*[F.max_by(name, "_priority").alias(name) for name in (*layout.tracked, layout.end)])
     )
 
     # Versions that closed before the series get a window of their own, so nothing attaches to them.
@@ -170,8 +170,8 @@ def splice_snapshots(
         & (F.lag(state).over(chain) == state)
     )
     return (
-        pieces.withColumn("opens", F.when(continues, None).otherwise(start))
-        .withColumn(layout.start, F.max("opens").over(chain))
+        pieces.withColumn("_opens", F.when(continues, None).otherwise(start))
+        .withColumn(layout.start, F.max("_opens").over(chain))
         .groupBy(*layout.keys, *layout.tracked, layout.start)
         .agg(F.max(end).alias(layout.end))
     )

@@ -59,6 +59,7 @@ class Table:
         return Manifest(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def exists(self) -> bool:
+        """Whether anything has been published."""
         return bool(self._manifests.names())
 
     def signature(self) -> str:
@@ -66,6 +67,7 @@ class Table:
         return f"{self.path} revision {self.manifest().revision}"
 
     def has_partition(self, column: str, value: int) -> bool:
+        """Whether the partition has been published, even if without rows."""
         return bool(_partition_folders(self.manifest(), column, value))
 
     def read(self) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.sources.files import Location
 from varve.sources.published import Properties, Table
 from varve.sources.scratch import is_local
 from varve.sources.streams import read_stream
@@ -39,9 +40,13 @@ class Sink(NamedTuple):
     store: Callable[[DataFrame, Properties], object]
     output_mode: str = "append"
 
+    def last_batch(self) -> int:
+        """The number of the last batch in the table; -1 before the first."""
+        return self.table.manifest().properties.get(LAST_BATCH, -1)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch, unless the table has it from before a stop."""
-        if batch_id <= self.table.manifest().properties.get(LAST_BATCH, -1):
+        if batch_id <= self.last_batch():
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
@@ -70,10 +75,14 @@ class StreamJob:
         with ExitStack() as running:
             queries = []
             for name, sink in sinks.items():
+                checkpoint = Location(self.spark, f"{self.folder}/{name}")
+                # A new checkpoint counts from 0 again, and its batches would pass for replays.
+                if sink.last_batch() >= 0 and not checkpoint.exists():
+                    raise RuntimeError(f"{sink.table.path} cannot go on without {checkpoint.path}")
                 writer = (
                     sink.stream.writeStream.foreachBatch(sink.write_batch)
                     .outputMode(sink.output_mode)
-                    .option("checkpointLocation", f"{self.folder}/{name}")
+                    .option("checkpointLocation", checkpoint.path)
                     .trigger(availableNow=True)
                 )
                 with _STARTING, _state_defaults(self.spark):
