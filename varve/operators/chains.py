@@ -21,7 +21,7 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     # Most ids are nobody's target. They sit out the passes and jump once at the end, very many of
     # them to the same few ids.
     targets = paths.select(F.col("target").alias("source")).distinct()
-    inner = _follow(paths.join(targets, "source", "left_semi"))
+    inner = _follow(materialize(paths.join(targets, "source", "left_semi")))
     resolved = _jump(salted_join(paths, _onward(inner), ["target"], spread_by=F.col("source")))
     return resolved.withColumns(
         {name: F.when(F.col("ended"), F.col(name)) for name in ("target", "hops")}
@@ -34,7 +34,7 @@ def _follow(paths: DataFrame) -> DataFrame:
     A path jumps to wherever its target had got to in the last pass, so the number of passes is
     logarithmic in the longest chain. A chain contains paths of every shorter length, so once a pass
     finishes none, all that remain are endless. Where paths converge on one id, adaptive execution
-    splits the join.
+    splits the join, for which `paths` must be a plain scan.
     """
     n_ended = 0
     while True:
