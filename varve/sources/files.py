@@ -17,6 +17,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know the session's default."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
