@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from varve.llm.columns import or_empty
-
 MEGABYTE = 1 << 20
 
 
 def slabs(
     batches: Iterable[pa.RecordBatch], column: str | int, max_bytes: int = MEGABYTE
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a text column holds at most `max_bytes`, plus one text, in each part."""
+    """Cut batches so that a column holds at most `max_bytes`, plus one row's, in each part.
+
+    The column has texts or binary values, or arrays of them, and no nulls.
+    """
     for batch in batches:
-        sizes = pc.binary_length(batch.column(column)).to_numpy()
-        _, firsts = np.unique(starts_of(sizes)[:-1] // max_bytes, return_index=True)
+        _, firsts = np.unique(_bytes_before(batch[column])[:-1] // max_bytes, return_index=True)
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)
 
@@ -33,10 +33,7 @@ def map_texts(
     added: str,
     max_bytes: int = MEGABYTE,
 ) -> DataFrame:
-    """The `carry` columns, and the `added` ones that `compute` returns for an array of texts.
-
-    Null texts reach it as empty ones.
-    """
+    """The `carry` columns, and the `added` ones that `compute` returns for a slab of `text`."""
     added_schema = StructType.fromDDL(added)
     fields = list(to_arrow_schema(added_schema))
     last = len(carry)
@@ -48,7 +45,7 @@ def map_texts(
                 result = result.append_column(field, pa.array(values, field.type))
             yield result
 
-    selected = docs.select(*carry, or_empty(text).alias("_text"))
+    selected = docs.select(*carry, docs[text].alias("_text"))
     return selected.mapInArrow(run, StructType([*selected.schema[:last], *added_schema]))
 
 
@@ -71,3 +68,9 @@ def from_flat(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = np.asarray(bounds, np.int64) * values.itemsize
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def _bytes_before(values: pa.Array) -> np.ndarray:
+    if pa.types.is_list(values.type):
+        return _bytes_before(values.flatten())[starts_of(values.value_lengths().to_numpy())]
+    return starts_of(pc.binary_length(values).to_numpy())

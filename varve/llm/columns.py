@@ -26,8 +26,17 @@ def spare_name(rows: DataFrame, stem: str) -> str:
 
 
 def document_key(id_column: str, text: str) -> Column:
-    """A key that sorts by id, null first, and also tells apart texts with one id or with none."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(or_empty(text)).alias("text_hash"))
+    """A key that sorts by id, null last, and also tells apart texts with one id or with none."""
+    return F.struct(
+        F.isnull(id_column).alias("no_id"),
+        F.col(id_column).alias("id"),
+        F.xxhash64(or_empty(text)).alias("text_hash"),
+    )
+
+
+def keyed_texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """Just the `key` and the never-null `text` of each document."""
+    return docs.select(document_key(id_column, text).alias("key"), or_empty(text).alias("text"))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], names: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from varve.llm.batches import map_texts
+from varve.llm.columns import or_empty
 
 # HTML elements by the part that they play.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -192,7 +193,7 @@ def extract_main_text(pages: DataFrame, carry: Sequence[str], html: str = "html"
     def extract(sources: pa.Array) -> list[list[str]]:
         return [[main_text(source) for source in sources.to_pylist()]]
 
-    return map_texts(pages, carry, html, extract, "text string")
+    return map_texts(pages.withColumn(html, or_empty(html)), carry, html, extract, "text string")
 
 
 def _drop_furniture(elements: list[Element]) -> None:

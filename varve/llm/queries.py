@@ -4,12 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm import quality, secret_scan, url_filter
+from varve.llm.chunked_bpe import encode_documents
 from varve.llm.columns import let, or_empty
+from varve.llm.decontamination import find_leaks
+from varve.llm.line_dedup import dedup_lines
 from varve.llm.main_text import extract_main_text
 from varve.llm.sharding import write_shards
-from varve.llm.tables import DOCUMENTS, PAGES
+from varve.llm.simhash import simhash_components
+from varve.llm.tables import BENCHMARK, DOCUMENTS, PAGES
+from varve.llm.token_files import read_token_files, write_token_files
+from varve.llm.word_encoder import tokenizer_path
 from varve.sources.warehouse import Warehouse
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 # What a stored document takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
 
@@ -108,3 +117,48 @@ def document_shards(
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash in hexadecimal and the smallest id among its near copies."""
+    components = simhash_components(DOCUMENTS.read(spark, data_dir))
+    return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_tokens(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode and decode each document, and digest both results."""
+    tokenizer = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    encoded = encode_documents(DOCUMENTS.read(spark, data_dir), tokenizer, with_decoded=True)
+    return with_token_digests(encoded).drop("token_ids")
+
+
+def with_token_digests(encoded: DataFrame) -> DataFrame:
+    """Add the SHA-256 of `token_ids`, and put that of `decoded` in its place."""
+    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.withColumns(digests).drop("decoded")
+
+
+def packed_tokens(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write the corpus as token files, and return each document's place and checksum in them."""
+    index = Warehouse(spark, output_dir).table("packed_tokens")
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    write_token_files(DOCUMENTS.read(spark, data_dir), index, tokenizer, END_OF_DOCUMENT)
+    return read_token_files(index).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, and their number."""
+    return dedup_lines(DOCUMENTS.read(spark, data_dir).select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold a copy of which benchmark item, where, and how close a one."""
+    return find_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
