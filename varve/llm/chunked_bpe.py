@@ -86,7 +86,7 @@ class ByteCodec:
 
         parts, done, n_words = [], 0, len(word_bytes) - 1
         for word in (np.searchsorted(word_tokens, joins, "right") - 1).tolist():
-            if word < done:
+            if not done <= word < n_words:
                 continue
             first, end = word, word + 1
             window = stored(first, end).tolist()
