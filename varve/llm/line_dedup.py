@@ -8,9 +8,11 @@ Lines and shingles are identified by 64-bit hashes.
 """
 
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm.columns import document_key, keyed_texts, let, spare_name
@@ -21,9 +23,12 @@ from varve.sources.scratch import materialize
 BLANKS = " \t\r\f\v"
 # In UTF-32 a substring is found by arithmetic. In a string it takes a walk from the start.
 CHAR_BYTES = 4
+# So many shingles go into the minima at once, since updating those costs more than hashing.
+STRIDE = 4
 SKETCH_WORDS = 8
 # A bucket is compared in pieces of so many lines, to spread a large one over many tasks.
 PIECE_LINES = 500
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -55,7 +60,8 @@ def dedup_lines(
     Other columns are kept, but an existing `n_dropped_lines` is replaced.
     """
     dropped = spare_name(docs, "dropped")
-    repeats = _repeated_lines(_lines(keyed_texts(docs, id_column, text)), similarity)
+    with _freeing_shuffles(docs.sparkSession):
+        repeats = _repeated_lines(_lines(keyed_texts(docs, id_column, text)), similarity)
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
@@ -80,6 +86,17 @@ def jaccard(a: Column, b: Column, shingle_chars: int) -> Column:
     return let(F.array(_shingles(a, shingle_chars), _shingles(b, shingle_chars)), compare)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark give up the shuffle files of each stored step, so that they do not pile up."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     """Each `line` that is not blank, with its `line_id`, and its `place` as key and number."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(BLANKS)))
@@ -118,15 +135,19 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     with a random mask puts their hashes into another random order.
     """
     size, rows = similarity.shingle_chars, similarity.rows
+    wide, start = F.col("wide"), F.col("start")
+    # The last shingle may be taken more than once, which changes no minimum.
+    starts = [F.least(start + i * CHAR_BYTES, _last_start(wide, size)) for i in range(STRIDE)]
+    hashes = {f"hash_{i}": _shingle(wide, at, size) for i, at in enumerate(starts)}
     shingles = (
         lines.groupBy("line_id")
         .agg(F.count("*").alias("copies"), _wide(F.any_value("line")).alias("wide"))
-        .withColumn("start", F.explode(_shingle_starts(F.col("wide"), size)))
-        .select("line_id", "copies", _shingle(F.col("wide"), F.col("start"), size).alias("hash"))
+        .withColumn("start", F.explode(_shingle_starts(wide, size, STRIDE)))
+        .withColumns(hashes)
     )
     draw = random.Random(1)
     masks = [draw.getrandbits(64) - 2**63 for _ in range(similarity.bands * rows)]
-    minima = [F.min(F.col("hash").bitwiseXOR(mask)) for mask in masks]
+    minima = [F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes))) for mask in masks]
     buckets = [F.xxhash64(*minima[first : first + rows]) for first in range(0, len(masks), rows)]
     return shingles.groupBy("line_id", "copies").agg(F.array(*buckets).alias("buckets"))
 
@@ -231,9 +252,12 @@ def _wide(line: Column) -> Column:
     return F.encode(line, "UTF-32")
 
 
-def _shingle_starts(wide: Column, size: int) -> Column:
-    last = F.greatest(F.length(wide) - size * CHAR_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(CHAR_BYTES))
+def _last_start(wide: Column, size: int) -> Column:
+    return F.greatest(F.length(wide) - size * CHAR_BYTES + 1, F.lit(1))
+
+
+def _shingle_starts(wide: Column, size: int, step: int = 1) -> Column:
+    return F.sequence(F.lit(1), _last_start(wide, size), F.lit(step * CHAR_BYTES))
 
 
 def _shingle(wide: Column, start: Column, size: int) -> Column:
