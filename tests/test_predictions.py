@@ -1,6 +1,7 @@
 """Models against years that they did not see, and against planted errors."""
 
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -19,6 +20,7 @@ from varve.plans.predictions.next_year import (
     measure_forecast,
     next_band_prediction,
 )
+from varve.plans.predictions.outlook import expected_active_years, state_mix_projection
 from varve.plans.predictions.patterns import fact_anomaly_scores, trajectory_segments
 from varve.sources.tables import FACTS, SNAPSHOTS
 
@@ -127,8 +129,7 @@ def test_every_awkward_fact_gets_a_finite_anomaly_score(spark, awkward_dir):
     assert np.isfinite(scores.toPandas().anomaly_score).all()
 
 
-@pytest.mark.parametrize("small", [0, 100], ids=["by joins", "in memory"])
-def test_weight_flows_along_the_edges(spark, small):
+def test_weight_flows_along_the_edges(spark):
     def state(name):
         return F.struct(F.col(name).alias("label")).alias(name)
 
@@ -140,9 +141,50 @@ def test_weight_flows_along_the_edges(spark, small):
         edges.select(state("source"), state("target"), "factor"),
         start.select(state("state"), "weight"),
         steps=2,
-        small=small,
     )
     assert_rows(
         weights.select("step", "state.label", "weight"),
         [(1, "a", 4.0), (1, "b", 6.0), (1, "c", 0.0), (2, "a", 8.0), (2, "b", 2.0), (2, "c", 0.0)],
     )
+
+
+def moves_between(states):
+    """A customer for each pair of (band, idle years), in the first in 2021 and the second in 2022."""
+    return [
+        snapshot(str(n), year, band, idle == 0, years_since_last_activity=idle)
+        for n, pair in enumerate(states)
+        for year, (band, idle) in enumerate(pair, 2021)
+    ]
+
+
+def test_the_outlook_of_a_chain_solved_by_hand(spark, tmp_path):
+    active, idle = ("good", 0), ("good", 1)
+    data_dir = write_tables(tmp_path, {SNAPSHOTS: moves_between([(active, active), (active, idle)])})
+    assert_rows(
+        state_mix_projection(spark, data_dir, horizon=2).drop("performance_category"),
+        [(2023, True, 0.5), (2023, False, 1.5), (2024, True, 0.25), (2024, False, 1.75)],
+    )
+    # V = 0.9 * (1 + V) / 2
+    expected = [("0", "good", 0, 9 / 11), ("1", "good", 1, 0.0)]
+    assert_rows(expected_active_years(spark, data_dir), expected)
+
+
+def test_the_outlook_of_a_chain_with_2500_equally_likely_moves(spark, tmp_path):
+    states = [(f"label {n}", idle) for n in range(25) for idle in (0, 1)]
+    data_dir = write_tables(tmp_path, {SNAPSHOTS: moves_between(product(states, states))})
+    projected = state_mix_projection(spark, data_dir, horizon=2)
+    assert_rows(projected.select("expected_customers"), [(50.0,)] * 100)
+    # Half of all years are active: 0.5 * 0.9 / (1 - 0.9).
+    assert_rows(expected_active_years(spark, data_dir).select("expected_years"), [(4.5,)] * 2_500)
+
+
+def test_anomaly_scores_change_smoothly_with_the_number_of_peers(spark, tmp_path):
+    sizes = (10, 24, 25, 49, 50, 200)
+    facts = [fact(f"usual {n}", 2020, 10, dimension_1="usual") for n in range(2_000)] + [
+        fact(f"{size} {n}", 2020, 30, dimension_1=str(size)) for size in sizes for n in range(size)
+    ]
+    scored = fact_anomaly_scores(spark, write_tables(tmp_path, {FACTS: facts}), prior_peers=25)
+    scores = dict(scored.select("customer_id", "anomaly_score").collect())
+    # What is left of a group's distance from all facts is the weight of the overall norm.
+    distances = [scores[f"{size} 0"] * (size + 25) / 25 for size in sizes]
+    assert distances == pytest.approx([distances[0]] * len(sizes), rel=0.06)

@@ -18,8 +18,8 @@ from varve.sources.scratch import materialize
 NEIGHBOURS = (-3, -2, -1, 1, 2, 3)
 # Levels turn from linear to logarithmic at this fraction of a metric's typical size.
 KNEE = 0.4
-# A smaller peer group says too little, and all facts stand in for it.
-MIN_PEERS = 50
+# A peer group of this size weighs as much as the norm of all facts.
+PRIOR_PEERS = 25
 # Differences of a few percent are never suspicious, however uniform the peers are.
 MIN_SPREAD = 0.05
 # The interquartile range of a normal distribution, in standard deviations.
@@ -30,7 +30,12 @@ RESOLUTION = 0.01
 
 
 def anomaly_scores(
-    facts: DataFrame, names: Sequence[str], peers: Sequence[str], layout: Layout = CUSTOMERS
+    facts: DataFrame,
+    names: Sequence[str],
+    peers: Sequence[str],
+    layout: Layout = CUSTOMERS,
+    *,
+    prior_peers: int = PRIOR_PEERS,
 ) -> DataFrame:
     """The key of each valid fact, with `anomaly_score`, `suspect_metric`, `observed`, `expected`.
 
@@ -38,6 +43,9 @@ def anomaly_scores(
     the entity's neighbouring facts, and from the median of the facts with the same `peers` values.
     Its score is their geometric mean, so it must be odd on both counts: neither a customer who is
     always large nor the sound neighbour of an error stands out. A fact takes its worst score.
+
+    A few peers say little. So the median and spread of a group of n facts get the weight
+    n / (n + `prior_peers`), and those of all facts get the rest.
     """
     described = materialize(
         _with_usual_values(facts, names, layout).withColumn("peers", F.struct(*peers))
@@ -51,12 +59,16 @@ def anomaly_scores(
     described = described.withColumns(figures)
 
     groups = materialize(_norms(described, list(figures)))
-    large = groups.where(F.isnotnull("peers") & (F.col("n_peers") >= MIN_PEERS))
     overall = groups.where(F.isnull("peers")).select("norms").scalar()
-    norms = {f"{name}_norm": F.coalesce("norms", overall)[name] for name in figures}
+    weight = F.col("n_peers") / (F.col("n_peers") + prior_peers)
+    norms = {
+        f"{name}_norm": _blend(F.col("norms")[name], F.col("overall")[name], weight)
+        for name in figures
+    }
     verdicts = [_verdict(name, knee) for name, knee in knees.items()]
     return (
-        salted_join(described, large, ["peers"], spread_by=F.struct(*layout.fact_key))
+        salted_join(described, groups, ["peers"], spread_by=F.struct(*layout.fact_key))
+        .withColumn("overall", overall)
         .withColumns(norms)
         .withColumn("worst", F.array_max(F.array(*verdicts)))
         .select(*layout.fact_key, "worst.*")
@@ -113,6 +125,15 @@ def _norms(described: DataFrame, figures: Sequence[str]) -> DataFrame:
     )
 
 
+def _blend(own: Column, overall: Column, weight: Column) -> Column:
+    """A norm that lies `weight` of the way from the overall one to the group's, if it has one."""
+    parts = {
+        part: overall[part] + F.coalesce(weight * (own[part] - overall[part]), F.lit(0.0))
+        for part in ("median", "spread")
+    }
+    return F.struct(*(value.alias(part) for part, value in parts.items()))
+
+
 def _verdict(name: str, knee: float) -> Column:
     level, departure = F.col(f"{name}_level_norm"), F.col(f"{name}_departure_norm")
     from_peers = F.abs(F.col(f"{name}_level") - level.median) / level.spread

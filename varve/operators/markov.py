@@ -2,18 +2,13 @@
 
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.layout import CUSTOMERS, Layout
 from varve.operators.backfill import in_time
 from varve.sources.scratch import materialize
 
-# A chain with at most this many states and edges is stepped in memory, and a larger one by joins.
-SMALL_CHAIN = 2_000
-
 
 def count_moves(states: DataFrame, last: int, layout: Layout = CUSTOMERS) -> DataFrame:
     """Reduce snapshots with a struct `state` to counts per `source` state and next `target` state.
@@ -36,44 +31,46 @@ def chances(moves: DataFrame) -> DataFrame:
     return moves.dropna(subset="target").select("source", "target", factor.alias("factor"))
 
 
-def propagate(
-    edges: DataFrame, start: DataFrame, steps: int, small: int = SMALL_CHAIN
-) -> DataFrame:
+def propagate(edges: DataFrame, start: DataFrame, steps: int) -> DataFrame:
     """Pass weight along the edges `steps` times, and return `step`, `state` and `weight`.
 
     `start` has a row of `state` and `weight` for every state. In each step, an edge hands `factor`
     times the weight of its `source` to its `target`.
     """
-    few_edges, few_states = edges.limit(small + 1).toArrow(), start.limit(small + 1).toArrow()
-    if max(len(few_edges), len(few_states)) <= small:
-        return _propagate_in_memory(start.sparkSession, few_edges, few_states, steps)
-
-    nothing = start.select("state", F.lit(0.0).alias("weight"))
-    handed = [F.col("target").alias("state"), (F.col("weight") * F.col("factor")).alias("weight")]
-    weights, results = start, []
+    edges, weights, results = materialize(edges), start, []
     for step in range(1, steps + 1):
-        flows = edges.join(weights, F.col("source") == F.col("state")).select(*handed)
-        weights = materialize(
-            flows.unionByName(nothing).groupBy("state").agg(F.sum("weight").alias("weight"))
-        )
+        weights = _summed(_handed_on(weights, edges), weights.withColumn("weight", F.lit(0.0)))
         results.append(weights.select(F.lit(step).alias("step"), "state", "weight"))
     return reduce(DataFrame.unionByName, results)
 
 
-def _propagate_in_memory(
-    spark: SparkSession, edges: pa.Table, start: pa.Table, steps: int
-) -> DataFrame:
-    number = {tuple(state.values()): n for n, state in enumerate(start["state"].to_pylist())}
-    sources, targets = (
-        np.array([number[tuple(state.values())] for state in edges[end].to_pylist()], dtype=int)
-        for end in ("source", "target")
-    )
-    factors, weights = edges["factor"].to_numpy(), [start["weight"].to_numpy()]
-    for _ in range(steps):
-        weights.append(np.bincount(targets, weights[-1][sources] * factors, minlength=len(start)))
-    result = {
-        "step": np.repeat(np.arange(1, steps + 1, dtype=np.int32), len(start)),
-        "state": start["state"].take(np.tile(np.arange(len(start)), steps)),
-        "weight": np.concatenate(weights[1:]).astype(float),
-    }
-    return spark.createDataFrame(pa.table(result))
+def accumulate(edges: DataFrame, start: DataFrame, doublings: int) -> DataFrame:
+    """Each `state` with its `weight` summed over the first `2 ** doublings` steps of `propagate`.
+
+    If an edge stands for n steps, it turns the sum of the first n into that of the next n, and two
+    edges in a row stand for 2n. So a long horizon takes few joins, though each may hold an edge for
+    every pair of states that can reach one another.
+    """
+    edges = materialize(edges)
+    total = _summed(_handed_on(start, edges), start.withColumn("weight", F.lit(0.0)))
+    for done in range(doublings):
+        edges = _twice(edges) if done else edges
+        total = _summed(total, _handed_on(total, edges))
+    return total
+
+
+def _handed_on(weights: DataFrame, edges: DataFrame) -> DataFrame:
+    flows = edges.join(weights, F.col("source") == F.col("state"))
+    return flows.select("target", F.col("weight") * F.col("factor")).toDF("state", "weight")
+
+
+def _summed(weights: DataFrame, more: DataFrame) -> DataFrame:
+    both = weights.unionByName(more)
+    return materialize(both.groupBy("state").agg(F.sum("weight").alias("weight")))
+
+
+def _twice(edges: DataFrame) -> DataFrame:
+    there = edges.withColumnsRenamed({"target": "via", "factor": "factor_there"})
+    paths = there.join(edges.withColumnRenamed("source", "via"), "via")
+    factor = F.sum(F.col("factor_there") * F.col("factor")).alias("factor")
+    return materialize(paths.groupBy("source", "target").agg(factor))

@@ -1,6 +1,6 @@
 """Looking years ahead, on the assumption that customers keep moving between states as they have."""
 
-from math import ceil, log
+from math import ceil, log, log2
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from varve.functions.change import indicator
 from varve.layout import CUSTOMERS
 from varve.operators.cumulative import snapshots_through
-from varve.operators.markov import chances, count_moves, propagate
+from varve.operators.markov import accumulate, chances, count_moves, propagate
+from varve.operators.skew import salted_join
 from varve.plans.years import NEW_YEAR
-from varve.sources.scratch import materialize
 from varve.sources.tables import SNAPSHOTS
 
 # Years so far ahead that they are discounted below this no longer change a double.
@@ -72,10 +72,7 @@ def expected_active_years(
     )
     is_active = indicator(F.col("source.idle_years") == 0).cast("double")
     rewards = moves.select(F.col("source").alias("state"), is_active.alias("weight")).distinct()
-    values = materialize(
-        propagate(backwards, rewards, steps=ceil(log(NEGLIGIBLE, discount)))
-        .groupBy("state")
-        .agg(F.sum("weight").alias("expected_years"))
-    )
+    values = accumulate(backwards, rewards, doublings=ceil(log2(log(NEGLIGIBLE, discount))))
     today = states.where(F.col(CUSTOMERS.as_of) == year)
-    return today.join(values, "state").select("customer_id", "state.*", "expected_years")
+    valued = salted_join(today, values, ["state"], spread_by=F.col("customer_id"))
+    return valued.select("customer_id", "state.*", F.col("weight").alias("expected_years"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.bands import band_of
 from varve.layout import CUSTOMERS, STANDARD_BANDS
-from varve.models.anomalies import anomaly_scores
+from varve.models.anomalies import PRIOR_PEERS, anomaly_scores
 from varve.models.segments import with_segments
 from varve.operators.facts import valid_facts
 from varve.sources.scratch import materialize
@@ -28,18 +28,22 @@ def trajectory_segments(spark: SparkSession, data_dir: str, *, n_segments: int =
     return with_segments(profiles, list(counted), n_segments)
 
 
-def fact_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float = 5.0) -> DataFrame:
+def fact_anomaly_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = 5.0, prior_peers: int = PRIOR_PEERS
+) -> DataFrame:
     """How implausible each valid fact is, beside the customer's other years and similar customers.
 
     A fact `is_suspect` from a score of `threshold` robust standard deviations. It `distorts_band`
     if, moreover, its score is the culprit and the expected one would earn another band: loading it
-    would open a false version.
+    would open a false version. Similar customers are those of the same segment and year. Their norm
+    is blended with that of all facts, which counts for as much as `prior_peers` of them.
     """
     facts = valid_facts(FACTS.read(spark, data_dir), [SEGMENT, *SCORED_METRICS])
     is_suspect = F.col("anomaly_score") >= threshold
     other_band = band_of(F.col("observed")) != band_of(F.col("expected"))
     distorts = is_suspect & F.col("suspect_metric").eqNullSafe(CUSTOMERS.score) & other_band
-    return anomaly_scores(facts, SCORED_METRICS, peers=[SEGMENT, CUSTOMERS.period]).select(
+    peers = [SEGMENT, CUSTOMERS.period]
+    return anomaly_scores(facts, SCORED_METRICS, peers, prior_peers=prior_peers).select(
         *CUSTOMERS.fact_key,
         "anomaly_score",
         "suspect_metric",
