@@ -114,3 +114,14 @@ def test_exported_files_are_plain_csv_that_tells_null_from_empty(spark, awkward_
         with path.open(newline="", encoding="utf-8") as lines:
             records += list(csv.reader(lines, quoting=csv.QUOTE_NOTNULL))[1:]
     assert_rows(exported, [(who, int(year), text) for who, year, text in records])
+
+
+def test_a_literal_may_hold_any_integer_but_no_greater_number(spark, tmp_path):
+    counts = [2**31 - 1, -(2**31), "0000000012", 1999999999, 2**31, -(2**31) - 1, "00000000012"]
+    rows = [
+        {"customer_id": "a", "current_fiscal_year": n, "history_text": f'{{"(2019,{count},,,)"}}'}
+        for n, count in enumerate(counts)
+    ]
+    imported = history_text_import(spark, write_tables(tmp_path, {HISTORY_DUMP: rows}))
+    expected = [("ok", [int(count)]) for count in counts[:4]] + [("malformed", None)] * 3
+    assert_rows(imported.select("status", "fiscal_data.total_count"), expected)

@@ -2,9 +2,14 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from varve.functions.text_fields import matches_whole, number_pattern, typed_fields
+from varve.functions.text_fields import (
+    any_integer_pattern,
+    matches_whole,
+    number_pattern,
+    typed_fields,
+)
 
 
 def to_literal(history: Column, element: StructType) -> Column:
@@ -21,7 +26,11 @@ def to_literal(history: Column, element: StructType) -> Column:
 
 def is_literal(text: Column, element: StructType) -> Column:
     """Whether `text` is a well-formed literal whose numbers fit the fields of `element`."""
-    fields = ",".join(f"(?:{number_pattern(field.dataType)})?+" for field in element)
+    numbers = (
+        any_integer_pattern() if field.dataType == IntegerType() else number_pattern(field.dataType)
+        for field in element
+    )
+    fields = ",".join(f"(?:{number})?+" for number in numbers)
     item = rf'(?:NULL|"\({fields}\)")'
     return matches_whole(text, rf"\{{(?:{item}(?:,{item})*+)?\}}")
 

@@ -15,6 +15,17 @@ def number_pattern(data_type: DataType) -> str:
     raise TypeError(f"No text form is defined for {data_type.simpleString()}")
 
 
+def any_integer_pattern() -> str:
+    """A regular expression for up to ten digits with any value that an integer can hold."""
+    greatest = str(2**31 - 1)
+    below = [
+        f"{greatest[:place]}[0-{int(digit) - 1}][0-9]{{{len(greatest) - place - 1}}}"
+        for place, digit in enumerate(greatest)
+        if digit != "0"
+    ]
+    return f"{-(2**31)}|-?(?:{greatest}|{'|'.join(below)}|[0-9]{{1,9}})"
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether all of `text` matches. Unlike `$`, this forgives no trailing line break."""
     return text.rlike(rf"\A(?:{pattern})\z")

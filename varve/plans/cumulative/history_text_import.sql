@@ -1,15 +1,19 @@
 -- The array literals as histories. A literal is well-formed if, with each good record replaced by
--- NULL, it is a list of NULLs.
+-- NULL, it is a list of NULLs, and the first two fields of every record fit an integer.
 WITH classified AS (
     SELECT DISTINCT *,
            regexp_full_match(
                regexp_replace(
                    history_text,
-                   '"\((-?[0-9]{1,9})?,(-?[0-9]{1,9})?(,(-?[0-9]{1,13}(\.[0-9]{1,7})?)?){3}\)"',
+                   '"\((-?[0-9]{1,10})?,(-?[0-9]{1,10})?(,(-?[0-9]{1,13}(\.[0-9]{1,7})?)?){3}\)"',
                    'NULL', 'g'
                ),
                '\{(NULL(,NULL)*)?\}'
-           ) AS ok
+           ) AND len([
+               n FOR n IN flatten([
+                   split(body, ',')[:2] FOR body IN regexp_extract_all(history_text, '\((.*?)\)', 1)
+               ]) IF n <> '' AND try_cast(n AS INT) IS NULL
+           ]) = 0 AS ok
     FROM history_dump
 )
 SELECT customer_id, current_fiscal_year,
