@@ -64,7 +64,7 @@ def test_an_increment_equals_the_union_of_its_parts(spark, rows, null_safe):
         increment.closed_versions(generation, 2021),
         increment.unchanged(compared, 2022, null_safe=null_safe),
         increment.flatten_records(increment.unnest_pairs(pairs)),
-        increment.newcomers(compared, 2022),
+        increment.first_versions(increment.unmatched(compared), 2022),
     )
     whole = increment.increment(generation, new, 2022, null_safe=null_safe, keep_missing=False)
     assert_rows(whole, parts)

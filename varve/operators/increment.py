@@ -57,10 +57,15 @@ def new_or_changed(
     return moved.withColumn(layout.end, F.lit(period)).select(*layout.version_columns)
 
 
-def newcomers(compared: DataFrame, period: int, layout: Layout = CUSTOMERS) -> DataFrame:
-    """First versions for the entities that have no open one."""
+def unmatched(compared: DataFrame, layout: Layout = CUSTOMERS) -> DataFrame:
+    """The entities that have no open version. To get only these, `compare` by an anti join."""
+    return compared.where(~_has_version(layout))
+
+
+def first_versions(newcomers: DataFrame, period: int, layout: Layout = CUSTOMERS) -> DataFrame:
+    """A version of just this period for each entity."""
     bounds = dict.fromkeys((layout.start, layout.end), F.lit(period))
-    return compared.where(~_has_version(layout)).withColumns(bounds).select(*layout.version_columns)
+    return newcomers.withColumns(bounds).select(*layout.version_columns)
 
 
 def version_pairs(

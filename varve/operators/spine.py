@@ -6,7 +6,7 @@ intermediate result or to build a variation. They expect valid facts.
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varve.functions.history import pack_metrics
@@ -42,17 +42,29 @@ def entity_period_spine(
 
 
 def densify_facts(
-    spine: DataFrame, facts: DataFrame, layout: Layout = CUSTOMERS, *, keep_strays: bool = False
+    facts: DataFrame, periods: Periods, layout: Layout = CUSTOMERS, *, keep_strays: bool = False
 ) -> DataFrame:
-    """Put the metrics on the spine; idle periods get nulls.
+    """The spine with the facts on it. Idle periods get null metrics, and keep any other columns.
 
-    With `keep_strays`, facts outside the spine stay too, under their own period and without a
-    first period.
+    Each fact is stretched up to the next one, so there is no join. With `keep_strays`, facts outside
+    the spine stay too, under their own period and without a first period.
     """
-    metrics = facts.select(
-        *layout.fact_key, F.col(layout.period).alias(ACTIVE_PERIOD), *layout.metrics
+    period, in_time = F.col(layout.period), _in_time(layout)
+    until = F.coalesce(F.lead(period).over(in_time) - 1, F.lit(periods.last))
+    sparse = facts.select(
+        *layout.fact_key,
+        F.first(period).over(in_time).alias(layout.first_period),
+        period.alias(ACTIVE_PERIOD),
+        *facts.drop(*layout.fact_key).columns,
+        until.alias("_until"),
     )
-    return spine.join(metrics, layout.fact_key, "full" if keep_strays else "left")
+    covered = periods_between(period, F.col("_until"), periods)
+    if keep_strays:
+        covered = F.array_union(F.coalesce(covered, F.array()), F.array(period))
+    has_fact = F.col(ACTIVE_PERIOD) == period
+    blanked = {name: F.when(has_fact, F.col(name)) for name in (ACTIVE_PERIOD, *layout.metrics)}
+    blanked[layout.first_period] = F.when(periods.contain(period), F.col(layout.first_period))
+    return sparse.withColumn(layout.period, F.explode(covered)).withColumns(blanked).drop("_until")
 
 
 def active_metrics(layout: Layout = CUSTOMERS) -> Column:
@@ -61,18 +73,18 @@ def active_metrics(layout: Layout = CUSTOMERS) -> Column:
 
 
 def running_history(dense: DataFrame, layout: Layout = CUSTOMERS) -> DataFrame:
-    """For each densified row, the entity's metrics up to that period, oldest first."""
-    so_far = (
-        Window.partitionBy(*layout.keys)
-        .orderBy(layout.period)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    """In place of each densified row's metrics, all of the entity's so far, oldest first."""
+    so_far = _in_time(layout).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     history = F.collect_list(active_metrics(layout)).over(so_far)
-    return dense.select(*layout.fact_key, history.alias(layout.history))
+    others = dense.drop(*layout.fact_key, layout.first_period, ACTIVE_PERIOD, *layout.metrics)
+    return dense.select(*layout.fact_key, history.alias(layout.history), *others.columns)
 
 
-def attach_attributes(
-    rows: DataFrame, attributes: DataFrame, layout: Layout = CUSTOMERS
-) -> DataFrame:
-    """Put each entity's static attributes on all its rows."""
-    return rows.join(attributes, list(layout.keys))
+def attach_attributes(facts: DataFrame, layout: Layout = CUSTOMERS) -> DataFrame:
+    """Put each entity's static attributes on all its facts, from where they reach every period."""
+    whole = _in_time(layout).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return facts.withColumns({name: F.max(name).over(whole) for name in layout.attributes})
+
+
+def _in_time(layout: Layout) -> WindowSpec:
+    return Window.partitionBy(*layout.keys).orderBy(layout.period)

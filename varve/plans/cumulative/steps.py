@@ -64,8 +64,8 @@ def running_history(spark: SparkSession, data_dir: str, *, years: Periods = SERI
 
 def attach_attributes(spark: SparkSession, data_dir: str, *, years: Periods = SERIES) -> DataFrame:
     """The running histories with the customer's static attributes on every row."""
-    histories = running_history(spark, data_dir, years=years)
-    return spine.attach_attributes(histories, static_attributes(spark, data_dir))
+    facts = _facts(spark, data_dir, [*CUSTOMERS.metrics, *CUSTOMERS.attributes])
+    return spine.running_history(spine.densify_facts(spine.attach_attributes(facts), years))
 
 
 def _facts(spark: SparkSession, data_dir: str, values: Sequence[str]) -> DataFrame:
@@ -75,6 +75,5 @@ def _facts(spark: SparkSession, data_dir: str, values: Sequence[str]) -> DataFra
 def _dense(
     spark: SparkSession, data_dir: str, years: Periods, keep_strays: bool = False
 ) -> DataFrame:
-    rows = entity_period_spine(spark, data_dir, years=years)
     facts = _facts(spark, data_dir, CUSTOMERS.metrics)
-    return spine.densify_facts(rows, facts, keep_strays=keep_strays)
+    return spine.densify_facts(facts, years, keep_strays=keep_strays)

@@ -1,10 +1,11 @@
-"""What an increment would do, one kind of row at a time. Nothing is stored."""
+"""What an increment would do, one kind of row at a time. Nothing is published."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.operators import increment
 from varve.plans.years import NEW_YEAR, STORED_YEAR
 from varve.sources.generations import read_generation, read_new_states
+from varve.sources.scratch import materialize
 
 
 def scd2_open_versions(spark: SparkSession, data_dir: str, *, year: int = STORED_YEAR) -> DataFrame:
@@ -33,7 +34,7 @@ def scd2_unchanged(
 
 def scd2_new(spark: SparkSession, data_dir: str, *, year: int = NEW_YEAR) -> DataFrame:
     """First versions for the incoming customers who have no open one."""
-    return increment.newcomers(_compared(spark, data_dir, year), year)
+    return increment.first_versions(_compared(spark, data_dir, year, how="left_anti"), year)
 
 
 def scd2_new_or_changed(
@@ -79,16 +80,19 @@ def scd2_union(
 ) -> DataFrame:
     """The closed, unchanged, changed and new versions put together.
 
-    This equals `scd2_incremental` without `keep_missing`, which gets there with a single join.
+    The last three are cut from one stored comparison. The result equals `scd2_incremental` without
+    `keep_missing`.
     """
+    compared = materialize(_compared(spark, data_dir, year))
+    pairs = increment.version_pairs(compared, year, null_safe=null_safe)
     return increment.union_versions(
         scd2_closed_versions(spark, data_dir, year=year - 1),
-        scd2_unchanged(spark, data_dir, year=year, null_safe=null_safe),
-        scd2_changed(spark, data_dir, year=year, null_safe=null_safe),
-        scd2_new(spark, data_dir, year=year),
+        increment.unchanged(compared, year, null_safe=null_safe),
+        increment.flatten_records(increment.unnest_pairs(pairs)),
+        increment.first_versions(increment.unmatched(compared), year),
     )
 
 
-def _compared(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+def _compared(spark: SparkSession, data_dir: str, year: int, how: str = "left") -> DataFrame:
     snapshot = read_new_states(spark, data_dir, year)
-    return increment.compare(read_generation(spark, data_dir, year - 1), snapshot, year)
+    return increment.compare(read_generation(spark, data_dir, year - 1), snapshot, year, how=how)
