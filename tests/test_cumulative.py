@@ -3,16 +3,15 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.builders import fact, frame, snapshot
 from tests.comparison import assert_rows
-from varve.functions.bands import strict_band
 from varve.functions.history import derived_state
 from varve.layout import CUSTOMERS, BandScheme, Layout, Periods
 from varve.operators import spine
 from varve.operators.backfill import backfill
+from varve.operators.checks import ConstraintError, unique_key_and_known_bands
 from varve.operators.cumulative import advance_snapshot, cumulative_snapshot, snapshot_at
 from varve.operators.facts import screen_facts, valid_facts
 from varve.operators.increment import increment
@@ -108,9 +107,9 @@ def test_attributes_are_the_greatest_text_over_all_years(spark):
 
 
 def test_the_steps_compose_to_the_same_table(facts, snapshots):
-    dense = spine.densify_facts(spine.entity_period_spine(facts, YEARS), facts)
+    dense = spine.densify_facts(spine.attach_attributes(facts), YEARS)
     composed = (
-        spine.attach_attributes(spine.running_history(dense), spine.static_attributes(facts))
+        spine.running_history(dense)
         .withColumnRenamed(CUSTOMERS.period, CUSTOMERS.as_of)
         .withColumns(derived_state(F.col(CUSTOMERS.as_of)))
     )
@@ -171,13 +170,13 @@ def test_another_entity_needs_only_another_layout(spark):
     )
 
 
-def test_a_strict_band_fails_on_an_unknown_label(spark):
+def test_one_gate_refuses_unknown_labels_and_repeated_keys(spark):
     rows = [snapshot("a", year, label, True) for year, label in enumerate(["star", None, "great"])]
-    labels = frame(spark, SNAPSHOTS, rows)
-    checked = strict_band(F.col(CUSTOMERS.band))
-    assert_rows(labels.where("current_fiscal_year < 2").select(checked), [("star",), (None,)])
-    with pytest.raises(SparkRuntimeException, match="Unknown band: great"):
-        labels.select(checked).collect()
+    gate = unique_key_and_known_bands(CUSTOMERS.snapshot_key)
+    gate(frame(spark, SNAPSHOTS, rows[:2]))
+    for bad_rows, finding in ((rows, "'unknown_band': True"), (rows[:1] * 2, "'n_rows': 2")):
+        with pytest.raises(ConstraintError, match=finding):
+            gate(frame(spark, SNAPSHOTS, bad_rows))
 
 
 def test_a_series_cannot_run_backwards():

@@ -100,7 +100,7 @@ def run(spark, data_dir, warehouse):
 
 
 def reasons(warehouse, name):
-    return dict(warehouse.quarantine(name).read().groupBy("reason").count().collect())
+    return dict(warehouse.quarantine(name).read().groupBy("reason").sum("n_copies").collect())
 
 
 @pytest.mark.parametrize(
@@ -111,7 +111,7 @@ def reasons(warehouse, name):
         (scd2_increment_load, DIMENSION.name, {}),
         (
             postings_to_yearly_facts,
-            "yearly_facts",
+            FACTS.name,
             {POSTINGS.name: {"no_customer": 1, "no_time": 1}},
         ),
         (
@@ -160,7 +160,8 @@ def test_a_year_is_added_to_the_cumulative_table_without_rewriting_others(
     assert reasons(warehouse, FACTS.name) == {"conflict": 4, "null_key": 1}
 
 
-def test_a_year_quarantines_only_its_own_facts(run, warehouse):
+def test_a_year_quarantines_only_its_own_facts(run, data_dir, warehouse):
+    write_tables(Path(data_dir), {SNAPSHOTS: [snapshot("a", 2022, "good", True)]})
     run(cumulative_snapshot_increment)
     assert reasons(warehouse, FACTS.name) == {"conflict": 2}
 

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import session_settings
 from varve.catalog import jobs
+from varve.sources.tables import FACTS
 
 JOBS = jobs()
 
+DENSE_STEPS = "densify_facts pack_metrics coalesce_period running_history attach_attributes".split()
 SHUFFLES = {
     "performance_band": 0,
     "history_trend_metrics": 0,
@@ -30,6 +33,8 @@ SHUFFLES = {
     "scd2_monthly_history": 2,
     "orders_dimension_history": 2,
     "band_mix_cube": 2,
+    "scd2_new": 2,
+    **dict.fromkeys(DENSE_STEPS, 2),
     "band_scheme_comparison": 3,
     "top_movers": 3,
     "facts_sorted_listing": 3,
@@ -58,6 +63,47 @@ def test_shuffles_are_few_and_nothing_leaves_the_jvm(plan_of, name):
     assert not re.search("Python|Pandas|InArrow|CartesianProduct|NestedLoop", plan)
 
 
+def nodes(plan, kind):
+    return re.findall(rf"^\(\d+\) \w*{kind}", plan, re.MULTILINE)
+
+
+@pytest.mark.parametrize("name", DENSE_STEPS)
+def test_a_step_scans_the_facts_once_and_joins_nothing(plan_of, name):
+    plan = plan_of(name)
+    assert (len(nodes(plan, "Scan")), len(nodes(plan, "Join"))) == (1, 0)
+
+
+def test_new_customers_are_found_by_an_anti_join(plan_of):
+    assert "LeftAnti" in plan_of("scd2_new")
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The physical plan of everything that is written as Parquet from now on."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_the_union_of_versions_joins_once(plan_of, written):
+    assert not nodes(plan_of("scd2_union"), "(?:Join|Exchange)")
+    assert [plan.count("Join") for plan in written] == [1]
+
+
+@pytest.mark.parametrize(
+    "name", ["cumulative_snapshot_load", "cumulative_snapshot_increment", "fact_change_merge"]
+)
+def test_a_load_scans_the_raw_facts_twice(spark, plan_of, written, name):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan_of(name)
+    assert "".join(written).count(f"{FACTS.name}.parquet") == 2
+
+
 def test_a_backfill_reads_neither_histories_nor_later_years(plan_of):
     plan = plan_of("scd2_backfill")
     assert "fiscal_data" not in plan

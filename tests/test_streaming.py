@@ -1,6 +1,7 @@
 """Streams across stops, replays, repeats and late arrivals."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from tests.builders import (
     change,
     deliver,
     fact,
+    frame,
     posting,
     session_settings,
     snapshot,
@@ -16,7 +18,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.stops import stop_after_publishing, stop_before_publishing
+from tests.stops import Stop, stop_after_publishing, stop_before_publishing
 from varve.catalog import sql_definitions
 from varve.sources.tables import DIMENSION, FACT_CHANGES, FACTS, INCOMING_SNAPSHOTS, POSTINGS
 from varve.streaming.facts import stream_cumulative_history
@@ -147,4 +149,38 @@ def test_compaction_keeps_the_rows_and_bounds_the_folders(spark, warehouse):
     for batch_id, (upserted, expected) in enumerate(steps):
         table.upsert(rows(upserted), {LAST_BATCH: batch_id})
         assert_rows(table.read(), expected)
-        assert len(table.table.manifest().folders) <= 2
+        assert len({folder.split("/")[0] for folder in table.table.manifest().folders}) <= 2
+
+
+def test_a_batch_of_one_key_reads_only_its_bucket(spark, warehouse):
+    table = KeyedTable(warehouse.table("keyed"), ["id"], buckets=8)
+    table.seed(lambda: spark.range(100).selectExpr("id", "'old' as value"))
+    table.upsert(spark.range(50).selectExpr("id", "'new' as value"), {LAST_BATCH: 0})
+    found = KeyedTable(table.table, ["id"], buckets=3).read(only=spark.range(7, 8))
+    assert_rows(found, [(7, "new")])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (2, 16)
+
+
+def test_a_published_source_is_followed_in_place(spark, warehouse):
+    ledger = warehouse.table(POSTINGS.name)
+    with pytest.raises(Stop), stop_before_publishing(POSTINGS.name, 1):
+        ledger.append(frame(spark, POSTINGS, [posting(9, "unpublished", "2020-01-01")]))
+    for number in (1, 2):
+        ledger.append(frame(spark, POSTINGS, [posting(number, "a", "2020-01-01")]))
+        spells = stream_activity_spells(spark, warehouse.path, output_dir=warehouse.path, batches=1)
+        assert_rows(spells.select("customer_id", "n_postings"), [("a", number)])
+    assert not list(Path(warehouse.path).rglob("deliveries"))
+
+
+def test_the_dimension_is_prepared_once_per_generation(feed, tmp_path, warehouse):
+    for number, new_band in enumerate(["good", None, "star"]):
+        if new_band:
+            write_tables(tmp_path, {DIMENSION: [version("a", new_band, True, 2019, 2021)]})
+        totals = feed(stream_postings_by_band, POSTINGS, [posting(number, "a", "2020-01-01")])
+    assert_rows(totals.select("performance_category", "n_postings"), [("good", 2), ("star", 1)])
+    assert warehouse.table("spans_in_force").manifest().revision == 2
+
+
+def test_the_greatest_year_does_not_stop_the_alerts(feed):
+    rows = [snapshot("a", 2**31 - 2, "good", True), snapshot("a", 2**31 - 1, "good", False)]
+    assert feed(stream_band_change_alerts, INCOMING_SNAPSHOTS, rows).first().alert == "lapse"

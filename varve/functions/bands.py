@@ -20,9 +20,3 @@ def band_rank(label: Column, scheme: BandScheme = STANDARD_BANDS) -> Column:
 def is_unknown_band(label: Column, scheme: BandScheme = STANDARD_BANDS) -> Column:
     """Whether `label` is a value that the scheme does not have. Null is not such a value."""
     return label.isNotNull() & ~label.isin(*scheme.labels)
-
-
-def strict_band(label: Column, scheme: BandScheme = STANDARD_BANDS) -> Column:
-    """Pass `label` through, failing the query on an unknown one, like a cast to an enum."""
-    failure = F.raise_error(F.concat(F.lit("Unknown band: "), label))
-    return F.when(is_unknown_band(label, scheme), failure).otherwise(label)

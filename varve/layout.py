@@ -25,6 +25,11 @@ class Periods:
         return period.between(self.first, self.last)
 
 
+def periods_through(last: int) -> range:
+    """Every period that an integer column can hold, up to and including `last`."""
+    return range(-(2**31), last + 1)
+
+
 @dataclass(frozen=True)
 class BandScheme:
     """Bands from best to worst, each with the bound that a score must exceed to earn it."""

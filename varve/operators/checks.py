@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.bands import is_unknown_band
@@ -64,10 +64,35 @@ def unique_key(*key: str) -> Check:
     return lambda rows: _refuse(key_violations(rows, key), f"({', '.join(key)}) must be a key")
 
 
-def known_bands(layout: Layout = CUSTOMERS) -> Check:
-    """A gate that refuses labels outside the band scheme."""
-    rule = f"{layout.band} must be one of {', '.join(layout.bands.labels)}"
-    return lambda rows: _refuse(unknown_bands(rows, layout), rule)
+def unique_key_and_known_bands(key: Sequence[str], layout: Layout = CUSTOMERS) -> Check:
+    """A gate like `unique_key` that, in the same pass, refuses labels outside the band scheme."""
+    unknown = F.bool_or(is_unknown_band(F.col(layout.band), layout.bands)).alias("unknown_band")
+    rule = f"({', '.join(key)}) must be a key and the band one of {', '.join(layout.bands.labels)}"
+
+    def check(rows: DataFrame) -> None:
+        counted = rows.groupBy(*key).agg(F.count("*").alias("n_rows"), unknown)
+        _refuse(counted.where((F.col("n_rows") > 1) | any_null(key) | F.col("unknown_band")), rule)
+
+    return check
+
+
+def tidy_versions(layout: Layout = CUSTOMERS) -> Check:
+    """A gate that refuses versions that repeat a key, overlap, or touch with the same state."""
+    start, state = F.col(layout.start), F.struct(*layout.tracked)
+    order = Window.partitionBy(*layout.keys).orderBy(start)
+    end_before = F.lag(layout.end).over(order).cast("long")
+    problem = (
+        F.when(start == F.lag(start).over(order), "repeated_key")
+        .when(start <= end_before, "overlap")
+        .when((start == end_before + 1) & (state == F.lag(state).over(order)), "needless_split")
+    )
+
+    def check(versions: DataFrame) -> None:
+        found = versions.select(*layout.keys, problem.alias("problem")).dropna(subset="problem")
+        counted = found.groupBy(*found.columns).agg(F.count("*").alias("n_rows"))
+        _refuse(counted, "Versions must be disjoint and differ where they touch")
+
+    return check
 
 
 def _refuse(violations: DataFrame, rule: str) -> None:

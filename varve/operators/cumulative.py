@@ -83,7 +83,7 @@ def advance_snapshot(
         layout.band: F.when(idle, F.col(layout.band)).otherwise(
             band_of(fact[layout.score], layout.bands)
         ),
-        layout.recency: F.when(idle, F.col(layout.recency) + 1).otherwise(0),
+        layout.recency: F.when(idle, F.try_add(layout.recency, F.lit(1))).otherwise(0),
         layout.as_of: F.lit(period),
         layout.active: F.when(~idle, True).when(history_length(history) > 0, False),
     }

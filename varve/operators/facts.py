@@ -53,14 +53,16 @@ def screen_facts(facts: DataFrame, layout: Layout = CUSTOMERS) -> Screened:
 
     Only keys and fingerprints are shuffled to find the conflicts. Spark broadcasts those if they
     are few; otherwise adaptive execution splits a dominant key, which it can because both sides of
-    the join are plain scans. The accepted rows keep their copies, for a consumer that groups them.
+    the join are plain scans. That one join gives every row its verdict, and both halves are read
+    from its stored result. The accepted rows keep their copies, for a consumer that groups them.
     """
     key = layout.fact_key
     verdicts = _fingerprinted(facts, layout).groupBy(*key).agg(_all_alike().alias("_agreed"))
-    conflicts = materialize(verdicts.where(~F.col("_agreed")).select(*key))
-    keyed, keyless = screen(facts, F.when(any_null(key), "null_key"))
-    conflicting = keyed.join(conflicts, key, "left_semi").withColumn("reason", F.lit("conflict"))
-    return Screened(keyed.join(conflicts, key, "left_anti"), keyless.unionByName(conflicting))
+    conflicts = materialize(verdicts.where(~F.col("_agreed")))
+    reason = F.when(any_null(key), "null_key").when(~F.col("_agreed"), "conflict").alias("reason")
+    judged = materialize(facts.join(conflicts, key, "left").select(*facts.columns, reason))
+    accepted, rejected = screen(judged, F.col("reason"))
+    return Screened(accepted.drop("reason"), rejected)
 
 
 def _fingerprinted(facts: DataFrame, layout: Layout) -> DataFrame:

@@ -1,5 +1,5 @@
 -- The yearly roll-up of the ledger, nested per customer as of 2022.
--- uses: postings_to_yearly_facts, band_ranges
+-- uses: ledger_years, band_ranges
 WITH nested AS (
     SELECT customer_id, max(COLUMNS('^(dimension|source|country)_')),
            coalesce(list(
@@ -8,7 +8,7 @@ WITH nested AS (
                )
                ORDER BY fiscal_period
            ) FILTER (fiscal_period BETWEEN 1996 AND 2022), []) AS fiscal_data
-    FROM postings_to_yearly_facts
+    FROM ledger_years
     GROUP BY customer_id
     HAVING min(fiscal_period) <= 2022
 )

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from varve.layout import CUSTOMERS, Periods
 from varve.operators import cumulative
-from varve.operators.checks import known_bands, unique_key
+from varve.operators.checks import unique_key, unique_key_and_known_bands
 from varve.operators.facts import screen_facts, valid_facts
 from varve.operators.ledger import POSTING_ATTRIBUTES, screen_postings, yearly_facts
 from varve.plans.gates import SNAPSHOT_KEY, report_unknown_bands
 from varve.plans.years import SERIES
-from varve.sources.published import Properties
+from varve.sources.generations import require_year
 from varve.sources.tables import FACTS, POSTINGS, SNAPSHOTS
 from varve.sources.warehouse import Warehouse
 
@@ -76,22 +76,32 @@ def cumulative_snapshot_increment(
 ) -> DataFrame:
     """Add one year to the cumulative table, from last year's rows and this year's facts.
 
-    Only that year's partition is written, and a rerun replaces it. Invalid facts of the year go to
-    quarantine, and with them the facts without a year, which might have belonged to it.
+    Only that year's partition is written, and a rerun replaces it. Earlier years stay where they
+    are: give later jobs the output folder and then the input folder. A table that has rows, but none
+    of last year, is refused. Invalid facts of the year go to quarantine, and with them the facts
+    without a year, which might have belonged to it.
     """
-    warehouse = Warehouse(spark, output_dir)
-    period = F.col(CUSTOMERS.period)
+    return add_year(Warehouse(spark, output_dir), data_dir, year)
+
+
+def add_year(
+    warehouse: Warehouse, data_dir: str, year: int, origin: str | None = None
+) -> DataFrame:
+    """Quarantine a year's invalid facts, and check and publish its snapshot."""
+    spark, period = warehouse.spark, F.col(CUSTOMERS.period)
+    snapshots = require_year(spark, data_dir, SNAPSHOTS, year - 1, may_be_empty=True)
     facts = FACTS.read(spark, data_dir, verify=True).where((period == year) | period.isNull())
-    warehouse.set_aside(FACTS.name, screen_facts(facts).rejected)
-    snapshots = SNAPSHOTS.read(spark, data_dir, verify=True, as_of=year - 1)
-    advanced = cumulative.advance_snapshot(snapshots, valid_facts(facts), year)
+    accepted, rejected = screen_facts(facts)
+    warehouse.set_aside(FACTS.name, rejected)
+    advanced = cumulative.advance_snapshot(snapshots, accepted.distinct(), year)
+    checks = [unique_key(*CUSTOMERS.keys), report_unknown_bands(warehouse, f"snapshot_{year}")]
     return warehouse.table(SNAPSHOTS.name).replace_partition(
-        advanced, CUSTOMERS.as_of, year, checks=[unique_key(*CUSTOMERS.keys)]
+        advanced, CUSTOMERS.as_of, year, checks=checks, origin=origin
     )
 
 
 def load_snapshots(
-    warehouse: Warehouse, facts: DataFrame, years: Periods, properties: Properties | None = None
+    warehouse: Warehouse, facts: DataFrame, years: Periods, origin: str | None = None
 ) -> DataFrame:
     """Quarantine the invalid facts and publish the cumulative table of the others."""
     accepted, rejected = screen_facts(facts)
@@ -99,6 +109,6 @@ def load_snapshots(
     return warehouse.table(SNAPSHOTS.name).replace(
         cumulative.cumulative_snapshot(accepted, years),
         partition_by=CUSTOMERS.as_of,
-        checks=[SNAPSHOT_KEY, known_bands()],
-        properties=properties,
+        checks=[unique_key_and_known_bands(CUSTOMERS.snapshot_key)],
+        origin=origin,
     )

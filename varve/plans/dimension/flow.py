@@ -1,58 +1,132 @@
-"""The whole flow from facts to a current dimension, as stages that can be resumed."""
+"""Entry points that run several stages and can be resumed.
 
-import logging
+Every stage is checked and published together with its origin: what it was built from. A rerun keeps
+the stages whose origin still applies and redoes the others. So it equals a fresh run after a stop,
+after an input has changed, and after another job has replaced a stage.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from varve.layout import Periods
+from varve.layout import CUSTOMERS, Periods, periods_through
 from varve.operators.backfill import backfill
-from varve.operators.checks import known_bands
+from varve.operators.checks import tidy_versions, unique_key_and_known_bands
 from varve.operators.cumulative import snapshot_at
 from varve.operators.increment import increment
-from varve.plans.cumulative.loads import load_snapshots
-from varve.plans.gates import VERSION_KEY
-from varve.plans.years import SERIES
-from varve.sources.generations import publish_generation, read_generation
-from varve.sources.published import Properties, Table
-from varve.sources.tables import DIMENSION, FACTS, SNAPSHOTS
+from varve.operators.lookups import override_bands
+from varve.operators.versions import collapse
+from varve.plans.cumulative.loads import add_year, load_snapshots
+from varve.plans.dimension.maintenance import usable_corrections, usable_states
+from varve.plans.gates import VERSION_KEY, report_unknown_bands
+from varve.plans.years import NEW_YEAR, SERIES
+from varve.sources.generations import (
+    STAMP,
+    publish_generation,
+    read_generation,
+    read_new_states,
+    refresh_generation,
+    require_year,
+)
+from varve.sources.published import Check
+from varve.sources.tables import BAND_CORRECTIONS, DIMENSION, FACTS, POSTINGS, SNAPSHOTS
 from varve.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def dimension_history_run(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, years: Periods = SERIES
 ) -> DataFrame:
     """From facts to the cumulative table, a backfill, and an increment for the last year.
 
-    Every stage is checked and published together with a note of what it was built from. A rerun
-    keeps the stages whose note still applies and redoes the others, so it is safe both after a stop
-    and after the facts have changed. Returns the last generation.
+    A rerun redoes only the stages that are unfinished or out of date. Returns the last generation.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    origin = f"{FACTS.signature(spark, data_dir)} for {years}"
+    if not warehouse.table(SNAPSHOTS.name).is_built_from(origin, periods_through(years.last)):
+        load_snapshots(warehouse, FACTS.read(spark, data_dir, verify=True), years, origin)
+
+    checks = [unique_key_and_known_bands(CUSTOMERS.version_key)]
+    _backfill_stage(warehouse, warehouse.path, years.last - 1, checks)
+    return _increment_stage(warehouse, warehouse.path, years.last, checks)
+
+
+def year_end_close_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    year: int = SERIES.last + 1,
+) -> DataFrame:
+    """The yearly run: add a year's facts to the cumulative table, and advance the dimension.
+
+    Last year's generation is first built from the stored snapshots, unless it is up to date. Earlier
+    years of the cumulative table stay where they are. The output folder is read before the input,
+    so each run builds on the last. A rerun redoes only the stages that are unfinished or out of
+    date. Unknown labels are reported but pass. Returns the new generation.
     """
     warehouse = Warehouse(spark, output_dir)
-    snapshots, dimension = warehouse.table(SNAPSHOTS.name), warehouse.table(DIMENSION.name)
-    checks = [VERSION_KEY, known_bands()]
-    last, before = years.last, years.last - 1
+    folders = f"{warehouse.path},{data_dir}"
 
-    note = {"built from": f"{FACTS.locate(spark, data_dir).signature()} for {years}"}
-    if _is_due(snapshots, note):
-        load_snapshots(warehouse, FACTS.read(spark, data_dir, verify=True), years, note)
+    def checks(stamp: int) -> list[Check]:
+        return [VERSION_KEY, report_unknown_bands(warehouse, f"generation_{stamp}")]
 
-    note = {f"{before} built from": snapshots.signature()}
-    if _is_due(dimension, note):
-        versions = backfill(snapshots.read(), before)
-        publish_generation(warehouse, versions, before, checks=checks, properties=note)
+    last_year = SNAPSHOTS.signature(spark, folders, [year - 1])
+    origin = f"{last_year} advanced by {FACTS.signature(spark, folders)}"
+    if not warehouse.table(SNAPSHOTS.name).is_built_from(origin, [year]):
+        add_year(warehouse, folders, year, origin)
 
-    note = {f"{last} built from": snapshots.signature()}
-    if _is_due(dimension, note):
-        generation = read_generation(spark, warehouse.path, before)
-        versions = increment(generation, snapshot_at(snapshots.read(), last), last)
-        publish_generation(warehouse, versions, last, checks=checks, properties=note)
+    _backfill_stage(warehouse, folders, year - 1, checks(year - 1))
+    return _increment_stage(warehouse, folders, year, checks(year))
 
-    return read_generation(spark, warehouse.path, last)
+
+def dimension_maintenance_run(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, year: int = NEW_YEAR
+) -> DataFrame:
+    """Mend last year's generation, then advance the mended one by the incoming snapshot.
+
+    Mending resolves overlaps, applies the band corrections, and gives the years that have postings
+    but no version a placeholder with null band and flag. The result is `customers_scd_mended`; the
+    stored generation stays as it is. Unusable versions and corrections go to quarantine. Returns
+    the new generation.
+    """
+    warehouse, years = Warehouse(spark, output_dir), Periods(SERIES.first, year - 1)
+    require_year(spark, data_dir, DIMENSION, years.last, may_be_empty=True)
+    inputs = (DIMENSION, BAND_CORRECTIONS, POSTINGS)
+    signatures = (table.signature(spark, data_dir, [years.last]) for table in inputs)
+    origin = f"{', '.join(signatures)} for {years}"
+
+    mended = warehouse.table(f"{DIMENSION.name}_mended")
+    if not mended.is_built_from(origin):
+        states = usable_states(warehouse, data_dir, years)
+        corrected = override_bands(states, usable_corrections(warehouse, data_dir), years)
+        posted = (
+            POSTINGS.read(spark, data_dir, verify=True)
+            .select("customer_id", F.year("posted_at").alias(CUSTOMERS.period))
+            .where(F.isnotnull("customer_id") & years.contain(F.col(CUSTOMERS.period)))
+            .distinct()
+        )
+        versions = collapse(corrected.join(posted, CUSTOMERS.fact_key, "full"))
+        stamped = versions.withColumn(STAMP, F.lit(years.last))
+        mended.replace(stamped, checks=[tidy_versions()], origin=origin)
+
+    advanced = increment(mended.read(), read_new_states(spark, data_dir, year, verify=True), year)
+    return publish_generation(warehouse, advanced, year, checks=[tidy_versions()])
+
+
+def _backfill_stage(warehouse: Warehouse, data_dir: str, year: int, checks: list[Check]) -> None:
+    versions = backfill(SNAPSHOTS.read(warehouse.spark, data_dir, verify=True), year)
+    refresh_generation(warehouse, versions, year, _origin(warehouse, data_dir, year), checks)
+
+
+def _increment_stage(
+    warehouse: Warehouse, data_dir: str, year: int, checks: list[Check]
+) -> DataFrame:
+    spark = warehouse.spark
+    snapshot = snapshot_at(warehouse.table(SNAPSHOTS.name).read([year]), year)
+    versions = increment(read_generation(spark, warehouse.path, year - 1), snapshot, year)
+    refresh_generation(warehouse, versions, year, _origin(warehouse, data_dir, year), checks)
+    return read_generation(spark, warehouse.path, year)
 
 
-def _is_due(table: Table, note: Properties) -> bool:
-    finished = note.items() <= table.manifest().properties.items()
-    log.info("%s %s: %s", "Keeping" if finished else "Building", table.path, note)
-    return not finished
+def _origin(warehouse: Warehouse, data_dir: str, year: int) -> str:
+    """An increment equals a backfill, so either way a generation follows from its snapshots."""
+    return f"the runs in {SNAPSHOTS.signature(warehouse.spark, data_dir, periods_through(year))}"

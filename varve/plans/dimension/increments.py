@@ -1,20 +1,28 @@
 """Advancing the stored dimension year by year."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from varve.functions.change import fingerprint
 from varve.layout import Periods
 from varve.operators.increment import increment, merge_snapshot
 from varve.plans.gates import report_unknown_bands
 from varve.plans.years import INCOMING_YEARS, NEW_YEAR
 from varve.sources.generations import (
-    has_generation,
     publish_generation,
     read_generation,
     read_new_states,
+    refresh_generation,
     require_generation,
+    require_year,
 )
+from varve.sources.tables import DIMENSION
 from varve.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def scd2_incremental(
     spark: SparkSession,
@@ -37,8 +45,9 @@ def scd2_increment_load(
 
     Those rules lose the open version of a customer who is missing from the snapshot or whose state
     has nulls. Use them to match a database that loads this way; otherwise prefer the lossless load.
+    A dimension that has versions, but none of the year before, is refused.
     """
-    generation = read_generation(spark, data_dir, year - 1, verify=True)
+    generation = require_year(spark, data_dir, DIMENSION, year - 1, may_be_empty=True)
     snapshot = read_new_states(spark, data_dir, year, verify=True)
     versions = increment(generation, snapshot, year, null_safe=False, keep_missing=False)
     return publish_generation(Warehouse(spark, output_dir), versions, year)
@@ -72,17 +81,26 @@ def scd2_catch_up(
 ) -> DataFrame:
     """Apply several years of snapshots losslessly, storing a generation for each.
 
-    Every generation is built from the stored one before it. A rerun goes on after the last finished
-    generation, so no year is applied twice. Returns the final generation.
+    Every generation is built from the stored one before it. A rerun keeps those whose inputs are
+    unchanged and rebuilds from the first that is missing or out of date, so no year is applied twice
+    and none that arrives late is overlooked. Returns the final generation.
     """
     warehouse = Warehouse(spark, output_dir)
-    finished = [y for y in range(years.first, years.last + 1) if has_generation(warehouse, y)]
-    for year in range(max(finished, default=years.first - 1) + 1, years.last + 1):
-        source = data_dir if year == years.first else warehouse.path
+
+    def advance(year: int, source: str) -> None:
         generation = require_generation(spark, source, year - 1)
         snapshot = read_new_states(spark, data_dir, year, verify=True)
-        versions = merge_snapshot(generation, snapshot, year).drop("action")
+        # All years may lie in the same files, so a year is recognised by its rows.
+        n_rows, checksum = snapshot.agg(F.count("*"), F.bit_xor(fingerprint(snapshot.columns))).first()
+        if not n_rows:
+            log.warning("There is no snapshot of %d yet, so all versions close before it", year)
+        before = DIMENSION.signature(spark, source, [year - 1])
+        origin = f"{before} merged with {n_rows} states, checksum {checksum}"
         # No version is ever dropped, so the last generation has every label of the earlier ones.
-        labels = report_unknown_bands(warehouse, f"generation_{year}")
-        publish_generation(warehouse, versions, year, checks=[labels] if year == years.last else [])
+        checks = [report_unknown_bands(warehouse, f"generation_{year}")] if year == years.last else []
+        versions = merge_snapshot(generation, snapshot, year).drop("action")
+        refresh_generation(warehouse, versions, year, origin, checks)
+
+    for year in range(years.first, years.last + 1):
+        advance(year, data_dir if year == years.first else warehouse.path)
     return read_generation(spark, warehouse.path, years.last)

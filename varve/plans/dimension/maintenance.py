@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from varve.functions.bands import band_rank
 from varve.functions.periods import overlaps
 from varve.layout import CUSTOMERS, Periods
-from varve.operators.checks import any_null, unique_key
+from varve.operators.checks import any_null, tidy_versions, unique_key
 from varve.operators.facts import screen
 from varve.operators.lookups import override_bands
 from varve.operators.versions import by_start, collapse, expand, lies_within, roll_back
@@ -58,23 +58,21 @@ def scd2_repair(
     *,
     output_dir: str | None = None,
     years: Periods = STORED_YEARS,
+    update_dimension: bool = False,
 ) -> DataFrame:
     """Store a copy of the dimension in which versions never overlap and touching ones differ.
 
     Where versions overlap, the one that starts later wins. Versions with another stamp, or that
-    cover no year, go to quarantine.
+    cover no year, go to quarantine. With `update_dimension`, the copy also becomes the generation
+    that the next increment starts from.
     """
     warehouse = Warehouse(spark, output_dir)
-    reason = (
-        F.when(~F.col(STAMP).eqNullSafe(years.last), "other_stamp")
-        .when(overlaps(F.col(START), F.col(END), years), None)
-        .otherwise("covers_no_year")
-    )
-    stored = DIMENSION.read(spark, data_dir, verify=True, as_of=years.last)
-    accepted, rejected = screen(stored, reason)
-    warehouse.set_aside(DIMENSION.name, rejected)
-    repaired = collapse(expand(accepted, years)).withColumn(STAMP, F.lit(years.last))
-    return warehouse.table(f"{DIMENSION.name}_repaired").replace(repaired)
+    versions = collapse(usable_states(warehouse, data_dir, years))
+    table = warehouse.table(f"{DIMENSION.name}_repaired")
+    repaired = table.replace(versions.withColumn(STAMP, F.lit(years.last)))
+    if update_dimension:
+        publish_generation(warehouse, repaired, years.last, checks=[tidy_versions()])
+    return repaired
 
 
 def scd2_apply_corrections(
@@ -83,26 +81,48 @@ def scd2_apply_corrections(
     *,
     output_dir: str | None = None,
     years: Periods = STORED_YEARS,
+    update_dimension: bool = False,
 ) -> DataFrame:
     """Store a copy of the dimension with backdated band overrides applied.
 
     The newest correction of a year wins, and versions are split and rejoined as needed. Incomplete,
-    reversed and mislabelled corrections go to quarantine.
+    reversed and mislabelled corrections go to quarantine. With `update_dimension`, the copy also
+    becomes the generation that the next increment starts from.
     """
     warehouse = Warehouse(spark, output_dir)
+    states = expand(read_generation(spark, data_dir, years.last, verify=True), years)
+    versions = collapse(override_bands(states, usable_corrections(warehouse, data_dir), years))
+    corrected = warehouse.table(f"{DIMENSION.name}_corrected").replace(versions)
+    if update_dimension:
+        publish_generation(warehouse, corrected, years.last, checks=[tidy_versions()])
+    return corrected
+
+
+def usable_states(warehouse: Warehouse, data_dir: str, years: Periods) -> DataFrame:
+    """The yearly states of the last year's generation, after quarantining unusable versions."""
+    reason = (
+        F.when(~F.col(STAMP).eqNullSafe(years.last), "other_stamp")
+        .when(overlaps(F.col(START), F.col(END), years), None)
+        .otherwise("covers_no_year")
+    )
+    stored = DIMENSION.read(warehouse.spark, data_dir, verify=True, as_of=years.last)
+    accepted, rejected = screen(stored, reason)
+    warehouse.set_aside(DIMENSION.name, rejected)
+    return expand(accepted, years)
+
+
+def usable_corrections(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The band corrections as overrides, after quarantining unusable ones."""
     reason = (
         F.when(any_null(["customer_id", "from_year", "to_year"]), "incomplete")
         .when(F.col("from_year") > F.col("to_year"), "reversed_range")
         .when(band_rank(F.col(BAND)).isNull(), "unknown_band")
     )
-    accepted, rejected = screen(BAND_CORRECTIONS.read(spark, data_dir, verify=True), reason)
+    corrections = BAND_CORRECTIONS.read(warehouse.spark, data_dir, verify=True)
+    accepted, rejected = screen(corrections, reason)
     warehouse.set_aside(BAND_CORRECTIONS.name, rejected)
-    overrides = accepted.withColumnsRenamed(
-        {"from_year": START, "to_year": END, "correction_id": "priority"}
-    )
-    states = expand(read_generation(spark, data_dir, years.last, verify=True), years)
-    corrected = collapse(override_bands(states, overrides, years))
-    return warehouse.table(f"{DIMENSION.name}_corrected").replace(corrected)
+    names = {"from_year": START, "to_year": END, "correction_id": "priority"}
+    return accepted.withColumnsRenamed(names)
 
 
 def scd2_publish_dimension(

@@ -1,15 +1,16 @@
 """Getting facts into a table: from text files, from the ledger and from a change log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.delimited import line_status, split_fields
 from varve.functions.text_fields import typed_fields
 from varve.layout import CUSTOMERS
 from varve.operators.change_log import apply_changes, screen_changes
-from varve.operators.facts import screen_facts, valid_facts
+from varve.operators.facts import screen, screen_facts
 from varve.operators.ledger import POSTING_ATTRIBUTES, screen_postings, yearly_facts
 from varve.sources.published import Table
+from varve.sources.scratch import materialize
 from varve.sources.tables import FACT_CHANGES, FACT_FILE_LINES, FACTS, POSTINGS
 from varve.sources.warehouse import Warehouse
 
@@ -19,14 +20,14 @@ LINE_ADDRESS = ["file_name", "line_number"]
 def fact_file_ingest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Load comma-separated fact files, and return every loaded line with its `status`.
+    """Load comma-separated fact files, and return every line of them with its `status`.
 
     Good lines are added to the fact table, typed and with their file and line number. All others
-    go to quarantine with their text. Each table takes only lines that it does not hold yet, so
-    loading a file again adds nothing, and a run that stopped between the two is simply repeated.
+    go to quarantine with their text. The table `loaded_fact_lines` remembers which lines have given
+    a fact. So loading a file again adds nothing, and a corrected file adds just the lines that were
+    bad before. A fact that is already loaded is restated through the change log instead.
     """
     warehouse = Warehouse(spark, output_dir)
-    facts, quarantine = warehouse.table(FACTS.name), warehouse.quarantine(FACT_FILE_LINES.name)
     lines = FACT_FILE_LINES.read(spark, data_dir, verify=True)
     # Text compresses so well that a delivery can be slow to parse, yet too small to be split.
     if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
@@ -34,36 +35,66 @@ def fact_file_ingest(
     status = line_status(F.col("line_text"), FACTS.schema, required=CUSTOMERS.fact_key)
 
     texts = [F.get("fields", position) for position in range(len(FACTS.schema))]
-    accepted = (
-        lines.where(status == "ok")
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .select("line_id", *LINE_ADDRESS, *typed_fields(texts, FACTS.schema))
+    is_ok, text = F.col("status") == "ok", F.col("line_text")
+    # A line is kept either as values or as text.
+    parts = {"fields": F.when(is_ok, split_fields(text)), "line_text": F.when(~is_ok, text)}
+    verdicts = materialize(
+        lines.withColumn("status", status)
+        .withColumns(parts)
+        .select(*lines.columns, "status", *typed_fields(texts, FACTS.schema))
     )
-    _add_new_lines(quarantine, lines.where(status != "ok").withColumn("reason", status))
-    _add_new_lines(facts, accepted)
 
-    good = facts.read().withColumn("status", F.lit("ok"))
-    bad = quarantine.read().withColumnRenamed("reason", "status")
-    verdicts = good.unionByName(bad, allowMissingColumns=True)
-    return verdicts.select("line_id", *LINE_ADDRESS, "status", *FACTS.schema.names)
+    quarantine = warehouse.quarantine(FACT_FILE_LINES.name)
+    bad = verdicts.where(~is_ok).select(*lines.columns, F.col("status").alias("reason"))
+    quarantine.append(_not_in(quarantine, bad, [*LINE_ADDRESS, "line_text"]))
 
+    good = verdicts.where(is_ok).drop("line_text", "status")
+    warehouse.table(FACTS.name).append(_not_in(_record_lines(warehouse), good, LINE_ADDRESS))
+    _record_lines(warehouse)
+    return verdicts.drop("line_text")
 
-def _add_new_lines(table: Table, lines: DataFrame) -> None:
-    table.append(lines.join(table.read(), LINE_ADDRESS, "left_anti") if table.exists() else lines)
+
+def _record_lines(warehouse: Warehouse) -> Table:
+    """The record of loaded lines, after adding any that so far only the fact table names.
+
+    A run can stop between the two tables, and facts forget their lines when they are republished.
+    """
+    facts, record = warehouse.table(FACTS.name), warehouse.table("loaded_fact_lines")
+    note = {"complete for": facts.signature()}
+    if "file_name" in facts.manifest().schema.names and record.manifest().properties != note:
+        addresses = facts.read().select(*LINE_ADDRESS).dropna()
+        record.append(_not_in(record, addresses, LINE_ADDRESS), properties=note)
+    return record
+
+
+def _not_in(table: Table, lines: DataFrame, key: list[str]) -> DataFrame:
+    return lines.join(table.read(), key, "left_anti") if table.exists() else lines
 
 
 def postings_to_yearly_facts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Roll the ledger up into a stored fact per customer and year.
+    """Roll the ledger up into a fact per customer and year, and publish that as the fact table.
 
     A posting counts once and in the year it was posted, whenever it arrived. Postings without a
-    customer or a time go to quarantine.
+    customer or a time go to quarantine. A count or sum too large for its column is stored as null,
+    and its exact value goes to the quarantine `oversized_totals`.
     """
     warehouse = Warehouse(spark, output_dir)
     accepted, rejected = screen_postings(POSTINGS.read(spark, data_dir, verify=True))
     warehouse.set_aside(POSTINGS.name, rejected)
-    return warehouse.table("yearly_facts").replace(yearly_facts(accepted, *POSTING_ATTRIBUTES))
+    exact = materialize(yearly_facts(accepted, *POSTING_ATTRIBUTES))
+
+    def fitted(name: str) -> Column:
+        value = F.col(name) if name in exact.columns else F.lit(None)
+        return value.try_cast(FACTS.schema[name].dataType)
+
+    totals = ["total_count", "measure_2"]
+    misfits = [F.when(F.isnotnull(name) & F.isnull(fitted(name)), name) for name in totals]
+    oversized = screen(exact.select(*CUSTOMERS.fact_key, *totals), F.coalesce(*misfits)).rejected
+    warehouse.set_aside("oversized_totals", oversized)
+    facts = exact.select(*[fitted(name).alias(name) for name in FACTS.schema.names])
+    return warehouse.table(FACTS.name).replace(facts)
 
 
 def fact_change_merge(
@@ -75,8 +106,10 @@ def fact_change_merge(
     Invalid facts and unusable changes go to quarantine.
     """
     warehouse = Warehouse(spark, output_dir)
-    facts = FACTS.read(spark, data_dir, verify=True)
+    facts = screen_facts(FACTS.read(spark, data_dir, verify=True))
     changes = screen_changes(FACT_CHANGES.read(spark, data_dir, verify=True))
-    warehouse.set_aside(FACTS.name, screen_facts(facts).rejected)
+    warehouse.set_aside(FACTS.name, facts.rejected)
     warehouse.set_aside(FACT_CHANGES.name, changes.rejected)
-    return warehouse.table(FACTS.name).replace(apply_changes(valid_facts(facts), changes.accepted))
+    _record_lines(warehouse)
+    merged = apply_changes(facts.accepted.distinct(), changes.accepted)
+    return warehouse.table(FACTS.name).replace(merged)

@@ -11,8 +11,9 @@ from varve.operators.ledger import each_posting_once, screen_postings
 from varve.operators.lookups import VERSION, as_of_join, point_in_time_join, spans_in_force
 from varve.operators.skew import SALT, salted, salted_join
 from varve.operators.versions import collapse, expand
+from varve.plans.gates import VERSION_KEY
 from varve.plans.years import STORED_YEAR, STORED_YEARS
-from varve.sources.generations import STAMP, read_generation
+from varve.sources.generations import STAMP, publish_generation, read_generation
 from varve.sources.tables import DIMENSION, POSTINGS
 from varve.sources.warehouse import Warehouse
 
@@ -74,11 +75,14 @@ def scd2_inferred_members(
     *,
     output_dir: str | None = None,
     years: Periods = STORED_YEARS,
+    update_dimension: bool = False,
 ) -> DataFrame:
     """Store placeholder versions for the customer years that have postings but no version.
 
     The table `inferred_versions` has the dimension's columns, with null band and flag, and is
-    replaced by every run. `reason` is 'unknown_customer' or 'uncovered_years'.
+    replaced by every run. `reason` is 'unknown_customer' or 'uncovered_years'. With
+    `update_dimension`, the generation is published again with the placeholders added. That is
+    refused if one starts in the same year as a version that covers nothing, so repair it first.
     """
     postings = (
         screen_postings(POSTINGS.read(spark, data_dir, verify=True))
@@ -86,11 +90,9 @@ def scd2_inferred_members(
         .where(years.contain(F.col(CUSTOMERS.period)))
     )
     covered = periods_between(F.col(CUSTOMERS.start), F.col(CUSTOMERS.end), years)
-    members = (
-        read_generation(spark, data_dir, years.last, verify=True)
-        .groupBy("customer_id")
-        .agg(F.flatten(F.collect_list(covered)).alias("covered"))
-    )
+    generation = read_generation(spark, data_dir, years.last, verify=True)
+    all_covered = F.flatten(F.collect_list(covered)).alias("covered")
+    members = generation.groupBy("customer_id").agg(all_covered)
     reason = F.when(F.isnull("covered"), "unknown_customer").when(
         ~F.array_contains("covered", F.col(CUSTOMERS.period)), "uncovered_years"
     )
@@ -109,6 +111,10 @@ def scd2_inferred_members(
     schema = DIMENSION.schema
     unknown = {name: F.lit(None).cast(schema[name].dataType) for name in CUSTOMERS.tracked}
     placeholders = runs.withColumns({**unknown, STAMP: F.lit(years.last)})
-    table = Warehouse(spark, output_dir).table("inferred_versions")
+    warehouse = Warehouse(spark, output_dir)
+    table = warehouse.table("inferred_versions")
     stored = table.replace(placeholders.select(*schema.names, "n_postings", "reason"))
+    if update_dimension:
+        versions = generation.unionByName(stored.select(*schema.names))
+        publish_generation(warehouse, versions, years.last, checks=[VERSION_KEY])
     return stored.drop(*CUSTOMERS.tracked, STAMP)

@@ -1,8 +1,8 @@
 -- The runs of customer years that have postings but no covering version.
--- uses: postings_to_yearly_facts, scd2_expand_to_years, stored_generation
+-- uses: ledger_years, scd2_expand_to_years, stored_generation
 WITH orphaned AS (
     SELECT *, fiscal_period - rank() OVER (PARTITION BY customer_id ORDER BY fiscal_period) AS run
-    FROM postings_to_yearly_facts f
+    FROM ledger_years f
     ANTI JOIN scd2_expand_to_years s
         ON s.customer_id = f.customer_id AND fiscal_year = fiscal_period
     WHERE fiscal_period BETWEEN 1996 AND 2021

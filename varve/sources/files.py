@@ -1,9 +1,18 @@
 """The few file operations that jobs need, on any file system that the session can reach."""
 
+import hashlib
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+HIDDEN = ("_", ".")
+
+
+def digest(texts: Iterable[str]) -> str:
+    """A short text that stands for these, in any order."""
+    return hashlib.sha256("\n".join(sorted(texts)).encode()).hexdigest()[:20]
+
 
 class Location:
     """A file or folder, reached with the same Hadoop settings that Spark's readers use."""
@@ -32,16 +41,21 @@ class Location:
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._handle))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
-    def size(self) -> int:
-        """The number of bytes in this file, or under this folder."""
-        return self._files.getContentSummary(self._handle).getLength()
+        return sorted(name for name in names if not name.startswith(HIDDEN))
 
     def signature(self) -> str:
-        """Path, size and modification time: enough to notice that an input was replaced."""
-        status = self._files.getFileStatus(self._handle)
-        return f"{status.getPath().toString()} {self.size()} {status.getModificationTime()}"
+        """A text that changes with the name, size or modification time of any data file here."""
+
+        def describe(path: object) -> Iterator[str]:
+            for status in self._files.listStatus(path):
+                if status.getPath().getName().startswith(HIDDEN):
+                    continue
+                if status.isDirectory():
+                    yield from describe(status.getPath())
+                else:
+                    yield f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+
+        return f"{self.path}@{digest(describe(self._handle))}"
 
     def read_text(self) -> str:
         stream = self._files.open(self._handle)

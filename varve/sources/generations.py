@@ -1,5 +1,6 @@
 """The stored type 2 dimension: one complete generation of versions per as-of year."""
 
+import logging
 from collections.abc import Sequence
 from itertools import product
 
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 
 from varve.layout import CUSTOMERS
 from varve.sources.files import Location
-from varve.sources.published import Check, NotPublishedError, Properties
-from varve.sources.tables import DIMENSION, INCOMING_SNAPSHOTS, SNAPSHOTS, data_folders
+from varve.sources.published import Check, NotPublishedError
+from varve.sources.tables import DIMENSION, INCOMING_SNAPSHOTS, SNAPSHOTS, InputTable, data_folders
 from varve.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STAMP = CUSTOMERS.as_of
 
 
@@ -27,14 +30,24 @@ def require_generation(spark: SparkSession, data_dir: str, year: int) -> DataFra
 
     An increment on top of such a generation would take customers for new and lose their history.
     """
-    versions = read_generation(spark, data_dir, year, verify=True)
-    source = DIMENSION.locate(spark, data_dir)
+    return require_year(spark, data_dir, DIMENSION, year)
+
+
+def require_year(
+    spark: SparkSession, data_dir: str, table: InputTable, year: int, *, may_be_empty: bool = False
+) -> DataFrame:
+    """The rows stamped with `year`, refusing if there are none or they are still being written.
+
+    `may_be_empty` lets an extract without any rows pass, as the start of a first load.
+    """
+    stored = table.read(spark, data_dir, verify=True, as_of=year)
+    rows, source = stored.where(F.col(STAMP) == year), table.locate(spark, data_dir, year)
     if isinstance(source, Location):
         if not source.is_file() and (source / "_temporary").exists():
             raise NotPublishedError(f"A write to {source.path} has not finished")
-        if versions.isEmpty():
-            raise NotPublishedError(f"No version in {source.path} is stamped {year}")
-    return versions
+        if rows.isEmpty() and not (may_be_empty and table.read(spark, data_dir).isEmpty()):
+            raise NotPublishedError(f"No row in {source.path} is stamped {year}")
+    return rows
 
 
 def read_new_states(
@@ -46,10 +59,10 @@ def read_new_states(
     table.
     """
     for folder, table in product(data_folders(data_dir), (INCOMING_SNAPSHOTS, SNAPSHOTS)):
-        if table.find_in(spark, folder):
+        if table.find(spark, folder, year):
             stored = table.read(spark, folder, verify=verify, as_of=year)
             return stored.where(F.col(STAMP) == year).select(*CUSTOMERS.keys, *CUSTOMERS.tracked)
-    raise NotPublishedError(f"No table {INCOMING_SNAPSHOTS.name} or {SNAPSHOTS.name} in {data_dir}")
+    raise NotPublishedError(f"No snapshots with {STAMP}={year} in {data_dir}")
 
 
 def has_generation(warehouse: Warehouse, year: int) -> bool:
@@ -63,9 +76,24 @@ def publish_generation(
     year: int,
     *,
     checks: Sequence[Check] = (),
-    properties: Properties | None = None,
+    origin: str | None = None,
 ) -> DataFrame:
     """Stamp `versions` with `year` and store them as that generation, leaving the others intact."""
     return warehouse.table(DIMENSION.name).replace_partition(
-        versions.withColumn(STAMP, F.lit(year)), STAMP, year, checks=checks, properties=properties
+        versions.withColumn(STAMP, F.lit(year)), STAMP, year, checks=checks, origin=origin
     )
+
+
+def refresh_generation(
+    warehouse: Warehouse, versions: DataFrame, year: int, origin: str, checks: Sequence[Check] = ()
+) -> None:
+    """Publish `versions` as a generation, unless the stored one was built from the same `origin`.
+
+    `origin` must name the rules and all the inputs.
+    """
+    table = warehouse.table(DIMENSION.name)
+    if table.is_built_from(origin, [year]):
+        log.info("Keeping generation %d, built from %s", year, origin)
+    else:
+        log.info("Building generation %d from %s", year, origin)
+        publish_generation(warehouse, versions, year, checks=checks, origin=origin)

@@ -12,18 +12,20 @@ a time.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+import re
+from collections.abc import Callable, Container, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from varve.sources.files import Location
+from varve.sources.files import Location, digest
 
 # Looks at the rows as written and raises to keep them from being published.
 Check = Callable[[DataFrame], None]
-# Facts about a load that become visible together with its rows, such as what it was built from.
+# Facts about a load that become visible together with its rows, such as a stream's progress.
 Properties = Mapping[str, str | int]
 
 
@@ -33,12 +35,18 @@ class NotPublishedError(LookupError):
 
 @dataclass(frozen=True)
 class Manifest:
-    """One state of a table. Revision 0 is a table that does not exist yet."""
+    """One state of a table. Revision 0 is a table that does not exist yet.
+
+    `origins` says what folders were built from, and an entry goes when its folder is replaced. A
+    table is `whole` unless it was only ever given single partitions.
+    """
 
     revision: int = 0
     schema: StructType = field(default_factory=StructType)
     folders: Sequence[str] = ()
     properties: Properties = field(default_factory=dict)
+    origins: Mapping[str, str] = field(default_factory=dict)
+    whole: bool = False
 
 
 class Table:
@@ -62,20 +70,36 @@ class Table:
         """Whether anything has been published."""
         return bool(self._manifests.names())
 
-    def signature(self) -> str:
-        """A text that changes with every publication."""
-        return f"{self.path} revision {self.manifest().revision}"
+    def signature(self, partitions: Container[int] | None = None) -> str:
+        """A text that changes whenever these partitions, by default all, do. Empty without any."""
+        folders = _folders_of(self.manifest(), partitions)
+        return f"{self.path}@{digest(folders)}" if folders else ""
+
+    def is_built_from(self, origin: str, partitions: Container[int] | None = None) -> bool:
+        """Whether there are such partitions, and all still hold what was loaded from `origin`."""
+        current = self.manifest()
+        origins = {current.origins.get(folder) for folder in _folders_of(current, partitions)}
+        return origins == {origin}
+
+    def answers_for(self, column: str, value: int) -> bool:
+        """Whether this is where to look for a partition: it is whole, or a load of it was begun."""
+        begun = ((self._loads / f"{load}/{column}={value}").exists() for load in self._loads.names())
+        return self.manifest().whole or any(begun)
+
+    def partitions(self) -> list[int]:
+        """The values of the partition column that have been published."""
+        return sorted({_partition_of(folder) for folder in self.manifest().folders} - {None})
 
     def has_partition(self, column: str, value: int) -> bool:
         """Whether the partition has been published, even if without rows."""
         return bool(_partition_folders(self.manifest(), column, value))
 
-    def read(self) -> DataFrame:
-        """All published rows. Filters on the partition column prune folders."""
+    def read(self, partitions: Container[int] | None = None) -> DataFrame:
+        """The published rows of these partitions, by default all. Filters also prune folders."""
         current = self.manifest()
         if not current.revision:
             raise NotPublishedError(f"No finished load in {self.path}")
-        return self._scan(current.folders, current.schema)
+        return self._scan(_folders_of(current, partitions), current.schema)
 
     def read_partition(self, column: str, value: int) -> DataFrame:
         """The rows of one partition, which must have been published."""
@@ -92,14 +116,12 @@ class Table:
         partition_by: str | None = None,
         checks: Sequence[Check] = (),
         properties: Properties | None = None,
+        origin: str | None = None,
     ) -> DataFrame:
         """Make `rows` the whole table."""
-        emptied = Manifest(revision=self.manifest().revision)
-        load = _new_load()
-        target = self._loads / load
-        rows.write.parquet(target.path, partitionBy=partition_by)
-        written = [f"{load}/{name}" for name in target.names()] if partition_by else [load]
-        return self._publish(emptied, [], written, rows.schema, checks, properties)
+        emptied = Manifest(revision=self.manifest().revision, whole=True)
+        written = self._write(rows.write, partition_by)
+        return self._publish(emptied, [], written, rows.schema, checks, properties, origin)
 
     def replace_partition(
         self,
@@ -109,6 +131,7 @@ class Table:
         *,
         checks: Sequence[Check] = (),
         properties: Properties | None = None,
+        origin: str | None = None,
     ) -> DataFrame:
         """Make `rows`, which all have `value` in `column`, that partition. Others stay as is."""
         current = self.manifest()
@@ -116,26 +139,38 @@ class Table:
         rows.drop(column).write.parquet(f"{self._loads.path}/{folder}")
         replaced = _partition_folders(current, column, value)
         kept = [name for name in current.folders if name not in replaced]
-        return self._publish(current, kept, [folder], rows.schema, checks, properties)
+        return self._publish(current, kept, [folder], rows.schema, checks, properties, origin)
 
     def append(
-        self, rows: DataFrame, *, properties: Properties | None = None, max_rows_per_file: int = 0
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: str | None = None,
+        properties: Properties | None = None,
+        max_rows_per_file: int = 0,
     ) -> DataFrame:
-        """Add `rows` to a table without partitions. A limit of 0 leaves file sizes to Spark."""
-        current = self.manifest()
-        load = _new_load()
-        rows.write.option("maxRecordsPerFile", max_rows_per_file).parquet((self._loads / load).path)
-        return self._publish(current, current.folders, [load], rows.schema, (), properties)
+        """Add `rows`, partitioned like those before. A limit of 0 leaves file sizes to Spark."""
+        current = replace(self.manifest(), whole=True)
+        writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
+        written = self._write(writer, partition_by)
+        return self._publish(current, current.folders, written, rows.schema, (), properties, None)
 
-    def loads_pattern(self) -> str:
-        """A glob over all loads, present and future, for a stream that can tolerate repeats."""
-        return f"{self._loads.path}/load=*"
+    def follow(self, reader: DataStreamReader) -> DataFrame:
+        """Stream the loads that are published now. A later run takes those published since."""
+        pattern = f"{self._loads.path}/{{{','.join(self.manifest().folders or ['none'])}}}"
+        return reader.option("basePath", self._loads.path).parquet(pattern)
 
     def obsolete_loads(self) -> list[str]:
         """Folders of replaced or unpublished loads, for a retention policy to dispose of."""
         in_use = {folder.partition("/")[0] for folder in self.manifest().folders}
         return [f"{self._loads.path}/{name}" for name in self._loads.names() if name not in in_use]
 
+    def _write(self, writer: DataFrameWriter, partition_by: str | None) -> list[str]:
+        load = _new_load()
+        target = self._loads / load
+        writer.parquet(target.path, partitionBy=partition_by)
+        return [f"{load}/{name}" for name in target.names()] if partition_by else [load]
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema)
@@ -151,15 +186,19 @@ class Table:
         schema: StructType,
         checks: Sequence[Check],
         properties: Properties | None,
+        origin: str | None,
     ) -> DataFrame:
         read_back = self._scan(written, schema)
         for check in checks:
             check(read_back)
+        origins = {name: current.origins.get(name) for name in kept} | dict.fromkeys(written, origin)
         manifest = {
             "revision": current.revision + 1,
             "schema": _widened(current.schema, schema).jsonValue(),
             "folders": [*kept, *written],
             "properties": {**current.properties, **(properties or {})},
+            "origins": {name: text for name, text in origins.items() if text},
+            "whole": current.whole,
         }
         self._manifests.add_text_file(f"{manifest['revision']:08d}.json", json.dumps(manifest))
         return read_back
@@ -173,6 +212,20 @@ def _partition_folders(manifest: Manifest, column: str, value: int) -> list[str]
     return [folder for folder in manifest.folders if folder.endswith(f"/{column}={value}")]
 
 
+def _partition_of(folder: str) -> int | None:
+    value = re.search(r"/\w+=(-?\d+)$", folder)
+    return int(value[1]) if value else None
+
+
+def _folders_of(manifest: Manifest, partitions: Container[int] | None) -> list[str]:
+    """The folders that may hold rows of these partitions."""
+    return [
+        folder
+        for folder in manifest.folders
+        if partitions is None or (value := _partition_of(folder)) is None or value in partitions
+    ]
+
+
 def _widened(stored: StructType, written: StructType) -> StructType:
     """The stored schema plus any new columns, which earlier loads then show as null."""
     for column in written:

@@ -19,20 +19,22 @@ def read_stream(
 ) -> DataFrame:
     """Stream a table against its declared schema, taking what it holds now in `batches` steps.
 
-    A folder is followed in place, so a later run picks up the files added since. A single file
-    cannot be taken in steps; it is first cut, in stored order, into `deliveries`, and again
-    whenever it has been replaced. The consumer must therefore put up with repeated rows.
+    A folder or a published table is followed in place, so a later run picks up the files or loads
+    added since. A single file cannot be taken in steps; it is first cut, in stored order, into
+    `deliveries`, and again whenever it has been replaced. As a table may be reloaded too, the
+    consumer must put up with repeated rows.
     """
     source, rows = table.locate(spark, data_dir), table.read(spark, data_dir, verify=True)
-    if isinstance(source, Location) and not source.is_file():
-        path = source.path
-    else:
-        path, note = deliveries.loads_pattern(), {"cut from": source.signature()}
+    if isinstance(source, Location) and source.is_file():
+        note = {"cut from": source.signature()}
         if deliveries.manifest().properties == note:
             rows = deliveries.read()
         else:
             per_file = ceil(rows.count() / batches)
             rows = deliveries.append(rows, properties=note, max_rows_per_file=per_file)
+        source = deliveries
     per_batch = max(1, min(ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.option("maxFileAge", FOREVER).parquet(path)
+    reader = spark.readStream.schema(table.schema)
+    reader = reader.options(maxFilesPerTrigger=per_batch, maxFileAge=FOREVER)
+    stream = source.follow(reader) if isinstance(source, Table) else reader.parquet(source.path)
+    return stream.select(*table.schema.names)

@@ -1,8 +1,10 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -28,30 +30,49 @@ class SchemaError(ValueError):
 
 def data_folders(data_dir: str) -> list[str]:
     """The folders in a `data_dir`, which may list several, separated by commas."""
-    return str(data_dir).split(",")
+    return list(dict.fromkeys(str(data_dir).split(",")))
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table in a data folder: published by an earlier job as `name`, or else `name.parquet`."""
+    """A table in a data folder: published by an earlier job as `name`, or else `name.parquet`.
+
+    The first folder that has the table gives it. But where a job has published only single years,
+    the other years still come from wherever they came from before.
+    """
 
     name: str
     schema: StructType
 
-    def find_in(self, spark: SparkSession, folder: str) -> Table | Location | None:
-        """The table published in one folder, or else its plain Parquet file or folder there."""
-        path = f"{folder}/{self.name}"
-        if Location(spark, path).exists():
-            return Table(spark, path)
-        plain = Location(spark, f"{path}.parquet")
-        return plain if plain.exists() else None
-
-    def locate(self, spark: SparkSession, data_dir: str) -> Table | Location:
-        """The table in the first of the data folders that has it."""
-        for folder in data_folders(data_dir):
-            if source := self.find_in(spark, folder):
+    def find(
+        self, spark: SparkSession, data_dir: str, as_of: int | None = None
+    ) -> Table | Location | None:
+        """The first published table or plain extract, of those that answer for the year `as_of`."""
+        if as_of is None:
+            return next(self._layers(spark, data_dir), None)
+        for source in self._sources(spark, data_dir):
+            if isinstance(source, Location) or source.answers_for(CUSTOMERS.as_of, as_of):
                 return source
-        raise NotPublishedError(f"No table {self.name} in {data_dir}")
+        return None
+
+    def locate(
+        self, spark: SparkSession, data_dir: str, as_of: int | None = None
+    ) -> Table | Location:
+        """Like `find`, but refuse if there is none."""
+        if source := self.find(spark, data_dir, as_of):
+            return source
+        year = "" if as_of is None else f" with {CUSTOMERS.as_of}={as_of}"
+        raise NotPublishedError(f"No table {self.name}{year} in {data_dir}")
+
+    def signature(
+        self, spark: SparkSession, data_dir: str, years: Container[int] | None = None
+    ) -> str:
+        """A text that changes whenever the rows of these years, by default all, may have."""
+        parts = (
+            layer.signature(years) if isinstance(layer, Table) else layer.signature()
+            for layer in self._layers(spark, data_dir)
+        )
+        return " over ".join(filter(None, parts))
 
     def read(
         self, spark: SparkSession, data_dir: str, *, verify: bool = False, as_of: int | None = None
@@ -64,7 +85,34 @@ class InputTable:
         With `as_of`, a published table gives only that year's load and refuses if there is none. A
         plain extract does not keep its years apart, and is read whole.
         """
-        source = self.locate(spark, data_dir)
+        layers = list(self._layers(spark, data_dir)) if as_of is None else []
+        *added_years, base = layers or [self.locate(spark, data_dir, as_of)]
+        rows = self._read(spark, base, verify, as_of)
+        for table in reversed(added_years):
+            replaced = F.col(CUSTOMERS.as_of).isin(table.partitions()).eqNullSafe(True)
+            rows = self._conforming(table.read()).unionByName(rows.where(~replaced))
+        return rows
+
+    def _sources(self, spark: SparkSession, data_dir: str) -> Iterator[Table | Location]:
+        for folder in data_folders(data_dir):
+            path = f"{folder}/{self.name}"
+            if Location(spark, path).exists():
+                yield Table(spark, path)
+            if (plain := Location(spark, f"{path}.parquet")).exists():
+                yield plain
+
+    def _layers(self, spark: SparkSession, data_dir: str) -> Iterator[Table | Location]:
+        """The tables that hold single years, and then the first source that is whole."""
+        for source in self._sources(spark, data_dir):
+            if isinstance(source, Location) or source.manifest().whole:
+                yield source
+                return
+            if source.exists():
+                yield source
+
+    def _read(
+        self, spark: SparkSession, source: Table | Location, verify: bool, as_of: int | None
+    ) -> DataFrame:
         if isinstance(source, Table):
             rows = source.read() if as_of is None else source.read_partition(CUSTOMERS.as_of, as_of)
             return self._conforming(rows)

@@ -1,9 +1,11 @@
 """The folder that a job writes to."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from varve.functions.change import fingerprint
 from varve.sources.published import Table
-from varve.sources.scratch import fresh_folder
+from varve.sources.scratch import fresh_folder, materialize
 
 
 class Warehouse:
@@ -22,12 +24,23 @@ class Warehouse:
         return self.table(f"quarantine/{name}")
 
     def set_aside(self, name: str, rejected: DataFrame) -> None:
-        """Add to a quarantine the rows that it does not hold yet.
+        """Add to a quarantine the rows that it does not hold yet, each once with its `n_copies`.
 
-        It never loses any, since after a load that cleans its own input it has the only copy.
+        It never loses any, since after a load that cleans its own input it has the only copy. Of
+        what it holds, only the hashes and counts are read.
         """
-        table = self.quarantine(name)
-        table.append(rejected.exceptAll(table.read()) if table.exists() else rejected)
+        table, copies = self.quarantine(name), F.col("n_copies")
+        counted = rejected.groupBy(*rejected.columns).agg(F.count("*").alias("n_copies"))
+        new = counted.withColumn("row_hash", fingerprint(rejected.columns))
+        if table.exists():
+            new = materialize(new)
+            known = table.read().join(new, "row_hash", "left_semi")
+            held = known.groupBy("row_hash").agg(F.sum(copies).alias("_held"))
+            surplus = new.join(held, "row_hash", "left").withColumn(
+                "n_copies", copies - F.coalesce("_held", F.lit(0))
+            )
+            new = surplus.where(copies > 0).select(*new.columns)
+        table.append(new)
 
     def report(self, name: str) -> Table:
         """Findings that accompany a result, such as unknown labels or a model's quality."""

@@ -12,7 +12,7 @@ from varve.plans.years import SERIES
 from varve.sources.tables import FACT_CHANGES, FACTS
 from varve.sources.warehouse import Warehouse
 from varve.streaming.runner import BATCHES, Sink, StreamJob
-from varve.streaming.upserts import REMOVED, KeyedTable
+from varve.streaming.upserts import BUCKETS, REMOVED, KeyedTable
 
 HISTORY = CUSTOMERS.history
 
@@ -23,6 +23,7 @@ def stream_cumulative_history(
     *,
     output_dir: str | None = None,
     batches: int = BATCHES,
+    buckets: int = BUCKETS,
     years: Periods = SERIES,
 ) -> DataFrame:
     """Keep every customer's history, band, recency and flag for the last year current.
@@ -47,7 +48,7 @@ def stream_cumulative_history(
         no_facts_left = history_length(F.col(HISTORY)) == 0
         return _restate(stored, batch).withColumns({**state, REMOVED: no_facts_left})
 
-    customers = KeyedTable(warehouse.table("live_customers"), CUSTOMERS.keys)
+    customers = KeyedTable(warehouse.table("live_customers"), CUSTOMERS.keys, buckets)
     customers.seed(from_facts)
     changes = screen_changes(job.read(data_dir, FACT_CHANGES, batches)).accepted
     winners = latest_changes(

@@ -17,15 +17,19 @@ from varve.operators.lookups import VERSION, point_in_time_join, spans_in_force
 from varve.plans.years import STORED_YEAR
 from varve.sources.generations import read_generation
 from varve.sources.published import Properties
-from varve.sources.scratch import materialize
-from varve.sources.tables import POSTINGS, TOTAL
+from varve.sources.tables import DIMENSION, POSTINGS, TOTAL
 from varve.sources.warehouse import Warehouse
 from varve.streaming.runner import BATCHES, Sink, StreamJob, appending
-from varve.streaming.upserts import KeyedTable
+from varve.streaming.upserts import BUCKETS, KeyedTable, cached
 
 
 def stream_yearly_facts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each customer's yearly fact and band current, despite repeats and late postings.
 
@@ -36,7 +40,7 @@ def stream_yearly_facts(
     job = StreamJob("live_yearly_facts", warehouse)
     accepted, rejected = screen_postings(job.read(data_dir, POSTINGS, batches))
     changed = yearly_facts(accepted).withColumn(CUSTOMERS.band, band_of(F.col(CUSTOMERS.score)))
-    facts = KeyedTable(warehouse.table("live_yearly_facts"), CUSTOMERS.fact_key)
+    facts = KeyedTable(warehouse.table("live_yearly_facts"), CUSTOMERS.fact_key, buckets)
     job.catch_up(
         facts=Sink(changed, facts.table, facts.upsert, output_mode="update"),
         quarantine=appending(each_posting_once(rejected), warehouse.quarantine("live_postings")),
@@ -50,6 +54,7 @@ def stream_activity_spells(
     *,
     output_dir: str | None = None,
     batches: int = BATCHES,
+    buckets: int = BUCKETS,
     max_gap_days: int = 90,
 ) -> DataFrame:
     """Keep each customer's spells of activity current; a longer silence ends a spell.
@@ -70,7 +75,7 @@ def stream_activity_spells(
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return merge_spells(stored.unionByName(batch), max_gap_days)
 
-    spells = KeyedTable(warehouse.table("activity_spells"), CUSTOMERS.keys)
+    spells = KeyedTable(warehouse.table("activity_spells"), CUSTOMERS.keys, buckets)
     spells.seed(lambda: spark.createDataFrame([], fragments.schema).limit(0))
     job.catch_up(spells=Sink(fragments, spells.table, spells.merging(merge)))
     return spells.read()
@@ -82,37 +87,44 @@ def stream_postings_by_band(
     *,
     output_dir: str | None = None,
     batches: int = BATCHES,
+    buckets: int = BUCKETS,
     year: int = STORED_YEAR,
 ) -> DataFrame:
     """Keep monthly ledger totals by the band that each customer held at the time.
 
     A batch is summed per customer and month before it meets the dimension, so a dominant account
-    brings only a row per month to the join.
+    brings only a row per month to the join. The dimension is prepared once per generation, and a
+    batch reads only its own customers' part.
     """
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("postings_by_band", warehouse)
     totals = warehouse.table("postings_by_band")
-    spans = materialize(spans_in_force(read_generation(spark, data_dir, year, verify=True)))
+    spans = KeyedTable(warehouse.table("spans_in_force"), CUSTOMERS.keys, buckets)
+    spans.seed(
+        lambda: spans_in_force(read_generation(spark, data_dir, year, verify=True)),
+        origin=f"{year} in {DIMENSION.signature(spark, data_dir, [year])}",
+    )
     dated = job.read(data_dir, POSTINGS, batches).dropna(subset="posted_at")
     month = F.trunc(F.to_date("posted_at"), "month").alias("posting_month")
 
     def add(batch: DataFrame, progress: Properties) -> None:
-        additions = _by_band(batch, spans, year)
-        both = totals.read().unionByName(additions) if totals.exists() else additions
-        summed = both.groupBy("posting_month", "matched", CUSTOMERS.band).agg(
-            F.sum("n_postings").alias("n_postings"),
-            exact_total("total_amount").alias("total_amount"),
+        monthly = batch.groupBy("customer_id", "posting_month").agg(
+            F.count("*").alias("n_postings"), exact_total("amount").alias("total_amount")
         )
-        totals.replace(summed, properties=progress)
+        with cached(monthly):
+            additions = _by_band(monthly, spans.read(only=monthly), year)
+            both = totals.read().unionByName(additions) if totals.exists() else additions
+            summed = both.groupBy("posting_month", "matched", CUSTOMERS.band).agg(
+                F.sum("n_postings").alias("n_postings"),
+                exact_total("total_amount").alias("total_amount"),
+            )
+            totals.replace(summed, properties=progress)
 
     job.catch_up(totals=Sink(each_posting_once(dated, "customer_id", month, "amount"), totals, add))
     return totals.read()
 
 
-def _by_band(postings: DataFrame, spans: DataFrame, year: int) -> DataFrame:
-    monthly = postings.groupBy("customer_id", "posting_month").agg(
-        F.count("*").alias("n_postings"), exact_total("amount").alias("total_amount")
-    )
+def _by_band(monthly: DataFrame, spans: DataFrame, year: int) -> DataFrame:
     period = lookup_year(F.col("posting_month"), year)
     return point_in_time_join(monthly, spans, CUSTOMERS.keys, period).select(
         "posting_month",

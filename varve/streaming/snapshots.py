@@ -1,6 +1,6 @@
 """Tables kept current from yearly snapshots that arrive late and out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.bands import band_rank
@@ -11,7 +11,7 @@ from varve.sources.generations import read_generation
 from varve.sources.tables import INCOMING_SNAPSHOTS
 from varve.sources.warehouse import Warehouse
 from varve.streaming.runner import BATCHES, Sink, StreamJob, appending
-from varve.streaming.upserts import KeyedTable
+from varve.streaming.upserts import BUCKETS, KeyedTable
 
 YEAR, BAND, ACTIVE = CUSTOMERS.as_of, CUSTOMERS.band, CUSTOMERS.active
 
@@ -22,36 +22,38 @@ def stream_scd2_maintenance(
     *,
     output_dir: str | None = None,
     batches: int = BATCHES,
+    buckets: int = BUCKETS,
     years: Periods = INCOMING_YEARS,
 ) -> DataFrame:
     """Keep the dimension as it would be had all snapshots so far been applied in year order.
 
-    It starts from the generation before `years`. A batch rewrites only its own customers' versions,
-    and of those only the ones that were not already closed in that generation.
+    It starts from the generation before `years`. A batch rewrites only its own customers' versions.
+    Those that were already closed in that generation never change, and are stored apart.
     """
     warehouse = Warehouse(spark, output_dir)
     job = StreamJob("live_customers_scd", warehouse)
     base, end = years.first - 1, F.col(CUSTOMERS.end)
 
-    def stored_versions() -> DataFrame:
-        return (
-            read_generation(spark, data_dir, base, verify=True)
-            .where((F.col(CUSTOMERS.start) <= base) & (end <= base))
-            .select(*CUSTOMERS.version_columns, (end < base).alias("settled"))
-        )
+    def stored_versions(wanted: Column) -> DataFrame:
+        generation = read_generation(spark, data_dir, base, verify=True)
+        begun = generation.where(F.col(CUSTOMERS.start) <= base)
+        return begun.where(wanted).select(*CUSTOMERS.version_columns)
 
     def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return splice_snapshots(stored, batch, years).withColumn("settled", F.lit(False))
+        return splice_snapshots(stored, batch, years)
 
-    dimension = KeyedTable(warehouse.table("live_customers_scd"), [*CUSTOMERS.keys, "settled"])
-    dimension.seed(stored_versions)
+    settled = warehouse.table("settled_customers_scd")
+    live = KeyedTable(warehouse.table("live_customers_scd"), CUSTOMERS.keys, buckets)
+    if not live.table.exists():
+        settled.replace(stored_versions(end < base))
+    live.seed(lambda: stored_versions(end == base))
     snapshots = (
         job.read(data_dir, INCOMING_SNAPSHOTS, batches)
         .where(years.contain(F.col(YEAR)))
-        .select(*CUSTOMERS.snapshot_key, *CUSTOMERS.tracked, F.lit(False).alias("settled"))
+        .select(*CUSTOMERS.snapshot_key, *CUSTOMERS.tracked)
     )
-    job.catch_up(versions=Sink(snapshots, dimension.table, dimension.merging(merge)))
-    return dimension.read().drop("settled")
+    job.catch_up(versions=Sink(snapshots, live.table, live.merging(merge)))
+    return settled.read().unionByName(live.read())
 
 
 def stream_band_change_alerts(
@@ -66,7 +68,7 @@ def stream_band_change_alerts(
     snapshots = job.read(data_dir, INCOMING_SNAPSHOTS, batches)
     year_before = snapshots.select(
         "customer_id",
-        (F.col(YEAR) + 1).alias(YEAR),
+        F.try_add(YEAR, F.lit(1)).alias(YEAR),
         F.col(BAND).alias("previous_category"),
         F.col(ACTIVE).alias("was_active"),
     )

@@ -1,56 +1,66 @@
-"""Replacing rows by key in a Parquet table, without rewriting the table for every batch."""
+"""Replacing rows by key in a Parquet table, without reading or writing all of it per batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.sources.published import Properties, Table
-from varve.sources.scratch import materialize
 from varve.streaming.runner import LAST_BATCH
 
-BATCH = "batch"
+BATCH, BUCKET = "batch", "bucket"
 # An upserted row with this column true removes its key.
 REMOVED = "removed"
-BASE_BATCH = "base batch"
+BASE_BATCH, N_BUCKETS = "base batch", "buckets"
 SEED_BATCH = -1
+# Suits a table of some gigabytes. Aim at a few hundred megabytes per bucket.
+BUCKETS = 8
 
 
 class KeyedTable:
     """A base of rows, plus the rows that later batches put in place of some of its keys.
 
-    A batch writes only its own rows, and reading takes each key from the last batch that has it.
-    After `compact_after` batches they are folded into a new base. Keys must not be null.
+    Rows lie in a folder per hash bucket of their key, sorted by key, and a batch reads only the
+    buckets of its own keys. It writes only its own rows, and reading takes each key from the last
+    batch that has it. After `compact_after` batches they are folded into a new base, which is also
+    when a changed number of `buckets` takes effect. Keys must not be null.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(
+        self, table: Table, keys: Sequence[str], buckets: int = BUCKETS, compact_after: int = 16
+    ) -> None:
         self.table = table
         self.keys = list(keys)
+        self.buckets = buckets
         self.compact_after = compact_after
 
-    def seed(self, rows: Callable[[], DataFrame]) -> None:
-        """Start the table with these rows, unless an earlier run has done so."""
-        if not self.table.exists():
-            self._rebase(rows(), {LAST_BATCH: SEED_BATCH})
+    def seed(self, rows: Callable[[], DataFrame], origin: str | None = None) -> None:
+        """Start the table with these rows, unless an earlier run has, from this `origin` if given."""
+        if not (self.table.is_built_from(origin) if origin else self.table.exists()):
+            self._rebase(rows(), {LAST_BATCH: SEED_BATCH}, origin)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in `only`."""
-        stored = self.table.read()
-        if only is not None:
+        """The current rows, or just those whose key occurs in `only`, which is read twice."""
+        if only is None:
+            stored = self.table.read()
+        else:
+            touched = only.select(self._bucket(self._stored_buckets())).distinct().collect()
+            stored = self.table.read({bucket for (bucket,) in touched})
             stored = stored.join(only.select(*self.keys).distinct(), self.keys, "left_semi")
-        base_batch = self.table.manifest().properties.get(BASE_BATCH, SEED_BATCH)
-        base = stored.where(F.col(BATCH) == base_batch)
-        later = stored.where(F.col(BATCH) > base_batch)
+        base = stored.where(F.col(BATCH) == self._base_batch())
+        later = stored.where(F.col(BATCH) > self._base_batch())
         newest = F.max(BATCH).over(Window.partitionBy(*self.keys))
         replacements = later.withColumn("newest", newest).where(F.col(BATCH) == F.col("newest"))
         current = base.join(later, self.keys, "left_anti").unionByName(replacements.drop("newest"))
-        return current.where(~F.col(REMOVED)).select(*stored.columns).drop(BATCH, REMOVED)
+        return current.where(~F.col(REMOVED)).select(*stored.columns).drop(BATCH, BUCKET, REMOVED)
 
     def upsert(self, rows: DataFrame, progress: Properties) -> None:
         """Put `rows` in place of all stored rows that have one of their keys."""
-        batch_id = progress[LAST_BATCH]
-        self.table.replace_partition(_marked(rows, batch_id), BATCH, batch_id, properties=progress)
-        if len(self.table.manifest().folders) > self.compact_after:
+        batch_id, buckets = progress[LAST_BATCH], self._stored_buckets()
+        laid_out = self._laid_out(rows, batch_id, buckets)
+        self.table.append(laid_out, partition_by=BUCKET, properties={**progress, N_BUCKETS: buckets})
+        if batch_id - self._base_batch() >= self.compact_after:
             self._rebase(self.read(), progress)
 
     def merging(
@@ -59,18 +69,37 @@ class KeyedTable:
         """A way to store batches: upsert `merge(stored rows of the batch's keys, batch)`."""
 
         def store(batch: DataFrame, progress: Properties) -> None:
-            # The batch is used twice, and its stateful operators are to run only once.
-            batch = materialize(batch)
-            self.upsert(merge(self.read(only=batch), batch), progress)
+            with cached(batch):
+                self.upsert(merge(self.read(only=batch), batch), progress)
 
         return store
 
-    def _rebase(self, rows: DataFrame, progress: Properties) -> None:
+    def _rebase(self, rows: DataFrame, progress: Properties, origin: str | None = None) -> None:
         batch_id = progress[LAST_BATCH]
-        properties = {**progress, BASE_BATCH: batch_id}
-        self.table.replace(_marked(rows, batch_id), partition_by=BATCH, properties=properties)
+        properties = {**progress, BASE_BATCH: batch_id, N_BUCKETS: self.buckets}
+        laid_out = self._laid_out(rows, batch_id, self.buckets)
+        self.table.replace(laid_out, partition_by=BUCKET, properties=properties, origin=origin)
+
+    def _laid_out(self, rows: DataFrame, batch_id: int, buckets: int) -> DataFrame:
+        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+        added = {REMOVED: removed, BATCH: F.lit(batch_id).cast("long"), BUCKET: self._bucket(buckets)}
+        gathered = rows.withColumns(added).hint("rebalance", BUCKET)
+        return gathered.sortWithinPartitions(BUCKET, *self.keys)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), buckets).cast("int")
+
+    def _stored_buckets(self) -> int:
+        return self.table.manifest().properties.get(N_BUCKETS, self.buckets)
+
+    def _base_batch(self) -> int:
+        return self.table.manifest().properties.get(BASE_BATCH, SEED_BATCH)
 
 
-def _marked(rows: DataFrame, batch_id: int) -> DataFrame:
-    removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-    return rows.withColumns({REMOVED: removed, BATCH: F.lit(batch_id).cast("long")})
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Hold a micro-batch while it is used several times, so its stateful operators run only once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
