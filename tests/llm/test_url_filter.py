@@ -5,8 +5,9 @@ import re
 
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
 from tests.llm.texts import bag, table, with_clashes
-from varve.llm.queries import page_verdicts
+from varve.llm.queries import PAGE_VERDICTS_SQL, page_verdicts
 from varve.llm.url_filter import index_rules, judge_urls, pattern_rules, standard_rules
 
 
@@ -26,7 +27,8 @@ def test_the_longest_site_rule_wins(spark, tmp_path):
         ("http://a.net?/", "a.net", "", None, "allow"),
         ("http://a.net:80/", "a.net:80", "/", None, "allow"),
         ("http://planet/x.net/", "planet", "/x.net/", None, "allow"),
-        ("x://É\n.example.com/de/\n?u=y://a.org/", "É\n.example.com", "/de/\n", "example.com/de/", "block"),
+        ("x://É\n.example.com/de/\n", "É\n.example.com", "/de/\n", "example.com/de/", "block"),
+        ("x://a.org/?u=y://a.net/", "a.org", "/", None, "allow"),
         ("http://casino.org/fr/", "casino.org", "/fr/", "org/fr/", "allow"),
         ("http://big-casino.org/en/", "big-casino.org", "/en/", None, "block"),
         ("http://casinos.org/casino", "casinos.org", "/casino", None, "allow"),
@@ -66,6 +68,10 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     assert bag(index.select("rule", "token")) == bag(expected)
 
 
+def test_the_query_matches_its_sql(spark, medium_dir):
+    assert_matches_sql(page_verdicts(spark, medium_dir), PAGE_VERDICTS_SQL.read_text(), medium_dir)
+
+
 def test_empty_tables(spark):
     pages, rules = spark.range(1).select(F.lit("http://a.net/").alias("url")), standard_rules(spark)
     assert judge_urls(pages.limit(0), rules).isEmpty()

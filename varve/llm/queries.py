@@ -1,5 +1,7 @@
 """Each operator applied to its whole table, with results condensed for comparison between runs."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ END_OF_DOCUMENT = 2
 # What a stored document takes besides its text.
 RECORD_OVERHEAD_BYTES = 16
 
+# What `page_verdicts` returns, stated for DuckDB.
+PAGE_VERDICTS_SQL = Path(__file__).with_name("page_verdicts.sql")
+
 
 def document_secrets(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None

@@ -90,7 +90,8 @@ def judge_urls(
     address = or_empty(url)
     target = F.concat(host_of(address), F.regexp_extract(address, "://[^/?#]*([^#]*)", 1))
     targets = materialize(pages.select(target.alias("target")).distinct())
-    tokens = targets.select("target", _explode_tokens(_tokens(F.col("target"), "[a-z0-9]+")))
+    own_tokens = F.array_union(_tokens(F.col("target"), "[a-z0-9]+"), F.lit([ANY_URL]))
+    tokens = targets.withColumn("token", F.explode(own_tokens))
     index = materialize(index_rules(rules, tokens))
 
     strength = F.struct("priority", F.length("rule").alias("length"), "verdict", "rule")
@@ -113,7 +114,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     frequencies = url_tokens.groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return (
-        rules.select(*columns, _explode_tokens(F.col("tokens")))
+        rules.select(*columns, F.explode_outer("tokens").alias("token"))
+        .fillna(ANY_URL, subset="token")
         .join(frequencies, "token", "left")
         .groupBy(*columns)
         .agg(F.min_by("token", rarity).alias("token"))
@@ -142,7 +144,3 @@ def _tokens(text: Column, pattern: str) -> Column:
 def _whole_tokens(pattern: Column) -> Column:
     """The tokens with a separator on both sides. Others may be parts of longer ones in a URL."""
     return _tokens(pattern, "(?<=[^a-z0-9*])[a-z0-9]++(?=[^*])")
-
-
-def _explode_tokens(tokens: Column) -> Column:
-    return F.explode(F.array_union(tokens, F.lit([ANY_URL]))).alias("token")
