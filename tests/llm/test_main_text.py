@@ -23,9 +23,9 @@ LAYOUTS = {
         <aside>{CHATTER}</aside><footer>{NOISE}</footer>""",
     "named": f"""<div class="page has-sidebar"><div class="cookieNotice">{NOISE}</div>
         <div class="post tag-cookies">{BODY}</div><div id="side-menu">{CHATTER}</div></div>""",
-    "nameless": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>Legal notes</div>",
+    "nameless": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>{NOISE}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Contact us</table>",
-    "split": f"""<div><h1>Title</h1><div class="a"><p>{ONE}<p>{TWO}</div>
+    "split": f"""<div><h2 id="related-work">Title</h2><div class="a"><p>{ONE}<p>{TWO}</div>
         <div class="ad">{NOISE}</div><div class="a"><p>{THREE}</div></div>""",
     "nested": f"""<article><header><h1>Title</h1></header><section><div><p>{ONE}</p></div></section>
         <section><ul><li>{TWO}<li>{THREE}</ul></section>{LINKS}<form>{NOISE}</form></article>""",

@@ -59,7 +59,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 ARTICLE_BONUS = 3
-SIBLING_SHARE = 0.2
+# A sibling container needs this share of the best score, and more than one short paragraph earns.
+SIBLING_SHARE, SIBLING_POINTS = 0.2, 5
 MENU_LINK_DENSITY = 0.5
 
 
@@ -76,7 +77,7 @@ class Element:
             tag in UNSEEN
             or "hidden" in attributes
             or HIDING_STYLE.search(attributes.get("style", ""))
-            or (tag not in BLOCKS and self.words & FURNITURE_WORDS)
+            or (tag not in BLOCKS and self.block.tag != "pre" and self.words & FURNITURE_WORDS)
             or (parent and parent.unseen)
         )
         self.in_link = bool((tag == "a" and "href" in attributes) or (parent and parent.in_link))
@@ -97,7 +98,7 @@ class Element:
     def is_furniture(self, page_chars: int) -> bool:
         """Whether tag or names mark it as no part of the article. A page's wrapper never is."""
         marks = (self.words & FURNITURE_WORDS) | ({self.tag} & FURNITURE)
-        if self.has_landmark and self.article and marks == {"header"}:
+        if self.tag in HEADINGS or (self.has_landmark and self.article and marks == {"header"}):
             return False
         wraps_page = self.has_landmark and self.chars > page_chars / 2
         return bool(marks) and not (wraps_page and self.tag not in FURNITURE - {"form"})
@@ -236,7 +237,7 @@ def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
         if sibling.parent is not chosen.parent or sibling.link_density > MENU_LINK_DENSITY:
             continue
         alike = (sibling.tag, sibling.classes) == (chosen.tag, chosen.classes)
-        strong = sibling.score >= SIBLING_SHARE * chosen.score
+        strong = sibling.score >= max(SIBLING_SHARE * chosen.score, SIBLING_POINTS)
         if chosen.tag in ("article", "main"):
             worthy = sibling.tag == "h1" or (alike and strong)
         else:
