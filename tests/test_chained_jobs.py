@@ -104,7 +104,7 @@ def test_the_greatest_recency_does_not_stop_an_increment(run, raw):
     assert run("cumulative_snapshot_increment").first().years_since_last_activity is None
 
 
-def test_the_flow_rebuilds_just_the_generation_that_another_job_replaced(spark, run, raw, warehouse):
+def test_the_flow_rebuilds_just_what_another_job_replaced(spark, run, raw, warehouse):
     fresh = run("dimension_history_run").collect()
     JOBS["scd2_increment_load"](spark, str(raw), output_dir=warehouse.path)
     assert_rows(run("dimension_history_run"), fresh)

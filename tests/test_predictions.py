@@ -149,7 +149,7 @@ def test_weight_flows_along_the_edges(spark):
 
 
 def moves_between(states):
-    """A customer for each pair of (band, idle years), in the first in 2021 and the second in 2022."""
+    """A customer for each pair of (band, idle years): their states in 2021 and 2022."""
     return [
         snapshot(str(n), year, band, idle == 0, years_since_last_activity=idle)
         for n, pair in enumerate(states)
@@ -159,7 +159,8 @@ def moves_between(states):
 
 def test_the_outlook_of_a_chain_solved_by_hand(spark, tmp_path):
     active, idle = ("good", 0), ("good", 1)
-    data_dir = write_tables(tmp_path, {SNAPSHOTS: moves_between([(active, active), (active, idle)])})
+    snapshots = moves_between([(active, active), (active, idle)])
+    data_dir = write_tables(tmp_path, {SNAPSHOTS: snapshots})
     assert_rows(
         state_mix_projection(spark, data_dir, horizon=2).drop("performance_category"),
         [(2023, True, 0.5), (2023, False, 1.5), (2024, True, 0.25), (2024, False, 1.75)],

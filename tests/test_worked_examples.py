@@ -1,4 +1,4 @@
-"""Jobs on a few rows each, with results worked out by hand. Every case has a null and a boundary."""
+"""Jobs on a few rows with nulls and boundary cases, against results worked out by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
@@ -24,7 +24,8 @@ def told(*years_and_scores):
 
 
 def with_history(customer, year, history, band=None, active=None, idle=None):
-    return snapshot(customer, year, band, active, fiscal_data=history, years_since_last_activity=idle)
+    more = {"fiscal_data": history, "years_since_last_activity": idle}
+    return snapshot(customer, year, band, active, **more)
 
 
 def scheme(name, *bounds):
@@ -117,7 +118,10 @@ CASES = {
     ),
     "postings_point_in_time_join": (
         {
-            DIMENSION: [version("a", "good", True, 2018, 2021), version("a", "bad", None, 2019, 2019)],
+            DIMENSION: [
+                version("a", "good", True, 2018, 2021),
+                version("a", "bad", None, 2019, 2019),
+            ],
             POSTINGS: [
                 posting(1, "a", "2017-12-31 23:59:59"),
                 *[posting(2, "a", "2019-01-01", 5)] * 2,
@@ -175,7 +179,7 @@ CASES = {
             POSTINGS: [
                 posting(n, "a", time)
                 for n, time in enumerate(
-                    ["2022-11-29", "2022-11-30", "2022-12-24", "2022-12-24 09:00", "2023-01-01", None]
+                    [None, *"2022-11-29 2022-11-30 2022-12-24 2022-12-24T09:00 2023-01-01".split()]
                 )
             ]
         },
@@ -270,7 +274,11 @@ CASES = {
                 version("b", None, True, 2020, None),
             ]
         },
-        [(2019, None, True, 1, 1, 1, 0), (2020, None, True, 2, 1, 1, 1), (2021, None, True, 1, 1, 0, 0)],
+        [
+            (2019, None, True, 1, 1, 1, 0),
+            (2020, None, True, 2, 1, 1, 1),
+            (2021, None, True, 1, 1, 0, 0),
+        ],
     ),
     "band_survival_curve": (
         {

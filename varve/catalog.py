@@ -6,6 +6,7 @@ import pkgutil
 import re
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,12 +23,16 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, value in vars(importlib.import_module(entry.name)).items():
-                if _is_job(value) and value.__module__ == entry.name:
-                    found[name] = value
+            found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines itself."""
+    found = {name: value for name, value in vars(module).items() if _is_job(value)}
+    return {name: job for name, job in found.items() if job.__module__ == module.__name__}
+
+
 def sql_definitions() -> dict[str, str]:
     """For each job whose result SQL can state, a DuckDB query over views of the input tables."""
     texts = {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.rglob("*.sql")}

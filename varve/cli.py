@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from varve.catalog import Job, jobs
@@ -23,11 +23,11 @@ def year_range(text: str) -> Periods:
 CONVERTERS = {int: int, float: float, Periods: year_range, date: date.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a command for every job."""
-    parser = argparse.ArgumentParser(prog="varve", description="Run a customer history job.")
+def build_parser(available: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with a command for each of these jobs, by default the customer history jobs."""
+    parser = argparse.ArgumentParser(prog="varve", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=description), job)
@@ -56,9 +56,11 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, available: Mapping[str, Job] | None = None
+) -> None:
     """Run one job, then save or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(available).parse_args(arguments))
     job, data_dir, save, show = (options.pop(name) for name in ("job", "input", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("varve").setLevel(logging.INFO)

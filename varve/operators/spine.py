@@ -46,8 +46,8 @@ def densify_facts(
 ) -> DataFrame:
     """The spine with the facts on it. Idle periods get null metrics, and keep any other columns.
 
-    Each fact is stretched up to the next one, so there is no join. With `keep_strays`, facts outside
-    the spine stay too, under their own period and without a first period.
+    Each fact is stretched up to the next one, so there is no join. With `keep_strays`, facts
+    outside the spine stay too, under their own period and without a first period.
     """
     period, in_time = F.col(layout.period), _in_time(layout)
     until = F.coalesce(F.lead(period).over(in_time) - 1, F.lit(periods.last))

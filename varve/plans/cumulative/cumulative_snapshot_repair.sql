@@ -4,12 +4,16 @@ WITH stored AS (
     FROM customer_snapshots WHERE current_fiscal_year BETWEEN 1996 AND 2022
 ), facts AS (
     SELECT customer_id, e.fiscal_year AS y, arg_max(e, (current_fiscal_year, place)) AS fact
-    FROM (SELECT *, unnest(fiscal_data) AS e, generate_subscripts(fiscal_data, 1) AS place FROM stored)
+    FROM (
+        SELECT *, unnest(fiscal_data) AS e, generate_subscripts(fiscal_data, 1) AS place FROM stored
+    )
     WHERE e.fiscal_year BETWEEN 1996 AND 2022
     GROUP BY ALL
 ), starts AS (
     SELECT customer_id, min(y) AS first_year
-    FROM (SELECT customer_id, y FROM facts UNION SELECT customer_id, current_fiscal_year FROM stored)
+    FROM (
+        SELECT customer_id, y FROM facts UNION SELECT customer_id, current_fiscal_year FROM stored
+    )
     GROUP BY ALL
 ), histories AS (
     SELECT s.customer_id, n::INT AS this_year,
@@ -39,4 +43,5 @@ SELECT r.*,
            ELSE 'rewritten'
        END AS action
 FROM rebuilt r
-LEFT JOIN stored s ON s.customer_id = r.customer_id AND s.current_fiscal_year = r.current_fiscal_year
+LEFT JOIN stored s
+    ON s.customer_id = r.customer_id AND s.current_fiscal_year = r.current_fiscal_year

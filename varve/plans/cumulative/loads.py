@@ -77,9 +77,9 @@ def cumulative_snapshot_increment(
     """Add one year to the cumulative table, from last year's rows and this year's facts.
 
     Only that year's partition is written, and a rerun replaces it. Earlier years stay where they
-    are: give later jobs the output folder and then the input folder. A table that has rows, but none
-    of last year, is refused. Invalid facts of the year go to quarantine, and with them the facts
-    without a year, which might have belonged to it.
+    are: give later jobs the output folder and then the input folder. A table that has rows, but
+    none of last year, is refused. Invalid facts of the year go to quarantine, and with them the
+    facts without a year, which might have belonged to it.
     """
     return add_year(Warehouse(spark, output_dir), data_dir, year)
 

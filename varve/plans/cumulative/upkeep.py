@@ -72,7 +72,7 @@ def dormant_customer_archive(
     """Split the cumulative table into an archive of long-idle customers and the live rest.
 
     A customer is idle since their `last_active_year`, the latest in any of their histories, or
-    without one since their first snapshot. One who has a fact in the coming year stays live. The two
+    without one since their first snapshot. One with a fact in the coming year stays live. The two
     tables go to the folders `archive` and `live` of the output, and the stored one stays as it is.
     The live one is published last, and only if no row is missing. Returns the rows of both with
     their `destination`.

@@ -58,7 +58,7 @@ def year_end_close_run(
 ) -> DataFrame:
     """The yearly run: add a year's facts to the cumulative table, and advance the dimension.
 
-    Last year's generation is first built from the stored snapshots, unless it is up to date. Earlier
+    Last year's generation is built from the stored snapshots, unless it is up to date. Earlier
     years of the cumulative table stay where they are. The output folder is read before the input,
     so each run builds on the last. A rerun redoes only the stages that are unfinished or out of
     date. Unknown labels are reported but pass. Returns the new generation.

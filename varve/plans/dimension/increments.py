@@ -82,8 +82,8 @@ def scd2_catch_up(
     """Apply several years of snapshots losslessly, storing a generation for each.
 
     Every generation is built from the stored one before it. A rerun keeps those whose inputs are
-    unchanged and rebuilds from the first that is missing or out of date, so no year is applied twice
-    and none that arrives late is overlooked. Returns the final generation.
+    unchanged and rebuilds from the first that is missing or out of date, so no year is applied
+    twice and none that arrives late is overlooked. Returns the final generation.
     """
     warehouse = Warehouse(spark, output_dir)
 
@@ -91,13 +91,15 @@ def scd2_catch_up(
         generation = require_generation(spark, source, year - 1)
         snapshot = read_new_states(spark, data_dir, year, verify=True)
         # All years may lie in the same files, so a year is recognised by its rows.
-        n_rows, checksum = snapshot.agg(F.count("*"), F.bit_xor(fingerprint(snapshot.columns))).first()
+        row_hash = fingerprint(snapshot.columns)
+        n_rows, checksum = snapshot.agg(F.count("*"), F.bit_xor(row_hash)).first()
         if not n_rows:
             log.warning("There is no snapshot of %d yet, so all versions close before it", year)
         before = DIMENSION.signature(spark, source, [year - 1])
         origin = f"{before} merged with {n_rows} states, checksum {checksum}"
         # No version is ever dropped, so the last generation has every label of the earlier ones.
-        checks = [report_unknown_bands(warehouse, f"generation_{year}")] if year == years.last else []
+        labels = report_unknown_bands(warehouse, f"generation_{year}")
+        checks = [labels] if year == years.last else []
         versions = merge_snapshot(generation, snapshot, year).drop("action")
         refresh_generation(warehouse, versions, year, origin, checks)
 

@@ -83,8 +83,8 @@ class Table:
 
     def answers_for(self, column: str, value: int) -> bool:
         """Whether this is where to look for a partition: it is whole, or a load of it was begun."""
-        begun = ((self._loads / f"{load}/{column}={value}").exists() for load in self._loads.names())
-        return self.manifest().whole or any(begun)
+        folders = (self._loads / f"{load}/{column}={value}" for load in self._loads.names())
+        return self.manifest().whole or any(folder.exists() for folder in folders)
 
     def partitions(self) -> list[int]:
         """The values of the partition column that have been published."""
@@ -176,7 +176,7 @@ class Table:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", self._loads.path)
         paths = [f"{self._loads.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).select(*(f"`{name}`" for name in schema.names))
 
     def _publish(
         self,
@@ -191,7 +191,8 @@ class Table:
         read_back = self._scan(written, schema)
         for check in checks:
             check(read_back)
-        origins = {name: current.origins.get(name) for name in kept} | dict.fromkeys(written, origin)
+        origins = {name: current.origins.get(name) for name in kept}
+        origins |= dict.fromkeys(written, origin)
         manifest = {
             "revision": current.revision + 1,
             "schema": _widened(current.schema, schema).jsonValue(),

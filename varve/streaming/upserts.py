@@ -36,7 +36,7 @@ class KeyedTable:
         self.compact_after = compact_after
 
     def seed(self, rows: Callable[[], DataFrame], origin: str | None = None) -> None:
-        """Start the table with these rows, unless an earlier run has, from this `origin` if given."""
+        """Start the table with these rows, unless it is there, and from `origin` if given."""
         if not (self.table.is_built_from(origin) if origin else self.table.exists()):
             self._rebase(rows(), {LAST_BATCH: SEED_BATCH}, origin)
 
@@ -59,7 +59,8 @@ class KeyedTable:
         """Put `rows` in place of all stored rows that have one of their keys."""
         batch_id, buckets = progress[LAST_BATCH], self._stored_buckets()
         laid_out = self._laid_out(rows, batch_id, buckets)
-        self.table.append(laid_out, partition_by=BUCKET, properties={**progress, N_BUCKETS: buckets})
+        properties = {**progress, N_BUCKETS: buckets}
+        self.table.append(laid_out, partition_by=BUCKET, properties=properties)
         if batch_id - self._base_batch() >= self.compact_after:
             self._rebase(self.read(), progress)
 
@@ -82,8 +83,8 @@ class KeyedTable:
 
     def _laid_out(self, rows: DataFrame, batch_id: int, buckets: int) -> DataFrame:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        added = {REMOVED: removed, BATCH: F.lit(batch_id).cast("long"), BUCKET: self._bucket(buckets)}
-        gathered = rows.withColumns(added).hint("rebalance", BUCKET)
+        marked = rows.withColumns({REMOVED: removed, BATCH: F.lit(batch_id).cast("long")})
+        gathered = marked.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
         return gathered.sortWithinPartitions(BUCKET, *self.keys)
 
     def _bucket(self, buckets: int) -> Column:
@@ -98,7 +99,7 @@ class KeyedTable:
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a micro-batch while it is used several times, so its stateful operators run only once."""
+    """Hold a micro-batch while it is used several times, so its stateful operators run once."""
     try:
         yield batch.persist()
     finally:
