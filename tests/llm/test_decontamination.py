@@ -20,7 +20,8 @@ def plain_score(item, passage):
     for word in item:
         row = [0]
         for j, other in enumerate(passage):
-            row.append(max(0, above[j] + (2 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+            diagonal = above[j] + (2 if word == other else -1)
+            row.append(max(0, diagonal, above[j + 1] - 1, row[j] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -56,7 +57,7 @@ def test_literal_and_edited_copies_are_found(spark):
         (" ".join(reversed(words)), None),
     ]
     leads = [f"😀 {prose(n, 50_000 if n == 3 else 100)} " for n in range(len(copies))]
-    rows = with_odd_rows([f"{lead}{copy}. {prose(50, 9)}" for lead, (copy, _) in zip(leads, copies)])
+    rows = with_odd_rows([f"{lead}{copy}. The end" for lead, (copy, _) in zip(leads, copies)])
     docs = documents(spark, rows)
     items = benchmark(spark, [(7, ITEM), (7, ITEM), (8, None), (9, "one"), (None, prose(101, 30))])
 
@@ -92,8 +93,10 @@ def test_the_query_finds_what_aligning_everything_finds(spark, small_dir):
     for item_id, item in words_by_id(BENCHMARK).items():
         needed = decontamination.Sensitivity().needed_score(len(item))
         for doc_id, doc in docs.items():
-            within_reach = 2 * sum(map(set(doc).__contains__, item)) >= needed
-            if within_reach and (score := smith_waterman(np.array(item), np.array(doc))[0]) >= needed:
+            if 2 * sum(map(set(doc).__contains__, item)) < needed:
+                continue
+            if (score := smith_waterman(np.array(item), np.array(doc))[0]) >= needed:
                 expected.append((doc_id, item_id, score))
     assert expected
-    assert bag(benchmark_leaks(spark, small_dir).select("doc_id", "item_id", "score")) == bag(expected)
+    leaks = benchmark_leaks(spark, small_dir)
+    assert bag(leaks.select("doc_id", "item_id", "score")) == bag(expected)

@@ -35,7 +35,8 @@ def test_each_stage_removes_its_own_cases(spark, data_dir):
 
     survivors = {1: texts[1], 3: prose(3, 60), 5: texts[5]}
     expected = [(i, hashlib.sha256(text.encode()).hexdigest()) for i, text in survivors.items()]
-    assert bag(corpus_pipeline.run(spark, data_dir).select("doc_id", "decoded_sha256")) == bag(expected)
+    encoded = corpus_pipeline.run(spark, data_dir)
+    assert bag(encoded.select("doc_id", "decoded_sha256")) == bag(expected)
 
 
 @pytest.mark.parametrize(("name", "n_rows"), zip(STAGES, [6, 12, 8, 13, 13]))

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.llm.texts import bag, documents, plan_of, prose, table, with_odd_rows
+from tests.llm.texts import bag, documents, plan_of, prose, with_odd_rows
 from varve.llm import quality
 from varve.llm.queries import document_quality
 
@@ -40,7 +40,7 @@ def test_figures_match_plain_python(spark, tmp_path):
             prose(4, 60_000) + "\n" + prose(4, 9_000),
         ]
     )
-    table(spark, rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     result = document_quality(spark, str(tmp_path))
     assert bag(result.drop("kept")) == bag((doc_id, *figures(text)) for doc_id, text in rows)
     assert result.where("base_failed and kept").isEmpty()

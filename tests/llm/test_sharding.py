@@ -42,7 +42,7 @@ def test_a_filter_on_either_dimension_skips_most_shards(spark):
 @pytest.mark.parametrize("n_shards", [7, 100])
 def test_odd_rows_and_a_dominant_cell(spark, warehouse, n_shards):
     rows = with_odd_rows([prose(1, 100_000), *["same"] * 50])
-    docs = documents(spark, rows).drop("dotted.name")
+    docs = documents(spark, rows)
     docs = docs.withColumns({"size": F.length("text"), "unknown": F.lit(None).cast("date")})
     stored = write_shards(docs, warehouse.table("shards"), ["size", "unknown"], "doc_id", n_shards)
     assert bag(stored.drop("shard", "slot")) == bag(docs)
@@ -56,7 +56,8 @@ def test_no_rows(spark, warehouse):
 
 def test_the_query_reads_every_document_back(spark, medium_dir):
     placed = document_shards(spark, medium_dir).collect()
-    contents = [(doc.doc_id, doc.text.encode()) for doc in DOCUMENTS.read(spark, medium_dir).collect()]
+    docs = DOCUMENTS.read(spark, medium_dir).collect()
+    contents = [(doc.doc_id, doc.text.encode()) for doc in docs]
     expected = [(doc_id, len(data) + 16, zlib.crc32(data), "rows") for doc_id, data in contents]
     assert bag(row[:4] for row in placed) == bag(expected)
     assert_balanced(placed, 40)

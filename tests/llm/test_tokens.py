@@ -109,7 +109,8 @@ def test_the_round_trip_query_matches_the_library(spark, small_dir, codec):
     def digests(doc):
         ids = codec.encoder.encode_whole(doc.text)
         decoded = codec.encoder.tokenizer.decode(ids, skip_special_tokens=False).encode()
-        return doc.doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (as_bytes(ids), decoded))
+        hashes = (hashlib.sha256(data).hexdigest() for data in (as_bytes(ids), decoded))
+        return doc.doc_id, len(ids), *hashes
 
     expected = map(digests, DOCUMENTS.read(spark, small_dir).collect())
     assert bag(document_tokens(spark, small_dir)) == bag(expected)
@@ -135,7 +136,8 @@ def test_any_range_of_a_file_can_be_read(monkeypatch):
     content = stream.getvalue()
 
     reader = token_files.TokenReader(pa.BufferReader(content))
-    assert (reader.doc_ids.to_pylist(), reader.bounds.tolist()) == ([5, 6, None], [0, 1, 450, 1_000])
+    assert reader.doc_ids.to_pylist() == [5, 6, None]
+    assert reader.bounds.tolist() == [0, 1, 450, 1_000]
     for start, stop in np.sort(draw.integers(1_001, size=(100, 2))):
         assert reader.read(start, stop).tolist() == ids[start:stop].tolist()
     with pytest.raises(ValueError, match="complete"):
@@ -151,7 +153,8 @@ def test_token_files_hold_odd_rows_in_order(spark, warehouse, encoders):
     encode = encoders[WORD_TOKENIZER].encode_whole
     expected = [(doc_id, as_bytes([*encode(text or ""), 2])) for doc_id, text in rows]
     assert bag((row.doc_id, row.token_ids) for row in stored) == bag(expected)
-    assert [row.doc_id for row in stored] == [*sorted(i for i, _ in rows if i is not None), None, None]
+    known_ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [*known_ids, None, None]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
     some = token_files.read_token_files(index, between=(1, 5))
     assert bag(some) == bag(row for row in stored if row.doc_id in range(1, 6))
@@ -170,5 +173,6 @@ def test_the_packing_query_matches_the_library(spark, medium_dir, encoders):
 def test_no_rows(spark, warehouse):
     nothing, index = documents(spark, []), warehouse.table("tokens")
     assert encode_documents(nothing, tokenizer_path(BYTE_TOKENIZER)).isEmpty()
-    assert token_files.write_token_files(nothing, index, tokenizer_path(WORD_TOKENIZER), 2).isEmpty()
+    token_files.write_token_files(nothing, index, tokenizer_path(WORD_TOKENIZER), 2)
+    assert index.read().isEmpty()
     assert token_files.read_token_files(index).isEmpty()

@@ -1,7 +1,7 @@
 """Finding copies of benchmark items in a corpus, also edited and reworded ones.
 
 Runs of three words that are unlikely to occur by chance serve as seeds. They join the passages
-around them to the items that have them, and a Smith-Waterman alignment of the words scores each such
+around them to the items that have them, and a Smith-Waterman alignment of the words scores each
 pair. Letter case, punctuation and spacing play no part. Words are compared by 64-bit hashes.
 
 How rare a seed is follows from the frequencies of its single words in the whole corpus. Its own
@@ -148,9 +148,8 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
     """The best `copy` for each document `key` and `item` key that have one."""
     distinct_items = keyed_texts(benchmark, "item_id", "text").distinct().toDF("item", "text")
     describe = partial(_words_and_seeds, sensitivity.seed_words)
-    items = materialize(
-        map_texts(distinct_items, ["item"], "text", describe, "words array<long>, seeds array<long>")
-    )
+    hashed = "words array<long>, seeds array<long>"
+    items = materialize(map_texts(distinct_items, ["item"], "text", describe, hashed))
     seeds = materialize(_rare_seeds(items, _word_shares(texts, items), sensitivity))
 
     # A copy may reach as far from its seed as the item is long, and further with insertions.
@@ -158,7 +157,8 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
     screen = texts.sparkSession.sparkContext.broadcast(_filter_words(seeds))
 
     def cut(slab: pa.Array) -> list[list[list[dict]]]:
-        return [_passages(split_words(slab.to_pylist()), screen.value, sensitivity.seed_words, reach)]
+        words = split_words(slab.to_pylist())
+        return [_passages(words, screen.value, sensitivity.seed_words, reach)]
 
     found = map_texts(texts, ["key"], "text", cut, f"passages array<{PASSAGE}>")
     numbered = found.select("key", F.posexplode("passages").alias("number", "passage"))
@@ -259,7 +259,8 @@ def _passages(words: Words, screen: np.ndarray, seed_words: int, reach: int) ->
     hits, owners = hits[in_one_text], owners[in_one_text]
 
     passages = [[] for _ in words.bounds[1:]]
-    opens = np.flatnonzero((np.diff(owners, prepend=-1) > 0) | (np.diff(hits, prepend=0) > 2 * reach))
+    new_text, far_on = np.diff(owners, prepend=-1) > 0, np.diff(hits, prepend=0) > 2 * reach
+    opens = np.flatnonzero(new_text | far_on)
     for owner, group in zip(owners[opens], np.split(hits, opens[1:])):
         first = max(group[0] - reach, words.bounds[owner])
         span = slice(first, min(group[-1] + reach, words.bounds[owner + 1]))

@@ -98,7 +98,8 @@ def abusive(text: Column) -> Column:
     found = _matches(F.lower(text), rf"(?<![a-z])(?:{'|'.join(INSULTS)})(?=s?(?!\p{{L}}))")
 
     def dense(insults: Column) -> Column:
-        return (F.size(F.array_distinct(insults)) > 1) & _exceeds_share(F.size(insults), 0.005, text)
+        varied = F.size(F.array_distinct(insults)) > 1
+        return varied & _exceeds_share(F.size(insults), 0.005, text)
 
     return let(found, dense)
 

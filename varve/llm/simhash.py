@@ -131,7 +131,7 @@ def group_masks(n_bits: int, radius: int) -> list[int]:
 
 
 def _memberships(texts: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """Each row's `key` and `fingerprint`, and the `first` key of its component unless it is alone."""
+    """Each row's `key` and `fingerprint`, and the `first` key of its component unless alone."""
 
     def compute(slab: pa.Array) -> list[list[int]]:
         encoded = slab.cast(pa.large_binary()).to_pylist()

@@ -89,7 +89,7 @@ class TokenWriter:
 
 
 class TokenReader:
-    """Random access to an open file. Document `i` has the ids from `bounds[i]` to the next bound."""
+    """Random access to an open file. Document `i` has the ids `bounds[i]` to `bounds[i + 1]`."""
 
     def __init__(self, file: pa.NativeFile) -> None:
         self._file = file
@@ -177,7 +177,8 @@ def read_token_files(index: Table, between: tuple[int, int] | None = None) -> Da
     """
     folder_uri, entries = _files_uri(index), index.read()
     if between:
-        entries = entries.where((F.col("last_id") >= between[0]) & (F.col("first_id") <= between[1]))
+        low, high = between
+        entries = entries.where((F.col("last_id") >= low) & (F.col("first_id") <= high))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, folder = FileSystem.from_uri(folder_uri)
@@ -199,7 +200,7 @@ def _documents(
     first, stop = 0, len(reader.doc_ids)
     if between:
         known = reader.doc_ids.drop_null().to_numpy()
-        first, stop = np.searchsorted(known, between[0]), np.searchsorted(known, between[1], "right")
+        first, stop = known.searchsorted(between[0]), known.searchsorted(between[1], "right")
     while first < stop:
         end = min(np.searchsorted(reader.bounds, reader.bounds[first] + READ_TOKENS), stop)
         bounds = reader.bounds[first : end + 1]
