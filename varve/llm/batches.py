@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,6 +49,24 @@ def map_texts(
     return selected.mapInArrow(run, StructType([*selected.schema[:last], *added_schema]))
 
 
+def per_worker[Sent, Built](
+    spark: SparkSession, sent: Sent, build: Callable[[Sent], Built]
+) -> Callable[[], Built]:
+    """Broadcast a value, and return a function that gives a task what `build` makes of it.
+
+    A Python worker keeps a broadcast from task to task, and so builds from it only once.
+    """
+    broadcast = spark.sparkContext.broadcast({"sent": sent})
+
+    def get():
+        kept = broadcast.value
+        if "built" not in kept:
+            kept["built"] = build(kept["sent"])
+        return kept["built"]
+
+    return get
+
+
 def starts_of(sizes: Sequence[int]) -> np.ndarray:
     """Where pieces of these sizes start when laid end to end, followed by where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.llm.batches import map_texts, slabs, starts_of
+from varve.llm.batches import map_texts, per_worker, slabs, starts_of
 from varve.llm.columns import document_key, keyed_texts, spare_name
 from varve.llm.sieve import look_up
 from varve.sources.scratch import materialize
@@ -154,11 +154,11 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
 
     # A copy may reach as far from its seed as the item is long, and further with insertions.
     reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
-    screen = texts.sparkSession.sparkContext.broadcast(_filter_words(seeds))
+    get_screen = per_worker(texts.sparkSession, _filter_words(seeds), _whole_filter)
 
     def cut(slab: pa.Array) -> list[list[list[dict]]]:
         words = split_words(slab.to_pylist())
-        return [_passages(words, screen.value, sensitivity.seed_words, reach)]
+        return [_passages(words, get_screen(), sensitivity.seed_words, reach)]
 
     found = map_texts(texts, ["key"], "text", cut, f"passages array<{PASSAGE}>")
     numbered = found.select("key", F.posexplode("passages").alias("number", "passage"))
@@ -236,12 +236,16 @@ def _rare_seeds(items: DataFrame, shares: DataFrame, sensitivity: Sensitivity) -
     )
 
 
-def _filter_words(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of the seeds, as 64-bit words."""
+def _filter_words(seeds: DataFrame) -> pa.Table:
+    """A Bloom filter of the seeds: the number and the bits of each 64-bit word that has any."""
     fields = [F.shiftright("seed", by).bitwiseAND(2**FILTER_BITS - 1) for by in FILTER_SHIFTS]
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
     places = seeds.select(F.explode(F.array(*fields)).alias("place"))
-    numbers, bits = places.groupBy(F.shiftright("place", 6)).agg(F.bit_or(bit)).toArrow().columns
+    return places.groupBy(F.shiftright("place", 6)).agg(F.bit_or(bit)).toArrow()
+
+
+def _whole_filter(filled: pa.Table) -> np.ndarray:
+    numbers, bits = filled.columns
     words = np.zeros(2**FILTER_BITS // 64, np.int64)
     words[numbers.to_numpy()] = bits.to_numpy()
     return words

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from varve.llm.batches import MEGABYTE, from_flat, slabs, starts_of, to_flat
+from varve.llm.batches import MEGABYTE, from_flat, per_worker, slabs, starts_of, to_flat
 from varve.sources.files import Location
 
 # The most that one Python worker remembers, and how much text it should be given at a time.
@@ -90,21 +90,14 @@ class WordEncoder:
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], WordEncoder]:
-    """Broadcast a tokenizer file, and return a function that gives a task its worker's encoder.
+    """A function that gives a task its worker's encoder, with the words that it has met so far."""
 
-    A worker keeps a broadcast value from task to task, and with it the words that it has met.
-    """
-    broadcast = spark.sparkContext.broadcast({"definition": Location(spark, path).read_text()})
-
-    def encoder() -> WordEncoder:
-        kept = broadcast.value
-        if "encoder" not in kept:
-            # A task has one core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            kept["encoder"] = WordEncoder(kept["definition"])
-        return kept["encoder"]
+    def build(definition: str) -> WordEncoder:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return WordEncoder(definition)
 
-    return encoder
+    return per_worker(spark, Location(spark, path).read_text(), build)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
