@@ -93,11 +93,9 @@ def test_decimals_are_written_without_an_exponent(spark, ansi):
 def test_histories_survive_being_written_and_read(spark, awkward_dir):
     snapshots = SNAPSHOTS.read(spark, awkward_dir).dropna(subset="fiscal_data")
     text = to_literal(F.col("fiscal_data"), HISTORY_ELEMENT)
-    # Every integer can be written, but only those of up to nine digits are accepted for import.
-    importable = ~text.contains(str(2**31 - 1))
     assert_rows(
         snapshots.select(is_literal(text, HISTORY_ELEMENT), from_literal(text, HISTORY_ELEMENT)),
-        snapshots.select(importable, F.array_compact("fiscal_data")),
+        snapshots.select(F.lit(True), F.array_compact("fiscal_data")),
     )
 
 

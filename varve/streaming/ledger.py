@@ -17,10 +17,11 @@ from varve.operators.lookups import VERSION, point_in_time_join, spans_in_force
 from varve.plans.years import STORED_YEAR
 from varve.sources.generations import read_generation
 from varve.sources.published import Properties
+from varve.sources.scratch import staged
 from varve.sources.tables import DIMENSION, POSTINGS, TOTAL
 from varve.sources.warehouse import Warehouse
 from varve.streaming.runner import BATCHES, Sink, StreamJob, appending
-from varve.streaming.upserts import BUCKETS, KeyedTable, cached
+from varve.streaming.upserts import BUCKETS, KeyedTable
 
 
 def stream_yearly_facts(
@@ -111,8 +112,8 @@ def stream_postings_by_band(
         monthly = batch.groupBy("customer_id", "posting_month").agg(
             F.count("*").alias("n_postings"), exact_total("amount").alias("total_amount")
         )
-        with cached(monthly):
-            additions = _by_band(monthly, spans.read(only=monthly), year)
+        with staged(monthly) as rows:
+            additions = _by_band(rows, spans.read(only=rows), year)
             both = totals.read().unionByName(additions) if totals.exists() else additions
             summed = both.groupBy("posting_month", "matched", CUSTOMERS.band).agg(
                 F.sum("n_postings").alias("n_postings"),

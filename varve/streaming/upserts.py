@@ -1,12 +1,12 @@
 """Replacing rows by key in a Parquet table, without reading or writing all of it per batch."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.sources.published import Properties, Table
+from varve.sources.scratch import staged
 from varve.streaming.runner import LAST_BATCH
 
 BATCH, BUCKET = "batch", "bucket"
@@ -70,8 +70,9 @@ class KeyedTable:
         """A way to store batches: upsert `merge(stored rows of the batch's keys, batch)`."""
 
         def store(batch: DataFrame, progress: Properties) -> None:
-            with cached(batch):
-                self.upsert(merge(self.read(only=batch), batch), progress)
+            # The batch is used more than once, and its stateful operators are to run only once.
+            with staged(batch) as rows:
+                self.upsert(merge(self.read(only=rows), rows), progress)
 
         return store
 
@@ -95,12 +96,3 @@ class KeyedTable:
 
     def _base_batch(self) -> int:
         return self.table.manifest().properties.get(BASE_BATCH, SEED_BATCH)
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Hold a micro-batch while it is used several times, so its stateful operators run once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
