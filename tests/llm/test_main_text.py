@@ -24,6 +24,9 @@ LAYOUTS = {
     "named": f"""<div class="page has-sidebar"><div class="cookieNotice">{NOISE}</div>
         <div class="post tag-cookies">{BODY}</div><div id="side-menu">{CHATTER}</div></div>""",
     "nameless": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>{NOISE}</div>",
+    "nameless comments": f"<div>{BODY}</div><div>{f'<div><p>{NOISE}</p></div>' * 4}</div>",
+    "own header": f"""<div class="entry"><div class="entry-header"><h1>Title</h1></div>
+        <div class="entry-content"><p>{ONE}<p>{TWO}<p>{THREE}</div></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Contact us</table>",
     "split": f"""<div><h2 id="related-work">Title</h2><div class="a"><p>{ONE}<p>{TWO}</div>
         <div class="ad">{NOISE}</div><div class="a"><p>{THREE}</div></div>""",

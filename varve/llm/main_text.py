@@ -42,11 +42,12 @@ ENDED_BY = {
 
 # Words in the class, id or role of what surrounds an article, and of the article itself.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+    "ad adbox ads adsense adv advert advertisement advertising adverts alert aside banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookiebar cookies copyright dialog disclaimer discussion foot footer gdpr head header legal "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
+    "promo recommended related replies reply respond responses share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -59,7 +60,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 ARTICLE_BONUS = 3
-# A sibling container needs this share of the best score, and more than one short paragraph earns.
+# A sibling container needs this share of the best score, and so many points from paragraphs of its
+# own. That leaves out one-sentence notices, and lists of comments that each have their own box.
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 5
 MENU_LINK_DENSITY = 0.5
 
@@ -84,24 +86,31 @@ class Element:
         self.article = self if tag == "article" else parent and parent.article
         self.has_landmark = tag in ("main", "h1")
         self.dropped = False
-        self.chars = self.link_chars = self.points = 0
+        self.chars = self.link_chars = self.points = self.own_points = 0
 
     @property
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def looks_like_article(self) -> bool:
+        return self.tag in ("article", "main") or bool(self.words & ARTICLE_WORDS)
+
     @property
     def score(self) -> float:
-        named = self.tag in ("article", "main") or self.words & ARTICLE_WORDS
-        return self.points * (1 - self.link_density) * (ARTICLE_BONUS if named else 1)
+        bonus = ARTICLE_BONUS if self.looks_like_article else 1
+        return self.points * (1 - self.link_density) * bonus
 
     def is_furniture(self, page_chars: int) -> bool:
-        """Whether tag or names mark it as no part of the article. A page's wrapper never is."""
+        """Whether tag or names mark it as no part of the article, nor its title or its wrapper."""
         marks = (self.words & FURNITURE_WORDS) | ({self.tag} & FURNITURE)
-        if self.tag in HEADINGS or (self.has_landmark and self.article and marks == {"header"}):
+        if not marks or self.tag in HEADINGS:
+            return False
+        within_article = self.article or self.parent.looks_like_article
+        if self.has_landmark and within_article and marks <= {"head", "header"}:
             return False
         wraps_page = self.has_landmark and self.chars > page_chars / 2
-        return bool(marks) and not (wraps_page and self.tag not in FURNITURE - {"form"})
+        return not wraps_page or self.tag in FURNITURE - {"form"}
 
 
 class Page(HTMLParser):
@@ -225,6 +234,7 @@ def _award(paragraph: Element, text: str) -> None:
             break
         ancestor = ancestor.parent.block
         ancestor.points += points * share
+    paragraph.parent.block.own_points += points
 
 
 def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
@@ -232,17 +242,18 @@ def _with_siblings(best: Element, elements: list[Element]) -> set[Element]:
     chosen = best.article or best
     while not chosen.article and chosen.parent and _belongs_to_parent(chosen):
         chosen = chosen.parent
-    kept = {chosen}
+    kept, bar = {chosen}, SIBLING_SHARE * chosen.score
     for sibling in elements:
         if sibling.parent is not chosen.parent or sibling.link_density > MENU_LINK_DENSITY:
             continue
         alike = (sibling.tag, sibling.classes) == (chosen.tag, chosen.classes)
-        strong = sibling.score >= max(SIBLING_SHARE * chosen.score, SIBLING_POINTS)
+        strong = sibling.own_points >= SIBLING_POINTS and sibling.score >= bar
         if chosen.tag in ("article", "main"):
             worthy = sibling.tag == "h1" or (alike and strong)
         else:
             continues = alike and (chosen.classes or chosen.tag == "section")
-            worthy = sibling.tag in PROSE or strong or continues
+            is_title = sibling.has_landmark and sibling.looks_like_article
+            worthy = sibling.tag in PROSE or strong or continues or is_title
         if worthy:
             kept.add(sibling)
     return kept
