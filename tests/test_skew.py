@@ -12,6 +12,7 @@ from tests.builders import session_settings
 from tests.comparison import assert_rows
 from varve.operators.chains import resolve_chains
 from varve.operators.event_time import event_versions
+from varve.operators.facts import screen_facts
 from varve.operators.ordering import draw_per_stratum, ranked_by, sorted_by
 from varve.operators.skew import HEAVY_ROWS_SETTING, salted_join
 
@@ -40,6 +41,20 @@ def test_a_salted_join_spreads_a_dominant_key(spark, dominant):
         assert largest_share(plain) > 0.5 > 0.3 > largest_share(joined)
 
 
+def test_screening_splits_a_fact_key_that_holds_half_the_rows(spark):
+    dominant = "if(id % 2 = 0, 'UNKNOWN', string(id)) as customer_id"
+    facts = spark.range(0, 40_000, 1, 16).selectExpr(dominant, "2020 as fiscal_period", "id")
+    small_is_skewed = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, {**AS_IF_LARGE, **small_is_skewed}):
+        rejected = screen_facts(facts).rejected
+    per_task = dict(rejected.select(F.input_file_name().alias("f")).groupBy("f").count().collect())
+    assert sum(per_task.values()) == 20_000 > 3 * max(per_task.values())
+
+
 @pytest.mark.parametrize("heavy_from", ["1", "200", "1000000"])
 def test_event_versions_do_not_depend_on_which_keys_are_heavy(spark, heavy_from):
     random = Random(3)
