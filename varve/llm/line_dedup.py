@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varve.llm.columns import document_key, keyed_texts, let, spare_name
@@ -153,11 +153,11 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _bucket_mates(signed: DataFrame) -> DataFrame:
-    """The members of each `bucket` that has more than one."""
+    """The members of each `bucket` that has more than one, with their number as `count`."""
     members = signed.select("line_id", "copies", F.explode("buckets").alias("bucket"))
     crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
     likely = Sieve(crowded, F.col("bucket")).keep(members, F.col("bucket"))
-    return likely.join(crowded, "bucket", "left_semi")
+    return likely.join(crowded, "bucket")
 
 
 def _similar_components(
@@ -165,11 +165,16 @@ def _similar_components(
 ) -> DataFrame:
     """The components that comparing all bucket mates would give, without comparing them all.
 
-    Each line is first held against its bucket's most frequent one, which connects a crowd of
-    variants at one comparison each. Only mates that are still apart need a look after that.
+    Each line is first held against its bucket's most central one: that with the most mates in all
+    bands, then the most frequent, then the shortest. This connects a crowd of variants at one
+    comparison each. Only mates that are still apart need a look after that.
     """
-    pivot = F.max_by("line_id", F.struct("copies", "line_id")).alias("pivot")
-    spokes = members.join(materialize(members.groupBy("bucket").agg(pivot)), "bucket")
+    lengths = texts.select("line_id", F.length("line").alias("length"))
+    n_mates = F.sum("count").over(Window.partitionBy("line_id"))
+    centrality = F.struct(n_mates, "copies", -F.col("length"), "line_id")
+    ranked = members.join(lengths, "line_id").withColumn("centrality", centrality)
+    pivots = ranked.groupBy("bucket").agg(F.max_by("line_id", "centrality").alias("pivot"))
+    spokes = members.join(materialize(pivots), "bucket")
     roots = connected_components(_verified(spokes.select("line_id", "pivot"), texts, similarity))
 
     rooted = materialize(to_roots(members.withColumn("root", F.col("line_id")), "root", roots))
@@ -201,7 +206,7 @@ def _pairs_still_apart(rooted: DataFrame, texts: DataFrame, similarity: LineSimi
     line = F.struct("line_id", "root", "n_shingles", "sketch")
     every_piece = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1))
     outsiders = sketched.where(F.col("root") != F.col("largest"))
-    probes = outsiders.select("bucket", every_piece.alias("piece"), line.alias("a"))
+    probes = outsiders.select("bucket", every_piece.alias("piece"), "largest", line.alias("a"))
     mates = sketched.select("bucket", F.pmod("line_id", "n_pieces").alias("piece"), line.alias("b"))
 
     a, b = F.col("a"), F.col("b")
@@ -211,7 +216,8 @@ def _pairs_still_apart(rooted: DataFrame, texts: DataFrame, similarity: LineSimi
     most_similar = (n_both - least_apart) / (n_both + least_apart)
     return (
         probes.join(mates, ["bucket", "piece"])
-        .where((a["root"] != b["root"]) & (most_similar >= similarity.threshold))
+        .where((b["root"] == F.col("largest")) | (a["root"] < b["root"]))
+        .where(most_similar >= similarity.threshold)
         .select("a.line_id", "b.line_id")
     )
 
