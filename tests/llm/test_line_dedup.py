@@ -5,9 +5,9 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from tests.llm.texts import bag, components, documents, prose, table, with_odd_rows
+from tests.llm.texts import bag, components, documents, prose, with_odd_rows
 from varve.llm import line_dedup
-from varve.llm.line_dedup import LineSimilarity, dedup_lines, jaccard
+from varve.llm.line_dedup import LineSimilarity, dedup_lines
 
 
 def shingles(line, size=10):
@@ -22,7 +22,8 @@ def plain_dedup(rows):
     def trimmed(line):
         return line.strip(" \t\r\f\v")
 
-    sets = {trimmed(line): shingles(trimmed(line)) for _, t in rows for line in (t or "").split("\n")}
+    distinct = {trimmed(line) for _, text in rows for line in (text or "").split("\n")}
+    sets = {line: shingles(line) for line in distinct}
     links = [(a, b) for a, b in combinations(sets, 2) if similarity(sets[a], sets[b]) >= 0.8]
     reach, seen, results = components(sets, links), set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
@@ -84,9 +85,13 @@ def test_recall_just_above_the_threshold(spark):
     assert result.agg(F.sum("n_dropped_lines")).first()[0] >= 0.99 * len(pairs) > 900
 
 
-def test_jaccard_counts_characters_not_bytes(spark):
-    pair = table(spark, [("é😀abcé😀", "é😀abd")], "a string, b string")
-    assert pair.select(jaccard(F.col("a"), F.col("b"), 2)).first()[0] == 3 / 6
+def test_the_threshold_is_inclusive_and_counts_characters(spark):
+    def line(first, n_shingles):
+        return "".join(map(chr, range(first, first + n_shingles + 9)))
+
+    texts = [f"{line(0x1F400, 100)}\n{line(0x1F400, 80)}", f"{line(200, 100)}\n{line(200, 79)}"]
+    result = dedup_lines(documents(spark, enumerate(texts, 1)))
+    assert bag(result.select("doc_id", "n_dropped_lines")) == bag([(1, 1), (2, 0)])
 
 
 def test_no_rows(spark):

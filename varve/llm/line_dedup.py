@@ -11,6 +11,8 @@ import random
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,8 @@ BLANKS = " \t\r\f\v"
 CHAR_BYTES = 4
 # So many shingles go into the minima at once, since updating those costs more than hashing.
 STRIDE = 4
-SKETCH_WORDS = 8
+# The 64-bit words of a sketch.
+SKETCH = [f"sketch_{i}" for i in range(16)]
 # A bucket is compared in pieces of so many lines, to spread a large one over many tasks.
 PIECE_LINES = 500
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,16 +79,6 @@ def dedup_lines(
     )
 
 
-def jaccard(a: Column, b: Column, shingle_chars: int) -> Column:
-    """The share of two lines' shingles that both have."""
-
-    def compare(sets: Column) -> Column:
-        n_both = F.size(sets[0]) + F.size(sets[1])
-        return let(F.size(F.array_union(sets[0], sets[1])), lambda n: (n_both - n) / n)
-
-    return let(F.array(_shingles(a, shingle_chars), _shingles(b, shingle_chars)), compare)
-
-
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark give up the shuffle files of each stored step, so that they do not pile up."""
@@ -99,14 +92,21 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Each `line` that is not blank, with its `line_id`, and its `place` as key and number."""
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.trim(line, F.lit(BLANKS)))
+    trimmed = F.transform(F.split("text", "\n"), _trimmed)
+    place = F.struct("key", "number").alias("place")
     return (
         texts.select("key", F.posexplode(trimmed).alias("number", "line"))
         .where(F.col("line") != "")
-        .select(F.struct("key", "number").alias("place"), F.xxhash64("line").alias("line_id"), "line")
+        .select(place, F.xxhash64("line").alias("line_id"), "line")
     )
 
 
+def _trimmed(line: Column) -> Column:
+    # Trimming walks the whole line, and few lines need it.
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in BLANKS))
+    return F.when(padded, F.trim(line, F.lit(BLANKS))).otherwise(line)
+
+
 def _repeated_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """A stored table of each document `key` that loses lines, with their numbers as `value`."""
     signed = materialize(_band_keys(lines, similarity))
@@ -147,11 +147,19 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     draw = random.Random(1)
     masks = [draw.getrandbits(64) - 2**63 for _ in range(similarity.bands * rows)]
-    minima = [F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes))) for mask in masks]
+    minima = [F.min(_least([F.col(name).bitwiseXOR(mask) for name in hashes])) for mask in masks]
     buckets = [F.xxhash64(*minima[first : first + rows]) for first in range(0, len(masks), rows)]
     return shingles.groupBy("line_id", "copies").agg(F.array(*buckets).alias("buckets"))
 
 
+def _least(values: list[Column]) -> Column:
+    """Like `least` for values that are never null, in a form that compiles without branches."""
+    if len(values) == 1:
+        return values[0]
+    a, b = _least(values[::2]), _least(values[1::2])
+    return F.call_function("if", a < b, a, b)
+
+
 def _bucket_mates(signed: DataFrame) -> DataFrame:
     """The members of each `bucket` that has more than one, with their number as `count`."""
     members = signed.select("line_id", "copies", F.explode("buckets").alias("bucket"))
@@ -169,22 +177,25 @@ def _similar_components(
     bands, then the most frequent, then the shortest. This connects a crowd of variants at one
     comparison each. Only mates that are still apart need a look after that.
     """
-    lengths = texts.select("line_id", F.length("line").alias("length"))
+    line = F.struct("line_id", "n_shingles", *SKETCH).alias("line")
     n_mates = F.sum("count").over(Window.partitionBy("line_id"))
-    centrality = F.struct(n_mates, "copies", -F.col("length"), "line_id")
-    ranked = members.join(lengths, "line_id").withColumn("centrality", centrality)
-    pivots = ranked.groupBy("bucket").agg(F.max_by("line_id", "centrality").alias("pivot"))
-    spokes = members.join(materialize(pivots), "bucket")
-    roots = connected_components(_verified(spokes.select("line_id", "pivot"), texts, similarity))
-
-    rooted = materialize(to_roots(members.withColumn("root", F.col("line_id")), "root", roots))
-    links = _verified(_pairs_still_apart(rooted, texts, similarity), texts, similarity)
+    centrality = F.struct(n_mates, "copies", -F.col("n_shingles"), "line_id").alias("centrality")
+    sketched = members.join(_sketches(texts, similarity), "line_id")
+    sketched = materialize(sketched.select("bucket", line, centrality))
+
+    most_central = F.max_by("line", "centrality").alias("mate")
+    pivots = materialize(sketched.groupBy("bucket").agg(most_central))
+    roots = connected_components(_links(sketched.join(pivots, "bucket"), texts, similarity))
+
+    unrooted = sketched.select("bucket", "line", F.col("line.line_id").alias("root"))
+    rooted = materialize(to_roots(unrooted, "root", roots))
+    links = _links(_mates_still_apart(rooted), texts, similarity)
     merges = connected_components(to_roots(to_roots(links, "a", roots), "b", roots))
     return materialize(to_roots(roots, "root", merges).unionByName(merges))
 
 
-def _pairs_still_apart(rooted: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Bucket mates in different components, unless their sketches prove them too different.
+def _mates_still_apart(rooted: DataFrame) -> DataFrame:
+    """Each `line` beside every `mate` in its bucket that has another root.
 
     Of any such pair one line is outside the bucket's largest component, so only those lines probe.
     """
@@ -199,57 +210,64 @@ def _pairs_still_apart(rooted: DataFrame, texts: DataFrame, similarity: LineSimi
         )
         .where(F.col("n_components") > 1)
     )
-    open_members = materialize(rooted.join(mixed, "bucket"))
-    open_texts = texts.join(open_members, "line_id", "left_semi")
-    sketched = open_members.join(materialize(_sketches(open_texts, similarity)), "line_id")
-
-    line = F.struct("line_id", "root", "n_shingles", "sketch")
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1))
-    outsiders = sketched.where(F.col("root") != F.col("largest"))
-    probes = outsiders.select("bucket", every_piece.alias("piece"), "largest", line.alias("a"))
-    mates = sketched.select("bucket", F.pmod("line_id", "n_pieces").alias("piece"), line.alias("b"))
-
-    a, b = F.col("a"), F.col("b")
-    flips = sum(F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS))
-    least_apart = F.greatest(flips, F.abs(a["n_shingles"] - b["n_shingles"]))
-    n_both = a["n_shingles"] + b["n_shingles"]
-    most_similar = (n_both - least_apart) / (n_both + least_apart)
-    return (
-        probes.join(mates, ["bucket", "piece"])
-        .where((b["root"] == F.col("largest")) | (a["root"] < b["root"]))
-        .where(most_similar >= similarity.threshold)
-        .select("a.line_id", "b.line_id")
+    members, outside = rooted.join(mixed, "bucket"), F.col("root") != F.col("largest")
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("piece")
+    probes = members.where(outside).select("bucket", every_piece, "line", "root")
+    mates = members.select(
+        "bucket",
+        F.pmod("line.line_id", "n_pieces").alias("piece"),
+        F.col("line").alias("mate"),
+        F.when(outside, F.col("root")).alias("probing_root"),
     )
+    once = F.isnull("probing_root") | (F.col("root") < F.col("probing_root"))
+    return probes.join(mates, ["bucket", "piece"]).where(once)
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's `n_shingles`, and a `sketch` in which each of them flips one bit.
+    """Each line's number of distinct shingles, and a sketch in which each of them flips one bit.
 
     Two sketches differ in no more bits than there are shingles that only one of the lines has.
     """
-    hashes = F.explode(_shingles(F.col("line"), similarity.shingle_chars)).alias("hash")
+    hashes = F.array_distinct(_shingles(F.col("line"), similarity.shingle_chars))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("hash", 64).cast("int"))
-    word = F.pmod(F.shiftright("hash", 6), SKETCH_WORDS)
-    sketch = F.array(*(F.bit_xor(F.when(word == i, bit).otherwise(0)) for i in range(SKETCH_WORDS)))
+    word = F.pmod(F.shiftright("hash", 6), len(SKETCH))
+    sketch = (
+        F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(0)).alias(name)
+        for i, name in enumerate(SKETCH)
+    )
     return (
-        texts.select("line_id", hashes)
+        texts.select("line_id", hashes.alias("hashes"))
+        .select("line_id", F.explode_outer("hashes").alias("hash"))
+        .withColumns({"bit": bit, "word": word})
         .groupBy("line_id")
-        .agg(F.count("*").alias("n_shingles"), sketch.alias("sketch"))
+        .agg(F.count("*").alias("n_shingles"), *sketch)
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Of pairs of line ids, those whose exact similarity reaches the threshold, as `a` and `b`."""
-    exact = jaccard(F.col("line_a"), F.col("line_b"), similarity.shingle_chars)
-    return (
-        pairs.toDF("a", "b")
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _links(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ids `a` and `b` of each `line` and `mate` whose exact Jaccard similarity is high enough.
+
+    Sizes and sketches first rule out, within the join that forms the pairs, those that cannot be.
+    """
+    line, mate = F.col("line"), F.col("mate")
+    n_both = line["n_shingles"] + mate["n_shingles"]
+    # The similarity is (n_both - n_union) / n_union. The small term guards against rounding.
+    max_union = F.floor(n_both / (1 + similarity.threshold) + 1e-6)
+    max_apart = 2 * max_union - n_both
+    flips = (line[word].bitwiseXOR(mate[word]) for word in SKETCH)
+    ids = line["line_id"], mate["line_id"]
+    candidates = materialize(
+        pairs.where(ids[0] != ids[1])
+        .where(F.abs(line["n_shingles"] - mate["n_shingles"]) <= max_apart)
+        .where(sum(map(F.bit_count, flips)) <= max_apart)
+        .select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"), max_union.alias("max_union"))
         .distinct()
-        .transform(materialize)
-        .join(texts.toDF("a", "line_a"), "a")
+    )
+    shingles = (_shingles(F.col(name), similarity.shingle_chars) for name in ("line_a", "line_b"))
+    return (
+        candidates.join(texts.toDF("a", "line_a"), "a")
         .join(texts.toDF("b", "line_b"), "b")
-        .where(exact >= similarity.threshold)
+        .where(F.size(F.array_union(*shingles)) <= F.col("max_union"))
         .select("a", "b")
     )
 
@@ -271,9 +289,9 @@ def _shingle(wide: Column, start: Column, size: int) -> Column:
 
 
 def _shingles(line: Column, size: int) -> Column:
-    """The hashes of a line's distinct shingles."""
+    """The hashes of a line's shingles."""
 
     def hashes(wide: Column) -> Column:
         return F.transform(_shingle_starts(wide, size), lambda start: _shingle(wide, start, size))
 
-    return F.array_distinct(let(_wide(line), hashes))
+    return let(_wide(line), hashes)
