@@ -13,6 +13,7 @@ from varve.operators.increment import increment
 from varve.operators.versions import unmatched_versions
 from varve.plans.years import NEW_YEAR, STORED_YEAR
 from varve.sources.generations import STAMP
+from varve.sources.scratch import materialize
 from varve.sources.tables import BAND_CORRECTIONS, DIMENSION, INCOMING_SNAPSHOTS, SNAPSHOTS
 
 TABLES_WITH_BANDS = (SNAPSHOTS, DIMENSION, INCOMING_SNAPSHOTS, BAND_CORRECTIONS)
@@ -75,7 +76,7 @@ def scd2_rebuild_reconciliation(
         backfill(snapshots, through, null_safe=safe_rules, split_gaps=safe_rules)
         for through in (year - 1, year)
     )
-    advanced = increment(
-        before, snapshot_at(snapshots, year), year, null_safe=safe_rules, keep_missing=safe_rules
-    )
+    # The increment takes the open and the closed versions apart, and would build them twice.
+    stored, new = materialize(before), snapshot_at(snapshots, year)
+    advanced = increment(stored, new, year, null_safe=safe_rules, keep_missing=safe_rules)
     return unmatched_versions(increment=advanced, rebuild=rebuilt)

@@ -11,6 +11,7 @@ from varve.layout import Periods
 from varve.operators.facts import valid_facts
 from varve.operators.ledger import each_posting_once, screen_postings
 from varve.plans.years import SERIES
+from varve.sources.scratch import materialize
 from varve.sources.tables import FACTS, POSTINGS
 
 # Distinct-count sketches have 2 ** 14 entries, for a standard error below 1%.
@@ -101,7 +102,7 @@ def approx_measure_quantiles(
 ) -> DataFrame:
     """Estimated quantiles of each year's scores, to see whether the band thresholds still fit."""
     year = F.col("fiscal_period")
-    scores = (
+    scores = materialize(
         valid_facts(FACTS.read(spark, data_dir), ["measure_1"])
         .where(years.contain(year) & F.isnotnull("measure_1"))
         .select(year, "measure_1", F.col("measure_1").cast("double").alias("value"))
