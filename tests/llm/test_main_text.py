@@ -49,6 +49,7 @@ def test_only_the_article_is_kept(layout):
 def test_text_within_a_block():
     page = '<p> a &amp;\n<a href="/">b</a>c&nbsp;&#x1F600;<br>&lt;p&gt; </p><p> </p><p>Ok.</p>'
     assert main_text(page) == "a & bc 😀 <p>\nOk."
+    assert main_text(f"a&#{'9' * 5_000};&#xD800;") == "a\ufffd\ufffd"
 
 
 def test_deep_nesting_takes_no_recursion():

@@ -55,6 +55,8 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 INCIDENTAL_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# No character has such a number, and Python refuses to read one.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 # The share of a paragraph's points that reaches its parent, its grandparent, and so on.
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -123,7 +125,7 @@ class Page(HTMLParser):
         self._open, self._open_tags, self._holder = self.elements[:], Counter(), self.elements[0]
         self._pieces, self._linked, self._after_break = [], [], False
         # Browsers take `<![` for the start of a comment, where this parser may give up.
-        self.feed(html.replace("<![", "<!"))
+        self.feed(ENDLESS_REFERENCE.sub("\ufffd", html).replace("<![", "<!"))
         self.close()
         self._end_block()
 
