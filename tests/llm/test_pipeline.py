@@ -39,7 +39,9 @@ def test_each_stage_removes_its_own_cases(spark, data_dir):
     assert bag(encoded.select("doc_id", "decoded_sha256")) == bag(expected)
 
 
-@pytest.mark.parametrize(("name", "n_rows"), zip(STAGES, [6, 12, 8, 13, 13]))
+# Of the 13 rows, 7 have ten words or more. One copies another document, one repeats a whole row,
+# and three are blank.
+@pytest.mark.parametrize(("name", "n_rows"), list(zip(STAGES, [7, 12, 9, 13, 13])))
 def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, n_rows):
     rows = [(*row, None, None, None) for row in with_odd_rows([prose(1, 20_000), prose(2, 30)])]
     docs = with_clashes(table(spark, rows, SCHEMA))
