@@ -79,7 +79,8 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
 
 
 def test_recall_just_above_the_threshold(spark):
-    pairs = [(text[:190], text[20:210]) for text in (prose(seed, 40) for seed in range(1_000))]
+    texts = (prose(seed, 40) for seed in range(1_300))
+    pairs = [(text[:190].strip(), text[20:210].strip()) for text in texts]
     pairs = [(a, b) for a, b in pairs if 0.8 <= similarity(shingles(a), shingles(b)) < 0.81]
     result = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))))
     assert result.agg(F.sum("n_dropped_lines")).first()[0] >= 0.99 * len(pairs) > 900
