@@ -6,6 +6,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,7 +15,7 @@ from varve.sources.files import Location
 
 # The most that one Python worker remembers, and how much text it should be given at a time.
 MEMORY_BYTES = 48 * MEGABYTE
-SLAB_BYTES = 6 * MEGABYTE
+SLAB_BYTES = 4 * MEGABYTE
 # The library needs a few hundred bytes for each byte that it is encoding.
 LIBRARY_BYTES = 16 * 1024
 
@@ -62,22 +63,35 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the bounds of each text's among them."""
+        # Arrow would otherwise keep the memory that the last call worked in.
+        pa.default_memory_pool().release_unused()
         data, bounds = to_flat(texts)
         starts = word_starts(data)
         starts[bounds] = True
         cuts = np.flatnonzero(starts)
 
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, from_flat(data, cuts)]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, *self._ask_library(self._words[n_known:])])
-        ids, word_bounds = to_flat(self._ids.take(numbered.indices[n_known:]), self.dtype)
+        numbered = from_flat(data, cuts).dictionary_encode()
+        per_word = self._look_up(numbered.dictionary).take(numbered.indices)
+        ids, word_bounds = to_flat(per_word, self.dtype)
+        return ids, word_bounds[np.searchsorted(cuts, bounds)]
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of these words, from memory or else from the library."""
+        # The known words probe the wanted ones, which keeps the hash table small.
+        wanted_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null().to_numpy()] = np.flatnonzero(np.asarray(wanted_as.is_valid()))
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, *self._ask_library(new_words)])
+        found = self._ids.take(places)
 
         # Frequent words turn up early, so the later half is the one to forget.
         while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        return ids, word_bounds[np.searchsorted(cuts, bounds)]
+        return found
 
     def _ask_library(self, words: pa.Array) -> list[pa.Array]:
         parts = []
