@@ -1,7 +1,7 @@
 """The Hilbert curve, the balance of shards, and how many of them a filter can skip."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import pytest
@@ -49,6 +49,14 @@ def test_odd_rows_and_a_dominant_cell(spark, warehouse, n_shards):
     assert_balanced(stored.collect(), n_shards)
 
 
+def test_tasks_get_equal_shares_of_the_size(spark):
+    rows = spark.range(2_000).selectExpr("id", "if(id < 1800, null, 50) as size")
+    assigned = assign_shards(rows, ["size"], "id", 4, size_column="size")
+    placed = assigned.withColumn("task", F.spark_partition_id()).collect()
+    assert_balanced(placed, 4)
+    assert max(Counter(row.task for row in placed if row.size).values()) < 50
+
+
 def test_no_rows(spark, warehouse):
     nothing = documents(spark, [])
     assert write_shards(nothing, warehouse.table("shards"), ["text"], "doc_id", 4).isEmpty()

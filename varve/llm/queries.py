@@ -111,7 +111,7 @@ def document_shards(
     """
     table = Warehouse(spark, output_dir).table("document_shards")
     docs = DOCUMENTS.read(spark, data_dir)
-    stored = write_shards(docs, table, ["lang", "source", "n_chars"], "doc_id", n_shards)
+    stored = write_shards(docs, table, ["lang", "source", "n_chars"], "doc_id", n_shards, "n_chars")
     content = or_empty("text").cast("binary")
     return stored.select(
         "doc_id",

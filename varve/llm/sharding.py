@@ -80,18 +80,25 @@ def quantise(rows: DataFrame, name: str, bits: int) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, dimensions: Sequence[str], id_column: str, n_shards: int, bits: int = 5
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    id_column: str,
+    n_shards: int,
+    bits: int = 5,
+    size_column: str | None = None,
 ) -> DataFrame:
     """Add `shard`, and `slot` from 0 within it, and sort by both. Sizes differ by one row at most.
 
     Each shard is one run of the curve. Rows of one cell are ordered by id, after being dealt into
     pieces by its hash if they are too many for one task. Nulls sort first, and repeated rows each
     get a slot. With fewer rows than shards, some stay empty. Input columns with the two names are
-    replaced.
+    replaced. `size_column` may name a rough size of each row, by which tasks are then balanced.
     """
     if not 0 < bits * len(dimensions) <= MAX_CURVE_BITS:
         raise ValueError(f"The dimensions together must have 1 to {MAX_CURVE_BITS} bits")
-    n_rows, n_tasks = max(rows.count(), 1), shuffle_partitions(rows.sparkSession)
+    size = F.greatest(F.col(size_column) if size_column else F.lit(1), F.lit(1.0))
+    n_rows, total_size = (figure or 1 for figure in rows.agg(F.count("*"), F.sum(size)).first())
+    n_tasks = shuffle_partitions(rows.sparkSession)
     working = [spare_name(rows, stem) for stem in ("cell", "piece", "offset", "task", "position")]
     cell, piece, offset, task, position = working
 
@@ -99,7 +106,7 @@ def assign_shards(
     packed = sum(F.shiftleft(value, bits * axis) for axis, value in enumerate(coordinates))
     located = rows.withColumn(cell, packed)
 
-    n_pieces = F.ceil(F.count("*") * n_tasks * PIECES_PER_TASK / n_rows)
+    n_pieces = F.ceil(F.sum(size) / total_size * n_tasks * PIECES_PER_TASK)
     cells = materialize(located.groupBy(cell).agg(n_pieces.alias(piece)))
     dealt = located.join(F.broadcast(cells), cell).withColumn(
         piece, F.pmod(F.xxhash64(id_column), F.col(piece))
@@ -107,15 +114,17 @@ def assign_shards(
 
     shifts = range(0, bits * len(dimensions), bits)
     curve = hilbert_index([F.shiftright(cell, by).bitwiseAND(2**bits - 1) for by in shifts], bits)
-    before = _rows_before(Window.orderBy(curve, piece)).alias(offset)
-    offsets = dealt.groupBy(cell, piece).count().select(cell, piece, before)
+    along = Window.orderBy(curve, piece)
+    share_before = (F.sum("size").over(along) - F.col("size")) / total_size
+    pieces = dealt.groupBy(cell, piece).agg(F.count("*").alias("count"), F.sum(size).alias("size"))
+    places = {offset: _rows_before(along), task: F.floor(share_before * n_tasks).cast("int")}
+    offsets = pieces.withColumns(places).select(cell, piece, *places)
 
     in_piece = F.row_number().over(Window.partitionBy(task, offset).orderBy(id_column)) - 1
     shard = _divide(F.col(position) * n_shards, n_rows)
     first_position = _divide(shard * n_rows + n_shards - 1, n_shards)
     return (
         dealt.join(F.broadcast(materialize(offsets)), [cell, piece])
-        .withColumn(task, _divide(F.col(offset) * n_tasks, n_rows).cast("int"))
         .repartitionById(n_tasks, task)
         .withColumn(position, F.col(offset) + in_piece)
         .withColumns({"shard": shard.cast("int"), "slot": F.col(position) - first_position})
@@ -125,10 +134,16 @@ def assign_shards(
 
 
 def write_shards(
-    rows: DataFrame, table: Table, dimensions: Sequence[str], id_column: str, n_shards: int
+    rows: DataFrame,
+    table: Table,
+    dimensions: Sequence[str],
+    id_column: str,
+    n_shards: int,
+    size_column: str | None = None,
 ) -> DataFrame:
     """Publish the result of `assign_shards` with a folder per shard, and return it as read back."""
-    return table.replace(assign_shards(rows, dimensions, id_column, n_shards), partition_by="shard")
+    assigned = assign_shards(rows, dimensions, id_column, n_shards, size_column=size_column)
+    return table.replace(assigned, partition_by="shard")
 
 
 def _rows_before(order: WindowSpec) -> Column:
