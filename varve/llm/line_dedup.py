@@ -26,7 +26,7 @@ BLANKS = " \t\r\f\v"
 # In UTF-32 a substring is found by arithmetic. In a string it takes a walk from the start.
 CHAR_BYTES = 4
 # So many shingles go into the minima at once, since updating those costs more than hashing.
-STRIDE = 4
+STRIDE = 16
 # The 64-bit words of a sketch.
 SKETCH = [f"sketch_{i}" for i in range(16)]
 # A bucket is compared in pieces of so many lines, to spread a large one over many tasks.
@@ -147,19 +147,11 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     draw = random.Random(1)
     masks = [draw.getrandbits(64) - 2**63 for _ in range(similarity.bands * rows)]
-    minima = [F.min(_least([F.col(name).bitwiseXOR(mask) for name in hashes])) for mask in masks]
+    minima = [F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes))) for mask in masks]
     buckets = [F.xxhash64(*minima[first : first + rows]) for first in range(0, len(masks), rows)]
     return shingles.groupBy("line_id", "copies").agg(F.array(*buckets).alias("buckets"))
 
 
-def _least(values: list[Column]) -> Column:
-    """Like `least` for values that are never null, in a form that compiles without branches."""
-    if len(values) == 1:
-        return values[0]
-    a, b = _least(values[::2]), _least(values[1::2])
-    return F.call_function("if", a < b, a, b)
-
-
 def _bucket_mates(signed: DataFrame) -> DataFrame:
     """The members of each `bucket` that has more than one, with their number as `count`."""
     members = signed.select("line_id", "copies", F.explode("buckets").alias("bucket"))
