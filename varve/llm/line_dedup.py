@@ -153,9 +153,18 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _bucket_mates(signed: DataFrame) -> DataFrame:
-    """The members of each `bucket` that has more than one, with their number as `count`."""
+    """The members of each `bucket` that has more than one, with their number as `count`.
+
+    Similar lines meet in several bands. Of buckets with the same members, one is enough.
+    """
     members = signed.select("line_id", "copies", F.explode("buckets").alias("bucket"))
-    crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
+    crowded = materialize(
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("count"), F.bit_xor("line_id").alias("members_hash"))
+        .where(F.col("count") > 1)
+        .dropDuplicates(["members_hash"])
+        .drop("members_hash")
+    )
     likely = Sieve(crowded, F.col("bucket")).keep(members, F.col("bucket"))
     return likely.join(crowded, "bucket")
 
