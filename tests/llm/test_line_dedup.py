@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from string import ascii_letters
 
 from pyspark.sql import functions as F
 
@@ -86,6 +87,15 @@ def test_recall_just_above_the_threshold(spark):
     assert result.agg(F.sum("n_dropped_lines")).first()[0] >= 0.99 * len(pairs) > 900
 
 
+def test_recall_at_the_threshold_for_lines_that_leave_bins_empty(spark):
+    draw = random.Random(1)
+    fifths = [1, 2, 4, 8] * 500
+    lines = ["".join(draw.choices(ascii_letters, k=5 * fifth + 9)) for fifth in fifths]
+    texts = [f"{line}\n{line[fifth:]}" for line, fifth in zip(lines, fifths)]
+    result = dedup_lines(documents(spark, enumerate(texts)))
+    assert result.agg(F.sum("n_dropped_lines")).first()[0] >= 0.985 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_counts_characters(spark):
     def line(first, n_shingles):
         return "".join(map(chr, range(first, first + n_shingles + 9)))

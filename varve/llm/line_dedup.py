@@ -7,11 +7,13 @@ similarity is high enough are linked, and of each component only the first occur
 Lines and shingles are identified by 64-bit hashes.
 """
 
+import json
 import random
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,8 +27,10 @@ from varve.sources.scratch import materialize
 BLANKS = " \t\r\f\v"
 # In UTF-32 a substring is found by arithmetic. In a string it takes a walk from the start.
 CHAR_BYTES = 4
-# So many shingles go into the minima at once, since updating those costs more than hashing.
+# So many shingles, a power of two, go into the minima at once, since updating those is costly.
 STRIDE = 16
+# The number of hash values in each bin of a signature.
+BIN_WIDTH = 1 << 52
 # The 64-bit words of a sketch.
 SKETCH = [f"sketch_{i}" for i in range(16)]
 # A bucket is compared in pieces of so many lines, to spread a large one over many tasks.
@@ -39,7 +43,8 @@ class LineSimilarity:
     """When two lines count as the same, and how hard to look for them.
 
     A pair with similarity `s` shares a bucket with probability `1 - (1 - s ** rows) ** bands`. By
-    default that is 99.7% at the threshold, and 99.997% at 0.9.
+    default that is 99.7% at the threshold, and 99.997% at 0.9. Lines of a few words have too few
+    shingles for independent bands, and reach about 99% at the threshold.
     """
 
     threshold: float = 0.8
@@ -131,25 +136,56 @@ def _repeated_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct `line_id` with its number of `copies` and its `buckets`, one per band.
 
-    The shingles are rows only within one generated loop, and are never shuffled. An exclusive-or
-    with a random mask puts their hashes into another random order.
+    The signature is a one-permutation MinHash. A bin that no shingle falls into borrows from the
+    first filled one in a random order of its own (Shrivastava 2017), so in every bin two lines
+    agree with a probability equal to their similarity, however short they are.
+    """
+    n_bins, draw = similarity.bands * similarity.rows, random.Random(1)
+    orders = [[number, *draw.sample(range(n_bins), n_bins)] for number in range(n_bins)]
+    bands = json.dumps(list(batched(orders, similarity.rows)))
+
+    def first_filled(order: Column) -> Column:
+        return F.coalesce(*(F.col("minima")[order[i]] for i in range(n_bins + 1)))
+
+    buckets = F.transform(
+        F.from_json(F.lit(bands), "array<array<array<int>>>"),
+        lambda band: F.xxhash64(band[0][0], F.transform(band, first_filled)),
+    )
+    minima = _bin_minima(lines, similarity.shingle_chars, n_bins)
+    return minima.select("line_id", "copies", buckets.alias("buckets"))
+
+
+def _bin_minima(lines: DataFrame, size: int, n_bins: int) -> DataFrame:
+    """Each distinct `line_id` with its `copies` and `minima`: each bin's least hash, or null.
+
+    The shingles are rows only within one generated loop, and are never shuffled. The leading bits
+    of a hash are its bin. An exclusive-or with a bin's number clears them for that bin's hashes
+    alone, so all others lose against `BIN_WIDTH`, in a comparison that is easy to predict.
     """
-    size, rows = similarity.shingle_chars, similarity.rows
     wide, start = F.col("wide"), F.col("start")
-    # The last shingle may be taken more than once, which changes no minimum.
-    starts = [F.least(start + i * CHAR_BYTES, _last_start(wide, size)) for i in range(STRIDE)]
-    hashes = {f"hash_{i}": _shingle(wide, at, size) for i, at in enumerate(starts)}
-    shingles = (
+
+    def binned_hash(offset: int) -> Column:
+        # Unlike sums and products, these operations carry no costly check for overflow.
+        # The last shingle may be taken more than once, which changes no minimum.
+        at = F.least(start.bitwiseOR(offset * CHAR_BYTES), "last")
+        binned = F.shiftrightunsigned(_shingle(wide, at, size), 1) % (n_bins * BIN_WIDTH)
+        return F.coalesce(binned, F.lit(0))
+
+    hashes = {f"hash_{offset}": binned_hash(offset) for offset in range(STRIDE)}
+
+    def minimum(number: int) -> Column:
+        flipped = ", ".join(f"{name} ^ {number * BIN_WIDTH}L" for name in hashes)
+        return F.expr(f"nullif(min(least({BIN_WIDTH}L, {flipped})), {BIN_WIDTH}L)")
+
+    return (
         lines.groupBy("line_id")
         .agg(F.count("*").alias("copies"), _wide(F.any_value("line")).alias("wide"))
+        .withColumn("last", _last_start(wide, size))
         .withColumn("start", F.explode(_shingle_starts(wide, size, STRIDE)))
         .withColumns(hashes)
+        .groupBy("line_id", "copies")
+        .agg(F.array(*map(minimum, range(n_bins))).alias("minima"))
     )
-    draw = random.Random(1)
-    masks = [draw.getrandbits(64) - 2**63 for _ in range(similarity.bands * rows)]
-    minima = [F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes))) for mask in masks]
-    buckets = [F.xxhash64(*minima[first : first + rows]) for first in range(0, len(masks), rows)]
-    return shingles.groupBy("line_id", "copies").agg(F.array(*buckets).alias("buckets"))
 
 
 def _bucket_mates(signed: DataFrame) -> DataFrame:
