@@ -160,12 +160,12 @@ def _bin_minima(lines: DataFrame, size: int, n_bins: int) -> DataFrame:
 
     The shingles are rows only within one generated loop, and are never shuffled. The leading bits
     of a hash are its bin. An exclusive-or with a bin's number clears them for that bin's hashes
-    alone, so all others lose against `BIN_WIDTH`, in a comparison that is easy to predict.
+    alone, so all others lose against `BIN_WIDTH`, which thus marks an empty bin.
     """
     wide, start = F.col("wide"), F.col("start")
 
     def binned_hash(offset: int) -> Column:
-        # Unlike sums and products, these operations carry no costly check for overflow.
+        # A stride's start has none of the offset's bits set, so the or adds them.
         # The last shingle may be taken more than once, which changes no minimum.
         at = F.least(start.bitwiseOR(offset * CHAR_BYTES), "last")
         binned = F.shiftrightunsigned(_shingle(wide, at, size), 1) % (n_bins * BIN_WIDTH)
