@@ -11,16 +11,29 @@ from pyspark.sql import functions as F
 from tests.builders import session_settings
 from tests.comparison import assert_rows
 from varve.operators.chains import resolve_chains
+from varve.operators.checks import key_problems
 from varve.operators.event_time import event_versions
 from varve.operators.facts import screen_facts
 from varve.operators.ordering import draw_per_stratum, ranked_by, sorted_by
 from varve.operators.skew import HEAVY_ROWS_SETTING, salted_join
+from varve.sources.scratch import materialize
 
 # Keeps Spark from hiding an imbalance by broadcasting or by merging tiny partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+SMALL_IS_SKEWED = {
+    **AS_IF_LARGE,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+def splits_a_join(rows):
+    rows.collect()
+    return "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
 
 
 def largest_share(rows):
@@ -44,17 +57,36 @@ def test_a_salted_join_spreads_a_dominant_key(spark, dominant):
 def test_screening_splits_a_fact_key_that_holds_half_the_rows(spark):
     dominant = "if(id % 2 = 0, 'UNKNOWN', string(id)) as customer_id"
     facts = spark.range(0, 40_000, 1, 16).selectExpr(dominant, "2020 as fiscal_period", "id")
-    small_is_skewed = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, {**AS_IF_LARGE, **small_is_skewed}):
+    with session_settings(spark, SMALL_IS_SKEWED):
         rejected = screen_facts(facts).rejected
     per_task = dict(rejected.select(F.input_file_name().alias("f")).groupBy("f").count().collect())
     assert sum(per_task.values()) == 20_000 > 3 * max(per_task.values())
 
 
+def test_the_key_check_splits_a_key_that_holds_half_the_rows(spark):
+    dominant = "if(id % 2 = 0, 'UNKNOWN', string(id)) as customer_id"
+    facts = spark.range(0, 40_000, 1, 16).selectExpr(dominant, "id")
+    with session_settings(spark, SMALL_IS_SKEWED):
+        problems = key_problems(facts, ["customer_id"])
+        assert splits_a_join(problems)
+        assert problems.collect() == [("UNKNOWN", 20_000, 20_000, "conflict")]
+
+
+def test_chains_that_converge_on_one_id_are_split(spark, monkeypatch):
+    split = []
+
+    def watched(rows):
+        split.append(splits_a_join(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr("varve.operators.chains.materialize", watched)
+    in_two_hops = "id as source", "if(id % 2 = 0, id - 1, 0) as target"
+    with session_settings(spark, SMALL_IS_SKEWED):
+        resolved = resolve_chains(spark.range(1, 20_001, 1, 16).selectExpr(*in_two_hops))
+    assert any(split)
+    assert_rows(resolved.groupBy("target", "hops").count(), [(0, 1, 10_000), (0, 2, 10_000)])
+
+
 @pytest.mark.parametrize("heavy_from", ["1", "200", "1000000"])
 def test_event_versions_do_not_depend_on_which_keys_are_heavy(spark, heavy_from):
     random = Random(3)
