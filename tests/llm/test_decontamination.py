@@ -79,6 +79,52 @@ def test_an_item_that_is_in_most_documents_is_still_found(spark):
     assert find_leaks(docs, benchmark(spark, [(1, ITEM)])).count() == 1_500
 
 
+def test_edited_and_partial_copies_of_widespread_items_match_aligning_everything(spark):
+    items = [prose(200, 40).split(), prose(201, 5).split()]
+    words = items[0]
+    # Deliberately cut and corrupted copies, made up for the test.
+    copies = [words[at : at + n] for n in (12, 13) for at in range(len(words) - n + 1)]
+    for step in (4, 5):
+        for phase in range(step):
+            copies.append(["other" if i % step == phase else w for i, w in enumerate(words)])
+            copies.append([w for i, w in enumerate(words) if i % step != phase])
+    # Each of these has a single run of three words left.
+    for at in range(len(words) - 2):
+        changed = {*range(at - 1, -1, -3), *range(at + 3, len(words), 3)}
+        copies.append(["other" if i in changed else w for i, w in enumerate(words)])
+    texts = [f"{prose(n, 5)} {' '.join(copy)} {prose(n, 3)}" for n, copy in enumerate(copies)]
+    texts += [" ".join(items[0] + items[1])] * 1_500
+
+    scores = {text: [plain_score(item, text.split()) for item in items] for text in set(texts)}
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, score in enumerate(scores[text])
+        if score >= decontamination.Sensitivity().needed_score(len(items[item_id]))
+    ]
+    docs = documents(spark, enumerate(texts))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    assert bag(leaks.select("doc_id", "item_id", "score")) == bag(expected)
+
+
+def test_a_stretched_copy_is_placed_in_each_document_that_shares_its_passage(spark):
+    words = prose(202, 60).split()
+    # A deliberately padded copy, made up for the test. Its only seed is at its start.
+    padded = [f"{'other ' * (1 if i >= 40 else 2)}{word}" for i, word in enumerate(words)]
+    copy = " ".join(words[:3] + padded[3:])
+    leads = [f"{prose(n, 10 * n)} 😀 {prose(203, 200)} " for n in range(3)]
+    docs = documents(spark, enumerate(lead + copy for lead in leads))
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(words))]))
+    expected = [(n, 26, len(lead), len(lead + copy)) for n, lead in enumerate(leads)]
+    assert bag(leaks.select("doc_id", "score", "start", "end")) == bag(expected)
+
+
+@given(*[st.lists(st.integers(-4, 4), min_size=1, max_size=20)] * 2)
+def test_the_bound_is_never_below_the_score(item, passage):
+    bound = decontamination._score_bound(np.array(item) << 48, np.array(passage) << 48, 1)
+    assert bound >= plain_score(item, passage)
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1

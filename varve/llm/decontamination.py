@@ -1,11 +1,12 @@
 """Finding copies of benchmark items in a corpus, also edited and reworded ones.
 
-Runs of three words that are unlikely to occur by chance serve as seeds. They join the passages
-around them to the items that have them, and a Smith-Waterman alignment of the words scores each
-pair. Letter case, punctuation and spacing play no part. Words are compared by 64-bit hashes.
+Every run of three words in an item serves as a seed. Seeds join the passages around them to the
+items that have them, and a Smith-Waterman alignment of the words scores each pair. Letter case,
+punctuation and spacing play no part. Words are compared by 64-bit hashes.
 
-How rare a seed is follows from the frequencies of its single words in the whole corpus. Its own
-frequency would not do, as that is highest for the items that have leaked the most.
+No seed is left out for being frequent, as the items that have leaked the most have the most
+frequent seeds and words. Instead, equal passages are aligned once, and chance hits are dismissed by
+an upper bound on their score. So the result for a document does not depend on the other documents.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,14 +27,9 @@ from varve.llm.sieve import look_up
 from varve.sources.scratch import materialize
 
 MATCH, MISMATCH, GAP = 2, 1, 1
-# Words are counted in so many cells, and seeds are screened by a Bloom filter of so many bits. The
-# two sizes bound what is collected and broadcast.
-CELL_BITS, FILTER_BITS = 18, 28
+# Seeds are screened by a Bloom filter of so many bits, which bounds what is collected and broadcast.
+FILTER_BITS = 28
 FILTER_SHIFTS = (36, 18, 0)
-# Added to the number of words in the corpus, so that in a small one not every word looks frequent.
-PRIOR_WORDS = 100_000
-# However ordinary its words, an item of some length keeps so many of its rarest seeds.
-SPARE_SEEDS = 3
 
 # For each code point of the basic plane its lower case, or 0 if it is no part of words.
 FOLDED = np.array(
@@ -44,20 +40,19 @@ UNSPACED = range(0x2E80, 0xA000)
 # A fixed odd factor for each place in a word.
 FACTORS = np.random.default_rng(1).integers(2**63, size=64, dtype=np.uint64) * 2 + 1
 
-PASSAGE = "struct<words:array<long>, starts:array<int>, ends:array<int>, seeds:array<long>>"
+PASSAGE = "struct<offset:long, text:string, seeds:array<long>>"
 
 
 @dataclass(frozen=True)
 class Sensitivity:
     """What counts as a seed, and what as a copy.
 
-    A seed may bring up an item by chance at `max_chance` of all places. An alignment must be worth
-    a literal copy of `share` of the item. That is at least `min_words` words, or all of a shorter
+    A copy has `seed_words` words in a row as the item has them. Its alignment must be worth a
+    literal copy of `share` of the item. That is at least `min_words` words, or all of a shorter
     item, and `enough_words` always do.
     """
 
     seed_words: int = 3
-    max_chance: float = 1e-8
     share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -66,6 +61,10 @@ class Sensitivity:
         needed = max(self.share * n_words, self.min_words)
         return MATCH * min(needed, self.enough_words, n_words)
 
+    def longest_copy(self, n_words: int) -> int:
+        """All words of the item, and as many inserted ones as still leave the needed score."""
+        return n_words + int((MATCH * n_words - self.needed_score(n_words)) / GAP)
+
 
 class Words(NamedTuple):
     """The words of several texts. Text `i` has those from `bounds[i]` to the next bound."""
@@ -150,35 +149,41 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
     describe = partial(_words_and_seeds, sensitivity.seed_words)
     hashed = "words array<long>, seeds array<long>"
     items = materialize(map_texts(distinct_items, ["item"], "text", describe, hashed))
-    seeds = materialize(_rare_seeds(items, _word_shares(texts, items), sensitivity))
+    seeds = materialize(items.select("item", F.explode(F.array_distinct("seeds")).alias("seed")))
 
-    # A copy may reach as far from its seed as the item is long, and further with insertions.
-    reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
+    reach = sensitivity.longest_copy(items.agg(F.max(F.size("words"))).first()[0] or 0)
     get_screen = per_worker(texts.sparkSession, _filter_words(seeds), _whole_filter)
 
     def cut(slab: pa.Array) -> list[list[list[dict]]]:
-        words = split_words(slab.to_pylist())
-        return [_passages(words, get_screen(), sensitivity.seed_words, reach)]
+        return [_passages(slab.to_pylist(), get_screen(), sensitivity.seed_words, reach)]
 
     found = map_texts(texts, ["key"], "text", cut, f"passages array<{PASSAGE}>")
-    numbered = found.select("key", F.posexplode("passages").alias("number", "passage"))
-    passages = materialize(numbered.select("key", "number", "passage.*"))
+    digest = F.unhex(F.sha2("text", 256))
+    places = materialize(found.select("key", F.inline("passages")).withColumn("passage", digest))
 
     candidates = materialize(
-        passages.select("key", "number", F.explode("seeds").alias("seed"))
+        places.select("passage", "seeds")
+        .distinct()
+        .select("passage", F.explode("seeds").alias("seed"))
         .join(seeds, "seed")
-        .select("key", "number", "item")
+        .select("passage", "item")
         .distinct()
     )
     pairs = (
-        candidates.join(items.select("item", F.col("words").alias("item_words")), "item")
-        .join(passages, ["key", "number"])
-        .select("key", "item", "item_words", "words", "starts", "ends")
+        candidates.join(items, "item")
+        .join(places.select("passage", "text").dropDuplicates(["passage"]), "passage")
+        .select("passage", "item", "words", "text")
     )
     copy = StructType.fromDDL("score long, similarity double, start long, end long")
     aligned = pairs.mapInArrow(partial(_align, sensitivity), StructType([*pairs.schema[:2], *copy]))
     best = F.max_by(F.struct(*copy.names), F.struct("score", -F.col("start")))
-    return aligned.groupBy("key", "item").agg(best.alias("copy"))
+    return (
+        materialize(aligned)
+        .join(places.select("passage", "key", "offset"), "passage")
+        .withColumns({edge: F.col(edge) + F.col("offset") for edge in ("start", "end")})
+        .groupBy("key", "item")
+        .agg(best.alias("copy"))
+    )
 
 
 def _seeds(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -195,47 +200,6 @@ def _words_and_seeds(seed_words: int, slab: pa.Array) -> list[list[np.ndarray]]:
     return [per_text, [_seeds(hashes, seed_words) for hashes in per_text]]
 
 
-def _word_shares(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """For each `cell` of a benchmark word, the `share` of the corpus's words that fall into it."""
-    item_words = items.select(F.explode("words").alias("word"))
-    wanted = item_words.select(F.shiftrightunsigned("word", 64 - CELL_BITS)).distinct()
-    cells = wanted.toArrow().column(0).to_numpy()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**CELL_BITS, np.int64)
-        for slab in slabs(batches, "text"):
-            hashes = split_words(slab["text"].to_pylist()).hashes
-            np.add.at(counts, hashes >> (64 - CELL_BITS), 1)
-        totals = np.full(len(cells), counts.sum())
-        yield pa.record_batch({"cell": cells, "n": counts[cells], "total": totals})
-
-    share = (F.sum("n") + 1) / (F.sum("total") + PRIOR_WORDS)
-    counted = texts.select("text").mapInArrow(count, "cell long, n long, total long")
-    return materialize(counted.groupBy("cell").agg(share.alias("share")))
-
-
-def _rare_seeds(items: DataFrame, shares: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Each `item` with every `seed` to look for. One that many items have counts as less rare."""
-    word, seed = F.col("pair.words"), F.col("pair.seeds").alias("seed")
-    run = Window.partitionBy("item").orderBy("place").rowsBetween(0, sensitivity.seed_words - 1)
-    zipped = F.posexplode(F.arrays_zip("words", "seeds")).alias("place", "pair")
-    seeds = materialize(
-        items.select("item", F.size("words").alias("n_words"), zipped)
-        .join(shares, F.shiftrightunsigned(word, 64 - CELL_BITS) == F.col("cell"))
-        .select("item", "n_words", seed, F.product("share").over(run).alias("chance"))
-        .dropna(subset="seed")
-        .distinct()
-    )
-    chance = F.col("chance") * F.col("count")
-    is_spare = (F.col("rank") <= SPARE_SEEDS) & (F.col("n_words") >= sensitivity.min_words)
-    return (
-        seeds.join(seeds.groupBy("seed").count(), "seed")
-        .withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy(chance, "seed")))
-        .where((chance <= sensitivity.max_chance) | is_spare)
-        .select("item", "seed")
-    )
-
-
 def _filter_words(seeds: DataFrame) -> pa.Table:
     """A Bloom filter of the seeds: the number and the bits of each 64-bit word that has any."""
     fields = [F.shiftright("seed", by).bitwiseAND(2**FILTER_BITS - 1) for by in FILTER_SHIFTS]
@@ -251,8 +215,11 @@ def _whole_filter(filled: pa.Table) -> np.ndarray:
     return words
 
 
-def _passages(words: Words, screen: np.ndarray, seed_words: int, reach: int) -> list[list[dict]]:
+def _passages(
+    texts: list[str], screen: np.ndarray, seed_words: int, reach: int
+) -> list[list[dict]]:
     """For each text, the stretches within `reach` of the seeds that pass the filter."""
+    words = split_words(texts)
     seeds = _seeds(words.hashes, seed_words)
     hits = np.arange(len(seeds))
     for shift in FILTER_SHIFTS:
@@ -267,30 +234,49 @@ def _passages(words: Words, screen: np.ndarray, seed_words: int, reach: int) ->
     opens = np.flatnonzero(new_text | far_on)
     for owner, group in zip(owners[opens], np.split(hits, opens[1:])):
         first = max(group[0] - reach, words.bounds[owner])
-        span = slice(first, min(group[-1] + reach, words.bounds[owner + 1]))
+        last = min(group[-1] + reach, words.bounds[owner + 1]) - 1
+        start, end = words.starts[first], words.starts[last] + words.lengths[last]
         passages[owner].append(
-            {
-                "words": words.hashes[span],
-                "starts": words.starts[span].astype(np.int32),
-                "ends": (words.starts[span] + words.lengths[span]).astype(np.int32),
-                "seeds": np.unique(seeds[group]),
-            }
+            {"offset": start, "text": texts[owner][start:end], "seeds": np.unique(seeds[group])}
         )
     return passages
 
 
+def _maybe_among(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Like `np.isin`, but by the top 16 bits alone: faster, and true a little too often."""
+    table = np.zeros(2**16, bool)
+    table[others >> 48] = True
+    return table[hashes >> 48]
+
+
+def _score_bound(item: np.ndarray, passage: np.ndarray, seed_words: int) -> int:
+    """The most that an alignment through a seed could score if the order of words were free."""
+    totals = starts_of(np.where(_maybe_among(passage, item), MATCH, -min(MISMATCH, GAP)))
+    through = np.maximum.accumulate(totals[::-1])[::-1] - np.minimum.accumulate(totals)
+    hits = np.flatnonzero(_maybe_among(_seeds(passage, seed_words), _seeds(item, seed_words)))
+    return int(through[hits].max(initial=0))
+
+
 def _align(sensitivity: Sensitivity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    names = ["passage", "item", "score", "similarity", "start", "end"]
+    for slab in slabs(batches, "text"):
+        texts = slab["text"].dictionary_encode()
+        words = split_words(texts.dictionary.to_pylist())
         rows, copies = [], []
-        for row, lists in enumerate(zip(*batch.columns[2:])):
-            item, passage, starts, ends = (values.values.to_numpy() for values in lists)
+        for row, (hashes, text) in enumerate(zip(slab["words"], texts.indices.to_pylist())):
+            item, origin = hashes.values.to_numpy(), words.bounds[text]
+            passage = words.hashes[origin : words.bounds[text + 1]]
+            needed = sensitivity.needed_score(len(item))
+            if _score_bound(item, passage, sensitivity.seed_words) < needed:
+                continue
             score, item_end, end = smith_waterman(item, passage)
-            if score >= sensitivity.needed_score(len(item)):
+            if score >= needed:
                 # Aligning backwards from the end finds the beginning.
                 length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])[2]
-                span = int(starts[end - length]), int(ends[end - 1])
+                first, last = origin + end - length, origin + end - 1
+                span = int(words.starts[first]), int(words.starts[last] + words.lengths[last])
                 rows.append(row)
                 copies.append((score, score / (MATCH * len(item)), *span))
         if rows:
-            columns = [*batch.select([0, 1]).take(rows).columns, *map(pa.array, zip(*copies))]
-            yield pa.record_batch(columns, ["key", "item", "score", "similarity", "start", "end"])
+            columns = [*slab.select([0, 1]).take(rows).columns, *map(pa.array, zip(*copies))]
+            yield pa.record_batch(columns, names)
