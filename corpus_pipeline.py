@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from varve.llm.chunked_bpe import encode_documents
 from varve.llm.decontamination import drop_contaminated
 from varve.llm.line_dedup import dedup_lines
-from varve.llm.quality import judge_quality
-from varve.llm.queries import BYTE_TOKENIZER, with_token_digests
+from varve.llm.quality import BASE_RULES, judge_quality
+from varve.llm.queries import BYTE_TOKENIZER, fitted_style_rules, with_token_digests
 from varve.llm.simhash import drop_near_duplicates
 from varve.llm.tables import BENCHMARK, DOCUMENTS
 from varve.llm.word_encoder import tokenizer_path
@@ -23,7 +23,8 @@ COLUMNS = DOCUMENTS.schema.names
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects, among them null and empty texts."""
-    return judge_quality(docs.select(COLUMNS)).where(F.isnull("rejected_by")).select(COLUMNS)
+    rules = (*BASE_RULES, *fitted_style_rules(spark, sf_dir))
+    return judge_quality(docs.select(COLUMNS), rules).where(F.isnull("rejected_by")).select(COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tests.llm.texts import bag, documents, plan_of, prose, with_odd_rows
+import corpus_pipeline
+from tests.llm.texts import bag, documents, plan_of, prose, table, with_odd_rows
 from varve.llm import quality
 from varve.llm.queries import document_quality
+from varve.llm.tables import DOCUMENTS
 
 
 def figures(text):
@@ -68,6 +70,37 @@ def test_each_rule_rejects_its_own_kind(spark):
     assert bag(judged.select("doc_id", "rejected_by")) == bag(enumerate(name for name, _ in cases))
 
 
+def test_one_insult_rejects_a_text_if_it_is_repeated_and_dense(spark):
+    # Abusive texts, made up for the test.
+    texts = [f"loser {prose(1, 60)} Loser", f"loser {prose(2, 60)}", f"loser {prose(3, 500)} loser"]
+    judged = quality.judge_quality(documents(spark, enumerate(texts)))
+    assert bag(judged.select("doc_id", "rejected_by")) == bag(enumerate(["abusive", None, None]))
+
+
+def test_insults_of_other_languages_are_learnt_from_labels(spark, tmp_path):
+    # Abusive texts and their labels, made up for the test.
+    insults = ["Blöder blödes", "crétin crétins", "tonto tonta"]
+    toxic = [insults[n % 3].replace(" ", f" {prose(n, 40)} ") for n in range(24)]
+    toxic += [f"{prose(50, 30)} tonto tonta {prose(n, 1)}" for n in range(20)]
+    labelled = [*toxic, *(prose(n, 40) for n in range(100, 400)), None]
+    unlabelled = [f"{word} {prose(51, 30)} {word}" for word in ("BLÖDEN", "crétine", "tontos")]
+    texts = [*labelled, *unlabelled, prose(50, 30)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(labelled))] + [(None, 1), (0, None)]
+    folder = str(tmp_path)
+    documents(spark, enumerate(texts)).write.parquet(f"{folder}/documents.parquet")
+    table(spark, labels, "doc_id long, toxic long").write.parquet(f"{folder}/labels.parquet")
+
+    expected = bag((n,) for n, text in enumerate(texts) if text not in [*toxic, *unlabelled, None])
+    assert bag(document_quality(spark, folder).where("kept").select("doc_id")) == expected
+    kept = corpus_pipeline.keep_good_documents(spark, DOCUMENTS.read(spark, folder), folder)
+    assert bag(kept.select("doc_id")) == expected
+
+
+def test_a_stray_use_does_not_shorten_a_stem():
+    n_toxic = {"los": 41, "lose": 40, "loser": 40, "loser ": 20, "losers": 20}
+    assert quality._needed_stems(n_toxic) == ["loser"]
+
+
 def test_rules_are_ordered_by_measured_rejection_per_cost(spark):
     def never(text):
         return F.length(text) < 0
@@ -104,3 +137,12 @@ def test_verdicts_agree_with_the_labels(spark, medium_dir):
     junk = [row.kept for row in rows if not row.quality]
     assert sum(clean) >= 0.99 * len(clean)
     assert sum(junk) <= 0.02 * len(junk)
+
+
+def test_toxic_documents_are_rejected_in_every_language(spark, large_dir):
+    toxic = spark.read.parquet(f"{large_dir}/labels.parquet").where("toxic = 1")
+    languages = DOCUMENTS.read(spark, large_dir).select("doc_id", "lang")
+    verdicts = document_quality(spark, large_dir).join(toxic, "doc_id").join(languages, "doc_id")
+    kept = dict(verdicts.groupBy("lang").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept.keys() == {"de", "en", "es", "fr"}
+    assert max(kept.values()) <= 0.05

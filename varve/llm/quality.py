@@ -7,21 +7,30 @@ those that reject the most for their cost go first.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, update_wrapper
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.columns import let, or_empty
+from varve.sources.scratch import materialize
 
 Rule = Callable[[Column], Column]
 
 MIN_WORDS = 10
 WINDOW_WORDS = 5
-# Common English insults. Some have harmless uses, which is why one alone rejects nothing.
+# Common English insults. Some have harmless uses, which is why a single use rejects nothing.
 INSULTS = (
     "asshole bastard bitch clown cretin disgusting dumb idiot imbecile jerk loser moron pathetic "
     "scum stupid trash worthless"
 ).split()
+LETTER = r"[\p{L}\p{M}]"
+# A stem is the beginning of a word, so that it covers inflected forms. With a space at its end it
+# is a whole word.
+STEM_LENGTHS = range(3, 25)
+# A stem is abusive if this share of its uses is in toxic texts, and chance hardly explains that.
+MIN_TOXIC_SHARE, MAX_CHANCE = 0.8, 1e-4
 
 
 def words_of(text: Column) -> Column:
@@ -93,21 +102,66 @@ def few_letters(text: Column) -> Column:
     return total_length(_matches(text, r"[^\p{L}\s\p{M}]+")) > F.length(text) / 2
 
 
-def abusive(text: Column) -> Column:
-    """At least two different insults, and more than one for every 200 words."""
-    found = _matches(F.lower(text), rf"(?<![a-z])(?:{'|'.join(INSULTS)})(?=s?(?!\p{{L}}))")
+def abusive(text: Column, stems: Sequence[str] = ()) -> Column:
+    """At least two insults, the same or not, and more than one for every 200 words.
 
-    def dense(insults: Column) -> Column:
-        varied = F.size(F.array_distinct(insults)) > 1
-        return varied & _exceeds_share(F.size(insults), 0.005, text)
-
-    return let(found, dense)
+    Words with one of the `stems` from `fit_abusive_stems` count as insults too.
+    """
+    kinds = [rf"(?:{'|'.join(INSULTS)})(?=s?(?!\p{{L}}))"]
+    if stems:
+        kinds.append(f"(?<!{LETTER})(?:{'|'.join(stems)})".replace(" ", f"(?!{LETTER})"))
+    count = F.regexp_count(F.lower(text), F.lit(f"(?<![a-z])(?:{'|'.join(kinds)})"))
+    return let(count, lambda n: (n > 1) & _exceeds_share(n, 0.005, text))
 
 
 BASE_RULES = (too_short, repeated_passages)
 STYLE_RULES = (repeated_lines, stuttering, many_symbols, few_letters, abusive)
 
 
+def style_rules(stems: Sequence[str]) -> list[Rule]:
+    """`STYLE_RULES`, with `abusive` also looking for these stems."""
+    fitted = update_wrapper(partial(abusive, stems=stems), abusive)
+    return [fitted if rule is abusive else rule for rule in STYLE_RULES]
+
+
+def fit_abusive_stems(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    sample_labels: int = 10_000,
+) -> list[str]:
+    """The stems that mark toxic documents, in whatever languages the labels cover.
+
+    `labels` has the id and `toxic`, 0 or 1. The fit reads the whole texts for at most
+    `sample_labels` of them, chosen by a hash of the id. Labels with a null or without a document
+    are ignored. Without both toxic and harmless texts there are no stems.
+    """
+    known = labels.select(id_column, F.col("toxic").cast("int")).dropna()
+    sample = known.orderBy(F.xxhash64(id_column), "toxic").limit(sample_labels)
+    texts = docs.select(id_column, or_empty(text).alias("text"))
+    uses = materialize(_word_uses(texts.join(F.broadcast(sample), id_column)))
+    usual = uses.agg(F.sum("n_toxic") / F.sum("n")).first()[0]
+    if usual in (None, 0, 1):
+        return []
+
+    n, n_toxic = F.col("n"), F.col("n_toxic")
+    # Chernoff's bound on the chance of so many toxic uses, as a negative logarithm.
+    surprise = sum(
+        F.when(seen > 0, seen * F.log(seen / (n * share))).otherwise(0)
+        for seen, share in [(n_toxic, usual), (n - n_toxic, 1 - usual)]
+    )
+    found = (
+        uses.withColumn("word", F.concat("word", F.lit(" ")))
+        .withColumn("length", F.explode(F.lit(list(STEM_LENGTHS))))
+        .where(F.col("length") <= F.length("word"))
+        .groupBy(F.left("word", "length").alias("stem"))
+        .agg(F.sum(n).alias("n"), F.sum(n_toxic).alias("n_toxic"))
+        .where((n_toxic >= max(MIN_TOXIC_SHARE, usual) * n) & (surprise >= -log(MAX_CHANCE)))
+    )
+    return _needed_stems(dict(found.select("stem", "n_toxic").collect()))
+
+
 @dataclass(frozen=True)
 class RuleProfile:
     """What a rule did on the sample: the share that it rejected, and its mean time per text."""
@@ -166,6 +220,40 @@ def judge_quality(
     return docs.withColumn("rejected_by", first_rejection(or_empty(text), ordered))
 
 
+def _word_uses(texts: DataFrame) -> DataFrame:
+    """For each `word` its `n` uses, and the `n_toxic` of them that are in `toxic` texts.
+
+    A word counts once per text, and once between the same neighbours. Otherwise every word of a
+    toxic text with many near copies would look abusive.
+    """
+
+    def with_neighbours(words: Column) -> Column:
+        def use(word: Column, i: Column) -> Column:
+            neighbours = F.xxhash64(F.get(words, i - 1), F.get(words, i + 1))
+            return F.struct(word.alias("word"), neighbours.alias("neighbours"))
+
+        return F.transform(words, use)
+
+    uses = let(_matches(F.lower("text"), f"{LETTER}+"), with_neighbours)
+    return (
+        texts.withColumn("text_hash", F.xxhash64("text"))
+        .select("text_hash", "toxic", F.inline(uses))
+        .groupBy("text_hash", "word", "toxic")
+        .agg(F.min("neighbours"))
+        .drop("text_hash")
+        .distinct()
+        .groupBy("word")
+        .agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+    )
+
+
+def _needed_stems(n_toxic: dict[str, int]) -> list[str]:
+    """Lengthen stems while they keep nearly all toxic uses, then drop those that another covers."""
+    too_wide = {stem[:-1] for stem, n in n_toxic.items() if n >= 0.95 * n_toxic.get(stem[:-1], 0)}
+    stems = n_toxic.keys() - too_wide
+    return sorted(stem for stem in stems if stems.isdisjoint(stem[:i] for i in range(len(stem))))
+
+
 def _timed(condition: Column) -> Column:
     """Evaluate a condition between two readings of the executor's clock."""
 

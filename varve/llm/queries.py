@@ -13,7 +13,7 @@ from varve.llm.line_dedup import dedup_lines
 from varve.llm.main_text import extract_main_text
 from varve.llm.sharding import write_shards
 from varve.llm.simhash import simhash_components
-from varve.llm.tables import BENCHMARK, DOCUMENTS, PAGES
+from varve.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from varve.llm.token_files import read_token_files, write_token_files
 from varve.llm.word_encoder import tokenizer_path
 from varve.sources.warehouse import Warehouse
@@ -55,6 +55,14 @@ def document_secrets(
     )
 
 
+def fitted_style_rules(spark: SparkSession, data_dir: str) -> list[quality.Rule]:
+    """The style rules, with abusive stems learnt from the folder's labelled documents, if any."""
+    tables, stems = (DOCUMENTS, LABELS), []
+    if all(table.find(spark, data_dir) for table in tables):
+        stems = quality.fit_abusive_stems(*(table.read(spark, data_dir) for table in tables))
+    return quality.style_rules(stems)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document and say whether it is kept.
 
@@ -72,7 +80,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         return F.array(F.struct(*(n.cast("long").alias(name) for name, n in figures.items())))
 
-    judged = quality.judge_quality(DOCUMENTS.read(spark, data_dir), quality.STYLE_RULES)
+    rules = fitted_style_rules(spark, data_dir)
+    judged = quality.judge_quality(DOCUMENTS.read(spark, data_dir), rules)
     n_words = F.col("n_words")
     failed = (n_words < quality.MIN_WORDS) | quality.is_repetitive(F.col("n_repeat_words"), n_words)
     return (

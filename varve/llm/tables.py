@@ -17,3 +17,5 @@ DOCUMENTS = InputTable(
 PAGES = InputTable("pages", StructType().add("page_id", LONG).add("url", TEXT).add("html", TEXT))
 
 BENCHMARK = InputTable("benchmark", StructType().add("item_id", LONG).add("text", TEXT))
+
+LABELS = InputTable("labels", StructType().add("doc_id", LONG).add("toxic", LONG))
