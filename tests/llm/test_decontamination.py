@@ -3,14 +3,18 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.texts import bag, documents, prose, table, with_clashes, with_odd_rows
 from varve.llm import decontamination
+from varve.llm.alignment import Stretches, best_score, side_by_side
+from varve.llm.batches import starts_of
 from varve.llm.decontamination import drop_contaminated, find_leaks, smith_waterman
 from varve.llm.queries import benchmark_leaks
 from varve.llm.tables import BENCHMARK, DOCUMENTS
+from varve.sources.scratch import materialize
 
 ITEM = prose(100, 20)
 
@@ -125,6 +129,66 @@ def test_the_bound_is_never_below_the_score(item, passage):
     assert bound >= plain_score(item, passage)
 
 
+@given(st.lists(st.tuples(*[st.lists(st.integers(2, 5), min_size=1)] * 2), min_size=1))
+def test_pairs_aligned_together_fare_as_they_do_alone(pairs):
+    def stretches(runs):
+        lengths = np.array([len(run) for run in runs])
+        return Stretches(np.concatenate(runs), starts_of(lengths)[:-1], lengths)
+
+    together = {}
+    for numbers, items, passages in side_by_side(*map(stretches, zip(*pairs))):
+        results = zip(best_score(items, passages), *smith_waterman(items, passages))
+        together.update(zip(numbers, results))
+    alone = [(plain_score(*pair), *smith_waterman(*map(np.array, pair))) for pair in pairs]
+    assert together == dict(enumerate(alone))
+
+
+def test_the_scores_of_long_items_do_not_overflow():
+    for n in (63, 64, 300):
+        item = np.arange(n)
+        assert best_score(item, item) == 2 * n
+        assert list(smith_waterman(item, item)) == [2 * n, n, n]
+
+
+def test_chance_hits_are_neither_stored_nor_joined(spark, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    items = [f"{prose(300 + n, 8)} one of the {prose(400 + n, 9)}" for n in range(5)]
+    texts = [items[3], *(f"{prose(n, 20)} one of the {n}" for n in range(200))]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert bag(leaks.select("doc_id", "item_id", "score")) == bag([(0, 3, 40)])
+    assert {rows.count() for rows in stored if "passage" in rows.columns} == {1}
+
+
+def test_a_benchmark_too_large_for_one_screen_loses_nothing(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SCREEN_WORDS", 100)
+    items = [prose(500 + n, 20) for n in range(12)]
+    docs = documents(spark, [(n, f"{items[n]} {items[n + 1]}") for n in range(11)])
+    leaks = find_leaks(docs, benchmark(spark, enumerate(items)))
+    expected = [(n, n + later, 40) for n in range(11) for later in (0, 1)]
+    assert bag(leaks.select("doc_id", "item_id", "score")) == bag(expected)
+
+
+def test_hits_screened_in_small_portions_give_the_same_passages(monkeypatch):
+    hashes = decontamination.split_words([ITEM]).hashes
+    screen = decontamination._screen(3, pa.table({"words": [hashes, hashes[4:]]}))
+    texts = [f"{prose(n, 90)} {ITEM} {prose(n, 200 * n)} {ITEM}" for n in range(2)]
+
+    def passages():
+        found = decontamination._passages(texts, screen, decontamination.Sensitivity(), 40)
+        return [[(passage["offset"], passage["text"]) for passage in text] for text in found]
+
+    at_once = passages()
+    assert [len(text) for text in at_once] == [1, 2]
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 5)
+    assert passages() == at_once
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, ITEM)])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])).count() == 1

@@ -5,13 +5,14 @@ items that have them, and a Smith-Waterman alignment of the words scores each pa
 punctuation and spacing play no part. Words are compared by 64-bit hashes.
 
 No seed is left out for being frequent, as the items that have leaked the most have the most
-frequent seeds and words. Instead, equal passages are aligned once, and chance hits are dismissed by
-an upper bound on their score. So the result for a document does not depend on the other documents.
+frequent seeds and words. Instead, chance hits are dismissed by an upper bound on their score where
+the text is read, so that only likely copies are stored and joined, and equal passages are aligned
+once. So the result for a document does not depend on the other documents.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 from unicodedata import category
 
@@ -21,15 +22,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.llm.alignment import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    Stretches,
+    best_score,
+    side_by_side,
+    smith_waterman,
+)
 from varve.llm.batches import map_texts, per_worker, slabs, starts_of
 from varve.llm.columns import document_key, keyed_texts, spare_name
 from varve.llm.sieve import look_up
 from varve.sources.scratch import materialize
 
-MATCH, MISMATCH, GAP = 2, 1, 1
-# Seeds are screened by a Bloom filter of so many bits, which bounds what is collected and broadcast.
-FILTER_BITS = 28
-FILTER_SHIFTS = (36, 18, 0)
+# A screen is made of about so many hashed words at most, which bounds what is collected and
+# broadcast. A larger benchmark gets several screens, and the corpus is read once for each.
+SCREEN_WORDS = 1 << 21
+# So many pairs of a seed in a text and the same seed in an item are screened at once.
+HITS_AT_ONCE = 1 << 18
+# A matched word pays for itself and for some inserted ones: so many words of a text in all.
+WORDS_PER_MATCH = 1 + MATCH // GAP
 
 # For each code point of the basic plane its lower case, or 0 if it is no part of words.
 FOLDED = np.array(
@@ -57,9 +70,9 @@ class Sensitivity:
     min_words: int = 8
     enough_words: int = 13
 
-    def needed_score(self, n_words: int) -> float:
-        needed = max(self.share * n_words, self.min_words)
-        return MATCH * min(needed, self.enough_words, n_words)
+    def needed_score(self, n_words: int | np.ndarray) -> float | np.ndarray:
+        needed = np.maximum(self.share * n_words, self.min_words)
+        return MATCH * np.minimum(needed, np.minimum(self.enough_words, n_words))
 
     def longest_copy(self, n_words: int) -> int:
         """All words of the item, and as many inserted ones as still leave the needed score."""
@@ -75,6 +88,22 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+class Screen(NamedTuple):
+    """Some items, arranged for telling their likely copies from chance hits.
+
+    Item `i` has the `words` from `bounds[i]` to the next bound. The sorted `seeds` begin at
+    `places` in these words and belong to `items`. `marks` is true at each seed shifted by `shift`.
+    """
+
+    words: np.ndarray
+    bounds: np.ndarray
+    seeds: np.ndarray
+    places: np.ndarray
+    items: np.ndarray
+    marks: np.ndarray
+    shift: int
+
+
 def split_words(texts: list[str]) -> Words:
     """Find and hash the runs of letters and digits. Starts count code points in their own text."""
     points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
@@ -94,20 +123,6 @@ def split_words(texts: list[str]) -> Words:
     return Words(hashes, starts - np.repeat(text_starts[:-1], np.diff(bounds)), lengths, bounds)
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The score of the best local alignment, and where the first such ends in each sequence."""
-    ramp = GAP * np.arange(len(passage) + 1)
-    row, best = np.zeros_like(ramp), (0, 0, 0)
-    for done, word in enumerate(item, 1):
-        diagonal = row[:-1] + np.where(passage == word, MATCH, -MISMATCH)
-        row[1:] = np.maximum(np.maximum(diagonal, row[1:] - GAP), 0)
-        # Gaps along the row: the best earlier cell, less what the distance costs.
-        row = np.maximum.accumulate(row + ramp) - ramp
-        if row[end := int(row.argmax())] > best[0]:
-            best = int(row[end]), done, end
-    return best
-
-
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -151,15 +166,10 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
     items = materialize(map_texts(distinct_items, ["item"], "text", describe, hashed))
     seeds = materialize(items.select("item", F.explode(F.array_distinct("seeds")).alias("seed")))
 
-    reach = sensitivity.longest_copy(items.agg(F.max(F.size("words"))).first()[0] or 0)
-    get_screen = per_worker(texts.sparkSession, _filter_words(seeds), _whole_filter)
-
-    def cut(slab: pa.Array) -> list[list[list[dict]]]:
-        return [_passages(slab.to_pylist(), get_screen(), sensitivity.seed_words, reach)]
-
-    found = map_texts(texts, ["key"], "text", cut, f"passages array<{PASSAGE}>")
-    digest = F.unhex(F.sha2("text", 256))
-    places = materialize(found.select("key", F.inline("passages")).withColumn("passage", digest))
+    longest, n_words = items.agg(F.max(F.size("words")), F.sum(F.size("words"))).first()
+    reach, n_screens = sensitivity.longest_copy(longest or 0), (n_words or 0) // SCREEN_WORDS + 1
+    shares = (items.where(F.pmod(F.xxhash64("words"), n_screens) == n) for n in range(n_screens))
+    places = reduce(DataFrame.union, (_places(texts, some, sensitivity, reach) for some in shares))
 
     candidates = materialize(
         places.select("passage", "seeds")
@@ -186,6 +196,19 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) ->
     )
 
 
+def _places(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity, reach: int) -> DataFrame:
+    """Store the passages that may hold a copy of one of the items, each with its digest."""
+    hashed = items.select("words").distinct().toArrow()
+    get_screen = per_worker(texts.sparkSession, hashed, partial(_screen, sensitivity.seed_words))
+
+    def cut(slab: pa.Array) -> list[list[list[dict]]]:
+        return [_passages(slab.to_pylist(), get_screen(), sensitivity, reach)]
+
+    found = map_texts(texts, ["key"], "text", cut, f"passages array<{PASSAGE}>")
+    digest = F.unhex(F.sha2("text", 256))
+    return materialize(found.select("key", F.inline("passages")).withColumn("passage", digest))
+
+
 def _seeds(hashes: np.ndarray, size: int) -> np.ndarray:
     """A hash for each run of `size` words."""
     seeds = hashes[size - 1 :]
@@ -200,41 +223,104 @@ def _words_and_seeds(seed_words: int, slab: pa.Array) -> list[list[np.ndarray]]:
     return [per_text, [_seeds(hashes, seed_words) for hashes in per_text]]
 
 
-def _filter_words(seeds: DataFrame) -> pa.Table:
-    """A Bloom filter of the seeds: the number and the bits of each 64-bit word that has any."""
-    fields = [F.shiftright("seed", by).bitwiseAND(2**FILTER_BITS - 1) for by in FILTER_SHIFTS]
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))
-    places = seeds.select(F.explode(F.array(*fields)).alias("place"))
-    return places.groupBy(F.shiftright("place", 6)).agg(F.bit_or(bit)).toArrow()
+def _shortened(hashes: np.ndarray) -> np.ndarray:
+    """The top 16 bits. Equal words stay equal, so an alignment of these never scores less."""
+    return (hashes >> 48).astype(np.int16)
+
+
+def _screen(seed_words: int, hashed: pa.Table) -> Screen:
+    lists = hashed["words"].combine_chunks()
+    hashes, bounds = lists.flatten().to_numpy(), starts_of(lists.value_lengths().to_numpy())
+    seeds = _seeds(hashes, seed_words)
+    places, items = _in_one_text(np.argsort(seeds), bounds, seed_words)
+    bits = max(len(places).bit_length() + 3, 20)
+    marks = np.zeros(2**bits, bool)
+    marks[seeds[places] >> (64 - bits)] = True
+    return Screen(_shortened(hashes), bounds, seeds[places], places, items, marks, 64 - bits)
 
 
-def _whole_filter(filled: pa.Table) -> np.ndarray:
-    numbers, bits = filled.columns
-    words = np.zeros(2**FILTER_BITS // 64, np.int64)
-    words[numbers.to_numpy()] = bits.to_numpy()
-    return words
+def _in_one_text(
+    places: np.ndarray, bounds: np.ndarray, seed_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places whose seeds do not run on into the next text, and the numbers of their texts."""
+    owners = np.searchsorted(bounds, places, "right") - 1
+    inside = places + seed_words <= bounds[owners + 1]
+    return places[inside], owners[inside]
+
+
+def _overlapping(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of some ranges, and where in that order each group of overlapping ones opens."""
+    order = np.argsort(firsts)
+    reached = np.maximum.accumulate(np.concatenate([[0], ends[order]]))
+    return order, np.flatnonzero(firsts[order] >= reached[:-1])
+
+
+def _hits(words: Words, screen: Screen, seed_words: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every pair of a seed in a text and the same seed in the screen, in bounded portions.
+
+    For each: its place in the words, its text, its entry in the screen, and how many entries that
+    seed has.
+    """
+    seeds = _seeds(words.hashes, seed_words)
+    marked = np.flatnonzero(screen.marks[seeds >> screen.shift])
+    places, owners = _in_one_text(marked, words.bounds, seed_words)
+    firsts = np.searchsorted(screen.seeds, seeds[places])
+    counts = np.searchsorted(screen.seeds, seeds[places], "right") - firsts
+    before = starts_of(counts)
+    for start in range(0, before[-1], HITS_AT_ONCE):
+        pairs = np.arange(start, min(start + HITS_AT_ONCE, before[-1]))
+        hit = np.searchsorted(before, pairs, "right") - 1
+        yield places[hit], owners[hit], firsts[hit] + pairs - before[hit], counts[hit]
+
+
+def _likely_copies(words: Words, screen: Screen, sensitivity: Sensitivity) -> np.ndarray:
+    """Where the text around an item's seeds may reach the needed score. No copy is missed.
+
+    A column for each such stretch: its text, the places of its first and its last seed, and the
+    seed that leads to the fewest other items.
+    """
+    size, short, apart = sensitivity.seed_words, _shortened(words.hashes), len(words.hashes)
+    found = [np.empty((4, 0), np.int64)]
+    for places, owners, entries, counts in _hits(words, screen, size):
+        items, in_item = screen.items[entries], screen.places[entries]
+        lead = WORDS_PER_MATCH * (in_item - screen.bounds[items])
+        tail = WORDS_PER_MATCH * (screen.bounds[items + 1] - in_item - size)
+        firsts = np.maximum(places - lead, words.bounds[owners])
+        ends = np.minimum(places + size + tail, words.bounds[owners + 1])
+
+        # The shift keeps the ranges of different items from overlapping.
+        order, opens = _overlapping(firsts + apart * items, ends + apart * items)
+        heads = order[opens]
+        item_firsts = screen.bounds[items[heads]]
+        n_words = screen.bounds[items[heads] + 1] - item_firsts
+        lengths = np.maximum.reduceat(ends[order], opens) - firsts[heads]
+        scores = np.zeros_like(heads)
+        for pairs, item, passage in side_by_side(
+            Stretches(screen.words, item_firsts, n_words), Stretches(short, firsts[heads], lengths)
+        ):
+            scores[pairs] = best_score(item, passage)
+
+        n_entries = len(screen.seeds)
+        rarest = np.minimum.reduceat((counts * n_entries + entries)[order], opens) % n_entries
+        edges = (edge.reduceat(places[order], opens) for edge in (np.minimum, np.maximum))
+        stretches = np.stack([owners[heads], *edges, screen.seeds[rarest]])
+        found.append(stretches[:, scores >= sensitivity.needed_score(n_words)])
+    return np.concatenate(found, axis=1)
 
 
 def _passages(
-    texts: list[str], screen: np.ndarray, seed_words: int, reach: int
+    texts: list[str], screen: Screen, sensitivity: Sensitivity, reach: int
 ) -> list[list[dict]]:
-    """For each text, the stretches within `reach` of the seeds that pass the filter."""
+    """For each text, the stretches within `reach` of the seeds of its likely copies."""
     words = split_words(texts)
-    seeds = _seeds(words.hashes, seed_words)
-    hits = np.arange(len(seeds))
-    for shift in FILTER_SHIFTS:
-        places = (seeds[hits] >> shift) & (2**FILTER_BITS - 1)
-        hits = hits[(screen[places >> 6] >> (places & 63)) & 1 == 1]
-    owners = np.searchsorted(words.bounds, hits, "right") - 1
-    in_one_text = hits + seed_words <= words.bounds[owners + 1]
-    hits, owners = hits[in_one_text], owners[in_one_text]
+    owners, first_seeds, last_seeds, seeds = _likely_copies(words, screen, sensitivity)
+    firsts = np.maximum(first_seeds - reach, words.bounds[owners])
+    ends = np.minimum(last_seeds + reach, words.bounds[owners + 1])
 
     passages = [[] for _ in words.bounds[1:]]
-    new_text, far_on = np.diff(owners, prepend=-1) > 0, np.diff(hits, prepend=0) > 2 * reach
-    opens = np.flatnonzero(new_text | far_on)
-    for owner, group in zip(owners[opens], np.split(hits, opens[1:])):
-        first = max(group[0] - reach, words.bounds[owner])
-        last = min(group[-1] + reach, words.bounds[owner + 1]) - 1
+    order, opens = _overlapping(firsts, ends)
+    for owner, group in zip(owners[order[opens]], np.split(order, opens[1:])):
+        first, last = firsts[group[0]], ends[group].max() - 1
         start, end = words.starts[first], words.starts[last] + words.lengths[last]
         passages[owner].append(
             {"offset": start, "text": texts[owner][start:end], "seeds": np.unique(seeds[group])}
@@ -257,26 +343,44 @@ def _score_bound(item: np.ndarray, passage: np.ndarray, seed_words: int) -> int:
     return int(through[hits].max(initial=0))
 
 
+def _best_alignments(items: Stretches, passages: Stretches) -> np.ndarray:
+    """What `smith_waterman` says of each pair."""
+    best = np.zeros((3, len(items.firsts)), np.int64)
+    for pairs, item, passage in side_by_side(items, passages):
+        best[:, pairs] = smith_waterman(item, passage)
+    return best
+
+
 def _align(sensitivity: Sensitivity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["passage", "item", "score", "similarity", "start", "end"]
     for slab in slabs(batches, "text"):
         texts = slab["text"].dictionary_encode()
-        words = split_words(texts.dictionary.to_pylist())
-        rows, copies = [], []
-        for row, (hashes, text) in enumerate(zip(slab["words"], texts.indices.to_pylist())):
-            item, origin = hashes.values.to_numpy(), words.bounds[text]
-            passage = words.hashes[origin : words.bounds[text + 1]]
-            needed = sensitivity.needed_score(len(item))
-            if _score_bound(item, passage, sensitivity.seed_words) < needed:
-                continue
-            score, item_end, end = smith_waterman(item, passage)
-            if score >= needed:
-                # Aligning backwards from the end finds the beginning.
-                length = smith_waterman(item[:item_end][::-1], passage[:end][::-1])[2]
-                first, last = origin + end - length, origin + end - 1
-                span = int(words.starts[first]), int(words.starts[last] + words.lengths[last])
-                rows.append(row)
-                copies.append((score, score / (MATCH * len(item)), *span))
-        if rows:
-            columns = [*slab.select([0, 1]).take(rows).columns, *map(pa.array, zip(*copies))]
-            yield pa.record_batch(columns, names)
+        words, numbers = split_words(texts.dictionary.to_pylist()), texts.indices.to_numpy()
+        origins, lengths = words.bounds[numbers], np.diff(words.bounds)[numbers]
+        hashes = slab["words"].flatten().to_numpy()
+        n_words = slab["words"].value_lengths().to_numpy()
+        item_origins, needed = starts_of(n_words)[:-1], sensitivity.needed_score(n_words)
+
+        # The join also brings the other items that have the seed of a likely copy.
+        bounds = [
+            _score_bound(item, words.hashes[origin : origin + length], sensitivity.seed_words)
+            for item, origin, length in zip(np.split(hashes, item_origins[1:]), origins, lengths)
+        ]
+        rows = np.flatnonzero(bounds >= needed)
+        best = _best_alignments(
+            Stretches(hashes, item_origins[rows], n_words[rows]),
+            Stretches(words.hashes, origins[rows], lengths[rows]),
+        )
+        is_copy = best[0] >= needed[rows]
+        rows, (scores, item_ends, ends) = rows[is_copy], best[:, is_copy]
+
+        # Aligning backwards from the end finds the beginning.
+        lasts = origins[rows] + ends - 1
+        backwards = _best_alignments(
+            Stretches(hashes, item_origins[rows] + item_ends - 1, item_ends, -1),
+            Stretches(words.hashes, lasts, ends, -1),
+        )
+        spans = words.starts[lasts + 1 - backwards[2]], words.starts[lasts] + words.lengths[lasts]
+        if len(rows):
+            copies = map(pa.array, (scores, scores / (MATCH * n_words[rows]), *spans))
+            yield pa.record_batch([*slab.select([0, 1]).take(rows).columns, *copies], names)
