@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.builders import session_settings
 from varve.catalog import jobs
+from varve.sources.files import Location
 from varve.sources.tables import FACTS
 
 JOBS = jobs()
@@ -104,6 +105,40 @@ def test_a_load_scans_the_raw_facts_twice(spark, plan_of, written, name):
     assert "".join(written).count(f"{FACTS.name}.parquet") == 2
 
 
+@pytest.fixture
+def sorts_to_write(spark, small_dir, monkeypatch):
+    """For each partitioned write of a job: whether too few open files make Spark sort for it."""
+    setting, parquet = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+    sorts = []
+
+    def record(writer, path, partitionBy=None):
+        parquet(writer, path, partitionBy=partitionBy)
+        if partitionBy:
+            sorts.append(int(spark.conf.get(setting)) <= len(Location(spark, path).names()))
+
+    def run(name):
+        before = spark.conf.get(setting)
+        JOBS[name](spark, small_dir)
+        assert spark.conf.get(setting) == before
+        return sorts
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return run
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cumulative_snapshot_load",
+        "cumulative_write",
+        "cumulative_snapshot_repair",
+        "dormant_customer_archive",
+    ],
+)
+def test_snapshots_are_not_sorted_to_be_written(sorts_to_write, name):
+    assert set(sorts_to_write(name)) == {False}
+
+
 def test_a_backfill_reads_neither_histories_nor_later_years(plan_of):
     plan = plan_of("scd2_backfill")
     assert "fiscal_data" not in plan

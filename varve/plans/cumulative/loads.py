@@ -63,6 +63,7 @@ def cumulative_write(
     return warehouse.table(SNAPSHOTS.name).replace(
         SNAPSHOTS.read(spark, data_dir, verify=True),
         partition_by=CUSTOMERS.as_of,
+        interleaved=True,
         checks=[SNAPSHOT_KEY, report_unknown_bands(warehouse, SNAPSHOTS.name)],
     )
 
@@ -109,6 +110,7 @@ def load_snapshots(
     return warehouse.table(SNAPSHOTS.name).replace(
         cumulative.cumulative_snapshot(accepted, years),
         partition_by=CUSTOMERS.as_of,
+        interleaved=True,
         checks=[unique_key_and_known_bands(CUSTOMERS.snapshot_key)],
         origin=origin,
     )

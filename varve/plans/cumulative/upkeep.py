@@ -53,7 +53,7 @@ def cumulative_snapshot_repair(
     )
     table = Warehouse(spark, output_dir).table(f"repaired/{SNAPSHOTS.name}")
     checks = [unique_key_and_known_bands(CUSTOMERS.snapshot_key)]
-    return table.replace(repaired, partition_by=YEAR, checks=checks)
+    return table.replace(repaired, partition_by=YEAR, interleaved=True, checks=checks)
 
 
 def _first_of_each_year(told: Column, told_years: Column, years: Periods) -> Column:
@@ -96,7 +96,7 @@ def dormant_customer_archive(
     def publish(name: str, *checks: Check) -> DataFrame:
         rows = routed.where(F.col("destination") == name)
         table = warehouse.table(f"{name}/{SNAPSHOTS.name}")
-        return table.replace(rows, partition_by=YEAR, checks=checks)
+        return table.replace(rows, partition_by=YEAR, interleaved=True, checks=checks)
 
     def adds_up(live: DataFrame) -> None:
         if missing := stored.count() - archive.count() - live.count():

@@ -13,7 +13,8 @@ a time.
 
 import json
 import re
-from collections.abc import Callable, Container, Mapping, Sequence
+from collections.abc import Callable, Container, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
@@ -28,6 +29,11 @@ Check = Callable[[DataFrame], None]
 # Facts about a load that become visible together with its rows, such as a stream's progress.
 Properties = Mapping[str, str | int]
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Each open file buffers a row group, so these two bound the memory of a task that writes to many.
+MAX_OPEN_FILES = 64
+ROW_GROUP_BYTES = 4 << 20
+
 
 class NotPublishedError(LookupError):
     """The table or partition was never written, or its load did not finish."""
@@ -114,13 +120,18 @@ class Table:
         rows: DataFrame,
         *,
         partition_by: str | None = None,
+        interleaved: bool = False,
         checks: Sequence[Check] = (),
         properties: Properties | None = None,
         origin: str | None = None,
     ) -> DataFrame:
-        """Make `rows` the whole table."""
+        """Make `rows` the whole table.
+
+        Say `interleaved` if each task has rows of many partitions, in no order that must be kept.
+        """
         emptied = Manifest(revision=self.manifest().revision, whole=True)
-        written = self._write(rows.write, partition_by)
+        with _unsorted_writer(rows) if interleaved else nullcontext(rows.write) as writer:
+            written = self._write(writer, partition_by)
         return self._publish(emptied, [], written, rows.schema, checks, properties, origin)
 
     def replace_partition(
@@ -205,6 +216,22 @@ class Table:
         return read_back
 
 
+@contextmanager
+def _unsorted_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer whose tasks keep a file open per partition, and write each row as it comes.
+
+    By default a task first sorts its rows by partition, which spills them all once they outgrow its
+    memory. Here Spark sorts only what is left when `MAX_OPEN_FILES` are open.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(OPEN_FILES_SETTING)
+    conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+    finally:
+        conf.set(OPEN_FILES_SETTING, before)
+
+
 def _new_load() -> str:
     return f"load={uuid4()}"
 
