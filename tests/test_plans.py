@@ -139,6 +139,10 @@ def test_snapshots_are_not_sorted_to_be_written(sorts_to_write, name):
     assert set(sorts_to_write(name)) == {False}
 
 
+def test_the_whole_flow_sorts_no_table_to_write_it(sorts_to_write):
+    assert sorts_to_write("dimension_history_run") == [False]
+
+
 def test_a_backfill_reads_neither_histories_nor_later_years(plan_of):
     plan = plan_of("scd2_backfill")
     assert "fiscal_data" not in plan
