@@ -143,6 +143,24 @@ def test_the_whole_flow_sorts_no_table_to_write_it(sorts_to_write):
     assert sorts_to_write("dimension_history_run") == [False]
 
 
+def test_the_whole_flow_collects_histories_only_after_the_shuffle(spark, awkward_dir, written):
+    JOBS["dimension_history_run"](spark, awkward_dir)
+    [plan] = [plan for plan in written if "partial_collect_set" in plan]
+    assert plan.index("partial_collect_set") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize(("chosen", "suffix"), [(None, "zstd"), ("gzip", "gz")])
+def test_snapshots_are_stored_with_zstd_unless_told_otherwise(spark, awkward_dir, chosen, suffix):
+    setting = "spark.sql.parquet.compression.codec"
+    if chosen:
+        spark.conf.set(setting, chosen)
+    try:
+        files = JOBS["cumulative_snapshot_load"](spark, awkward_dir).inputFiles()
+    finally:
+        spark.conf.unset(setting)
+    assert {name.split(".")[-2] for name in files} == {suffix}
+
+
 def test_a_backfill_reads_neither_histories_nor_later_years(plan_of):
     plan = plan_of("scd2_backfill")
     assert "fiscal_data" not in plan

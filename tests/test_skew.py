@@ -63,6 +63,37 @@ def test_screening_splits_a_fact_key_that_holds_half_the_rows(spark):
     assert sum(per_task.values()) == 20_000 > 3 * max(per_task.values())
 
 
+def test_screening_joins_few_facts_when_it_cannot_broadcast_the_conflicts(spark, monkeypatch):
+    joined = []
+
+    def watched(rows):
+        if "SortMergeJoin" in rows._jdf.queryExecution().executedPlan().toString():
+            joined.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr("varve.operators.facts.materialize", watched)
+    some_twice = "string(id % 19800) as customer_id"
+    facts = spark.range(20_000).selectExpr(some_twice, "2020 as fiscal_period", "id")
+    with session_settings(spark, AS_IF_LARGE):
+        accepted, rejected = screen_facts(facts)
+    assert (accepted.count(), rejected.count()) == (19_600, 400)
+    assert 400 <= sum(joined) < 1000
+
+
+@pytest.mark.parametrize("sieve_words", [1, 1000])
+def test_screening_accepts_copies_once_however_full_its_sieve(spark, monkeypatch, sieve_words):
+    monkeypatch.setattr("varve.operators.facts.SIEVE_WORDS", sieve_words)
+    valid = [(str(number), 2020, number) for number in range(600)]
+    conflicts = [("0", 2021, 1), ("0", 2021, 1), ("0", 2021, None)]
+    keyless = [(None, 2020, 1), (None, 2020, 1), ("1", None, 1)]
+    rows = valid + valid[:300] + valid[:1] * 500 + conflicts + keyless
+    facts = spark.createDataFrame(rows, "customer_id string, fiscal_period int, value int")
+    accepted, rejected = screen_facts(facts)
+    assert_rows(accepted, valid)
+    refused = [(*row, "conflict") for row in conflicts] + [(*row, "null_key") for row in keyless]
+    assert_rows(rejected, refused)
+
+
 def test_the_key_check_splits_a_key_that_holds_half_the_rows(spark):
     dominant = "if(id % 2 = 0, 'UNKNOWN', string(id)) as customer_id"
     facts = spark.range(0, 40_000, 1, 16).selectExpr(dominant, "id")

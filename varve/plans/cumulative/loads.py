@@ -94,7 +94,7 @@ def add_year(
     facts = FACTS.read(spark, data_dir, verify=True).where((period == year) | period.isNull())
     accepted, rejected = screen_facts(facts)
     warehouse.set_aside(FACTS.name, rejected)
-    advanced = cumulative.advance_snapshot(snapshots, accepted.distinct(), year)
+    advanced = cumulative.advance_snapshot(snapshots, accepted, year)
     checks = [unique_key(*CUSTOMERS.keys), report_unknown_bands(warehouse, f"snapshot_{year}")]
     return warehouse.table(SNAPSHOTS.name).replace_partition(
         advanced, CUSTOMERS.as_of, year, checks=checks, origin=origin
@@ -107,8 +107,10 @@ def load_snapshots(
     """Quarantine the invalid facts and publish the cumulative table of the others."""
     accepted, rejected = screen_facts(facts)
     warehouse.set_aside(FACTS.name, rejected)
+    # Combining the scattered facts before the shuffle would sort, and spill, whole input splits.
+    by_customer = accepted.repartition(*CUSTOMERS.keys)
     return warehouse.table(SNAPSHOTS.name).replace(
-        cumulative.cumulative_snapshot(accepted, years),
+        cumulative.cumulative_snapshot(by_customer, years),
         partition_by=CUSTOMERS.as_of,
         interleaved=True,
         checks=[unique_key_and_known_bands(CUSTOMERS.snapshot_key)],

@@ -111,5 +111,5 @@ def fact_change_merge(
     warehouse.set_aside(FACTS.name, facts.rejected)
     warehouse.set_aside(FACT_CHANGES.name, changes.rejected)
     _record_lines(warehouse)
-    merged = apply_changes(facts.accepted.distinct(), changes.accepted)
+    merged = apply_changes(facts.accepted, changes.accepted)
     return warehouse.table(FACTS.name).replace(merged)

@@ -29,6 +29,7 @@ Check = Callable[[DataFrame], None]
 # Facts about a load that become visible together with its rows, such as a stream's progress.
 Properties = Mapping[str, str | int]
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # Each open file buffers a row group, so these two bound the memory of a task that writes to many.
 MAX_OPEN_FILES = 64
@@ -221,13 +222,15 @@ def _unsorted_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
     """A writer whose tasks keep a file open per partition, and write each row as it comes.
 
     By default a task first sorts its rows by partition, which spills them all once they outgrow its
-    memory. Here Spark sorts only what is left when `MAX_OPEN_FILES` are open.
+    memory. Here Spark sorts only what is left when `MAX_OPEN_FILES` are open. Such tables are the
+    large ones, so they are compressed with zstd unless the session names a codec.
     """
     conf = rows.sparkSession.conf
+    writer = rows.write.option("compression", conf.get(CODEC_SETTING, "zstd"))
     before = conf.get(OPEN_FILES_SETTING)
     conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
     try:
-        yield rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+        yield writer.option("parquet.block.size", ROW_GROUP_BYTES)
     finally:
         conf.set(OPEN_FILES_SETTING, before)
 
